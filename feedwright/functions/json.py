@@ -16,16 +16,8 @@ from pyspark.sql.types import (
 
 from feedwright.functions.sql import case, literal
 
-# Spark's names for the types of variant values, by their first three letters.
-_VARIANT_KINDS = {
-    "BIG": "bigint",
-    "DEC": "double",
-    "DOU": "double",
-    "STR": "string",
-    "BOO": "boolean",
-    "ARR": "array",
-    "OBJ": "struct",
-}
+# Spark's names for the types of scalar variant values, by their first three letters.
+_SCALAR_KINDS = {"BIG": "bigint", "DEC": "double", "DOU": "double", "STR": "string", "BOO": "boolean"}
 _OPENS_OBJECT = r"\A[ \t\r\n]*\{"
 
 
@@ -46,8 +38,13 @@ def utf8_text(binary: str) -> str:
 
 def kind_of(variant: str) -> str:
     """The kind of a variant value; null for JSON null."""
-    kinds = ", ".join(f"'{prefix}', '{kind}'" for prefix, kind in _VARIANT_KINDS.items())
-    return f"try_element_at(map({kinds}), substring(schema_of_variant({variant}), 1, 3))"
+    kinds = ", ".join(f"'{prefix}', '{kind}'" for prefix, kind in _SCALAR_KINDS.items())
+    # Naming the type of a container would walk all that it holds; a cast looks at one level.
+    containers = [
+        (f"try_cast({variant} AS STRUCT<_: INT>) IS NOT NULL", "'struct'"),
+        (f"try_cast({variant} AS ARRAY<VARIANT>) IS NOT NULL", "'array'"),
+    ]
+    return case(containers, f"try_element_at(map({kinds}), substring(schema_of_variant({variant}), 1, 3))")
 
 
 def merged_kind(kind: str, mixed: str = "string", none: str = "string") -> str:

@@ -1,6 +1,7 @@
 """Quoting and small building blocks for SQL expressions."""
 
 import datetime
+import decimal
 import re
 from collections.abc import Iterable
 
@@ -25,6 +26,8 @@ def literal(value: object) -> str:
             return str(value).upper()
         case float():
             return f"CAST('{value!r}' AS DOUBLE)"
+        case decimal.Decimal():
+            return f"{value:f}BD"
         case str():
             return "'" + _NEEDS_ESCAPE.sub(lambda found: f"\\u{ord(found[0]):04x}", value) + "'"
         case datetime.datetime():

@@ -55,6 +55,12 @@ def ascii_upper(text: str) -> str:
     return f"translate({text}, '{string.ascii_lowercase}', '{string.ascii_uppercase}')"
 
 
+def lower_case(text: str) -> str:
+    """``text`` in lower case. ASCII text does without the Unicode tables, which take seconds to load."""
+    ascii_lower = f"translate({text}, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+    return f"IF(octet_length({text}) = length({text}), {ascii_lower}, lower({text}))"
+
+
 def typed(text: str, type_name: str) -> str:
     """``text`` as a value of one of the types in ``GRAMMARS``; null if malformed or too large."""
     value = f"try_cast({text} AS {type_name})"

@@ -106,21 +106,28 @@ def map_records(
     """
     struct = as_struct(schema)
     bind = binder(struct)
-    record_type = to_arrow_type(struct.toNullable())
     result = StructType([StructField("record", struct.toNullable()), StructField("error", StringType())])
+    result_type = to_arrow_type(result)
+
+    def attempt(step: Callable, value: object) -> dict:
+        try:
+            return {"record": step(value)}
+        except Exception as failure:
+            reason = str(failure) or type(failure).__name__
+            return {"error": reason[:MAX_MESSAGE_CHARS].encode(errors="replace")}
+
+    def storable(record: tuple) -> tuple:
+        pa.scalar(record, result_type.field("record").type)
+        return record
 
     def parse(values: pa.Array) -> pa.Array:
-        records, errors = [], []
-        for value in values.to_pylist():
-            try:
-                records.append(bind(parser(value)))
-                errors.append(None)
-            except Exception as failure:
-                records.append(None)
-                reason = (str(failure) or type(failure).__name__)[:MAX_MESSAGE_CHARS]
-                errors.append(reason.encode(errors="replace"))
-        columns = [pa.array(records, record_type), pa.array(errors, pa.string())]
-        return pa.StructArray.from_arrays(columns, result.names)
+        results = [attempt(lambda value: bind(parser(value)), value) for value in values.to_pylist()]
+        try:
+            return pa.array(results, result_type)
+        except (ValueError, OverflowError):
+            # Some value has the right class but cannot be stored, such as half a surrogate pair.
+            results = [attempt(storable, r["record"]) if "record" in r else r for r in results]
+            return pa.array(results, result_type)
 
     kept = [identifier(name) for name in df.columns if name != column]
     # Declaring the call non-deterministic keeps Catalyst from repeating it for each later filter.

@@ -9,6 +9,7 @@ from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedwright.functions.json import kind_of, merged_kind, parse_object
@@ -36,9 +37,10 @@ def top_level_fields(df: DataFrame, column: str, keep: Sequence[str] = ()) -> Da
     """
     kept = list(map(identifier, keep))
     objects = df.selectExpr(*kept, f"{once(parse_object(identifier(column)))} AS _object")
+    members = df.sparkSession.tvf.variant_explode_outer(F.col("_object").outer()).toDF("_place", "field", "_value")
     return (
         objects.where("_object IS NOT NULL")
-        .selectExpr(*kept, "explode_outer(CAST(_object AS MAP<STRING, VARIANT>)) AS (field, _value)")
+        .lateralJoin(members)
         .selectExpr(*kept, "field", f"{once(kind_of('_value'))} AS kind")
     )
 

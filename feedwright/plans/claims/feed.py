@@ -3,10 +3,11 @@
 import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from feedwright.functions.text import matches
-from feedwright.operators import derive as derived
 from feedwright.operators.delimited import Blank, Field, Layout, parse_audited
+from feedwright.operators.derive import Tiers, with_audit_columns, with_date, with_tier
 from feedwright.operators.quality import Rule, check_rules
 from feedwright.sources.text import drop_header, find_header
 
@@ -30,7 +31,7 @@ RULES = (
     Rule("INVALID_NPI", f"NOT {matches('provider_npi', '[0-9]{10}')}"),
     Rule("INVALID_PROCEDURE_CODE", f"NOT {matches('procedure_code', '[A-Z0-9]{5}')}"),
 )
-AMOUNT_TIERS = derived.Tiers([(100, "low"), (1000, "medium"), (10000, "high")], top="very_high")
+AMOUNT_TIERS = Tiers([(100, "low"), (1000, "medium"), (10000, "high")], top="very_high")
 
 SERVICE_DAY = "service_date_parsed"
 IS_PARSE_FAILURE = f"startswith({ERRORS}, '{PARSE_FAILURE}:')"
@@ -55,18 +56,24 @@ def validate(lines: DataFrame, fault_column: str | None = None) -> DataFrame:
 
 def classify(claims: DataFrame) -> DataFrame:
     """Add the service day, which is null for an impossible date, and the ``amount_tier``."""
-    dated = derived.with_date(claims, "service_date", SERVICE_DAY)
-    return derived.with_tier(dated, "amount", AMOUNT_TIERS, "amount_tier")
+    dated = with_date(claims, "service_date", SERVICE_DAY)
+    return with_tier(dated, "amount", AMOUNT_TIERS, "amount_tier")
 
 
 def derive(claims: DataFrame, source: str, ingested_at: datetime.datetime | None = None) -> DataFrame:
     """Add the audit columns of a run that reads ``source``, the service day and the tier."""
-    return classify(derived.with_audit_columns(claims, source, ingested_at))
+    return classify(with_audit_columns(claims, source, ingested_at))
+
+
+def keep_text_of_errors(judged: DataFrame) -> DataFrame:
+    """Blank out the raw ``line`` of valid rows, which would only double their size in a cache."""
+    return judged.withColumn("line", F.expr(f"IF({ERRORS} IS NULL, NULL, line)"))
 
 
 def keep_valid(judged: DataFrame) -> DataFrame:
     """The valid rows of a result of ``validate``, classified, without their raw text."""
-    return classify(judged.where(f"{ERRORS} IS NULL").drop("line", ERRORS))
+    valid = judged.where(f"{ERRORS} IS NULL").drop("line")
+    return classify(valid.withColumn(ERRORS, F.lit(None).cast("string")))
 
 
 def valid_claims(lines: DataFrame) -> DataFrame:

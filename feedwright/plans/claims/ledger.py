@@ -46,9 +46,9 @@ def merge_claims(lines: DataFrame, table: str) -> None:
     Bad lines and claims without an id overwrite nothing and go to ``<table>_errors``, once each.
     The merge may be stopped or repeated without losing a row or altering a value.
     """
-    judged = check_rules(feed.validate(feed.data_lines(lines)), [NEEDS_ID], feed.ERRORS)
+    checked = check_rules(feed.validate(feed.data_lines(lines)), [NEEDS_ID], feed.ERRORS)
     outcome = CHANGE if CHANGE in lines.sparkSession.table(table).columns else None
-    with cached(judged):
+    with cached(feed.keep_text_of_errors(checked)) as judged:
         append_missing(split_errors(judged, feed.ERRORS).errors, error_table(table), ["line_id"])
         upsert(newest_versions(feed.keep_valid(judged)), table, ["claim_id"], outcome_column=outcome)
 

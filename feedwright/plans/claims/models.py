@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from feedwright.functions.numbers import is_finite
 from feedwright.functions.sql import case, literal, named
-from feedwright.functions.text import trimmed
+from feedwright.functions.text import empty_to_null, lower_case, trimmed
 from feedwright.operators.joins import lookup_join
 from feedwright.operators.ordering import latest
 from feedwright.plans.claims.providers import current_rows
@@ -132,7 +132,7 @@ def predict_amounts(claims: DataFrame) -> Fit:
 
 
 def _label_providers(billed: DataFrame, providers: DataFrame) -> DataFrame:
-    label = f"nullif(lower({trimmed('provider_specialty')}), '')"
+    label = empty_to_null(trimmed(lower_case("provider_specialty")))
     split = case(
         [("label IS NULL", "'unlabelled'"), ("right(provider_npi, 1) IN ('0', '5')", "'test'")], "'train'"
     )

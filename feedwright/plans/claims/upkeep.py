@@ -62,7 +62,7 @@ def compact(spark: SparkSession, table: str) -> DataFrame:
 
 def load_with_quarantine(lines: DataFrame, table: str, quarantine_table: str) -> None:
     """Append valid claims to ``table``, and bad lines, as they came and with why, to a quarantine."""
-    with cached(feed.validate(feed.data_lines(lines))) as judged:
+    with cached(feed.keep_text_of_errors(feed.validate(feed.data_lines(lines)))) as judged:
         append_claims(feed.keep_valid(judged), table)
         bad = split_errors(judged, feed.ERRORS).errors
         append(bad.select(*lines.columns, feed.ERRORS), quarantine_table, sparse=True)

@@ -18,7 +18,8 @@ def first_per_id(docs: DataFrame) -> DataFrame:
 
     Texts are compared by their SHA-256 digests, so documents themselves are never shuffled.
     """
-    first = "struct(received_at, doc_id, event, user_name, user_tier)"
+    kept = ("doc_id", "received_at", "event", "user_name", "user_tier")
+    first = f"struct(struct(received_at, doc_id) AS arrival, {', '.join(kept)})"
     return (
         parse_events(docs)
         .where("id IS NOT NULL")
@@ -26,7 +27,7 @@ def first_per_id(docs: DataFrame) -> DataFrame:
         .agg(*named(first=f"min({first})", copies="count(*)"))
         .groupBy("id")
         .agg(*named(first="min(first)", copies="sum(copies)", variants="count(*)"))
-        .select("id", "first.doc_id", "first.received_at", "first.event", "first.user_name", "first.user_tier", "copies", "variants")
+        .select("id", *(f"first.{name}" for name in kept), "copies", "variants")
     )
 
 

@@ -1,6 +1,7 @@
 """Payment dictionaries projected onto the fields that are expected of them."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from feedwright.functions.numbers import finite, finite_sum
 from feedwright.functions.sql import is_in, literal, named
@@ -43,7 +44,7 @@ def currency_totals(payments: DataFrame) -> DataFrame:
     """Payments and money per currency, keeping only the latest record of each transaction."""
     rows = (
         expected_fields(payments)
-        .selectExpr("* EXCEPT (amount, currency)", f"{trimmed('amount')} AS amount", f"{trimmed('currency')} AS currency")
+        .withColumns({name: F.expr(trimmed(name)) for name in ("amount", "currency")})
         .selectExpr(
             "transaction_id",
             # A record without a transaction id repeats nothing, so each is a group of its own.

@@ -10,11 +10,12 @@ job may remove. Such a table has one writer at a time, and is read by its name,
 import json
 import math
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from dataclasses import dataclass
-from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, StructType
@@ -23,7 +24,7 @@ from feedwright.functions.sql import case, identifier, is_in, literal, named
 from feedwright.operators.joins import same_keys, shuffle_partitions
 from feedwright.operators.ordering import latest
 from feedwright.schemas import compare_schemas
-from feedwright.sinks.tables import append, values_of
+from feedwright.sinks.tables import values_of
 from feedwright.workspace import cached, checkpoint
 
 TARGET_FILE_BYTES = 128 * 2**20
@@ -34,48 +35,12 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _CATALOG_THREADS = 8
 
 
-@dataclass(frozen=True)
-class _Table:
-    name: str
-    schema: StructType
-    file_format: str
-    home: str
-    partition: str | None
-
-    @classmethod
-    def describe(cls, spark: SparkSession, name: str) -> "_Table":
-        spark.catalog.refreshTable(name)
-        details = json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").first()[0])
-        schema, partitions = spark.table(name).schema, details.get("partition_columns", [])
-        file_format = details.get("provider", "").lower()
-        if file_format not in _FORMATS or "bucket_columns" in details:
-            raise ValueError(f"{name} must be an unbucketed Parquet or ORC table to be revised")
-        kinds = [schema[column].dataType for column in partitions]
-        if len(kinds) > 1 or not all(isinstance(kind, (DateType, IntegralType)) for kind in kinds):
-            raise ValueError(f"{name} may be partitioned by at most one date or integer column")
-        home = details["location"].partition(_REVISIONS)[0]
-        return cls(name, schema, file_format, home, partitions[0] if partitions else None)
-
-    def write_revision(self, rows: DataFrame) -> str:
-        changes = compare_schemas(self.schema, rows.schema)
-        if changes.new or not changes.compatible:
-            raise ValueError(f"The new rows do not fit {self.name}: {changes}")
-        folder = f"{self.home}{_REVISIONS}{uuid.uuid4().hex}"
-        writer = rows.select(*map(identifier, self.schema.names)).write.option("maxRecordsPerFile", 0)
-        writer.save(folder, self.file_format, partitionBy=self.partition)
-        return folder
-
-
 def replace_rows(df: DataFrame, table: str) -> None:
     """Make ``df``, which may be derived from the table, the content of an unpartitioned table."""
-    spark = df.sparkSession
-    if not spark.catalog.tableExists(table):
-        append(df, table)
-        return
-    target = _Table.describe(spark, table)
+    target = _Table.describe(df.sparkSession, table)
     if target.partition:
         raise ValueError(f"{table} is partitioned; use replace_partitions")
-    spark.sql(f"ALTER TABLE {table} SET LOCATION {literal(target.write_revision(df))}")
+    target.switch_to(df)
 
 
 def replace_partitions(df: DataFrame, table: str, scope: str) -> None:
@@ -83,14 +48,8 @@ def replace_partitions(df: DataFrame, table: str, scope: str) -> None:
 
     Partitions in scope for which ``df`` has no rows become empty. Its other rows are ignored.
     """
-    spark = df.sparkSession
-    target = _partitioned(spark, table)
-    column = identifier(target.partition)
-    value = f"nullif(substring_index(partition, '=', -1), '{_NULL_PARTITION}')"
-    kind = target.schema[target.partition].dataType.simpleString()
-    existing = spark.sql(f"SHOW PARTITIONS {table}").selectExpr(f"CAST({value} AS {kind}) AS {column}")
-    in_scope = [row[0] for row in existing.where(scope).collect()]
-    _switch_partitions(df.where(scope).hint("rebalance", target.partition), target, in_scope)
+    target = _Table.describe(df.sparkSession, table, partitioned=True)
+    target.switch_to(df.where(scope).hint("rebalance", target.partition), scope)
 
 
 def upsert(
@@ -130,10 +89,7 @@ def upsert(
             winners = winners.withColumn(outcome_column, F.expr(outcome))
             untouched = untouched.withColumn(outcome_column, F.lit("kept"))
         merged = winners.drop("_is_change", "_is_new").unionByName(untouched)
-        if target.partition:
-            _switch_partitions(merged.hint("rebalance", target.partition), target)
-        else:
-            spark.sql(f"ALTER TABLE {table} SET LOCATION {literal(target.write_revision(merged))}")
+        target.switch_to(merged.hint("rebalance", target.partition) if target.partition else merged)
 
 
 def compact(
@@ -144,7 +100,7 @@ def compact(
     Returns every partition in scope with its ``files`` and ``bytes`` as they were before. A large
     partition is rewritten by as many tasks as it will have files.
     """
-    target = _partitioned(spark, table)
+    target = _Table.describe(spark, table, partitioned=True)
     column = identifier(target.partition)
     before = checkpoint(count_files(spark.table(table).where(scope), target.partition))
     needed = f"greatest(ceil(bytes / {int(target_file_bytes)}), 1)"
@@ -152,67 +108,105 @@ def compact(
     if not plan:
         return before
 
+    # A row's slot depends only on its content and its file, so a retried task finds the same one.
     slots = case(((is_in(column, [value]), str(n)) for value, n, _ in plan if n > 1), otherwise="1")
+    content = f"to_json(struct({', '.join(map(identifier, target.schema.names))}))"
+    slot = f"IF({slots} = 1, 0, pmod(xxhash64(_metadata.file_path, {content}), {slots}))"
     total_bytes = sum(size for _, _, size in plan)
     tasks = max(shuffle_partitions(before), math.ceil(2 * total_bytes / target_file_bytes))
-    row_hash = f"xxhash64(_metadata.file_path, to_json(struct({', '.join(map(identifier, target.schema.names))})))"
-    slot = f"IF({slots} = 1, 0, pmod({row_hash}, {slots}))"
     rows = (
         spark.table(table)
         .where(is_in(column, [value for value, _, _ in plan]))
         .selectExpr("*", f"CAST(pmod(CAST(hash({column}) AS BIGINT) + {slot}, {tasks}) AS INT) AS _task")
     )
-    _switch_partitions(rows.repartitionById(tasks, "_task").drop("_task"), target)
+    target.switch_to(rows.repartitionById(tasks, "_task").drop("_task"))
     return before
 
 
 def count_files(stored: DataFrame, partition: str) -> DataFrame:
     """The data ``files`` and their ``bytes`` in each partition of a scan. No column is read."""
     files = stored.select(identifier(partition), "_metadata.file_path", "_metadata.file_size")
-    return files.distinct().groupBy(identifier(partition)).agg(*named(files="count(*)", bytes="sum(file_size)"))
+    totals = named(files="count(*)", bytes="sum(file_size)")
+    return files.distinct().groupBy(identifier(partition)).agg(*totals)
 
 
-def superseded_files(spark: SparkSession, table: str) -> DataFrame:
-    """The data files in a table's folder that it no longer reads: ``path``, ``length``, ``modified``.
+def superseded_files(spark: SparkSession, table: str) -> list[str]:
+    """The data files in a table's folder that it no longer reads.
 
-    The files of a revision that is still being written are among them, so remove only old ones.
+    Those of a revision that is still being written are among them, so remove only old ones.
     """
     target = _Table.describe(spark, table)
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    files = listing.load(target.home).select("path", "length", "modificationTime")
-    revised = listing.load(f"{target.home}{{,{_REVISIONS}*}}").select(*files.columns)
-    in_use = spark.table(table).selectExpr("_metadata.file_path AS path").distinct()
-    return revised.join(in_use, "path", "anti").toDF("path", "length", "modified")
+    files = set(listing.load(target.home).inputFiles())
+    with suppress(AnalysisException):
+        files.update(listing.load(f"{target.home}{_REVISIONS}*").inputFiles())
+    return sorted(files - set(spark.table(table).inputFiles()))
 
 
-def _partitioned(spark: SparkSession, table: str) -> _Table:
-    target = _Table.describe(spark, table)
-    if not target.partition:
-        raise ValueError(f"{table} is not partitioned")
-    return target
-
-
-def _switch_partitions(rows: DataFrame, target: _Table, also_replace: Iterable = ()) -> None:
-    """Write ``rows`` as a revision and point their partitions, and ``also_replace``, at it."""
-    spark = rows.sparkSession
-    folder = target.write_revision(rows)
-    files = spark.read.load(folder, target.file_format, target.schema).inputFiles()
-    written = {unquote(file).rsplit("/", 2)[1].partition("=")[2] for file in files}
-    emptied = {_NULL_PARTITION if value is None else str(value) for value in also_replace} - written
-    for value in emptied:
-        nothing = rows.drop(target.partition).limit(0)
-        nothing.write.save(f"{folder}/{target.partition}={value}", target.file_format)
-
-    locations = {
-        f"PARTITION ({identifier(target.partition)} = {literal(None if value == _NULL_PARTITION else value)})":
-        literal(f"{folder}/{target.partition}={value}")
-        for value in sorted(written | emptied)
-    }
-    if not locations:
-        return
-    added = " ".join(f"{partition} LOCATION {path}" for partition, path in locations.items())
-    spark.sql(f"ALTER TABLE {target.name} ADD IF NOT EXISTS {added}")
-    moves = [f"ALTER TABLE {target.name} {part} SET LOCATION {path}" for part, path in locations.items()]
-    with ThreadPoolExecutor(_CATALOG_THREADS) as pool:
-        list(pool.map(spark.sql, moves))
-    spark.catalog.refreshTable(target.name)
+@dataclass(frozen=True)
+class _Table:
+    """A table as the catalog describes it. ``home`` is its folder before any revision."""
+
+    spark: SparkSession
+    name: str
+    schema: StructType
+    file_format: str
+    home: str
+    partition: str | None
+
+    @classmethod
+    def describe(cls, spark: SparkSession, name: str, partitioned: bool = False) -> "_Table":
+        spark.catalog.refreshTable(name)
+        details = json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").first()[0])
+        schema, partitions = spark.table(name).schema, details.get("partition_columns", [])
+        file_format = details.get("provider", "").lower()
+        if file_format not in _FORMATS or "bucket_columns" in details:
+            raise ValueError(f"{name} must be an unbucketed Parquet or ORC table to be revised")
+        if partitioned and not partitions:
+            raise ValueError(f"{name} is not partitioned")
+        kinds = [schema[column].dataType for column in partitions]
+        if len(kinds) > 1 or not all(isinstance(kind, (DateType, IntegralType)) for kind in kinds):
+            raise ValueError(f"{name} may be partitioned by at most one date or integer column")
+        home = details["location"].partition(_REVISIONS)[0]
+        return cls(spark, name, schema, file_format, home, partitions[0] if partitions else None)
+
+    def switch_to(self, rows: DataFrame, scope: str = "FALSE") -> None:
+        """Write ``rows`` as a revision, then point at it their partitions and all others in ``scope``."""
+        changes = compare_schemas(self.schema, rows.schema)
+        if changes.new or not changes.compatible:
+            raise ValueError(f"The new rows do not fit {self.name}: {changes}")
+        folder = f"{self.home}{_REVISIONS}{uuid.uuid4().hex}"
+        rows = rows.select(*map(identifier, self.schema.names))
+        rows.write.save(folder, self.file_format, partitionBy=self.partition, maxRecordsPerFile=0)
+        if not self.partition:
+            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {literal(folder)}")
+            return
+
+        files = self.spark.read.load(folder, self.file_format, self.schema).inputFiles()
+        written = {file.rsplit("/", 2)[1].partition("=")[2] for file in files}
+        existing = self._partitions(scope)
+        emptied = {value for value, in_scope in existing.items() if in_scope} - written
+        for value in emptied:
+            rows.drop(self.partition).limit(0).write.save(f"{folder}/{self.partition}={value}", self.file_format)
+
+        def change(value: str) -> str:
+            spec = f"{identifier(self.partition)} = {literal(None if value == _NULL_PARTITION else value)}"
+            location = literal(f"{folder}/{self.partition}={value}")
+            if value in existing:
+                return f"ALTER TABLE {self.name} PARTITION ({spec}) SET LOCATION {location}"
+            return f"ALTER TABLE {self.name} ADD PARTITION ({spec}) LOCATION {location}"
+
+        with ThreadPoolExecutor(_CATALOG_THREADS) as pool:
+            list(pool.map(self.spark.sql, map(change, sorted(written | emptied))))
+        self.spark.catalog.refreshTable(self.name)
+
+    def _partitions(self, scope: str) -> dict[str, bool]:
+        """Each partition's value as its folder spells it, and whether it is in ``scope``."""
+        kind = self.schema[self.partition].dataType.simpleString()
+        return dict(
+            self.spark.sql(f"SHOW PARTITIONS {self.name}")
+            .selectExpr("substring_index(partition, '=', -1) AS _text")
+            .selectExpr("_text", f"try_cast(_text AS {kind}) AS {identifier(self.partition)}")
+            .selectExpr("_text", scope)
+            .collect()
+        )

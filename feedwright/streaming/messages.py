@@ -5,55 +5,58 @@ without one Spark's state store would hold an entry for every message ever seen.
 earlier messages up in their own tables instead, reading only the partitions that a batch touches.
 """
 
-import uuid
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwright.functions.numbers import finite_sum
-from feedwright.functions.sql import is_in, named
+from feedwright.functions.sql import named
 from feedwright.plans.messages import decoding
-from feedwright.sinks.revisions import upsert
-from feedwright.sinks.tables import append_missing, values_of
+from feedwright.sinks.revisions import replace_rows, upsert
+from feedwright.sinks.tables import append_missing
 from feedwright.streaming.runner import Progress, Running, append_stream, create_empty, for_each_batch
-from feedwright.workspace import cached
 
 KEY_BUCKETS = 64
 
 _SENT_DAY = "CAST(sent_at AS DATE)"
 # date_trunc would pass through the session's time zone, in which some hours do not exist.
 _SENT_HOUR = f"CAST({_SENT_DAY} AS TIMESTAMP_NTZ) + hour(sent_at) * INTERVAL 1 HOUR"
-# Each write has partitions of its own, which become visible only once it is complete.
+# Each write has partitions of its own, so the files of one that was cut short are never read.
 _LOG_PARTITIONS = ["sent_day", "write_id"]
 
 
 def start_decoding(messages: DataFrame, table: str, progress: Progress, table_format: str = "parquet") -> Running:
     """Append one decoded row per delivery, redeliveries included; a restart adds none."""
-    return append_stream(decoding.decode(messages).drop("is_readable", "is_deletion"), table, progress, table_format)
+    return append_stream(_decoded(messages), table, progress, table_format)
 
 
 def start_deduplication(messages: DataFrame, table: str, progress: Progress) -> Running:
     """Keep each decoded message in ``table`` exactly once, partitioned by the day it was sent."""
-    rows = _log_rows(messages, table)
-    return for_each_batch(rows, lambda batch: _log_new(batch, table), [table], progress)
+    _create_log(messages, table)
+    return for_each_batch(_decoded(messages), lambda batch: _log_new(batch, table), [table], progress)
 
 
 def start_hourly_totals(messages: DataFrame, table: str, log_table: str, progress: Progress) -> Running:
     """Keep the count and amount of distinct messages per hour of sending and action.
 
-    Each batch first adds its new messages to ``log_table``, then recounts the hours it touches from
-    there. Recounting, unlike adding, gives the same totals when a batch is replayed.
+    Each batch first adds its new messages to ``log_table``. The totals then take in those writes to
+    the log that are newer than their ``last_write``, so a stop or a replay counts nothing twice.
     """
-    rows = _log_rows(messages, log_table)
-    create_empty(_hourly_totals(rows), table)
+    _create_log(messages, log_table)
+    create_empty(_hourly_totals(messages.sparkSession.table(log_table)), table)
 
     def write(batch: DataFrame) -> None:
-        with cached(batch):
-            _log_new(batch, log_table)
-            days = is_in("sent_day", values_of(batch, "sent_day"))
-            upsert(_hourly_totals(batch.sparkSession.table(log_table).where(days)), table, ["hour_start", "action"])
+        totals = batch.sparkSession.table(table)
+        counted = totals.selectExpr("coalesce(max(last_write), 0)").first()[0]
+        _log_new(batch, log_table, after=counted)
+        additions = _hourly_totals(batch.sparkSession.table(log_table).where(f"write_id > {counted}"))
+        merged = named(
+            message_count="sum(message_count)", total_amount="sum(total_amount)", last_write="max(last_write)"
+        )
+        replace_rows(totals.unionByName(additions).groupBy("hour_start", "action").agg(*merged), table)
 
-    return for_each_batch(rows, write, [table, log_table], progress)
+    return for_each_batch(_decoded(messages), write, [table, log_table], progress)
 
 
 def start_latest_per_key(
@@ -85,21 +88,27 @@ def current_values(spark: SparkSession, table: str) -> DataFrame:
     )
 
 
-def _log_rows(messages: DataFrame, table: str) -> DataFrame:
-    rows = decoding.decode(messages).drop("is_readable", "is_deletion").withColumn("sent_day", F.expr(_SENT_DAY))
-    create_empty(rows.withColumn("write_id", F.lit("")), table, _LOG_PARTITIONS)
-    return rows
+def _decoded(messages: DataFrame) -> DataFrame:
+    return decoding.decode(messages).drop("is_readable", "is_deletion")
 
 
-def _log_new(batch: DataFrame, table: str) -> None:
+def _as_log_rows(decoded: DataFrame, write_id: int) -> DataFrame:
     # A redelivery repeats the whole row, so it falls on the same day as the first delivery.
-    distinct = batch.distinct().withColumn("write_id", F.lit(f"w{uuid.uuid4().hex}"))
-    append_missing(distinct, table, decoding.MESSAGE_ID, partition_by=_LOG_PARTITIONS)
+    return decoded.selectExpr("*", f"{_SENT_DAY} AS sent_day", f"{write_id}L AS write_id")
 
 
-def _hourly_totals(messages: DataFrame) -> DataFrame:
+def _create_log(messages: DataFrame, table: str) -> None:
+    create_empty(_as_log_rows(_decoded(messages), 0), table, _LOG_PARTITIONS)
+
+
+def _log_new(batch: DataFrame, table: str, after: int = 0) -> None:
+    rows = _as_log_rows(batch.distinct(), write_id=max(time.time_ns(), after + 1))
+    append_missing(rows, table, decoding.MESSAGE_ID, partition_by=_LOG_PARTITIONS)
+
+
+def _hourly_totals(logged: DataFrame) -> DataFrame:
     return (
-        decoding.with_amount_value(messages)
+        decoding.with_amount_value(logged)
         .groupBy(*named(hour_start=_SENT_HOUR), "action")
-        .agg(*named(message_count="count(*)", total_amount=finite_sum("amount_value")))
+        .agg(*named(message_count="count(*)", total_amount=finite_sum("amount_value"), last_write="max(write_id)"))
     )

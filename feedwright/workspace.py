@@ -46,9 +46,11 @@ def materialize(df: DataFrame) -> DataFrame:
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` on the executors for several actions. Lost blocks are computed again."""
-    df.persist()
-    try:
+    if df.is_cached:
         yield df
+        return
+    try:
+        yield df.persist()
     finally:
         df.unpersist()
 
