@@ -2,6 +2,8 @@
 
 import math
 import os
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
@@ -27,6 +29,22 @@ def run_sql(sql: str, folder: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def arrow_table(schema: pa.Schema, rows) -> pa.Table:
+    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+
+
+def run_together(cases: list, check: Callable) -> dict[object, Future]:
+    """Run ``check`` on all cases, a few at a time: one tiny Spark job leaves most cores idle."""
+    with ThreadPoolExecutor(4) as pool:
+        return {case: pool.submit(check, *case) for case in cases}
+
+
+def selected_cases(request, *names: str) -> list[tuple]:
+    """The values of the parameters ``names`` in those tests of this module that pytest will run."""
+    calls = (getattr(item, "callspec", None) for item in request.session.items if item.module is request.module)
+    return [tuple(call.params[name] for name in names) for call in calls if call and set(names) <= set(call.params)]
+
+
 def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
     """The rows of ``df`` as tuples in a fixed order, with NaN as the text ``"NaN"``."""
     return _sorted_rows((df.select(*columns) if columns else df).toArrow())
