@@ -11,16 +11,33 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedwright.operators.delimited_shape import infer_layout
 from feedwright.operators.derive import with_audit_columns
 from feedwright.plans.claims import feed, ledger, load, providers, upkeep
-from feedwright.plans.events.evolution import load_inferred
+from feedwright.plans.events.evolution import EvolvingTable, load_inferred
+from feedwright.plans.staff import files
 from feedwright.session import build_session
 from feedwright.sinks import revisions
-from feedwright.sources.tables import read_landing
-from feedwright.streaming.claims import ClaimStream
+from feedwright.sinks.tables import append
+from feedwright.sources.streams import stream_parquet, stream_topic
+from feedwright.sources.tables import LANDING_SCHEMAS, read_landing
+from feedwright.sources.text import read_lines
+from feedwright.streaming import claims, events, messages
 from feedwright.streaming.runner import Progress
 
 FEEDS = ("claims", "events", "messages", "payments", "profiles", "sensors", "staff")
+# Each streaming job, with the landing table whose columns its input has.
+STREAMS = {
+    "claims.load": ("claim_lines", claims.start_load),
+    "claims.quality_counts": ("claim_lines", claims.start_quality_counts),
+    "events.parsing": ("event_docs", events.start_parsing),
+    "events.field_watch": ("event_docs", events.start_field_watch),
+    "messages.decoding": ("topic_messages", messages.start_decoding),
+    "messages.dead_letters": ("topic_messages", messages.start_with_dead_letters),
+    "messages.deduplication": ("topic_messages", messages.start_deduplication),
+    "messages.latest_per_key": ("topic_messages", messages.start_latest_per_key),
+    "messages.hourly_totals": ("topic_messages", messages.start_hourly_totals),
+}
 
 
 def landing_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -43,6 +60,18 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
         result.show(truncate=60)
 
 
+def stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a streaming job on the Parquet files that land in a folder, or on a Kafka topic."""
+    shape, start = STREAMS[args.job]
+    if not args.servers:
+        rows = stream_parquet(spark, args.input, LANDING_SCHEMAS[shape])
+    elif shape == "topic_messages":
+        rows = stream_topic(spark, args.servers, args.input)
+    else:
+        raise SystemExit(f"{args.job} does not read a topic")
+    start(rows, args.table, Progress(args.progress, args.interval)).wait()
+
+
 def load_claims(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load all claim files under a path into a claims table and its error table."""
     summary = load.load_claim_files(spark, args.input, args.table, args.format, args.provider_table)
@@ -51,15 +80,14 @@ def load_claims(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def load_new_claims(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load only the claim files not loaded before, once or at an interval."""
-    stream = ClaimStream.from_folder(
+    claims.ClaimStream.from_folder(
         spark,
         args.input,
         args.table,
         Progress(args.progress, args.interval),
         table_format=args.format,
         provider_table=args.provider_table,
-    )
-    stream.start().wait()
+    ).start().wait()
 
 
 def merge_claims(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -69,10 +97,15 @@ def merge_claims(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild a range of service days of a claims table from the landed claim lines."""
-    claims = feed.valid_claims(read_landing(spark, args.data_dir, "claim_lines"))
+    valid = feed.valid_claims(read_landing(spark, args.data_dir, "claim_lines"))
     if args.provider_table:
-        claims = providers.enrich(claims, args.provider_table)
-    upkeep.backfill(with_audit_columns(claims, args.data_dir), args.table, args.first, args.last)
+        valid = providers.enrich(valid, args.provider_table)
+    upkeep.backfill(with_audit_columns(valid, args.data_dir), args.table, args.first, args.last)
+
+
+def load_with_quarantine(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load the landed claim lines, keeping the raw text of bad ones for replay-quarantine."""
+    upkeep.load_with_quarantine(read_landing(spark, args.data_dir, "claim_lines"), args.table, args.quarantine_table)
 
 
 def replay_quarantine(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -97,11 +130,28 @@ def load_json(spark: SparkSession, args: argparse.Namespace) -> None:
     spark.table(args.table).printSchema()
 
 
+def load_events(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Append the landed days of events to a table that gains columns, holding back breaking days."""
+    report = EvolvingTable(spark, args.table).load(read_landing(spark, args.data_dir, "event_docs"))
+    report.orderBy("batch_day").show(1000, truncate=False)
+
+
+def load_roster(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Append roster files to a table; one malformed line fails the load and adds no row."""
+    append(files.read_roster(spark, args.input), args.table)
+
+
+def describe_files(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print the separator, fields and types of unfamiliar delimited files."""
+    inferred = infer_layout(read_lines(spark, args.input), args.header)
+    inferred.fields.orderBy("position").show(len(inferred.layout.fields), truncate=False)
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="feedwright")
     parser.add_argument("--master", help="the Spark master, unless spark-submit names it")
     commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("jobs", help="List the jobs that run accepts.")
+    commands.add_parser("jobs", help="List the jobs that run and stream accept.")
 
     def command(handler: Callable, *required: str) -> argparse.ArgumentParser:
         name = handler.__name__.replace("_", "-")
@@ -115,9 +165,13 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("job", choices=landing_jobs(), metavar="JOB")
     sub.add_argument("--output", help="a new folder for the result")
 
+    streaming = command(stream, "--input", "--table", "--progress")
+    streaming.add_argument("job", choices=STREAMS, metavar="JOB")
+    streaming.add_argument("--servers", help="Kafka's bootstrap servers; the input is then a topic")
     once = command(load_claims, "--input", "--table")
     incremental = command(load_new_claims, "--input", "--table", "--progress")
-    incremental.add_argument("--interval", help="keep running, for example every '5 minutes'")
+    for sub in (streaming, incremental):
+        sub.add_argument("--interval", help="keep running, for example every '5 minutes'")
     for sub in (once, incremental):
         sub.add_argument("--format", default="parquet", help="parquet, orc, or delta if installed")
         sub.add_argument("--provider-table", help="a lookup with npi, name and specialty")
@@ -129,17 +183,23 @@ def build_parser() -> argparse.ArgumentParser:
 
     command(compact, "--table").add_argument("--where", default="TRUE", help="a partition filter")
     command(merge_claims, "--data-dir", "--table")
+    command(load_with_quarantine, "--data-dir", "--table", "--quarantine-table")
     command(replay_quarantine, "--table", "--quarantine-table")
     command(list_superseded, "--table")
     command(load_json, "--input", "--table")
+    command(load_events, "--data-dir", "--table")
+    command(load_roster, "--input", "--table")
+    command(describe_files, "--input").add_argument("--header", help="the header line, if the files have one")
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     if args.command == "jobs":
-        for name, job in landing_jobs().items():
-            print(f"{name:32} {inspect.getdoc(job).splitlines()[0]}")
+        streams = {name: start for name, (_, start) in STREAMS.items()}
+        for command, jobs in (("run", landing_jobs()), ("stream", streams)):
+            for name, job in jobs.items():
+                print(f"{command:7}{name:32}{inspect.getdoc(job).splitlines()[0]}")
         return
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("feedwright").setLevel(logging.INFO)

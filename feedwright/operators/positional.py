@@ -28,10 +28,7 @@ def bind_arrays(df: DataFrame, column: str, schema: Schema) -> DataFrame:
     items = "IF(size(_wrapped) = 2, try_cast(get(_wrapped, 0) AS ARRAY<VARIANT>), NULL)"
     found = ", ".join(_violation(field.name, _problem(i, field)) for i, field in fields)
     unreadable, arity = (_violation(WHOLE_RECORD, f"'{name}'") for name in ("unreadable", "arity"))
-    violations = case(
-        [("_items IS NULL", f"array({unreadable})"), (f"size(_items) != {len(fields)}", f"array({arity})")],
-        otherwise=f"array_compact(array({found}))",
-    )
+    violations = case([("_items IS NULL", unreadable), (f"size(_items) != {len(fields)}", arity)], f"concat({found})")
     kept = [identifier(name) for name in df.columns if name != column]
     return (
         df.selectExpr("*", f"{wrapped} AS _wrapped")
@@ -91,5 +88,6 @@ def _problem(i: int, field: StructField) -> str:
 
 
 def _violation(field: str, problem: str) -> str:
+    """An array of the field's violation, or an empty one if ``problem`` is null."""
     violation = f"named_struct('field', {literal(field)}, 'problem', {problem})"
-    return f"IF({problem} IS NULL, NULL, {violation})"
+    return f"IF({problem} IS NULL, array(), array({violation}))"

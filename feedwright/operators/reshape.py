@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from feedwright.functions.sql import identifier, literal
+from feedwright.functions.text import ascii_upper, trimmed
 
 
 def flatten_struct(df: DataFrame, column: str, prefix: str = "") -> DataFrame:
@@ -31,10 +32,20 @@ def explode_array(df: DataFrame, column: str, into: str) -> DataFrame:
     return df.selectExpr(*kept, f"explode({identifier(column)}) AS {identifier(into)}")
 
 
-def project_keys(df: DataFrame, column: str, keys: Sequence[str]) -> DataFrame:
-    """Replace a map column by one column per expected key; missing keys give null."""
+def project_keys(df: DataFrame, column: str, keys: Sequence[str], respelled: bool = False) -> DataFrame:
+    """Replace a map column by one column per expected key; missing keys give null.
+
+    With ``respelled``, a missing key is taken from one that differs from it only in padding or in
+    the case of ASCII letters; from the least, if there are several.
+    """
+    fields = identifier(column)
+
+    def spelling(key: str) -> str:
+        if not respelled:
+            return key
+        alike = f"filter(map_keys({fields}), other -> {ascii_upper(trimmed('other'))} = {ascii_upper(key)})"
+        return f"IF(map_contains_key({fields}, {key}), {key}, array_min({alike}))"
+
     kept = (identifier(name) for name in df.columns if name != column)
-    values = (
-        f"try_element_at({identifier(column)}, {literal(key)}) AS {identifier(key)}" for key in keys
-    )
+    values = (f"try_element_at({fields}, {spelling(literal(key))}) AS {identifier(key)}" for key in keys)
     return df.selectExpr(*kept, *values)

@@ -3,16 +3,20 @@
 from pyspark.sql import DataFrame
 
 from feedwright.functions.sql import case, literal, named, once
-from feedwright.functions.text import trimmed
+from feedwright.functions.text import matches, trimmed
 from feedwright.operators.delimited import FIELD_COUNT
+from feedwright.operators.delimited_shape import infer_layout
 from feedwright.operators.joins import lookup_join
 from feedwright.operators.ordering import running_total, sample_per_group
+from feedwright.operators.quality import quality_counts
 from feedwright.plans.claims import feed
 from feedwright.sources.text import find_header, is_header
 from feedwright.workspace import checkpoint
 
 SHAPE_CHARS = 60
 PARSE_REASONS = {FIELD_COUNT: "FIELD_COUNT", "patient_id": "BAD_PATIENT_ID", "amount": "BAD_AMOUNT"}
+# The last line of some files, with the number of claim lines that the sender wrote.
+TRAILER = r"TRAILER[|;][0-9]{1,18}"
 
 
 def file_quality(lines: DataFrame) -> DataFrame:
@@ -33,6 +37,54 @@ def file_quality(lines: DataFrame) -> DataFrame:
     )
 
 
+def quality_alerts(lines: DataFrame, factor: float = 2.0, deviations: float = 4.0) -> DataFrame:
+    """Each file's error rate against that of its sender's other files, to catch a broken export.
+
+    Senders differ too much for one threshold. A file raises an ``alert`` if its rate is over ``factor``
+    times the usual one, and its excess over ``deviations`` standard deviations, which spares small files.
+    """
+    files = checkpoint(quality_counts(feed.validate(feed.data_lines(lines)), feed.ERRORS, ["sender_id", "file_name"]))
+    senders = files.groupBy("sender_id").agg(*named(all_lines="sum(total_records)", all_errors="sum(error_records)"))
+    # Half an error keeps the usual rate of a flawless sender above zero.
+    usual = "(all_errors - error_records + 0.5D) / (all_lines - total_records + 1)"
+    excess = "(error_rate - usual_rate) / sqrt(usual_rate * (1 - usual_rate) / total_records)"
+    alert = f"error_rate > {literal(factor)} * usual_rate AND {excess} > {literal(deviations)}"
+    return (
+        lookup_join(files, senders, "sender_id")
+        .selectExpr(
+            "sender_id",
+            "file_name",
+            "total_records",
+            "error_records / total_records AS error_rate",
+            f"IF(all_lines > total_records, {usual}, NULL) AS usual_rate",
+        )
+        .selectExpr("*", f"coalesce({alert}, FALSE) AS alert")
+    )
+
+
+def control_totals(lines: DataFrame) -> DataFrame:
+    """Each file's claim lines against the count in its trailer, as lines lost in transit break no rule.
+
+    Headers in any case and trailers are not claim lines. Joined files have several trailers, which add up.
+    """
+    stated = f"IF({matches('line', TRAILER)}, CAST(substring(line, {len('TRAILER|') + 1}) AS BIGINT), NULL)"
+    is_heading = f"line RLIKE {literal(rf'\A(?i:{feed.HEADER_PREFIX})')}"
+    status = case(
+        [
+            ("stated_lines IS NULL", "'no_trailer'"),
+            ("claim_lines < stated_lines", "'short'"),
+            ("claim_lines > stated_lines", "'long'"),
+        ],
+        otherwise="'agrees'",
+    )
+    return (
+        lines.selectExpr("file_name", f"{stated} AS stated", f"{is_heading} AS is_heading")
+        .groupBy("file_name")
+        .agg(*named(claim_lines="count_if(stated IS NULL AND NOT is_heading)", stated_lines="try_sum(stated)"))
+        .selectExpr("*", f"{status} AS status")
+    )
+
+
 def error_breakdown(lines: DataFrame) -> DataFrame:
     """Each sender's reasons for rejection, with counts, an example and the share of their lines."""
     reasons = case(
@@ -118,6 +170,11 @@ def column_profile(lines: DataFrame) -> DataFrame:
     )
 
 
+def observed_layout(lines: DataFrame) -> DataFrame:
+    """The separator, fields and types that the lines really have, to hold against ``feed.LAYOUT``."""
+    return infer_layout(lines, find_header(lines, feed.HEADER_PREFIX)).fields
+
+
 def resent_files(lines: DataFrame) -> DataFrame:
     """Files whose lines, in order, equal those of a file that arrived before, with that original.
 

@@ -1,6 +1,6 @@
 """The results of the claims jobs, stated in DuckDB's SQL over the landing tables."""
 
-from feedwright.plans.duckdb_terms import day, finite_total, number, trim, whole
+from feedwright.plans.duckdb_terms import ascii_upper, day, finite_total, inferred_layout, number, trim, whole
 
 FIELDS = "claim_id, patient_id, provider_npi, procedure_code, amount, service_date"
 
@@ -42,14 +42,11 @@ def judged(source: str, name: str = "judged") -> str:
 )"""
 
 
+_HEADER = "(SELECT IF(starts_with(line, 'claim_id'), line, NULL) FROM claim_lines ORDER BY file_name, line_no LIMIT 1)"
+_DATA_LINES = f"(SELECT * FROM claim_lines WHERE line IS DISTINCT FROM {_HEADER})"
+
 WITH_CLAIMS = f"""
-WITH data_lines AS (
-    SELECT * FROM claim_lines
-    WHERE line IS DISTINCT FROM (
-        SELECT IF(starts_with(line, 'claim_id'), line, NULL)
-        FROM claim_lines ORDER BY file_name, line_no LIMIT 1
-    )
-),
+WITH data_lines AS {_DATA_LINES},
 {judged("data_lines")},
 valid AS (SELECT * FROM judged WHERE _parse_errors IS NULL),
 newest AS (
@@ -108,6 +105,74 @@ SELECT file_name, count(line_id) AS total_records,
 FROM (SELECT DISTINCT file_name FROM claim_lines) LEFT JOIN judged USING (file_name)
 GROUP BY file_name"""
 
+QUALITY_ALERTS = f"""{WITH_CLAIMS},
+files AS (SELECT sender_id, file_name, count(*) AS n, count(_parse_errors) AS bad FROM judged GROUP BY ALL),
+rated AS (
+    SELECT *, (sum(bad) OVER others + 0.5)::DOUBLE / (sum(n) OVER others + 1) AS usual
+    FROM files
+    WINDOW others AS (
+        PARTITION BY sender_id ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE CURRENT ROW
+    )
+)
+SELECT sender_id, file_name, n AS total_records, bad / n AS error_rate, usual AS usual_rate,
+       coalesce(bad > 2 * n * usual AND bad > n * usual + 4 * sqrt(n * usual * (1 - usual)), false) AS alert
+FROM rated"""
+
+CONTROL_TOTALS = f"""
+WITH marked AS (
+    SELECT file_name, try_cast(regexp_extract(line, '^TRAILER[|;]([0-9]{{1,18}})$', 1) AS BIGINT) AS stated,
+           starts_with({ascii_upper("line")}, 'CLAIM_ID') AS is_heading
+    FROM claim_lines
+)
+SELECT file_name, count(*) - count(stated) - count(*) FILTER (is_heading) AS claim_lines,
+       sum(stated)::BIGINT AS stated_lines,
+       coalesce(['short', 'agrees', 'long'][2 + sign(claim_lines - stated_lines)], 'no_trailer') AS status
+FROM marked GROUP BY file_name"""
+
+OBSERVED_LAYOUT = inferred_layout(_DATA_LINES, _HEADER)
+
+RECOVERED_SERVICE_DAYS = f"""{WITH_CLAIMS},
+readings AS (
+    SELECT *, regexp_full_match(service_date, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') AS is_slashed,
+           regexp_extract(service_date, '^([0-9]{{4}}(-[0-9][0-9]?){{2}})([ T][0-9]{{2}}(:[0-9]{{2}}){{2}})?$', 1)
+               AS dashes,
+           IF(dashes >= '0001', try_strptime(dashes, '%Y-%m-%d')::DATE, NULL) AS dashed,
+           IF(regexp_full_match(service_date, '[0-9]{{8}}') AND service_date >= '0001',
+              try_strptime(service_date, '%Y%m%d')::DATE, NULL) AS compact,
+           IF(is_slashed AND right(service_date, 4) >= '0001', service_date, NULL) AS slashed,
+           try_strptime(slashed, '%m/%d/%Y')::DATE AS mdy, try_strptime(slashed, '%d/%m/%Y')::DATE AS dmy
+    FROM valid WHERE service_date IS NOT NULL AND service_date_parsed IS NULL
+),
+votes AS (
+    SELECT *, count(mdy) FILTER (dmy IS NULL) OVER (PARTITION BY sender_id) AS for_months,
+           count(dmy) FILTER (mdy IS NULL) OVER (PARTITION BY sender_id) AS for_days
+    FROM readings
+)
+SELECT line_id, service_date,
+       CASE WHEN dashed IS NOT NULL THEN 'dashed' WHEN compact IS NOT NULL THEN 'compact'
+            WHEN mdy IS NULL AND dmy IS NULL THEN 'unknown'
+            WHEN mdy IS NULL THEN 'day_first' WHEN dmy IS NULL THEN 'month_first'
+            WHEN for_days > for_months THEN 'day_first' WHEN for_months > for_days OR mdy = dmy THEN 'month_first'
+            ELSE 'ambiguous' END AS spelling,
+       coalesce(dashed, compact, CASE spelling WHEN 'month_first' THEN mdy WHEN 'day_first' THEN dmy END)
+           AS recovered_day
+FROM votes"""
+
+# By brute force: each mistyped id against every listed one.
+SUGGESTED_PROVIDER_IDS = f"""{WITH_CLAIMS},
+billed AS (SELECT provider_npi, count(*) AS claim_count FROM valid GROUP BY ALL),
+listed AS (
+    SELECT npi, coalesce(claim_count, 0) AS uses
+    FROM current_providers LEFT JOIN billed ON npi = provider_npi WHERE regexp_full_match(npi, '[0-9]{{10}}')
+),
+mistyped AS (
+    SELECT * FROM billed ANTI JOIN listed ON npi = provider_npi
+    WHERE provider_npi IN (SELECT provider_npi FROM ({NPI_CHECK_DIGITS}) WHERE NOT check_ok)
+)
+SELECT provider_npi, claim_count, count(npi) AS candidates, first(npi ORDER BY uses DESC, npi) AS suggested_npi
+FROM mistyped LEFT JOIN listed ON damerau_levenshtein(npi, provider_npi) = 1
+GROUP BY provider_npi, claim_count"""
+
 ERROR_BREAKDOWN = f"""{WITH_CLAIMS},
 reasons AS (
     SELECT sender_id, file_name, line_id, unnest(
@@ -191,7 +256,7 @@ held AS (
 ),
 repaired AS (
     SELECT line_id, IF(len(p) < 6, piped, concat_ws('|', p[1], p[2], regexp_replace(p[3], '[- ]', '', 'g'),
-        translate(p[4], 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ'),
+        {ascii_upper("p[4]")},
         regexp_replace(p[5], '^[$]', ''), p[6])) AS line
     FROM held
 ),

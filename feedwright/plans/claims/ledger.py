@@ -50,7 +50,9 @@ def merge_claims(lines: DataFrame, table: str) -> None:
     outcome = CHANGE if CHANGE in lines.sparkSession.table(table).columns else None
     with cached(feed.keep_text_of_errors(checked)) as judged:
         append_missing(split_errors(judged, feed.ERRORS).errors, error_table(table), ["line_id"])
-        upsert(newest_versions(feed.keep_valid(judged)), table, ["claim_id"], outcome_column=outcome)
+        # Booked rows have no delivery, so any version in the feed wins over them.
+        versions = as_ledger_rows(feed.keep_valid(judged), f"struct({', '.join(feed.DELIVERY_ORDER)}) AS delivery")
+        upsert(versions, table, ["claim_id"], ["delivery"], outcome)
 
 
 def reconcile(claims: DataFrame, ledger: DataFrame) -> DataFrame:

@@ -5,7 +5,18 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from feedwright.operators.quality import write_split
-from feedwright.plans.claims import check_digit, diagnostics, feed, ledger, load, models, providers, reports, upkeep
+from feedwright.plans.claims import (
+    check_digit,
+    diagnostics,
+    feed,
+    ledger,
+    load,
+    models,
+    providers,
+    repairs,
+    reports,
+    upkeep,
+)
 from feedwright.sinks.tables import append
 from feedwright.sources.tables import read_landing
 from feedwright.workspace import Workspace
@@ -54,6 +65,16 @@ def file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.file_quality(_lines(spark, data_dir))
 
 
+def quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each file's error rate, with an alert if it is far above its sender's usual one."""
+    return diagnostics.quality_alerts(_lines(spark, data_dir))
+
+
+def control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each file has as many claim lines as its trailer states."""
+    return diagnostics.control_totals(_lines(spark, data_dir))
+
+
 def error_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each sender's lines were rejected."""
     return diagnostics.error_breakdown(_lines(spark, data_dir))
@@ -74,6 +95,11 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.column_profile(_lines(spark, data_dir))
 
 
+def observed_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed's separator, fields and types, inferred from its lines in spite of the bad ones."""
+    return diagnostics.observed_layout(_lines(spark, data_dir))
+
+
 def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files that repeat an earlier delivery under another name."""
     return diagnostics.resent_files(_lines(spark, data_dir))
@@ -129,6 +155,16 @@ def replayed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return replayed.select("line_id", "recovered", *JUDGED_COLUMNS[1:])
 
 
+def recovered_service_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The service day of each valid claim whose date is spelled in another way."""
+    return repairs.recover_service_days(_valid(spark, data_dir))
+
+
+def suggested_provider_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each mistyped provider id with the listed one that was probably meant."""
+    return repairs.suggest_provider_ids(_valid(spark, data_dir), _providers(spark, data_dir))
+
+
 def reconciled_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """What merging the feed would change in the ledger. Nothing is written."""
     return ledger.reconcile(_valid(spark, data_dir), _ledger(spark, data_dir))

@@ -6,23 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwright.functions.numbers import finite_sum
-from feedwright.functions.sql import literal, named
-from feedwright.functions.text import ascii_upper, trimmed
+from feedwright.functions.sql import named
 from feedwright.operators.joins import same_keys
 from feedwright.operators.quality import split_errors
 from feedwright.plans.claims import feed
 from feedwright.plans.claims.load import append_claims, service_days
+from feedwright.plans.claims.repairs import repair_lines
 from feedwright.sinks import revisions
 from feedwright.sinks.tables import append, append_missing
 from feedwright.workspace import cached, checkpoint, materialize
 
-# Known faults of senders, as the repair of each trimmed field that they affect.
-REPAIRS = {
-    "provider_npi": lambda value: f"translate({value}, '- ', '')",
-    "procedure_code": ascii_upper,
-    "amount": lambda value: f"IF(startswith({value}, {literal('$')}), substring({value}, 2), {value})",
-}
-
 
 def backfill(claims: DataFrame, table: str, first: datetime.date, last: datetime.date) -> DataFrame:
     """Replace the service days from ``first`` to ``last`` by the ``claims`` of those days.
@@ -75,7 +68,7 @@ def replay_quarantine(spark: SparkSession, table: str, quarantine_table: str) ->
     before the quarantine lets go of them, so a replay may stop anywhere or run twice.
     """
     held = spark.table(quarantine_table)
-    repaired = repair(held.selectExpr("*", "line AS raw_line", f"{feed.ERRORS} AS raw_errors"))
+    repaired = repair_lines(held.selectExpr("*", "line AS raw_line", f"{feed.ERRORS} AS raw_errors"))
     judged = materialize(feed.validate(repaired).drop("line"))
     recovered, remaining = split_errors(judged, feed.ERRORS)
 
@@ -86,16 +79,3 @@ def replay_quarantine(spark: SparkSession, table: str, quarantine_table: str) ->
     as_held = remaining.withColumns({"line": F.col("raw_line"), feed.ERRORS: F.col("raw_errors")})
     revisions.replace_rows(as_held.select(*held.columns), quarantine_table)
     return judged.drop("raw_line", "raw_errors").withColumn("recovered", F.col(feed.ERRORS).isNull())
-
-
-def repair(lines: DataFrame) -> DataFrame:
-    """Undo the known faults in each ``line``: semicolons for pipes, and those in ``REPAIRS``."""
-    names = feed.LAYOUT.names
-    fields = (
-        lines.withColumn("line", F.expr("IF(contains(line, '|'), line, replace(line, ';', '|'))"))
-        .selectExpr("*", f"{feed.LAYOUT.split('line')} AS _parts")
-        .selectExpr("*", *(f"{trimmed(f'get(_parts, {i})')} AS _{name}" for i, name in enumerate(names)))
-    )
-    mended = ", ".join(REPAIRS.get(name, str)(f"_{name}") for name in names)
-    line = f"IF(size(_parts) < {len(names)}, line, concat_ws('|', {mended}))"
-    return fields.withColumn("line", F.expr(line)).select(*lines.columns)

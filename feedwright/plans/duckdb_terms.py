@@ -11,6 +11,10 @@ def trim(text: str) -> str:
     return f"regexp_replace({text}, '^{_SPACE}+|{_SPACE}+$', '', 'g')"
 
 
+def ascii_upper(text: str) -> str:
+    return f"translate({text}, 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')"
+
+
 def whole(text: str, type_name: str) -> str:
     return f"CASE WHEN regexp_full_match({text}, '[+-]?[0-9]+') THEN try_cast({text} AS {type_name}) END"
 
@@ -64,3 +68,38 @@ def merged(kind_column: str, mixed: str, none: str) -> str:
         WHEN bool_and({kind_column} IN ('bigint', 'double')) THEN 'double'
         ELSE '{mixed}'
     END"""
+
+
+def inferred_layout(source: str, header: str = "NULL") -> str:
+    """A query for the fields of the lines in ``source``; ``header`` is an expression for their names."""
+    time = "[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-9]{2}:[0-9]{2}"
+    return f"""
+WITH separators(choice, separator) AS (VALUES (1, ','), (2, '|'), (3, chr(9)), (4, ';')),
+shape AS (
+    SELECT separator, width FROM (
+        SELECT choice, separator, len(string_split(line, separator)) AS width FROM {source}, separators WHERE width > 1
+        UNION ALL SELECT 5, ',', 1
+    )
+    GROUP BY choice, separator, width ORDER BY count(*) DESC, choice, width LIMIT 1
+),
+raw AS (
+    SELECT separator, unnest(range(1, width + 1)) AS position, unnest(string_split(line, separator)[:width]) AS raw
+    FROM {source}, shape WHERE len(string_split(line, separator)) >= width
+),
+cells AS (SELECT *, {trim("raw")} AS text, IF(regexp_full_match(text, '0[0-9]+'), NULL, text) AS value FROM raw),
+counts AS (
+    SELECT position, separator, count(*) FILTER (text <> '') AS filled_count,
+           count(*) FILTER (text = '') AS blank_count,
+           [count({whole("value", "INT")}), count({whole("value", "BIGINT")}), count({number("value")}),
+            count(*) FILTER (regexp_full_match({ascii_upper("value")}, 'TRUE|FALSE')), count({day("value")}),
+            count(try_cast(value AS TIMESTAMP)) FILTER (regexp_full_match(value, '{time}')), filled_count] AS fits
+    FROM cells GROUP BY ALL
+),
+chosen AS (
+    SELECT *, IF(filled_count = 0, 7, list_position([filled_count - n <= 0.05 * filled_count FOR n IN fits], true)) AS i
+    FROM counts
+)
+SELECT position::INT AS position, coalesce(string_split({header}, separator)[position], 'field_' || position) AS field,
+       separator, ['int', 'bigint', 'double', 'boolean', 'date', 'timestamp_ntz', 'string'][i] AS data_type,
+       filled_count, blank_count, filled_count - fits[i] AS misfit_count
+FROM chosen"""

@@ -12,7 +12,7 @@ from feedwright.operators import drift
 from feedwright.operators.documents import parse_json
 from feedwright.plans.events.parsing import EVENT_SCHEMA
 from feedwright.schemas import Schema, as_struct, column_names
-from feedwright.sinks.tables import append
+from feedwright.sinks.tables import append, sibling
 from feedwright.sources.json import read_json
 
 MAX_COLUMNS = 2000
@@ -74,8 +74,8 @@ class EvolvingTable:
         accepted = is_in("batch_day", [row.batch_day for row in days.where("accepted").collect()])
         self._append_typed(by_day(docs).where(accepted))
         readable = is_readable("doc")
-        append(by_day(docs).where(f"NOT {accepted} AND {readable}"), f"{self.name}_quarantine")
-        append(by_day(docs).where(f"NOT {readable}"), f"{self.name}_unreadable", sparse=True)
+        append(by_day(docs).where(f"NOT {accepted} AND {readable}"), sibling(self.name, "quarantine"))
+        append(by_day(docs).where(f"NOT {readable}"), sibling(self.name, "unreadable"), sparse=True)
 
         listed = added.groupBy("batch_day").agg(*named(listed="sort_array(collect_list(field))"))
         return (
@@ -87,7 +87,7 @@ class EvolvingTable:
     def rows_per_day(self) -> DataFrame:
         """Each day's ``rows_loaded`` in the table and ``rows_held`` in the quarantine."""
         loaded = self.spark.table(self.name).selectExpr("_batch_day AS batch_day", "TRUE AS loaded")
-        held = self.spark.table(f"{self.name}_quarantine").selectExpr("batch_day", "FALSE")
+        held = self.spark.table(sibling(self.name, "quarantine")).selectExpr("batch_day", "FALSE")
         return (
             loaded.union(held)
             .groupBy("batch_day")

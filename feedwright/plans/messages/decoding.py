@@ -2,19 +2,37 @@
 
 from pyspark.sql import DataFrame
 
+from feedwright.functions.json import utf8_text
+from feedwright.functions.sql import case
 from feedwright.functions.text import trimmed, typed
 from feedwright.operators.documents import decode_messages
+from feedwright.operators.quality import Outcome
 
 # The payload of a message. Producers write the amount as a number or as text, so it stays text.
 PAYLOAD_SCHEMA = "user_id BIGINT, action STRING, amount STRING"
 # A redelivery repeats these columns, and the rest of the row with them.
 MESSAGE_ID = ("partition_no", "msg_offset")
 
+_IS_DELETION = "msg_value IS NULL AS is_deletion"
+
 
 def decode(messages: DataFrame) -> DataFrame:
     """Replace key and value by ``message_key``, the payload, ``is_readable`` and ``is_deletion``."""
     decoded = decode_messages(messages, PAYLOAD_SCHEMA, "msg_key", "msg_value", "is_readable")
-    return decoded.selectExpr("* EXCEPT (msg_key, msg_value)", "msg_value IS NULL AS is_deletion")
+    return decoded.selectExpr("* EXCEPT (msg_key, msg_value)", _IS_DELETION)
+
+
+def split_undecodable(messages: DataFrame) -> Outcome:
+    """Decoded messages, deletions among them, and all others as they came, with the ``reason``."""
+    decoded = decode_messages(messages, PAYLOAD_SCHEMA, "msg_key", "msg_value", "is_readable")
+    reason = case(
+        [("length(msg_value) = 0", "'empty'"), (f"{utf8_text('msg_value')} IS NULL", "'not_text'")], "'not_an_object'"
+    )
+    is_decodable = "(is_readable OR msg_value IS NULL)"
+    return Outcome(
+        decoded.where(is_decodable).selectExpr("* EXCEPT (msg_key, msg_value, is_readable)", _IS_DELETION),
+        decoded.where(f"NOT {is_decodable}").selectExpr(*messages.columns, f"{reason} AS reason"),
+    )
 
 
 def with_amount_value(decoded: DataFrame) -> DataFrame:

@@ -1,12 +1,31 @@
 """The results of the payment jobs, stated in DuckDB's SQL over the landing tables."""
 
-from feedwright.plans.duckdb_terms import finite_total, number, trim
+from feedwright.plans.duckdb_terms import ascii_upper, finite_total, number, trim
+
+
+def _respelled(key: str) -> str:
+    alike = f"list_filter(map_keys(fields), lambda k: {ascii_upper(trim('k'))} = '{key.upper()}')"
+    return f"fields[IF(list_contains({alike}, '{key}'), '{key}', list_min({alike}))]"
+
 
 EXPECTED_FIELDS = """
 SELECT record_id, fields['transaction_id'] AS transaction_id, fields['amount'] AS amount,
        fields['currency'] AS currency
 FROM payment_dicts"""
 
+TYPED_PAYMENTS = f"""
+WITH projected AS (
+    SELECT record_id, {_respelled("transaction_id")} AS transaction_id,
+           nullif({trim(_respelled("amount"))}, '') AS amount_text, {_respelled("currency")} AS currency
+    FROM payment_dicts
+)
+SELECT record_id, transaction_id, {number("amount_text")} AS amount, currency,
+       nullif(concat_ws(',',
+           IF(transaction_id IS NULL, 'transaction_id:required', NULL),
+           CASE WHEN amount_text IS NULL THEN 'amount:required' WHEN amount IS NULL THEN 'amount:unfit' END
+       ), '') AS _errors
+FROM projected"""
+
 KEY_CENSUS = """
 WITH entries AS (
     SELECT unnest(map_keys(fields)) AS field, unnest(map_values(fields)) AS value, received_at FROM payment_dicts
@@ -20,8 +39,7 @@ FROM entries FULL JOIN wanted USING (field) GROUP BY field"""
 CURRENCY_TOTALS = f"""
 WITH kept AS (
     SELECT {number(trim("fields['amount']"))} AS amount,
-           nullif(translate({trim("fields['currency']")},
-                            'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ'), '') AS currency
+           nullif({ascii_upper(trim("fields['currency']"))}, '') AS currency
     FROM payment_dicts
     QUALIFY fields['transaction_id'] IS NULL
          OR row_number() OVER (PARTITION BY fields['transaction_id'] ORDER BY received_at DESC, record_id DESC) = 1

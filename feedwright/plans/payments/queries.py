@@ -11,6 +11,11 @@ def expected_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.expected_fields(_payments(spark, data_dir).select("record_id", "fields"))
 
 
+def typed_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record fitted to the payment schema, respelled keys included, with what did not fit."""
+    return reports.conformed(_payments(spark, data_dir))
+
+
 def key_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which keys the records really carry."""
     return reports.key_census(_payments(spark, data_dir))

@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from feedwright.functions.numbers import finite, finite_sum
 from feedwright.functions.sql import is_in, literal, named
 from feedwright.functions.text import ascii_upper, trimmed, typed
+from feedwright.operators.conform import conform
 from feedwright.operators.ordering import latest
 from feedwright.operators.reshape import project_keys
 
-# The keys of a complete payment.
+# The keys of a complete payment, and their types in the payments table.
 EXPECTED_KEYS = ("transaction_id", "amount", "currency")
+PAYMENT_SCHEMA = "transaction_id STRING NOT NULL, amount DOUBLE NOT NULL, currency STRING"
 
 
 def expected_fields(payments: DataFrame) -> DataFrame:
@@ -18,6 +20,12 @@ def expected_fields(payments: DataFrame) -> DataFrame:
     return project_keys(payments, "fields", EXPECTED_KEYS)
 
 
+def conformed(payments: DataFrame) -> DataFrame:
+    """Each record as a typed row with its ``_errors``. Keys in other case or with padding count."""
+    projected = project_keys(payments, "fields", EXPECTED_KEYS, respelled=True)
+    return conform(projected, PAYMENT_SCHEMA, "_errors", keep=["record_id"])
+
+
 def key_census(payments: DataFrame) -> DataFrame:
     """How many records carry each key, which shows what ``expected_fields`` drops or lacks."""
     entries = payments.selectExpr("explode(fields) AS (field, value)", "received_at", "TRUE AS present")

@@ -1,6 +1,6 @@
 """The results of the staff jobs, stated in DuckDB's SQL over the landing tables."""
 
-from feedwright.plans.duckdb_terms import day, json_of, kind, number, trim, whole
+from feedwright.plans.duckdb_terms import day, inferred_layout, json_of, kind, number, trim, whole
 
 _WITH_PAYROLL = f"""
 WITH typed AS (
@@ -22,6 +22,8 @@ SELECT line_id, IF(_parse_error IS NULL, nullif(f[1], ''), NULL) AS name,
        IF(_parse_error IS NULL, years, NULL) AS age, IF(_parse_error IS NULL, money, NULL) AS salary, _parse_error
 FROM payroll"""
 
+PAYROLL_LAYOUT = inferred_layout("payroll_lines")
+
 PAYROLL_FILE_GATE = f"""{_WITH_PAYROLL}
 SELECT file_name, count(*) AS line_count, count(_parse_error) AS bad_lines,
        min(line_id) FILTER (_parse_error IS NOT NULL) AS first_bad_line_id,

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedwright.operators.delimited_shape import infer_layout
 from feedwright.operators.quality import write_split
 from feedwright.plans.staff import employees, files, quoted
 from feedwright.sources.tables import read_landing
@@ -20,6 +21,11 @@ def quoted_payroll(spark: SparkSession, data_dir: str) -> DataFrame:
     return quoted.parse_quoted_payroll(_payroll(spark, data_dir).drop("file_name"))
 
 
+def payroll_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The separator and types of the payroll files, inferred from their lines without a header."""
+    return infer_layout(_payroll(spark, data_dir)).fields
+
+
 def payroll_file_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the clean payroll files, hold back the others whole, and report on each."""
     workspace = Workspace(spark)

@@ -21,11 +21,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, StructType
 
 from feedwright.functions.sql import case, identifier, is_in, literal, named
-from feedwright.operators.joins import same_keys, shuffle_partitions
+from feedwright.operators.joins import MAX_BROADCAST_BYTES, same_keys, shuffle_partitions, size_in_bytes
 from feedwright.operators.ordering import latest
 from feedwright.schemas import compare_schemas
 from feedwright.sinks.tables import values_of
-from feedwright.workspace import cached, checkpoint
+from feedwright.workspace import checkpoint
 
 TARGET_FILE_BYTES = 128 * 2**20
 
@@ -58,38 +58,44 @@ def upsert(
     keys: Sequence[str],
     order_by: Sequence[str] = (),
     outcome_column: str | None = None,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> None:
     """Merge rows into a table that holds each key once, null being a key like any other.
 
     Per key, the row with the greatest ``order_by`` expressions stays; a change wins a tie. So
-    merging the same rows again alters no value. ``outcome_column`` is set to ``inserted``,
-    ``updated`` or ``kept`` in every row written.
+    merging the same rows again alters no value. A column that only ``changes`` has serves for that
+    order, in which it is null for stored rows, and is not stored. ``outcome_column`` is set to
+    ``inserted``, ``updated`` or ``kept`` in every row written.
 
     In a partitioned table a key must determine its partition, and only the partitions with changes
-    are rewritten. Rows without a change are not shuffled when the changes are small.
+    are rewritten. If the changed keys are few enough to broadcast, rows without a change are not
+    shuffled; otherwise all rows are shuffled once. ``changes`` is read several times, so cache it.
     """
     spark = changes.sparkSession
     target = _Table.describe(spark, table)
-    with cached(changes):
-        stored = spark.table(table).drop(*filter(None, [outcome_column]))
-        if target.partition:
-            scope = is_in(identifier(target.partition), values_of(changes, target.partition))
-            stored = stored.where(scope)
-        changed_keys = changes.select(*map(identifier, keys)).distinct().alias("changes")
-        matched, untouched = (
-            stored.alias("stored").join(changed_keys, same_keys("stored", "changes", keys), how)
-            for how in ("semi", "anti")
+    stored = spark.table(table).drop(*filter(None, [outcome_column]))
+    if lacking := compare_schemas(stored.schema, changes.schema).missing:
+        raise ValueError(f"The changes lack the columns {lacking} of {table}")
+    if target.partition:
+        stored = stored.where(is_in(identifier(target.partition), values_of(changes, target.partition)))
+
+    contested, untouched = stored, stored.limit(0)
+    changed_keys = changes.select(*map(identifier, keys))
+    if size_in_bytes(changed_keys) <= max_broadcast_bytes:
+        few = F.broadcast(changed_keys.distinct()).alias("changes")
+        contested, untouched = (
+            stored.alias("stored").join(few, same_keys("stored", "changes", keys), how) for how in ("semi", "anti")
         )
-        contenders = changes.selectExpr("*", "TRUE AS _is_change")
-        if order_by or outcome_column:
-            contenders = contenders.unionByName(matched.selectExpr("*", "FALSE AS _is_change"))
-        winners = latest(contenders, keys, [*order_by, "_is_change"], _is_new="bool_and(_is_change)")
-        if outcome_column:
-            outcome = case([("_is_new", "'inserted'"), ("_is_change", "'updated'")], "'kept'")
-            winners = winners.withColumn(outcome_column, F.expr(outcome))
-            untouched = untouched.withColumn(outcome_column, F.lit("kept"))
-        merged = winners.drop("_is_change", "_is_new").unionByName(untouched)
-        target.switch_to(merged.hint("rebalance", target.partition) if target.partition else merged)
+    contenders = changes.selectExpr("*", "TRUE AS _is_change").unionByName(
+        contested.selectExpr("*", "FALSE AS _is_change"), allowMissingColumns=True
+    )
+    merged = latest(contenders, keys, [*order_by, "_is_change"], _is_new="bool_and(_is_change)")
+    merged = merged.unionByName(untouched, allowMissingColumns=True)
+    if outcome_column:
+        outcome = case([("_is_new", "'inserted'"), ("_is_change", "'updated'")], "'kept'")
+        merged = merged.withColumn(outcome_column, F.expr(outcome))
+    merged = merged.select(*map(identifier, target.schema.names))
+    target.switch_to(merged.hint("rebalance", target.partition) if target.partition else merged)
 
 
 def compact(

@@ -8,9 +8,14 @@ from feedwright.functions.sql import identifier, is_in
 from feedwright.workspace import cached
 
 
+def sibling(table: str, suffix: str) -> str:
+    """The name ``<table>_<suffix>``, also for a name in backquotes."""
+    return f"{table[:-1]}_{suffix}`" if table.endswith("`") else f"{table}_{suffix}"
+
+
 def error_table(table: str) -> str:
     """The name of the table that holds the rows kept out of ``table``."""
-    return f"{table[:-1]}_errors`" if table.endswith("`") else f"{table}_errors"
+    return sibling(table, "errors")
 
 
 def append(

@@ -9,7 +9,7 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from feedwright.schemas import Schema, as_struct
 from feedwright.sources import python_types
@@ -27,6 +27,26 @@ def from_records(spark: SparkSession, records: RDD, schema: Schema) -> DataFrame
     return spark.createDataFrame(records.map(python_types.binder(struct)), struct, verifySchema=False)
 
 
+def from_records_audited(
+    spark: SparkSession, records: RDD, schema: Schema, error_column: str = "_error", raw_column: str = "_record"
+) -> DataFrame:
+    """Like ``from_records``, but a record that violates the schema becomes a row of nulls.
+
+    That row has the violation in ``error_column`` and the record as Python prints it in ``raw_column``.
+    """
+    struct = as_struct(schema)
+    bind, nulls = python_types.binder(struct), (None,) * len(struct)
+
+    def convert(record: object) -> tuple:
+        try:
+            return *bind(record), None, None
+        except SchemaViolation as violation:
+            return *nulls, str(violation), repr(record)
+
+    audit = [StructField(name, StringType()) for name in (error_column, raw_column)]
+    return spark.createDataFrame(records.map(convert), StructType([*struct.toNullable(), *audit]), verifySchema=False)
+
+
 def from_records_like(spark: SparkSession, records: RDD, table: str) -> DataFrame:
     """Type records with the schema of a named table, of which no row is read."""
     return from_records(spark, records, spark.table(table).schema)

@@ -43,12 +43,7 @@ class ClaimStream:
 
     def start(self) -> Running:
         outcome = self._outcome()
-        valid = self.start_valid(outcome)
-        try:
-            return valid + self.start_errors(outcome)
-        except Exception:
-            valid.stop()
-            raise
+        return self.start_valid(outcome).alongside(lambda: self.start_errors(outcome))
 
     def start_valid(self, outcome: Outcome | None = None) -> Running:
         rows = (outcome or self._outcome()).valid
@@ -75,6 +70,11 @@ class ClaimStream:
         return split_errors(rows, feed.ERRORS)
 
 
+def start_load(lines: DataFrame, table: str, progress: Progress, provider_table: str | None = None) -> Running:
+    """Append landed claim lines to a claims table and its error table, each exactly once."""
+    return ClaimStream(lines, "claim_lines", table, progress, provider_table=provider_table).start()
+
+
 def start_quality_counts(lines: DataFrame, table: str, progress: Progress) -> Running:
     """Keep running counts of total, valid and bad lines per sender and day of arrival.
 

@@ -14,8 +14,9 @@ from feedwright.functions.numbers import finite_sum
 from feedwright.functions.sql import named
 from feedwright.plans.messages import decoding
 from feedwright.sinks.revisions import replace_rows, upsert
-from feedwright.sinks.tables import append_missing
+from feedwright.sinks.tables import append_missing, error_table, sibling
 from feedwright.streaming.runner import Progress, Running, append_stream, create_empty, for_each_batch
+from feedwright.workspace import cached
 
 KEY_BUCKETS = 64
 
@@ -31,18 +32,33 @@ def start_decoding(messages: DataFrame, table: str, progress: Progress, table_fo
     return append_stream(_decoded(messages), table, progress, table_format)
 
 
+def start_with_dead_letters(
+    messages: DataFrame, table: str, progress: Progress, table_format: str = "parquet"
+) -> Running:
+    """Like ``start_decoding``, but undecodable messages go to ``<table>_errors``, bytes intact.
+
+    A topic forgets its messages, so this is the only copy from which they can be decoded later.
+    """
+    decoded, undecodable = decoding.split_undecodable(messages)
+    return append_stream(decoded, table, progress.of("valid"), table_format).alongside(
+        lambda: append_stream(undecodable, error_table(table), progress.of("errors"), table_format)
+    )
+
+
 def start_deduplication(messages: DataFrame, table: str, progress: Progress) -> Running:
     """Keep each decoded message in ``table`` exactly once, partitioned by the day it was sent."""
     _create_log(messages, table)
     return for_each_batch(_decoded(messages), lambda batch: _log_new(batch, table), [table], progress)
 
 
-def start_hourly_totals(messages: DataFrame, table: str, log_table: str, progress: Progress) -> Running:
+def start_hourly_totals(messages: DataFrame, table: str, progress: Progress, log_table: str | None = None) -> Running:
     """Keep the count and amount of distinct messages per hour of sending and action.
 
-    Each batch first adds its new messages to ``log_table``. The totals then take in those writes to
-    the log that are newer than their ``last_write``, so a stop or a replay counts nothing twice.
+    Each batch first adds its new messages to ``log_table``, by default ``<table>_log``. The totals
+    then take in those writes to the log that are newer than their ``last_write``, so a stop or a
+    replay counts nothing twice.
     """
+    log_table = log_table or sibling(table, "log")
     _create_log(messages, log_table)
     create_empty(_hourly_totals(messages.sparkSession.table(log_table)), table)
 
@@ -75,8 +91,12 @@ def start_latest_per_key(
         .withColumn("bucket", F.expr(f"pmod(hash(message_key), {int(buckets)})"))
     )
     create_empty(changes, table, ["bucket"])
-    order = ["sent_at", *decoding.MESSAGE_ID]
-    return for_each_batch(changes, lambda batch: upsert(batch, table, ["message_key"], order), [table], progress)
+
+    def write(batch: DataFrame) -> None:
+        with cached(batch):
+            upsert(batch, table, ["message_key"], ["sent_at", *decoding.MESSAGE_ID])
+
+    return for_each_batch(changes, write, [table], progress)
 
 
 def current_values(spark: SparkSession, table: str) -> DataFrame:

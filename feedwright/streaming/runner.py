@@ -36,7 +36,13 @@ class Running:
     queries: tuple[StreamingQuery, ...]
     tables: tuple[str, ...]
 
-    def __add__(self, other: "Running") -> "Running":
+    def alongside(self, start: Callable[[], "Running"]) -> "Running":
+        """Start more queries as part of this job. If that fails, nothing is left running."""
+        try:
+            other = start()
+        except Exception:
+            self.stop()
+            raise
         return Running(self.spark, self.queries + other.queries, self.tables + other.tables)
 
     def wait(self) -> None:

@@ -56,6 +56,9 @@ _BAD_CLAIMS = [
     "C4|7|-\t-|\xdf1234|$ 5|2024-01-17",
     "C5;7|x",
 ]
+_OTHER_DATES = ["13/01/2024", "01/02/2024", "02/02/2024", "2024-1-5 10:00:00", "20240230", "20240229", "1/1/0000"]
+# One digit off, two digits swapped, far from any listed id, and one digit from a listed id on either side.
+_MISTYPED_IDS = ["1234567993", "2134567893", "5555555555", "1234567891"]
 # Name, sender, arrival, first line number, step between numbers, lines.
 _CLAIM_FILES = [
     ("a 1.txt", 1, JANUARY, 1, 1, [HEADER, *_GOOD_CLAIMS, HEADER, *_BAD_CLAIMS, ""]),
@@ -65,6 +68,10 @@ _CLAIM_FILES = [
     ("e.txt", 3, JANUARY, 0, 5, ["\ufeffD1|1|||1|2024-01-31", "", "D2|1|||2|2024-02-01"]),
     ("f.txt", 3, JANUARY, 1, 1, ["\ufeffD1|1|||1|2024-01-31", "", "D2|1|||2|2024-02-01"]),
     ("g.txt", 3, JANUARY, 1, 1, ["D2|1|||2|2024-02-01", "", "\ufeffD1|1|||1|2024-01-31"]),
+    ("h.txt", 5, FEBRUARY, 1, 1, [HEADER.upper(), *(f"E1|1|||1|{day}" for day in _OTHER_DATES), "TRAILER|7"]),
+    ("i.txt", 6, FEBRUARY, 1, 1, ["F1|1|||1|01/02/2024", "TRAILER|1", "F2|1|||1|02/02/2024", "TRAILER;2"]),
+    ("j.txt", 7, FEBRUARY, 1, 1, [*(f"G1|1|{npi}||1|01/1{npi[0]}/2024" for npi in _MISTYPED_IDS), "TRAILER|0"]),
+    ("k.txt", 3, FEBRUARY, 1, 1, ["TRAILER|many", *["broken"] * 20]),
 ]
 _CLAIM_LINES = [
     (name, first + i * step, sender, arrival, line)
@@ -234,6 +241,7 @@ TABLES = {
         (6, JANUARY, {"transaction_id": "T", "amount": "7", "currency": "USD"}),
         (7, JANUARY, {"transaction_id": None, "amount ": "1", "amount": "inf", "currency": "\xdf"}),
         (8, JANUARY, {"transaction_id": "", "amount": "", "currency": " "}),
+        (9, JANUARY, {"Transaction_ID\xa0": "u", "amount ": "2", "AMOUNT": "3", "currency": None, "Currency": "X"}),
     ],
     "sensor_readings": [
         *(("even", JANUARY, value) for value in (1.0, 2.0, 3.0, 4.0, 5.0, -999.0, NAN, None, INF)),

@@ -6,6 +6,7 @@ import pytest
 
 from feedwright import cli
 from feedwright.workspace import CHECKPOINT_SETTING, Workspace, cached, materialize, shared_folder
+from tests import awkward
 from tests.support import rows_of
 
 
@@ -22,8 +23,8 @@ def command(spark, capsys):
 def test_jobs_are_listed_with_what_they_do(capsys):
     cli.main(["jobs"])
     listing = capsys.readouterr().out.splitlines()
-    assert len(listing) == len(cli.landing_jobs())
-    assert any(line.startswith("claims.top_providers") and "ten busiest" in line for line in listing)
+    assert len(listing) == len(cli.landing_jobs()) + len(cli.STREAMS)
+    assert any(line.split()[:2] == ["run", "claims.top_providers"] and "ten busiest" in line for line in listing)
 
 
 def test_a_job_stores_its_result(spark, command, datasets, tmp_path):
@@ -45,6 +46,26 @@ def test_a_loaded_table_can_be_compacted_and_backfilled(spark, command, datasets
     assert rows_of(spark.table(table), "claim_id") == [("A1",), ("A2",), ("K1",), ("K1",)]
 
 
+def test_a_stream_takes_what_has_landed_and_stops(spark, command, workspace, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    awkward.write_tables(tmp_path / "inbox", {"event_docs": awkward.TABLES["event_docs"]})
+    options = ["--input", tmp_path / "inbox", "--table", workspace.table("events"), "--progress", tmp_path / "state"]
+    command("stream", "events.parsing", *options)
+    assert spark.table(workspace.table("events")).count() == len(awkward.TABLES["event_docs"])
+    with pytest.raises(SystemExit, match="does not read a topic"):
+        command("stream", "events.parsing", *options, "--servers", "nowhere")
+
+
+def test_roster_files_are_described_and_loaded_all_or_nothing(spark, command, workspace, tmp_path):
+    (tmp_path / "1.csv").write_text("ann,30,it\nbob,,hr\n")
+    assert "|field_2|,        |int " in command("describe-files", "--input", tmp_path)
+    command("load-roster", "--input", tmp_path, "--table", workspace.table("roster"))
+    (tmp_path / "2.csv").write_text("cy,old,it\n")
+    with pytest.raises(Exception, match="Malformed line in 2.csv"):
+        command("load-roster", "--input", tmp_path, "--table", workspace.table("roster"))
+    assert rows_of(spark.table(workspace.table("roster"))) == [("ann", 30, "it"), ("bob", None, "hr")]
+
+
 def test_intermediate_results_go_to_the_folder_that_the_cluster_names(spark):
     cluster = SimpleNamespace(conf={CHECKPOINT_SETTING: "hdfs://nn/shared/"})
     assert Workspace(cluster).root.startswith("hdfs://nn/shared/feedwright_")

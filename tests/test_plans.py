@@ -15,6 +15,7 @@ SHUFFLES = {
     "claims.parsed_lines": 0,
     "claims.derived_columns": 0,
     "claims.file_quality": 1,
+    "claims.control_totals": 1,
     "claims.amount_quantiles": 1,
     "claims.failure_patterns": 2,
     "claims.resubmissions": 2,
@@ -26,6 +27,7 @@ SHUFFLES = {
     "events.first_per_id": 2,
     "messages.decoded_messages": 0,
     "payments.expected_fields": 0,
+    "payments.typed_payments": 0,
     "profiles.flat_profiles": 0,
     "staff.record_violations": 0,
 }

@@ -55,6 +55,17 @@ def test_all_forms_of_record_bind_to_one_schema(spark, rdd):
     )
 
 
+def test_an_audited_conversion_keeps_a_bad_record_with_its_reason(spark, rdd):
+    people = records.from_records_audited(spark, rdd([("ann", 1, None), ("bob", "2", None), None]), PERSON)
+    assert rows_of(people) == in_order(
+        [
+            ("ann", 1, None, None, None),
+            (None, None, None, "record.age: expected int, got str", "('bob', '2', None)"),
+            (None, None, None, "record: a value is required", "None"),
+        ]
+    )
+
+
 @pytest.mark.parametrize(
     "schema, record, message",
     [

@@ -12,7 +12,7 @@ from feedwright.operators.quality import quality_counts
 from feedwright.plans.claims import feed
 from feedwright.plans.events import parsing
 from feedwright.plans.messages import decoding
-from feedwright.sinks.tables import read_with_errors
+from feedwright.sinks.tables import error_table, read_with_errors
 from feedwright.sources.streams import as_topic_messages, stream_parquet
 from feedwright.sources.tables import LANDING_SCHEMAS
 from feedwright.sources.text import drop_header
@@ -120,6 +120,18 @@ def test_decoding_keeps_redeliveries_but_adds_none(spark, frame, table, replay):
     assert rows_of(stored) == rows_of(decoding.decode(whole(frame, "topic_messages")), *stored.columns)
 
 
+def test_undecodable_messages_are_kept_byte_for_byte(spark, table, replay):
+    first = [message(1, "k", {"user_id": 1}), message(2, "k", b"\xff\x00"), message(3, "k", None)]
+    second = [message(4, None, b""), message(5, "k", b"[1]")]
+    replay("topic_messages", first, second, messages.start_with_dead_letters)
+    assert rows_of(spark.table(table), "msg_offset", "user_id", "is_deletion") == [(1, 1, False), (3, None, True)]
+    assert rows_of(spark.table(error_table(table))) == [
+        (*first[1], "not_text"),
+        (*second[0], "empty"),
+        (*second[1], "not_an_object"),
+    ]
+
+
 def test_a_redelivery_is_recognised_after_a_restart(spark, frame, table, replay):
     replay("topic_messages", *halves("topic_messages"), messages.start_deduplication)
     columns = [*decoding.MESSAGE_ID, "sent_at", "message_key", "user_id", "action", "amount"]
@@ -131,7 +143,7 @@ def test_hourly_totals_are_revised_by_late_messages_only(spark, table, replay):
     paid = message(1, "k", {"action": "pay", "amount": 1.5}, SKIPPED_HOUR)
     first = [paid, paid, message(2, "k", None), message(5, "k", None, FEBRUARY)]
     second = [paid, message(3, "k", {"action": "pay", "amount": " 2 "}, SKIPPED_HOUR), message(4, None, b"junk")]
-    replay("topic_messages", first, second, partial(messages.start_hourly_totals, log_table=f"{table}_log"))
+    replay("topic_messages", first, second, messages.start_hourly_totals)
     assert rows_of(spark.table(table).drop("last_write")) == in_order(
         [
             (SKIPPED_HOUR.replace(minute=0), "pay", 2, 3.5),
@@ -146,7 +158,7 @@ def test_messages_logged_just_before_a_failure_are_still_counted_once(spark, tab
     stream = stream_parquet(spark, f"{tmp_path}/*.parquet", LANDING_SCHEMAS["topic_messages"])
 
     def run():
-        messages.start_hourly_totals(stream, table, f"{table}_log", Progress(f"{tmp_path}/progress")).wait()
+        messages.start_hourly_totals(stream, table, Progress(f"{tmp_path}/progress")).wait()
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(messages, "replace_rows", lambda *_: 1 / 0)

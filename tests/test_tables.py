@@ -5,6 +5,7 @@ import datetime
 import pytest
 from pyspark.sql import SparkSession
 
+from feedwright.operators.joins import MAX_BROADCAST_BYTES
 from feedwright.plans.claims import feed, ledger, load, upkeep
 from feedwright.plans.staff import files
 from feedwright.sinks import revisions
@@ -139,20 +140,31 @@ def test_compaction_leaves_compact_partitions_and_those_out_of_scope_alone(spark
     assert set(spark.table(table).inputFiles()) == before and revisions.superseded_files(spark, table) == []
 
 
-def test_upsert_keeps_the_newest_row_and_rewrites_only_touched_partitions(spark, frame, table):
+@pytest.mark.parametrize("limit", [0, MAX_BROADCAST_BYTES])
+def test_upsert_keeps_the_newest_row_and_rewrites_only_touched_partitions(spark, frame, table, limit):
     schema = "k STRING, version INT, v STRING, part INT"
     stored = [("a", 2, "old", 0), (None, 1, "old", 0), ("b", 1, "old", 0), ("c", 1, "old", 1)]
     append(frame(schema, stored), table, partition_by=["part"])
     untouched = spark.table(table).where("part = 1").select("_metadata.file_path").first()
     changes = frame(schema, [("a", 1, "late", 0), (None, 1, None, 0), ("d", 1, "first", 2), ("d", 2, "second", 2)])
     for _ in range(2):
-        revisions.upsert(changes, table, ["k"], ["version"])
+        revisions.upsert(changes, table, ["k"], ["version"], max_broadcast_bytes=limit)
         assert rows_of(spark.table(table), "k", "v") == in_order(
             [("a", "old"), (None, None), ("b", "old"), ("c", "old"), ("d", "second")]
         )
     assert spark.table(table).where("part = 1").select("_metadata.file_path").first() == untouched
 
 
+@pytest.mark.parametrize("limit", [0, MAX_BROADCAST_BYTES])
+def test_upsert_orders_by_a_column_that_it_does_not_store(spark, frame, table, limit):
+    append(frame("k INT, v STRING, outcome STRING", [(1, "old", None), (2, "old", "inserted")]), table)
+    changes = frame("k INT, v STRING, turn INT", [(1, "last", 2), (1, "first", 1), (3, "new", 1)])
+    revisions.upsert(changes, table, ["k"], ["turn"], "outcome", limit)
+    assert rows_of(spark.table(table)) == [(1, "last", "updated"), (2, "old", "kept"), (3, "new", "inserted")]
+    with pytest.raises(ValueError, match="lack the columns"):
+        revisions.upsert(changes.drop("v"), table, ["k"], ["turn"], "outcome", limit)
+
+
 def test_revisions_refuse_rows_and_tables_that_do_not_fit(spark, frame, workspace, table):
     append(frame("n INT", [1]), table)
     with pytest.raises(ValueError, match="do not fit"):
