@@ -50,33 +50,12 @@ def infer_layout(lines: DataFrame, header: str | None = None, tolerance: float =
     lines = drop_header(lines.select("line"), header)
     separator, width = _commonest_shape(lines)
     names = _field_names(header, separator, width)
-    parts = f"split(line, {literal(re.escape(separator))}, {width + 1})"
-    kind = case(
-        [
-            ("value = ''", "NULL"),
-            (text.matches("value", _CODE), "'string'"),
-            *((f"{text.typed('value', name)} IS NOT NULL", literal(name)) for name in _HOLDS),
-        ],
-        otherwise="'string'",
-    )
-    misfits = {f"not_{name}": f"count(kind) - count_if({is_in('kind', held)})" for name, held in _HOLDS.items()}
-    fitting = [(f"not_{name} <= {literal(tolerance)} * filled_count AND filled_count > 0", name) for name in _HOLDS]
     fields = checkpoint(
-        lines.selectExpr(f"{once(parts)} AS parts")
-        .where(f"size(parts) >= {width}")
-        .selectExpr(f"posexplode(slice(parts, 1, {width})) AS (place, raw)")
-        .selectExpr("place", f"{text.trimmed('raw')} AS value")
-        .selectExpr("place", f"{once(kind)} AS kind")
-        .groupBy("place")
-        .agg(*named(filled_count="count(kind)", blank_count="count_if(kind IS NULL)", **misfits))
-        .selectExpr(
+        _choose_types(_value_kinds(lines, separator, width), tolerance).selectExpr(
             "place + 1 AS position",
             f"get(array({', '.join(map(literal, names))}), place) AS field",
             f"{literal(separator)} AS separator",
-            f"{case([(fits, literal(name)) for fits, name in fitting], literal('string'))} AS data_type",
-            "filled_count",
-            "blank_count",
-            f"{case([(fits, f'not_{name}') for fits, name in fitting], '0L')} AS misfit_count",
+            "* EXCEPT (place)",
         )
     )
     types = dict(fields.select("field", "data_type").collect())
@@ -101,6 +80,42 @@ def _commonest_shape(lines: DataFrame) -> tuple[str, int]:
     return SEPARATORS[shape.choice], shape.width
 
 
+def _value_kinds(lines: DataFrame, separator: str, width: int) -> DataFrame:
+    """The ``place`` of each value in the lines that have all fields, and its narrowest ``kind``."""
+    # A cast that overflows is slow, so whole numbers are read once, as the wider type.
+    others = [name for name in _HOLDS if name not in _HOLDS["bigint"]]
+    kind = case(
+        [
+            ("value = ''", "NULL"),
+            (f"startswith(value, '0') AND {text.matches('value', _CODE)}", "'string'"),
+            ("whole IS NOT NULL", f"IF(whole >= {-(2**31)} AND whole < {2**31}, 'int', 'bigint')"),
+            *((f"{text.typed('value', name)} IS NOT NULL", literal(name)) for name in others),
+        ],
+        otherwise="'string'",
+    )
+    return (
+        lines.selectExpr(f"{once(f'split(line, {literal(re.escape(separator))}, {width + 1})')} AS parts")
+        .where(f"size(parts) >= {width}")
+        .selectExpr(f"posexplode(slice(parts, 1, {width})) AS (place, raw)")
+        .selectExpr("place", f"{text.trimmed('raw')} AS value")
+        .selectExpr("*", f"{text.typed('value', 'bigint')} AS whole")
+        .selectExpr("place", f"{once(kind)} AS kind")
+    )
+
+
+def _choose_types(kinds: DataFrame, tolerance: float) -> DataFrame:
+    misfits = {name: f"count(kind) - count_if({is_in('kind', held)})" for name, held in _HOLDS.items()}
+    fits = {name: f"count(kind) > 0 AND {misfits[name]} <= {literal(tolerance)} * count(kind)" for name in _HOLDS}
+    return kinds.groupBy("place").agg(
+        *named(
+            data_type=case(((fits[name], literal(name)) for name in _HOLDS), "'string'"),
+            filled_count="count(kind)",
+            blank_count="count_if(kind IS NULL)",
+            misfit_count=case(((fits[name], misfits[name]) for name in _HOLDS), "0L"),
+        )
+    )
+
+
 def _field_names(header: str | None, separator: str, width: int) -> list[str]:
     """The header's names if it has a different one for every field, else numbered ones."""
     given = [name.strip() for name in (header or "").split(separator)[:width]]

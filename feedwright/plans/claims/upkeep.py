@@ -72,10 +72,8 @@ def replay_quarantine(spark: SparkSession, table: str, quarantine_table: str) ->
     judged = materialize(feed.validate(repaired).drop("line"))
     recovered, remaining = split_errors(judged, feed.ERRORS)
 
-    # A stop within an earlier append may have left files in a partition not yet in the catalog.
-    spark.catalog.recoverPartitions(table)
     claims = feed.keep_valid(recovered).select(*spark.table(table).columns)
-    append_missing(claims, table, ["line_id"], partition_by=[feed.SERVICE_DAY])
+    append_missing(claims, table, ["line_id"], feed.SERVICE_DAY)
     as_held = remaining.withColumns({"line": F.col("raw_line"), feed.ERRORS: F.col("raw_errors")})
     revisions.replace_rows(as_held.select(*held.columns), quarantine_table)
     return judged.drop("raw_line", "raw_errors").withColumn("recovered", F.col(feed.ERRORS).isNull())

@@ -71,7 +71,7 @@ def merged(kind_column: str, mixed: str, none: str) -> str:
 
 
 def inferred_layout(source: str, header: str = "NULL") -> str:
-    """A query for the fields of the lines in ``source``; ``header`` is an expression for their names."""
+    """A query for the fields of the lines in ``source``. ``header`` is an expression for a line of plain names."""
     time = "[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-9]{2}:[0-9]{2}"
     return f"""
 WITH separators(choice, separator) AS (VALUES (1, ','), (2, '|'), (3, chr(9)), (4, ';')),
@@ -98,8 +98,13 @@ counts AS (
 chosen AS (
     SELECT *, IF(filled_count = 0, 7, list_position([filled_count - n <= 0.05 * filled_count FOR n IN fits], true)) AS i
     FROM counts
+),
+heading AS (
+    SELECT [{trim("name")} FOR name IN string_split(header, separator)[:width]] AS names,
+           list_unique(list_filter(names, lambda name: name <> '')) = width AS is_whole
+    FROM shape, (SELECT {header}::VARCHAR AS header)
 )
-SELECT position::INT AS position, coalesce(string_split({header}, separator)[position], 'field_' || position) AS field,
+SELECT position::INT AS position, IF(is_whole, names[position], 'field_' || position) AS field,
        separator, ['int', 'bigint', 'double', 'boolean', 'date', 'timestamp_ntz', 'string'][i] AS data_type,
        filled_count, blank_count, filled_count - fits[i] AS misfit_count
-FROM chosen"""
+FROM chosen, heading"""

@@ -24,14 +24,13 @@ from feedwright.functions.sql import case, identifier, is_in, literal, named
 from feedwright.operators.joins import MAX_BROADCAST_BYTES, same_keys, shuffle_partitions, size_in_bytes
 from feedwright.operators.ordering import latest
 from feedwright.schemas import compare_schemas
-from feedwright.sinks.tables import values_of
+from feedwright.sinks.tables import NULL_PARTITION, values_of
 from feedwright.workspace import checkpoint
 
 TARGET_FILE_BYTES = 128 * 2**20
 
 _FORMATS = ("parquet", "orc")
 _REVISIONS = "/_revisions/"
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _CATALOG_THREADS = 8
 
 
@@ -196,7 +195,7 @@ class _Table:
             rows.drop(self.partition).limit(0).write.save(f"{folder}/{self.partition}={value}", self.file_format)
 
         def change(value: str) -> str:
-            spec = f"{identifier(self.partition)} = {literal(None if value == _NULL_PARTITION else value)}"
+            spec = f"{identifier(self.partition)} = {literal(None if value == NULL_PARTITION else value)}"
             location = literal(f"{folder}/{self.partition}={value}")
             if value in existing:
                 return f"ALTER TABLE {self.name} PARTITION ({spec}) SET LOCATION {location}"

@@ -4,9 +4,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedwright.functions.sql import identifier, is_in
+from feedwright.functions.sql import identifier, is_in, literal
 from feedwright.workspace import cached
 
+# How the catalog and folder names spell a null partition value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def sibling(table: str, suffix: str) -> str:
     """The name ``<table>_<suffix>``, also for a name in backquotes."""
@@ -36,31 +39,32 @@ def append(
     df.write.format(table_format).mode("append").partitionBy(*partition_by).saveAsTable(table)
 
 
-def append_missing(
-    df: DataFrame,
-    table: str,
-    keys: Sequence[str],
-    table_format: str = "parquet",
-    partition_by: Sequence[str] = (),
-) -> None:
-    """Append the rows whose non-null ``keys`` the table lacks, so that a rerun adds nothing.
+def append_missing(df: DataFrame, table: str, keys: Sequence[str], partition: str | None = None) -> None:
+    """Append to a Parquet table the rows whose non-null ``keys`` it lacks, so that a rerun adds nothing.
 
-    The table itself is the record of what was loaded. A row must always fall in the same value of
-    the first partition column, because only the keys stored under those values are read.
+    The table itself is the record of what was loaded. With a ``partition`` column, of dates or
+    integers, a key must determine its partition, as only the keys stored there are read.
     """
-    spark = df.sparkSession
-    if not spark.catalog.tableExists(table):
-        append(df, table, table_format, partition_by, sparse=True)
-        return
+    spark, partition_by = df.sparkSession, [partition] if partition else []
+    create_empty(df, table, partition_by)
     with cached(df):
+        scope = "TRUE"
+        if partition:
+            values = values_of(df, partition)
+            _register_partitions(spark, table, partition, values)
+            scope = is_in(identifier(partition), values)
         spark.catalog.refreshTable(table)
-        stored = spark.table(table)
-        if partition_by:
-            stored = stored.where(is_in(identifier(partition_by[0]), values_of(df, partition_by[0])))
         # Narrowing the stored keys first lets Spark broadcast a small load, where an anti join
         # alone would shuffle every stored key.
-        repeats = stored.select(*keys).join(df.select(*keys), list(keys), "semi")
-        append(df.join(repeats, list(keys), "anti"), table, table_format, partition_by, sparse=True)
+        repeats = spark.table(table).where(scope).select(*keys).join(df.select(*keys), list(keys), "semi")
+        append(df.join(repeats, list(keys), "anti"), table, partition_by=partition_by, sparse=True)
+
+
+def create_empty(like: DataFrame, table: str, partition_by: Sequence[str] = ()) -> None:
+    """Create a Parquet table with the columns of a batch or stream, unless it exists."""
+    columns = like.schema.toNullable().toDDL()
+    partitions = f"PARTITIONED BY ({', '.join(map(identifier, partition_by))})" if partition_by else ""
+    like.sparkSession.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet {partitions}")
 
 
 def values_of(df: DataFrame, partition_column: str) -> list:
@@ -74,3 +78,16 @@ def read_with_errors(spark: SparkSession, table: str) -> DataFrame:
     if not spark.catalog.tableExists(error_table(table)):
         return rows
     return rows.unionByName(spark.table(error_table(table)).selectExpr("'errors' AS target", "*"))
+
+
+def _register_partitions(spark: SparkSession, table: str, column: str, values: list) -> None:
+    """Add to the catalog the partitions that it lacks, ahead of a write to them.
+
+    Spark adds them only after the write, so the files of one that stopped would stay unseen until
+    the next write doubled them. Known partitions are left alone, as they may have been moved.
+    """
+    known = {row[0].partition("=")[2] for row in spark.sql(f"SHOW PARTITIONS {table}").collect()}
+    new = [value for value in values if (NULL_PARTITION if value is None else str(value)) not in known]
+    if new:
+        specs = " ".join(f"PARTITION ({identifier(column)} = {literal(value)})" for value in new)
+        spark.sql(f"ALTER TABLE {table} ADD {specs}")

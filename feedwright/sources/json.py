@@ -30,7 +30,7 @@ def read_json(spark: SparkSession, source: str | list[str] | RDD) -> InferredJso
     if isinstance(source, RDD):
         text = spark.createDataFrame(source, T.StringType())
     else:
-        text = spark.read.text(source)
+        text = spark.read.text(source, recursiveFileLookup=True)
     return infer_json(text, "value")
 
 

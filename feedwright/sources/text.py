@@ -17,8 +17,8 @@ def with_file_names(text: DataFrame) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Read all files under ``paths`` (files, folders or patterns) in a single scan."""
-    return with_file_names(spark.read.text(paths))
+    """Read all files under ``paths`` (files, folders or patterns), at any depth, in a single scan."""
+    return with_file_names(spark.read.text(paths, recursiveFileLookup=True))
 
 
 def read_lines_and_header(
@@ -28,7 +28,7 @@ def read_lines_and_header(
 
     The first line is that of the non-empty file with the least name. Only that line is fetched.
     """
-    text = spark.read.text(paths)
+    text = spark.read.text(paths, recursiveFileLookup=True)
     files = (urlsplit(uri).path for uri in text.inputFiles())
     for path in sorted(files, key=lambda path: (unquote(path.rpartition("/")[2]), path)):
         first = text.where(

@@ -5,26 +5,23 @@ without one Spark's state store would hold an entry for every message ever seen.
 earlier messages up in their own tables instead, reading only the partitions that a batch touches.
 """
 
-import time
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwright.functions.numbers import finite_sum
-from feedwright.functions.sql import named
+from feedwright.functions.sql import is_in, named
 from feedwright.plans.messages import decoding
 from feedwright.sinks.revisions import replace_rows, upsert
-from feedwright.sinks.tables import append_missing, error_table, sibling
-from feedwright.streaming.runner import Progress, Running, append_stream, create_empty, for_each_batch
+from feedwright.sinks.tables import append_missing, create_empty, error_table, sibling, values_of
+from feedwright.streaming.runner import Progress, Running, append_stream, for_each_batch
 from feedwright.workspace import cached
 
 KEY_BUCKETS = 64
 
-_SENT_DAY = "CAST(sent_at AS DATE)"
+# A redelivery repeats the whole row, so it falls in the same partition as the first delivery.
+_SENT_DAY = "sent_day"
 # date_trunc would pass through the session's time zone, in which some hours do not exist.
 _SENT_HOUR = f"CAST({_SENT_DAY} AS TIMESTAMP_NTZ) + hour(sent_at) * INTERVAL 1 HOUR"
-# Each write has partitions of its own, so the files of one that was cut short are never read.
-_LOG_PARTITIONS = ["sent_day", "write_id"]
 
 
 def start_decoding(messages: DataFrame, table: str, progress: Progress, table_format: str = "parquet") -> Running:
@@ -47,32 +44,36 @@ def start_with_dead_letters(
 
 def start_deduplication(messages: DataFrame, table: str, progress: Progress) -> Running:
     """Keep each decoded message in ``table`` exactly once, partitioned by the day it was sent."""
-    _create_log(messages, table)
-    return for_each_batch(_decoded(messages), lambda batch: _log_new(batch, table), [table], progress)
+    rows = _by_day(_decoded(messages))
+    create_empty(rows, table, [_SENT_DAY])
+
+    def write(batch: DataFrame) -> None:
+        append_missing(batch.distinct(), table, decoding.MESSAGE_ID, _SENT_DAY)
 
+    return for_each_batch(rows, write, [table], progress)
 
-def start_hourly_totals(messages: DataFrame, table: str, progress: Progress, log_table: str | None = None) -> Running:
+
+def start_hourly_totals(messages: DataFrame, table: str, progress: Progress) -> Running:
     """Keep the count and amount of distinct messages per hour of sending and action.
 
-    Each batch first adds its new messages to ``log_table``, by default ``<table>_log``. The totals
-    then take in those writes to the log that are newer than their ``last_write``, so a stop or a
-    replay counts nothing twice.
+    Each batch adds its new messages to the narrow table ``<table>_log``, and the days that it touches
+    are then totalled afresh from there. So a stop or a replay counts nothing twice.
     """
-    log_table = log_table or sibling(table, "log")
-    _create_log(messages, log_table)
-    create_empty(_hourly_totals(messages.sparkSession.table(log_table)), table)
+    log = sibling(table, "log")
+    amounts = decoding.with_amount_value(decoding.decode(messages))
+    rows = _by_day(amounts.select(*decoding.MESSAGE_ID, "sent_at", "action", "amount_value"))
+    create_empty(rows, log, [_SENT_DAY])
+    create_empty(_hourly_totals(rows), table)
 
     def write(batch: DataFrame) -> None:
-        totals = batch.sparkSession.table(table)
-        counted = totals.selectExpr("coalesce(max(last_write), 0)").first()[0]
-        _log_new(batch, log_table, after=counted)
-        additions = _hourly_totals(batch.sparkSession.table(log_table).where(f"write_id > {counted}"))
-        merged = named(
-            message_count="sum(message_count)", total_amount="sum(total_amount)", last_write="max(last_write)"
-        )
-        replace_rows(totals.unionByName(additions).groupBy("hour_start", "action").agg(*merged), table)
+        spark = batch.sparkSession
+        with cached(batch.distinct()) as distinct:
+            append_missing(distinct, log, decoding.MESSAGE_ID, _SENT_DAY)
+            days = values_of(distinct, _SENT_DAY)
+        unchanged = spark.table(table).where(f"NOT {is_in('CAST(hour_start AS DATE)', days)}")
+        replace_rows(unchanged.union(_hourly_totals(spark.table(log).where(is_in(_SENT_DAY, days)))), table)
 
-    return for_each_batch(_decoded(messages), write, [table, log_table], progress)
+    return for_each_batch(rows, write, [table, log], progress)
 
 
 def start_latest_per_key(
@@ -112,23 +113,10 @@ def _decoded(messages: DataFrame) -> DataFrame:
     return decoding.decode(messages).drop("is_readable", "is_deletion")
 
 
-def _as_log_rows(decoded: DataFrame, write_id: int) -> DataFrame:
-    # A redelivery repeats the whole row, so it falls on the same day as the first delivery.
-    return decoded.selectExpr("*", f"{_SENT_DAY} AS sent_day", f"{write_id}L AS write_id")
-
-
-def _create_log(messages: DataFrame, table: str) -> None:
-    create_empty(_as_log_rows(_decoded(messages), 0), table, _LOG_PARTITIONS)
-
-
-def _log_new(batch: DataFrame, table: str, after: int = 0) -> None:
-    rows = _as_log_rows(batch.distinct(), write_id=max(time.time_ns(), after + 1))
-    append_missing(rows, table, decoding.MESSAGE_ID, partition_by=_LOG_PARTITIONS)
+def _by_day(decoded: DataFrame) -> DataFrame:
+    return decoded.selectExpr("*", f"CAST(sent_at AS DATE) AS {_SENT_DAY}")
 
 
 def _hourly_totals(logged: DataFrame) -> DataFrame:
-    return (
-        decoding.with_amount_value(logged)
-        .groupBy(*named(hour_start=_SENT_HOUR), "action")
-        .agg(*named(message_count="count(*)", total_amount=finite_sum("amount_value"), last_write="max(write_id)"))
-    )
+    totals = named(message_count="count(*)", total_amount=finite_sum("amount_value"))
+    return logged.groupBy(*named(hour_start=_SENT_HOUR), "action").agg(*totals)

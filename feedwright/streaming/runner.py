@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from feedwright.sinks.revisions import replace_rows
+from feedwright.sinks.tables import create_empty
 
 
 @dataclass(frozen=True)
@@ -99,10 +100,3 @@ def for_each_batch(
     writer = progress.writer(df).outputMode(output_mode)
     query = writer.foreachBatch(lambda batch, _: write(batch)).start()
     return Running(df.sparkSession, (query,), tuple(tables))
-
-
-def create_empty(like: DataFrame, table: str, partition_by: Sequence[str] = ()) -> None:
-    """Create ``table`` with the columns of a stream, unless it exists."""
-    columns = like.schema.toNullable().toDDL()
-    partitions = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-    like.sparkSession.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet {partitions}")

@@ -20,7 +20,8 @@ def spark(tmp_path_factory):
         # A zone with daylight saving shows any dependence on the session's clock.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    session = build_session("feedwright tests", "local[*]", settings)
+    # A failed task gets a second attempt, as on a cluster.
+    session = build_session("feedwright tests", "local[*,2]", settings)
     session.sparkContext.setLogLevel("FATAL")
     yield session
     session.stop()

@@ -1,3 +1,5 @@
+"""The commands, on made-up files, and where intermediate results are kept."""
+
 import json
 from types import SimpleNamespace
 from urllib.parse import urlsplit

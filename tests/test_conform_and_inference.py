@@ -1,4 +1,4 @@
-"""Fitting rows to a schema, and inferring the layout of delimited lines."""
+"""Fitting rows to a schema, and inferring the layout of delimited lines. The bad values are made up."""
 
 import datetime
 

@@ -1,3 +1,5 @@
+"""A caller's Python functions as steps of a job. The broken records are made up for these tests."""
+
 import random
 
 import pandas as pd

@@ -1,3 +1,5 @@
+"""The scalar expressions, on made-up text that is meant to trip them."""
+
 import datetime
 import decimal
 import re

@@ -1,3 +1,5 @@
+"""Python and positional records as typed tables. The people and their faults are made up."""
+
 import dataclasses
 import datetime
 from typing import NamedTuple

@@ -1,4 +1,7 @@
-"""Streams give their batch results, whatever the batch borders, restarts and replayed batches."""
+"""Streams give their batch results, whatever the batch borders, restarts and replayed batches.
+
+The claims and messages, broken ones included, are made up for these tests.
+"""
 
 import datetime
 import json
@@ -12,6 +15,7 @@ from feedwright.operators.quality import quality_counts
 from feedwright.plans.claims import feed
 from feedwright.plans.events import parsing
 from feedwright.plans.messages import decoding
+from feedwright.sinks.revisions import compact
 from feedwright.sinks.tables import error_table, read_with_errors
 from feedwright.sources.streams import as_topic_messages, stream_parquet
 from feedwright.sources.tables import LANDING_SCHEMAS
@@ -137,6 +141,8 @@ def test_a_redelivery_is_recognised_after_a_restart(spark, frame, table, replay)
     columns = [*decoding.MESSAGE_ID, "sent_at", "message_key", "user_id", "action", "amount"]
     distinct = decoding.decode(whole(frame, "topic_messages").distinct())
     assert rows_of(spark.table(table), *columns) == rows_of(distinct, *columns)
+    compact(spark, table)
+    assert rows_of(spark.table(table), *columns) == rows_of(distinct, *columns)
 
 
 def test_hourly_totals_are_revised_by_late_messages_only(spark, table, replay):
@@ -144,7 +150,7 @@ def test_hourly_totals_are_revised_by_late_messages_only(spark, table, replay):
     first = [paid, paid, message(2, "k", None), message(5, "k", None, FEBRUARY)]
     second = [paid, message(3, "k", {"action": "pay", "amount": " 2 "}, SKIPPED_HOUR), message(4, None, b"junk")]
     replay("topic_messages", first, second, messages.start_hourly_totals)
-    assert rows_of(spark.table(table).drop("last_write")) == in_order(
+    assert rows_of(spark.table(table)) == in_order(
         [
             (SKIPPED_HOUR.replace(minute=0), "pay", 2, 3.5),
             (JANUARY.replace(minute=0, second=0), None, 2, 0.0),

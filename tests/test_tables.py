@@ -1,18 +1,20 @@
-"""Loading, revising and compacting tables, also with a stop in the middle."""
+"""Loading, revising and compacting tables, also with a stop in the middle. All claims are made up."""
 
 import datetime
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from feedwright.operators.joins import MAX_BROADCAST_BYTES
 from feedwright.plans.claims import feed, ledger, load, upkeep
 from feedwright.plans.staff import files
 from feedwright.sinks import revisions
 from feedwright.sinks.tables import append, append_missing, error_table, read_with_errors
-from feedwright.sources.tables import read_landing
+from feedwright.sources.tables import LANDING_SCHEMAS, read_landing
 from feedwright.sources.text import read_lines_and_header
-from tests.awkward import HEADER
+from tests.awkward import HEADER, JANUARY
 from tests.support import in_order, rows_of
 
 DAYS = [datetime.date(2024, 1, day) for day in (1, 2, 3, 4)]
@@ -53,6 +55,7 @@ def test_the_header_is_the_first_line_of_the_least_file_that_has_one(spark, tmp_
     lines, header = read_lines_and_header(spark, [f"{tmp_path}/*.txt", f"{tmp_path}/z"], "claim_id")
     assert header == "claim_id,short"
     assert {row[0] for row in rows_of(lines)} == {"a b.txt", "a!.txt"}
+    assert read_lines_and_header(spark, str(tmp_path), "claim_id")[1] == header
     assert read_lines_and_header(spark, f"{tmp_path}/z", "id")[1] is None
 
 
@@ -180,10 +183,19 @@ def test_revisions_refuse_rows_and_tables_that_do_not_fit(spark, frame, workspac
 def test_append_missing_adds_each_key_once(spark, frame, table):
     for ids in ([1, 2], [2, 3], [1, 2, 3]):
         rows = frame("id INT, day DATE", [(i, DAYS[0] if i > 2 else None) for i in ids])
-        append_missing(rows, table, ["id"], partition_by=["day"])
+        append_missing(rows, table, ["id"], "day")
     assert rows_of(spark.table(table), "id") == [(1,), (2,), (3,)]
 
 
+def test_append_missing_sees_the_files_of_a_write_that_stopped_before_the_catalog(spark, frame, workspace, table):
+    rows = frame("id INT, day DATE", [(1, DAYS[0]), (2, DAYS[1]), (3, DAYS[1]), (4, None)])
+    append(rows.where("id = 1"), table, partition_by=["day"])
+    rows.where("id IN (2, 4)").write.mode("append").partitionBy("day").parquet(workspace.path("tables", "target"))
+    assert spark.table(table).count() == 1
+    append_missing(rows, table, ["id"], "day")
+    assert rows_of(spark.table(table)) == rows_of(rows)
+
+
 def test_a_stopped_or_repeated_merge_loses_and_changes_nothing(spark, datasets, table, stop_at):
     lines, booked = (read_landing(spark, datasets["awkward"], name) for name in ("claim_lines", "claim_ledger"))
     append(booked, table)
@@ -216,6 +228,28 @@ def test_after_any_replay_each_line_is_in_exactly_one_table(spark, datasets, wor
     assert set(rows_of(spark.table(quarantine), "line_id", "line")) <= set(rows_of(lines, "line_id", "line"))
 
 
+def test_tasks_that_fail_midway_and_are_retried_store_each_line_once(spark, datasets, workspace, table):
+    def fail_once(batches):
+        for batch in batches:
+            yield batch
+            if TaskContext.get().attemptNumber() == 0:
+                raise OSError("This task's executor is lost")
+
+    lines = read_landing(spark, datasets["awkward"], "claim_lines")
+    flaky = lines.repartition(3).mapInArrow(fail_once, lines.schema)
+    upkeep.load_with_quarantine(flaky, table, workspace.table("held"))
+    stored = spark.table(table).select("line_id").union(spark.table(workspace.table("held")).select("line_id"))
+    assert rows_of(stored) == rows_of(feed.data_lines(lines), "line_id")
+
+
+def test_a_replay_does_not_undo_a_backfill(spark, frame, workspace, table):
+    lines = [(1, "f", 1, 1, JANUARY, "K1|1|||1|2024-01-01"), (2, "f", 2, 1, JANUARY, "K2;1;;;2;2024-01-02")]
+    upkeep.load_with_quarantine(frame(LANDING_SCHEMAS["claim_lines"], lines), table, workspace.table("quarantine"))
+    upkeep.backfill(spark.table(table).withColumn("amount", F.lit(10.0)), table, DAYS[0], DAYS[0])
+    upkeep.replay_quarantine(spark, table, workspace.table("quarantine"))
+    assert rows_of(spark.table(table), "claim_id", "amount") == [("K1", 10.0), ("K2", 2.0)]
+
+
 def test_a_refused_file_is_quarantined_whole(spark, datasets, workspace, table):
     lines = read_landing(spark, datasets["awkward"], "payroll_lines")
     files.load_clean_files(lines, table, workspace.table("held"))
