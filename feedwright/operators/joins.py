@@ -24,6 +24,7 @@ def lookup_join(
     key: str,
     match_nulls: bool = False,
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+    typical_rows: DataFrame | None = None,
 ) -> DataFrame:
     """Add the other columns of ``lookup`` to ``rows`` by a left join on ``key``.
 
@@ -32,7 +33,9 @@ def lookup_join(
     The lookup is measured, and broadcast if it is small. Otherwise both sides are shuffled, with
     the rows of each hot key spread over many tasks, each of which gets a copy of that key's lookup
     rows. A stream cannot be searched for hot keys and is left to Spark's adaptive skew handling.
-    Measuring computes ``lookup``, so checkpoint one that is costly.
+
+    Measuring computes ``lookup``, so checkpoint one that is costly. The search for hot keys computes
+    ``rows``, or the cheaper ``typical_rows`` if given; what it finds affects speed, never the result.
     """
     name = identifier(key)
     condition = f"rows.{name} {'<=>' if match_nulls else '='} lookup.{name}"
@@ -41,7 +44,7 @@ def lookup_join(
 
     if size_in_bytes(lookup) <= max_broadcast_bytes:
         lookup = F.broadcast(lookup)
-    elif not rows.isStreaming and (hot := hot_keys(rows, key)):
+    elif not rows.isStreaming and (hot := hot_keys(rows if typical_rows is None else typical_rows, key)):
         salts = shuffle_partitions(rows)
         # A partition's id is the same in a retried task, and it parts even identical rows.
         salt = f"IF({is_in(name, hot)}, pmod(spark_partition_id(), {salts}), 0)"

@@ -43,8 +43,11 @@ def current_rows(providers: DataFrame) -> DataFrame:
     )
 
 
-def enrich_current(claims: DataFrame, provider_table: str) -> DataFrame:
-    """Add name and specialty from the provider's current row, and say how the claim matched."""
+def enrich_current(claims: DataFrame, provider_table: str, typical_claims: DataFrame | None = None) -> DataFrame:
+    """Add name and specialty from the provider's current row, and say how the claim matched.
+
+    If the lookup is too large to broadcast, the busiest providers are looked for in ``typical_claims``.
+    """
     providers = claims.sparkSession.table(provider_table).select(*LOOKUP_COLUMNS, "updated_at")
     status = case(
         [
@@ -54,7 +57,7 @@ def enrich_current(claims: DataFrame, provider_table: str) -> DataFrame:
         ],
         otherwise="'ambiguous'",
     )
-    matched = lookup_join(claims, current_rows(providers), "provider_npi")
+    matched = lookup_join(claims, current_rows(providers), "provider_npi", typical_rows=typical_claims)
     return matched.withColumn("match_status", F.expr(status)).drop("lookup_rows")
 
 

@@ -52,7 +52,8 @@ def with_current_provider(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid claim, once, with its provider's current name and specialty."""
     lookup = Workspace(spark).register("providers", _providers(spark, data_dir))
     claims = _valid(spark, data_dir).select("line_id", "claim_id", "provider_npi")
-    return providers.enrich_current(claims, lookup)
+    # All claims are joined; only the search for busy providers makes do with parsing a hundredth.
+    return providers.enrich_current(claims, lookup, feed.parse(_lines(spark, data_dir).sample(0.01, seed=0)))
 
 
 def lookup_audit(spark: SparkSession, data_dir: str) -> DataFrame:

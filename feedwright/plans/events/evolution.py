@@ -1,19 +1,20 @@
 """Following the schema of the event feed from day to day, and loading it as it grows."""
 
+import datetime
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from feedwright.functions.json import is_readable
-from feedwright.functions.sql import identifier, is_in, literal, named
+from feedwright.functions.sql import case, identifier, is_in, literal, named
 from feedwright.operators import drift
 from feedwright.operators.documents import parse_json
 from feedwright.plans.events.parsing import EVENT_SCHEMA
 from feedwright.schemas import Schema, as_struct, column_names
 from feedwright.sinks.tables import append, sibling
 from feedwright.sources.json import read_json
+from feedwright.workspace import cached
 
 MAX_COLUMNS = 2000
 
@@ -71,11 +72,7 @@ class EvolvingTable:
         self._add_columns([row.field for row in added.orderBy("batch_day", "field").take(MAX_COLUMNS + 1)])
 
         days = fields.selectExpr("batch_day", "compatible AS accepted").distinct()
-        accepted = is_in("batch_day", [row.batch_day for row in days.where("accepted").collect()])
-        self._append_typed(by_day(docs).where(accepted))
-        readable = is_readable("doc")
-        append(by_day(docs).where(f"NOT {accepted} AND {readable}"), sibling(self.name, "quarantine"))
-        append(by_day(docs).where(f"NOT {readable}"), sibling(self.name, "unreadable"), sparse=True)
+        self._store(by_day(docs), [row.batch_day for row in days.where("accepted").collect()])
 
         listed = added.groupBy("batch_day").agg(*named(listed="sort_array(collect_list(field))"))
         return (
@@ -118,14 +115,22 @@ class EvolvingTable:
             )
             self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({columns})")
 
-    def _append_typed(self, docs: DataFrame) -> None:
+    def _store(self, docs: DataFrame, accepted_days: list[datetime.date]) -> None:
+        """Parse each document once and append it to exactly one of the three tables."""
         members = self._members()
         by_member = StructType([StructField(member, column.dataType) for member, column in members.items()])
         by_column = StructType([StructField(column.name, column.dataType) for column in members.values()])
-        rows = (
+        route = case([("NOT readable", "'unreadable'"), (is_in("batch_day", accepted_days), "NULL")], "'quarantine'")
+        routed = (
             parse_json(docs, "doc", by_member, readable_column="readable")
-            .where("readable")
-            .withColumn("parsed", F.col("parsed").cast(by_column))
-            .selectExpr("parsed.*", "doc_id AS _doc_id", "received_at AS _received_at", "batch_day AS _batch_day")
+            .withColumn("set_aside", F.expr(route))
+            .withColumns({"parsed": F.col("parsed").cast(by_column), "doc": F.expr("nvl2(set_aside, doc, NULL)")})
         )
-        append(rows, self.name, partition_by=["_batch_day"])
+        with cached(routed):
+            typed = routed.where("set_aside IS NULL").selectExpr(
+                "parsed.*", "doc_id AS _doc_id", "received_at AS _received_at", "batch_day AS _batch_day"
+            )
+            append(typed, self.name, partition_by=["_batch_day"])
+            for side in ("quarantine", "unreadable"):
+                raw = routed.where(f"set_aside = '{side}'").select(*docs.columns)
+                append(raw, sibling(self.name, side), sparse=True)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from feedwright.operators import positional
 from feedwright.operators.custom import map_values
 from feedwright.sinks.tables import append
-from feedwright.workspace import materialize
+from feedwright.workspace import checkpoint, materialize
 
 # The values of a handed-over record, by position.
 EMPLOYEE_SCHEMA = "name STRING NOT NULL, age INT, salary DOUBLE, active BOOLEAN, created_at TIMESTAMP_NTZ"
@@ -24,7 +24,7 @@ def accept_loads(records: DataFrame, refusal_table: str) -> DataFrame:
     Each refused batch is appended to ``refusal_table`` with its first offending record and field.
     """
     bound = materialize(positional.bind_arrays(records, "record", EMPLOYEE_SCHEMA))
-    refused = positional.refused_loads(bound, "batch_id", "record_id")
+    refused = checkpoint(positional.refused_loads(bound, "batch_id", "record_id"))
     append(refused, refusal_table)
     return positional.without_loads(bound.drop("violations"), refused, "batch_id")
 

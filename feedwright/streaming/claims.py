@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedwright.operators.quality import Outcome, quality_counts, split_errors
 from feedwright.plans.claims import feed, providers
-from feedwright.sinks.tables import error_table, read_with_errors
+from feedwright.sinks.tables import create_empty, error_table, read_with_errors
 from feedwright.sources.streams import stream_lines
 from feedwright.sources.text import drop_header
-from feedwright.streaming.runner import Progress, Running, append_stream, publish_totals
+from feedwright.streaming.runner import Progress, Running, append_stream, upsert_stream
 
 
 @dataclass(frozen=True)
@@ -79,8 +79,10 @@ def start_quality_counts(lines: DataFrame, table: str, progress: Progress) -> Ru
     """Keep running counts of total, valid and bad lines per sender and day of arrival.
 
     There is no watermark: a line counts for its day however late it comes. The state is one row
-    per sender and day.
+    per sender and day, and a batch rewrites only the days whose counts it changed.
     """
+    keys = ["sender_id", "arrival_day"]
     judged = feed.validate(drop_header(lines, feed.LAYOUT.header))
-    days = judged.selectExpr("sender_id", "CAST(arrived_at AS DATE) AS arrival_day", feed.ERRORS)
-    return publish_totals(quality_counts(days, feed.ERRORS, ["sender_id", "arrival_day"]), table, progress)
+    counts = quality_counts(judged.selectExpr("*", "CAST(arrived_at AS DATE) AS arrival_day"), feed.ERRORS, keys)
+    create_empty(counts, table, ["arrival_day"])
+    return upsert_stream(counts, table, progress, keys)

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from feedwright.functions.numbers import finite_sum
 from feedwright.functions.sql import is_in, named
 from feedwright.plans.messages import decoding
-from feedwright.sinks.revisions import replace_rows, upsert
+from feedwright.sinks.revisions import replace_rows
 from feedwright.sinks.tables import append_missing, create_empty, error_table, sibling, values_of
-from feedwright.streaming.runner import Progress, Running, append_stream, for_each_batch
+from feedwright.streaming.runner import Progress, Running, append_stream, for_each_batch, upsert_stream
 from feedwright.workspace import cached
 
 KEY_BUCKETS = 64
@@ -92,12 +92,7 @@ def start_latest_per_key(
         .withColumn("bucket", F.expr(f"pmod(hash(message_key), {int(buckets)})"))
     )
     create_empty(changes, table, ["bucket"])
-
-    def write(batch: DataFrame) -> None:
-        with cached(batch):
-            upsert(batch, table, ["message_key"], ["sent_at", *decoding.MESSAGE_ID])
-
-    return for_each_batch(changes, write, [table], progress)
+    return upsert_stream(changes, table, progress, ["message_key"], ["sent_at", *decoding.MESSAGE_ID])
 
 
 def current_values(spark: SparkSession, table: str) -> DataFrame:

@@ -6,8 +6,9 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from feedwright.sinks.revisions import replace_rows
+from feedwright.sinks.revisions import replace_rows, upsert
 from feedwright.sinks.tables import create_empty
+from feedwright.workspace import cached
 
 
 @dataclass(frozen=True)
@@ -80,6 +81,21 @@ def append_stream(
     return Running(df.sparkSession, (query,), (table,))
 
 
+def upsert_stream(
+    df: DataFrame, table: str, progress: Progress, keys: Sequence[str], order_by: Sequence[str] = ()
+) -> Running:
+    """Merge each batch of changes, or of an aggregate's changed groups, into an existing table.
+
+    A replayed batch brings the same rows again, which alters nothing. See ``revisions.upsert``.
+    """
+
+    def write(batch: DataFrame) -> None:
+        with cached(batch):
+            upsert(batch, table, keys, order_by)
+
+    return for_each_batch(df, write, [table], progress, "update")
+
+
 def publish_totals(totals: DataFrame, table: str, progress: Progress) -> Running:
     """Keep ``table`` equal to a streaming aggregate with few groups, after every batch.
 

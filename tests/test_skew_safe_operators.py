@@ -36,6 +36,13 @@ def test_lookup_join_is_a_left_join_on_either_path(frame, no_automatic_broadcast
     assert ("Broadcast" in plan_of(joined)) == (limit > 0)
 
 
+@pytest.mark.parametrize("typical", [[], ["rare"], ["hot", None, "absent"]])
+def test_a_wrong_idea_of_the_hot_keys_does_not_change_a_join(frame, no_automatic_broadcast, typical):
+    rows, lookup = frame("k STRING", ["hot"] * 50 + ["rare", None]), frame("k STRING, v INT", [("hot", 1), ("rare", 2)])
+    joined = joins.lookup_join(rows, lookup, "k", max_broadcast_bytes=0, typical_rows=frame("k STRING", typical))
+    assert rows_of(joined) == in_order([("hot", 1)] * 50 + [("rare", 2), (None, None)])
+
+
 def test_identical_rows_of_a_hot_key_are_spread_over_tasks(spark, frame, no_automatic_broadcast):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:

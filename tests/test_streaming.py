@@ -98,8 +98,10 @@ def test_files_are_loaded_once_even_with_a_stop_between_the_two_writes(spark, ta
 
 def test_running_counts_count_nothing_twice(spark, frame, table, replay):
     replay("claim_lines", *halves("claim_lines"), claims.start_quality_counts)
-    judged = feed.validate(drop_header(whole(frame, "claim_lines"), HEADER)).selectExpr("*", "date(arrived_at) AS day")
-    assert rows_of(spark.table(table)) == rows_of(quality_counts(judged, feed.ERRORS, ["sender_id", "day"]))
+    judged = feed.validate(drop_header(whole(frame, "claim_lines"), HEADER))
+    days = judged.selectExpr("*", "date(arrived_at) AS arrival_day")
+    batch = quality_counts(days, feed.ERRORS, ["sender_id", "arrival_day"])
+    assert rows_of(spark.table(table), *batch.columns) == rows_of(batch)
 
 
 def test_streamed_events_equal_the_batch(spark, frame, table, replay):
