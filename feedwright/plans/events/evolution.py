@@ -12,7 +12,7 @@ from feedwright.operators import drift
 from feedwright.operators.documents import parse_json
 from feedwright.plans.events.parsing import EVENT_SCHEMA
 from feedwright.schemas import Schema, as_struct, column_names
-from feedwright.sinks.tables import append, sibling
+from feedwright.sinks.tables import append, create_empty, sibling
 from feedwright.sources.json import read_json
 from feedwright.workspace import cached
 
@@ -93,15 +93,12 @@ class EvolvingTable:
 
     def _members(self) -> dict[str, StructField]:
         """The table's column for each JSON member, creating the table if need be."""
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({as_struct(self.baseline).toNullable().toDDL()}, {_LINEAGE})"
-            " USING parquet PARTITIONED BY (_batch_day)"
-        )
-        declared, lineage = as_struct(self.baseline).names, as_struct(_LINEAGE).names
+        declared, lineage = as_struct(self.baseline), as_struct(_LINEAGE)
+        create_empty(self.spark.createDataFrame([], StructType([*declared, *lineage])), self.name, ["_batch_day"])
         return {
-            column.name if column.name in declared else column.metadata.get("comment", ""): column
+            column.name if column.name in declared.names else column.metadata.get("comment", ""): column
             for column in self.spark.table(self.name).schema
-            if column.name not in lineage
+            if column.name not in lineage.names
         }
 
     def _add_columns(self, members: list[str]) -> None:

@@ -7,8 +7,8 @@ new, and can simply be run again. Nothing is deleted: ``superseded_files`` lists
 job may remove. Such a table has one writer at a time, and is read by its name, not by its path.
 """
 
+import itertools
 import json
-import math
 import uuid
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, StructType
 
 from feedwright.functions.sql import case, identifier, is_in, literal, named
-from feedwright.operators.joins import MAX_BROADCAST_BYTES, same_keys, shuffle_partitions, size_in_bytes
+from feedwright.operators.joins import MAX_BROADCAST_BYTES, lookup_join, same_keys, size_in_bytes
 from feedwright.operators.ordering import latest
 from feedwright.schemas import compare_schemas
 from feedwright.sinks.tables import NULL_PARTITION, values_of
@@ -102,29 +102,29 @@ def compact(
 ) -> DataFrame:
     """Rewrite each partition in ``scope`` that has more files than its size calls for.
 
-    Returns every partition in scope with its ``files`` and ``bytes`` as they were before. A large
-    partition is rewritten by as many tasks as it will have files.
+    Returns every partition in scope with its ``files`` and ``bytes`` as they were before. Each
+    new file is written by a task of its own, so a large partition is shared among many.
     """
     target = _Table.describe(spark, table, partitioned=True)
     column = identifier(target.partition)
     before = checkpoint(count_files(spark.table(table).where(scope), target.partition))
     needed = f"greatest(ceil(bytes / {int(target_file_bytes)}), 1)"
-    plan = before.where(f"files > {needed}").selectExpr(column, needed, "bytes").collect()
+    plan = before.where(f"files > {needed}").selectExpr(column, needed).collect()
     if not plan:
         return before
 
-    # A row's slot depends only on its content and its file, so a retried task finds the same one.
-    slots = case(((is_in(column, [value]), str(n)) for value, n, _ in plan if n > 1), otherwise="1")
-    content = f"to_json(struct({', '.join(map(identifier, target.schema.names))}))"
-    slot = f"IF({slots} = 1, 0, pmod(xxhash64(_metadata.file_path, {content}), {slots}))"
-    total_bytes = sum(size for _, _, size in plan)
-    tasks = max(shuffle_partitions(before), math.ceil(2 * total_bytes / target_file_bytes))
-    rows = (
-        spark.table(table)
-        .where(is_in(column, [value for value, _, _ in plan]))
-        .selectExpr("*", f"CAST(pmod(CAST(hash({column}) AS BIGINT) + {slot}, {tasks}) AS INT) AS _task")
+    values, file_counts = zip(*plan)
+    *first_tasks, task_count = itertools.accumulate(file_counts, initial=0)
+    tasks = spark.createDataFrame(
+        list(zip(values, file_counts, first_tasks)),
+        f"{column} {target.schema[target.partition].dataType.simpleString()}, _files INT, _first_task INT",
     )
-    target.switch_to(rows.repartitionById(tasks, "_task").drop("_task"))
+    # Rows are numbered as they lie in their files, so a retried task deals them out in the same way.
+    rows = spark.table(table).where(is_in(column, values)).selectExpr("*", "monotonically_increasing_id() AS _row")
+    dealt = lookup_join(rows, tasks, target.partition, match_nulls=True).repartitionById(
+        task_count, F.expr("CAST(_first_task + pmod(_row, _files) AS INT)")
+    )
+    target.switch_to(dealt.drop("_row", "_files", "_first_task"))
     return before
 
 

@@ -34,6 +34,8 @@ def append(
     task and splits a hot one over many, so files are few and of even size. ``sparse`` asks for the
     same for rows that are only a small part of what was scanned.
     """
+    # Creating and filling a table in one step would, after a stop, leave a folder that blocks a rerun.
+    create_empty(df, table, partition_by, table_format)
     if partition_by or sparse:
         df = df.hint("rebalance", *partition_by)
     df.write.format(table_format).mode("append").partitionBy(*partition_by).saveAsTable(table)
@@ -60,11 +62,11 @@ def append_missing(df: DataFrame, table: str, keys: Sequence[str], partition: st
         append(df.join(repeats, list(keys), "anti"), table, partition_by=partition_by, sparse=True)
 
 
-def create_empty(like: DataFrame, table: str, partition_by: Sequence[str] = ()) -> None:
-    """Create a Parquet table with the columns of a batch or stream, unless it exists."""
+def create_empty(like: DataFrame, table: str, partition_by: Sequence[str] = (), table_format: str = "parquet") -> None:
+    """Create a table with the columns of a batch or stream, unless it exists."""
     columns = like.schema.toNullable().toDDL()
     partitions = f"PARTITIONED BY ({', '.join(map(identifier, partition_by))})" if partition_by else ""
-    like.sparkSession.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet {partitions}")
+    like.sparkSession.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING {table_format} {partitions}")
 
 
 def values_of(df: DataFrame, partition_column: str) -> list:

@@ -1,6 +1,9 @@
 """Loading, revising and compacting tables, also with a stop in the middle. All claims are made up."""
 
 import datetime
+import random
+from pathlib import Path
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark import TaskContext
@@ -168,6 +171,37 @@ def test_upsert_orders_by_a_column_that_it_does_not_store(spark, frame, table, l
         revisions.upsert(changes.drop("v"), table, ["k"], ["turn"], "outcome", limit)
 
 
+@pytest.mark.parametrize("seed", range(2))
+def test_writes_in_any_order_agree_with_a_model_and_need_no_superseded_file(spark, frame, table, seed):
+    chance, model = random.Random(seed), {}
+    days = [None, *DAYS[:2]]
+
+    def rows(values: dict[int, int]):
+        return frame("k INT, v INT, day DATE", [(key, value, days[key % 3]) for key, value in values.items()])
+
+    append(rows({}), table, partition_by=["day"])
+    steps = ["append", "append_missing", "upsert", "replace", "compact"] * 2
+    for turn, step in enumerate(chance.sample(steps, len(steps))):
+        changes = dict.fromkeys(chance.sample(range(15), 4), turn)
+        if step == "append":
+            append(rows({k: v for k, v in changes.items() if k not in model}), table, partition_by=["day"])
+            model = changes | model
+        elif step == "append_missing":
+            append_missing(rows(changes), table, ["k"], "day")
+            model = changes | model
+        elif step == "upsert":
+            revisions.upsert(rows(changes), table, ["k"])
+            model = model | changes
+        elif step == "replace":
+            revisions.replace_partitions(rows(changes), table, f"day IS NULL OR day = '{days[1]}'")
+            model = {k: v for k, v in model.items() if k % 3 == 2} | {k: v for k, v in changes.items() if k % 3 != 2}
+        else:
+            revisions.compact(spark, table)
+        for file in revisions.superseded_files(spark, table):
+            Path(urlsplit(file).path).unlink()
+        assert rows_of(spark.table(table)) == rows_of(rows(model)), (turn, step)
+
+
 def test_revisions_refuse_rows_and_tables_that_do_not_fit(spark, frame, workspace, table):
     append(frame("n INT", [1]), table)
     with pytest.raises(ValueError, match="do not fit"):
