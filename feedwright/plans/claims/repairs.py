@@ -43,8 +43,8 @@ def repair_lines(lines: DataFrame) -> DataFrame:
 def recover_service_days(claims: DataFrame) -> DataFrame:
     """Read the dates that are not spelled ``yyyy-MM-dd``, which leave claims in the null partition.
 
-    Gives each such claim its ``spelling`` and ``recovered_day``. Where day and month could be either
-    way round, the sender's other dates decide; without a majority there, the date stays ``ambiguous``.
+    Gives each such claim its ``spelling`` and ``recovered_day``. Where day and month could be
+    swapped, the sender's other dates decide; without a majority there, the date stays ``ambiguous``.
     """
     readings = materialize(
         claims.where(f"service_date IS NOT NULL AND {feed.SERVICE_DAY} IS NULL").select(

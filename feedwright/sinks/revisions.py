@@ -67,8 +67,8 @@ def upsert(
     ``inserted``, ``updated`` or ``kept`` in every row written.
 
     In a partitioned table a key must determine its partition, and only the partitions with changes
-    are rewritten. If the changed keys are few enough to broadcast, rows without a change are not
-    shuffled; otherwise all rows are shuffled once. ``changes`` is read several times, so cache it.
+    are rewritten. If the changed keys are few enough to broadcast, only the rows with those keys are
+    shuffled by key; otherwise all are, once. ``changes`` is read several times, so cache it.
     """
     spark = changes.sparkSession
     target = _Table.describe(spark, table)
