@@ -117,7 +117,8 @@ def read_records(archive: bytes) -> Iterator[dict]:
                 decoder = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(stored))
         except (ArchiveError, zstandard.ZstdError) as problem:
             yield {"frame_offset": offset, "error": str(problem)}
-            if end is None or isinstance(problem, zstandard.ZstdError):
+            # A frame that was cut can seem to end inside the next one.
+            if end is None or not (end == len(archive) or archive.startswith(zstandard.FRAME_HEADER, end)):
                 found = archive.find(zstandard.FRAME_HEADER, offset + 1)
                 end = found if found >= 0 else len(archive)
         offset = end
