@@ -5,6 +5,7 @@ for pandas, which cannot tell null from NaN and holds only the years 1677 to 226
 """
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import pandas as pd
 import pyarrow as pa
@@ -20,7 +21,13 @@ from feedwright.schemas import Schema, as_struct
 from feedwright.sources.python_types import binder
 from feedwright.workspace import checkpoint
 
-MAX_GROUP_ROWS = 100_000
+
+@dataclass(frozen=True)
+class LargeGroups:
+    """Another way for groups of over ``max_rows``: a ``transform`` of all their rows in Spark operations."""
+
+    max_rows: int
+    transform: Callable[[DataFrame], DataFrame]
 
 
 def map_values(
@@ -60,36 +67,45 @@ def map_groups(
     function: Callable,
     schema: Schema,
     pandas: bool = False,
-    large_groups: Callable[[DataFrame], DataFrame] | None = None,
-    max_group_rows: int = MAX_GROUP_ROWS,
+    in_batches: bool = False,
+    large_groups: LargeGroups | None = None,
 ) -> DataFrame:
     """Replace all rows of each group by what ``function`` returns for them. Null is a group too.
 
-    ``function`` needs its group in one worker's memory, so the groups are counted first. The rows
-    of groups above ``max_group_rows`` go to ``large_groups``, which does the same work in Spark
-    operations. Without one, such a group is an error; it is never cut short or split.
+    ``function`` gets a group whole, whatever its size. With ``in_batches`` it gets an iterator over
+    the group's batches and yields batches, so the group need not fit in memory. Either way a group is
+    one task's work; a caller who expects a huge one can give ``large_groups`` to spread it out.
     """
+    if in_batches and pandas:
+
+        def call(group: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            return function(group)
+
+    elif in_batches:
+
+        def call(group: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return function(group)
+
+    else:
+
+        def call(group):
+            return function(group)
 
     def apply(rows: DataFrame) -> DataFrame:
         groups = rows.groupBy(identifier(key))
-        run = groups.applyInPandas if pandas else groups.applyInArrow
-        return run(lambda group: function(group), schema)
+        return (groups.applyInPandas if pandas else groups.applyInArrow)(call, schema)
 
+    if large_groups is None:
+        return apply(df)
     sizes = df.groupBy(identifier(key)).agg(F.expr("count(*) AS _group_rows"))
-    large = checkpoint(sizes.where(f"_group_rows > {int(max_group_rows)}"))
-    example = large.orderBy(F.desc("_group_rows")).first()
-    if example is None:
+    large = checkpoint(sizes.where(f"_group_rows > {int(large_groups.max_rows)}"))
+    if large.isEmpty():
         return apply(df)
-    if large_groups is None:
-        raise ValueError(
-            f"The group {key} = {example[0]!r} has {example[1]} rows, over the limit of "
-            f"{max_group_rows}. Raise max_group_rows or pass large_groups."
-        )
     sized = lookup_join(df, large, key, match_nulls=True)
     ordinary, oversized = (
         sized.where(f"_group_rows IS {test}").drop("_group_rows") for test in ("NULL", "NOT NULL")
     )
-    return apply(ordinary).unionByName(large_groups(oversized))
+    return apply(ordinary).unionByName(large_groups.transform(oversized))
 
 
 def map_records(

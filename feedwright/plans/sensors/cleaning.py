@@ -28,20 +28,15 @@ def convert_units(readings: DataFrame) -> DataFrame:
     return custom.map_batches(readings.select(*_READING), _convert_batch, _CONVERTED)
 
 
-def mark_spikes(readings: DataFrame, max_group_rows: int = custom.MAX_GROUP_ROWS) -> DataFrame:
+def mark_spikes(readings: DataFrame, spread_above: int | None = None) -> DataFrame:
     """Mark readings more than eight spreads from their sensor's level.
 
     The ``level`` is the lower median of a sensor's finite temperatures, and the ``spread`` that of
-    their distances from it. A sensor too busy for one task gets the same exact values from Spark.
+    their distances from it. One function judges each sensor's readings. Where a sensor may be too busy
+    for one task, ``spread_above`` is the number of readings beyond which Spark computes the same values.
     """
-    return custom.map_groups(
-        readings.select(*_READING),
-        "sensor_id",
-        _judge_sensor,
-        _JUDGED,
-        large_groups=_judge_busy_sensors,
-        max_group_rows=max_group_rows,
-    )
+    busy = None if spread_above is None else custom.LargeGroups(spread_above, _judge_busy_sensors)
+    return custom.map_groups(readings.select(*_READING), "sensor_id", _judge_sensor, _JUDGED, large_groups=busy)
 
 
 def _convert_batch(batch: pa.RecordBatch) -> pa.RecordBatch:

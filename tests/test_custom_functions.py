@@ -3,6 +3,7 @@
 import random
 
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from feedwright.operators import custom
@@ -38,10 +39,15 @@ def test_batches_and_groups_may_be_pandas(frame):
     assert rows_of(centred) == in_order([("a", -1.0), ("a", 1.0), (None, 0.0)])
 
 
-def test_an_oversized_group_is_an_error_unless_there_is_another_way(frame):
-    df = frame("k STRING", ["hot"] * 3 + ["cold"])
-    with pytest.raises(ValueError, match="k = 'hot' has 3 rows"):
-        custom.map_groups(df, "k", lambda group: group, df.schema, max_group_rows=2)
+@pytest.mark.parametrize("in_batches", [False, True])
+def test_a_group_of_any_size_goes_to_the_callers_function(spark, in_batches):
+    def count(group):
+        if in_batches:
+            return iter([pa.record_batch({"n": [sum(map(len, group))]})])
+        return pa.table({"n": [len(group)]})
+
+    df = spark.range(200_001).selectExpr("id = 0 AS k")
+    assert rows_of(custom.map_groups(df, "k", count, "n BIGINT", in_batches=in_batches)) == [(1,), (200_000,)]
 
 
 def test_busy_sensors_get_the_same_exact_result(spark, tmp_path):
@@ -49,7 +55,7 @@ def test_busy_sensors_get_the_same_exact_result(spark, tmp_path):
     readings = awkward.TABLES["sensor_readings"] + [("dead", None, None)] * 5
     readings += [(sensor, None, chance.gauss(20, 1) ** 3) for sensor in ["hot"] * 400 + [None] * 51]
     awkward.write_tables(tmp_path, {"sensor_readings": readings})
-    marked = cleaning.mark_spikes(read_landing(spark, str(tmp_path), "sensor_readings"), max_group_rows=3)
+    marked = cleaning.mark_spikes(read_landing(spark, str(tmp_path), "sensor_readings"), spread_above=3)
     assert_same_rows(marked, run_sql(duckdb_sql.MARKED_SPIKES, str(tmp_path)))
 
 
