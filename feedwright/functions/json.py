@@ -2,6 +2,10 @@
 
 A kind is ``bigint`` (no point or exponent, within 64 bits), ``double`` (any other number),
 ``string``, ``boolean``, ``array`` or ``struct``. JSON null has no kind.
+
+A text is *readable* if it starts with a well-formed JSON object in which no object repeats a member
+name. Every JSON operator goes by this. Spark's parser also gives up at about 1,000 levels of nesting or
+digits of a number, so the operators built on it treat such a document as unreadable.
 """
 
 from pyspark.sql.types import (

@@ -18,7 +18,6 @@ from feedwright.sources.text import drop_header
 from feedwright.workspace import checkpoint
 
 SEPARATORS = (",", "|", "\t", ";")
-MAX_FIELDS = 2000
 
 # The types that are tried, narrowest first, each with the types whose values it can hold.
 _HOLDS = {
@@ -75,8 +74,6 @@ def _commonest_shape(lines: DataFrame) -> tuple[str, int]:
     )
     if shape is None:
         return SEPARATORS[0], 1
-    if shape.width > MAX_FIELDS:
-        raise ValueError(f"Most lines have {shape.width} fields, too many for a table")
     return SEPARATORS[shape.choice], shape.width
 
 

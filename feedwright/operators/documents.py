@@ -1,6 +1,6 @@
 """JSON documents and binary messages parsed against a declared schema, in batch or streaming.
 
-A document is *readable* if it is one well-formed JSON object. A field declared as a string takes
+``functions.json`` says which documents are *readable*. A field declared as a string takes
 any value *as text*: a string's content, or the compact JSON of anything else.
 """
 
@@ -41,8 +41,8 @@ def parse_json(
     document = identifier(column)
     fields = [*as_struct(schema), StructField(_FAULT_FIELD, StringType())]
     conforms = f"(_json IS NOT NULL AND _json.{_FAULT_FIELD} IS NULL)"
-    # Only a document with a fault is parsed again, to tell a wrong kind from broken syntax.
-    readable = f"IF({conforms}, TRUE, {json.is_readable(document)})"
+    # The typed parse tells neither a wrong kind from broken syntax, nor that a name was repeated.
+    readable = json.is_readable(document)
     parsed = df.withColumn(
         "_json", F.from_json(document, StructType(fields), _PARSER_OPTIONS)
     ).selectExpr("*", f"{once(readable)} AS _is_readable")

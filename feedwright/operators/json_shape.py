@@ -5,6 +5,8 @@ two operators that reach any depth walk the documents in Python, one Arrow batch
 """
 
 import json
+import json.scanner
+import sys
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
@@ -65,8 +67,13 @@ def path_kinds(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
 
 def list_paths(kinds: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Drop the empty path and all paths beneath a conflict from the result of ``path_kinds``."""
-    conflicts = kinds.where("data_type = 'string'").selectExpr(*by, "steps AS ancestor")
-    ancestors = "explode(transform(steps, (step, depth) -> slice(steps, 1, depth))) AS ancestor"
+    parents = kinds.where("size(steps) > 0").selectExpr(*by, "slice(steps, 1, size(steps) - 1) AS ancestor").alias("parents")
+    strings = kinds.where("data_type = 'string'").selectExpr(*by, "steps AS ancestor").alias("strings")
+    conflicts = checkpoint(strings.join(parents, same_keys("strings", "parents", [*by, "ancestor"]), "semi"))
+    # Only depths that have a conflict are looked at, or a deep document would cost its depth cubed.
+    depths = ", ".join(str(row[0]) for row in conflicts.selectExpr("size(ancestor)").distinct().collect())
+    above = f"filter(CAST(array({depths}) AS ARRAY<INT>), depth -> depth < size(steps))"
+    ancestors = f"explode(transform({above}, depth -> slice(steps, 1, depth))) AS ancestor"
     lineage = kinds.selectExpr(*by, "steps", ancestors).alias("lineage")
     hidden = lineage.join(
         conflicts.alias("conflicts"), same_keys("lineage", "conflicts", [*by, "ancestor"]), "semi"
@@ -110,17 +117,38 @@ def _readable_documents(batch: pa.RecordBatch) -> Iterator[tuple[int, dict]]:
             return int(digits)
         return float(digits)
 
-    decode = json.JSONDecoder(parse_constant=refuse, parse_int=whole_or_double).decode
+    def without_repeats(members: list[tuple]) -> dict:
+        if len(distinct := dict(members)) < len(members):
+            raise ValueError("A member name is repeated")
+        return distinct
+
+    decoder = json.JSONDecoder(parse_constant=refuse, parse_int=whole_or_double, object_pairs_hook=without_repeats)
     texts = batch.column(batch.num_columns - 1).cast(pa.large_binary())
     for row, text in enumerate(texts.to_pylist()):
         try:
-            document = decode(text.decode(errors="replace")) if text else None
-        except (ValueError, RecursionError):
+            document = _decode(decoder, (text or b"").decode(errors="replace").lstrip(" \t\r\n"))
+        except ValueError:
             continue
         if type(document) is dict:
             yield row, document
 
 
+def _decode(decoder: json.JSONDecoder, text: str) -> object:
+    """The value that ``text`` starts with, at any depth."""
+    try:
+        return decoder.raw_decode(text)[0]
+    except RecursionError:
+        # The standard library's scanner in Python is slower, but is not bound by the C stack.
+        limit = sys.getrecursionlimit()
+        sys.setrecursionlimit(limit + 2 * len(text))
+        try:
+            return json.scanner.py_make_scanner(decoder)(text, 0)[0]
+        except StopIteration:
+            raise ValueError("A value is missing") from None
+        finally:
+            sys.setrecursionlimit(limit)
+
+
 def _text_array(texts: list[str | None]) -> pa.Array:
     try:
         return pa.array(texts, pa.string())

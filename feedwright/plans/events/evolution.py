@@ -16,8 +16,6 @@ from feedwright.sinks.tables import append, create_empty, sibling
 from feedwright.sources.json import read_json
 from feedwright.workspace import cached
 
-MAX_COLUMNS = 2000
-
 _LINEAGE = "_doc_id BIGINT, _received_at TIMESTAMP_NTZ, _batch_day DATE"
 
 
@@ -69,7 +67,7 @@ class EvolvingTable:
             .groupBy("field")
             .agg(*named(batch_day="min(batch_day)"))
         )
-        self._add_columns([row.field for row in added.orderBy("batch_day", "field").take(MAX_COLUMNS + 1)])
+        self._add_columns([row.field for row in added.orderBy("batch_day", "field").collect()])
 
         days = fields.selectExpr("batch_day", "compatible AS accepted").distinct()
         self._store(by_day(docs), [row.batch_day for row in days.where("accepted").collect()])
@@ -103,8 +101,6 @@ class EvolvingTable:
 
     def _add_columns(self, members: list[str]) -> None:
         taken = self.spark.table(self.name).columns
-        if len(taken) + len(members) > MAX_COLUMNS:
-            raise ValueError(f"{self.name} would have over {MAX_COLUMNS} columns; nothing was loaded")
         if members:
             columns = ", ".join(
                 f"{identifier(name)} STRING COMMENT {literal(member)}"

@@ -1,5 +1,6 @@
 """JSON documents of unknown shape as a typed table."""
 
+import itertools
 from dataclasses import dataclass
 
 from pyspark import RDD
@@ -7,14 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedwright.functions.sql import identifier
+from feedwright.functions.json import parse_object
+from feedwright.functions.sql import identifier, named
 from feedwright.operators import documents, json_shape
 from feedwright.schemas import column_names
+from feedwright.workspace import checkpoint
 
 UNREADABLE_COLUMN = "_corrupt_record"
-MAX_PATHS = 10_000
+DOCUMENT_COLUMN = "_document"
+TYPED_FIELDS = 5000
+TYPED_DEPTH = 32
 
-_SCALAR_TYPES = {"bigint": T.LongType(), "double": T.DoubleType(), "boolean": T.BooleanType()}
+_SCALAR_TYPES = {"bigint": T.LongType(), "double": T.DoubleType(), "boolean": T.BooleanType(), "variant": T.VariantType()}
 
 
 @dataclass(frozen=True)
@@ -34,38 +39,60 @@ def read_json(spark: SparkSession, source: str | list[str] | RDD) -> InferredJso
     return infer_json(text, "value")
 
 
-def infer_json(df: DataFrame, column: str, max_paths: int = MAX_PATHS) -> InferredJson:
+def infer_json(df: DataFrame, column: str, typed_fields: int = TYPED_FIELDS) -> InferredJson:
     """Infer one nested schema from all documents in ``column``, and parse them with it.
 
     Fields are sorted by name. An unreadable document gives a row of nulls with its text in
     ``_corrupt_record``. Unlike ``spark.read.json``, this does not take the objects in a top-level
     array for documents, and it copes with member names that differ only in case.
+
+    ``paths`` is always whole. The table spells out at most ``typed_fields`` fields over 32 levels, and holds
+    an object that is too wide or too deep for that as a variant, which loses nothing. If the documents
+    themselves are too wide, that is the single column ``_document``.
     """
-    paths = json_shape.path_types(df, column)
-    found = paths.select("steps", "data_type").take(max_paths + 1)
-    if len(found) > max_paths:
-        raise ValueError(
-            f"The documents have over {max_paths} paths, too many for a table. Member names "
-            "probably carry data: read the documents with json_shape.leaf_values instead."
+    paths = checkpoint(json_shape.path_types(df, column))
+    typed_paths, text = _typed_paths(paths, typed_fields), identifier(column)
+    if not typed_paths and not paths.isEmpty():
+        rows = df.selectExpr(text, f"{parse_object(text)} AS _parsed").selectExpr(
+            f"_parsed AS {DOCUMENT_COLUMN}", f"IF(_parsed IS NULL, {text}, NULL) AS {UNREADABLE_COLUMN}"
         )
-    schema = _struct_of(found)
+        return InferredJson(rows, json_shape.name_paths(paths))
+    schema = _struct_of(typed_paths)
     parsed = documents.parse_json(df.select(column), column, schema, "_parsed", "_readable")
     typed = F.col("_parsed").cast(_storable(schema, taken=[UNREADABLE_COLUMN]))
     rows = parsed.withColumn("_parsed", typed).selectExpr(
-        "_parsed.*", f"IF(_readable, NULL, {identifier(column)}) AS {UNREADABLE_COLUMN}"
+        "_parsed.*", f"IF(_readable, NULL, {text}) AS {UNREADABLE_COLUMN}"
     )
     return InferredJson(rows, json_shape.name_paths(paths))
 
 
-def _struct_of(paths: list[T.Row]) -> T.StructType:
+def _typed_paths(paths: DataFrame, budget: int) -> list[tuple[tuple, str]]:
+    """The paths that become fields, level by level and narrow objects first, with ``variant`` for those cut off."""
+    children = paths.where(f"size(steps) <= {TYPED_DEPTH + 1}").selectExpr("*", "slice(steps, 1, size(steps) - 1) AS parent")
+    widths = children.groupBy("parent").agg(*named(width="count(*)"))
+    family = children.join(widths.where(f"width <= {budget}"), "parent").where(f"size(steps) <= {TYPED_DEPTH}")
+    family = family.join(widths.selectExpr("parent AS steps", "TRUE AS has_members"), "steps", "left")
+    found = family.orderBy(F.size("steps"), "width", "parent", "steps").take(budget)
+    kinds: dict[tuple, str] = {(): "struct"}
+    opened = set()
+    for parent, members in itertools.groupby(found, key=lambda row: tuple(row.parent)):
+        members = list(members)
+        if parent in kinds and len(members) == members[0].width:
+            opened.add(parent)
+            kinds |= {tuple(row.steps): row.data_type for row in members}
+    closed = {tuple(row.steps) for row in found if row.has_members} - opened
+    return [(steps, "variant" if steps in closed else kind) for steps, kind in kinds.items() if steps]
+
+
+def _struct_of(paths: list[tuple[tuple, str]]) -> T.StructType:
     """Assemble the types of all paths into one schema, from the deepest paths upwards."""
     members: dict[tuple, dict[str | None, T.DataType]] = {}
 
     def struct(fields: dict[str, T.DataType]) -> T.StructType:
         return T.StructType([T.StructField(name, fields[name]) for name in sorted(fields)])
 
-    for steps, kind in sorted(paths, key=lambda path: -len(path.steps)):
-        inner = members.get(tuple(steps))
+    for steps, kind in sorted(paths, key=lambda path: -len(path[0])):
+        inner = members.get(steps)
         if kind == "array":
             data_type = T.ArrayType(inner[None])
         elif kind == "struct" and inner:
@@ -73,7 +100,7 @@ def _struct_of(paths: list[T.Row]) -> T.StructType:
         else:
             # Files cannot store a struct without fields, so "{}" stays text.
             data_type = _SCALAR_TYPES.get(kind, T.StringType())
-        members.setdefault(tuple(steps[:-1]), {})[steps[-1]] = data_type
+        members.setdefault(steps[:-1], {})[steps[-1]] = data_type
     return struct(members.get((), {}))
 
 

@@ -15,7 +15,7 @@ from tests.support import in_order, rows_of
 
 UNREADABLE = [None, "", " ", "null", "[]", '[{"id":1}]', '{"id":1', '{"id":1,}', '{"id":01}', "{id:1}"]
 UNREADABLE += ['{"id":1,"x":NaN}', '{"id":1,"event":"a\tb"}', '{"id":1,"event":"\\x"}', '{"id":1,"x":"\\u12"}']
-UNREADABLE += ['{"id":-}', '\ufeff{"id":1}', '{"id":1,"x":[1}']
+UNREADABLE += ['{"id":1,"id":2}', '{"id":1,"user":{"name":"a","name":"b"}}', '{"id":-}', '\ufeff{"id":1}', '{"id":1,"x":[1}']
 DOCS = "doc_id BIGINT, received_at TIMESTAMP_NTZ, doc STRING"
 
 
@@ -133,9 +133,52 @@ def test_documents_become_a_storable_table_with_sorted_fields(spark, workspace,
     )
 
 
-def test_too_many_paths_are_refused_rather_than_cut(frame):
-    with pytest.raises(ValueError, match="over 3 paths"):
-        infer_json(frame("doc STRING", [json.dumps({f"key{i}": i}) for i in range(5)]), "doc", max_paths=3)
+def nested(depth: int, value: str = "1") -> str:
+    return '{"a":' * depth + value + "}" * depth
+
+
+def test_a_wide_object_keeps_all_its_paths_and_becomes_a_variant(frame):
+    docs = [json.dumps({"id": i, "wide": {f"key{i}": i}, "user": {"name": "n"}}) for i in range(10_050)]
+    inferred = infer_json(frame("doc STRING", docs), "doc")
+    assert inferred.paths.count() == 10_054
+    assert inferred.rows.dtypes[:3] == [("id", "bigint"), ("user", "struct<name:string>"), ("wide", "variant")]
+    assert rows_of(inferred.rows.where("id = 7").selectExpr("to_json(wide)")) == [('{"key7":7}',)]
+
+
+def test_documents_too_wide_for_columns_are_kept_whole(frame):
+    docs = [f'{{"key{i}":{i}}}' for i in range(5)]
+    inferred = infer_json(frame("doc STRING", [*docs, "oops"]), "doc", typed_fields=3)
+    assert inferred.paths.count() == 5
+    assert rows_of(inferred.rows.selectExpr("coalesce(to_json(_document), _corrupt_record)")) == in_order(zip([*docs, "oops"]))
+
+
+def test_what_lies_too_deep_for_a_struct_is_listed_and_stored_as_a_variant(spark, frame, workspace):
+    inferred = infer_json(frame("doc STRING", [nested(400)]), "doc")
+    assert inferred.paths.count() == 400
+    inferred.rows.write.saveAsTable(workspace.table("deep"))
+    assert rows_of(spark.table(workspace.table("deep")).selectExpr("to_json(struct(a))")) == [(nested(400),)]
+
+
+def test_leaves_are_found_at_a_depth_that_sparks_parser_refuses(frame):
+    docs = frame("doc STRING", [nested(20_000), nested(20_000)[:-1], nested(20_000, ""), nested(1100)])
+    assert rows_of(json_shape.leaf_values(docs, "doc"), "path") == [("$" + ".a" * depth,) for depth in (1100, 20_000)]
+    assert set(rows_of(parse_json(docs, "doc", "a STRING", readable_column="readable"), "readable")) == {(False,)}
+
+
+def test_text_after_the_object_is_ignored_by_every_operator(frame):
+    docs = frame("doc STRING", [' {"id":1} and more'])
+    assert rows_of(parsing.parse_events(docs), "id") == [(1,)]
+    assert rows_of(json_shape.leaf_values(docs, "doc"), "path") == [("$.id",)]
+    assert rows_of(json_shape.top_level_fields(docs, "doc"), "field") == [("id",)]
+
+
+def test_a_wide_day_loads_and_repeated_names_are_set_aside(spark, frame, workspace):
+    wide, repeated = json.dumps({"id": 1} | {f"f{i}": i for i in range(2100)}), '{"id":2,"new":1,"new":2}'
+    name, day = workspace.table("events"), datetime.datetime(2024, 1, 1)
+    report = EvolvingTable(spark, name, baseline="id BIGINT").load(frame(DOCS, [(1, day, wide), (2, day, repeated)]))
+    assert rows_of(report, "rows_loaded") == [(1,)]
+    assert rows_of(spark.table(name), "id", "f2099") == [(1, "2099")]
+    assert rows_of(spark.table(f"{name}_unreadable"), "doc") == [(repeated,)]
 
 
 def test_drift_allows_only_added_fields(frame):
