@@ -23,9 +23,12 @@ def bind_arrays(df: DataFrame, column: str, schema: Schema) -> DataFrame:
     for a field, and ``unreadable`` or ``arity`` for the whole record.
     """
     fields = list(enumerate(as_struct(schema)))
-    # Spark's parser ignores text after the first value; inside an outer array it cannot.
-    wrapped = f"try_cast(try_parse_json('[' || {identifier(column)} || ',0]') AS ARRAY<VARIANT>)"
-    items = "IF(size(_wrapped) = 2, try_cast(get(_wrapped, 0) AS ARRAY<VARIANT>), NULL)"
+    # Spark's parser ignores text after the first value. So the record goes into an outer array before
+    # an end mark that it cannot supply itself, its own digest, and that mark must be the second element.
+    mark = f"sha1({identifier(column)})"
+    wrapped = f"""try_cast(try_parse_json('[' || {identifier(column)} || ',"' || {mark} || '"]') AS ARRAY<VARIANT>)"""
+    is_whole = f"size(_wrapped) = 2 AND try_cast(get(_wrapped, 1) AS STRING) = {mark}"
+    items = f"IF({is_whole}, try_cast(get(_wrapped, 0) AS ARRAY<VARIANT>), NULL)"
     found = ", ".join(_violation(field.name, _problem(i, field)) for i, field in fields)
     unreadable, arity = (_violation(WHOLE_RECORD, f"'{name}'") for name in ("unreadable", "arity"))
     violations = case([("_items IS NULL", unreadable), (f"size(_items) != {len(fields)}", arity)], f"concat({found})")

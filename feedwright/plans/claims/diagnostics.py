@@ -11,7 +11,7 @@ from feedwright.operators.ordering import running_total, sample_per_group
 from feedwright.operators.quality import quality_counts
 from feedwright.plans.claims import feed
 from feedwright.sources.text import find_header, is_header
-from feedwright.workspace import checkpoint
+from feedwright.workspace import checkpoint, materialize
 
 SHAPE_CHARS = 60
 PARSE_REASONS = {FIELD_COUNT: "FIELD_COUNT", "patient_id": "BAD_PATIENT_ID", "amount": "BAD_AMOUNT"}
@@ -178,40 +178,32 @@ def observed_layout(lines: DataFrame) -> DataFrame:
 def resent_files(lines: DataFrame) -> DataFrame:
     """Files whose lines, in order, equal those of a file that arrived before, with that original.
 
-    Contents are compared by a 192-bit digest that is built line by line, so no file is gathered
-    and no line is shuffled. Only a file whose lines are not numbered 1, 2, 3... is sorted.
+    A sum over each file's lines, which shuffles none of them, finds the files that may be copies. Only
+    those are numbered, paired by a digest of their lines in order, and compared line by line.
     """
-    files = checkpoint(_digests(lines))
-    irregular = files.where("NOT is_regular").select("file_name", "is_regular")
-    if not irregular.isEmpty():
-        unnumbered = lookup_join(lines, irregular, "file_name").where("NOT is_regular")
-        ranked = running_total(unnumbered, "file_name", ["line_no", "line_id"])
-        renumbered = _digests(ranked.selectExpr("file_name", "arrived_at", "line", "running AS line_no"))
-        files = checkpoint(files.where("is_regular").union(renumbered))
-    originals = (
-        files.groupBy("digest")
-        .agg(*named(original_file="min_by(file_name, struct(arrived_at, file_name))", copies="count(*)"))
-        .where("copies > 1")
-    )
+    unordered = "concat_ws(':', count(*), sum(CAST(xxhash64(line) AS DECIMAL(38))))"
+    files = checkpoint(lines.groupBy("file_name").agg(*named(digest=unordered)))
+    shared = checkpoint(files.groupBy("digest").count().where("count > 1"))
+    suspects = checkpoint(lookup_join(files, shared, "digest").where("count IS NOT NULL").select("file_name", "count"))
+    suspect_lines = lookup_join(lines, suspects, "file_name").where("count IS NOT NULL")
+    numbered = running_total(suspect_lines, "file_name", ["line_no", "line_id"])
+    numbered = materialize(numbered.select("file_name", "arrived_at", "running", "line"))
+
+    copies = checkpoint(_copies_by_digest(numbered))
+    originals = numbered.selectExpr("file_name AS original_file", "running", "line AS original_line")
+    paired = lookup_join(numbered, copies, "file_name").join(originals, ["original_file", "running"])
     return (
-        lookup_join(files, originals, "digest")
-        .where("file_name != original_file")
-        .select("file_name", "original_file", "line_count")
+        paired.groupBy("file_name", "original_file")
+        .agg(*named(line_count="count(*)", is_equal="bool_and(line <=> original_line)"))
+        .where("is_equal")
+        .drop("is_equal")
     )
 
 
-def _digests(lines: DataFrame) -> DataFrame:
-    lanes = ", ".join(f"bit_xor(xxhash64({lane}, line_no, line))" for lane in range(3))
-    # Numbers from 1 to n, none of them twice, have the sum n * (n + 1) / 2.
-    is_regular = (
-        "min(line_no) = 1 AND max(line_no) = count(*)"
-        " AND 2 * sum(CAST(line_no AS DOUBLE)) = count(*) * (count(*) + 1D)"
-    )
-    return lines.groupBy("file_name").agg(
-        *named(
-            digest=f"concat_ws(':', count(*), {lanes})",
-            line_count="count(*)",
-            arrived_at="min(arrived_at)",
-            is_regular=is_regular,
-        )
-    )
+def _copies_by_digest(numbered: DataFrame) -> DataFrame:
+    """Each file with the earliest ``original_file`` that has the same 192-bit digest of its numbered lines."""
+    lanes = ", ".join(f"bit_xor(xxhash64({lane}, running, line))" for lane in range(3))
+    files = numbered.groupBy("file_name").agg(*named(digest=f"concat_ws(':', count(*), {lanes})", at="min(arrived_at)"))
+    files = checkpoint(files)
+    originals = files.groupBy("digest").agg(*named(original_file="min_by(file_name, struct(at, file_name))"))
+    return lookup_join(files, originals, "digest").where("file_name != original_file").select("file_name", "original_file")

@@ -155,3 +155,9 @@ def test_json_arrays_bind_to_any_flat_schema(frame):
     bound = positional.bind_arrays(arrays, "record", "small TINYINT, day DATE")
     faults = [{"field": "small", "problem": "range"}, {"field": "day", "problem": "format"}]
     assert rows_of(bound) == [(127, datetime.date(2024, 2, 29), []), (None, None, faults)]
+
+
+@pytest.mark.parametrize("record", ['["x",1],7]', '["x",1],0]', '["x",1] junk', '["x",1],["y",2]', '["x",1],"'])
+def test_a_record_cannot_close_itself_early(frame, record):
+    bound = positional.bind_arrays(frame("record STRING", [record]), "record", "name STRING, age INT")
+    assert rows_of(positional.list_violations(bound)) == [("record", "unreadable")]
