@@ -9,9 +9,6 @@ from feedwright.functions.sql import identifier, named
 from feedwright.operators.joins import same_keys, shuffle_partitions
 from feedwright.workspace import materialize
 
-# Spark keeps only each task's best rows before the shuffle for limits up to this one.
-MAX_TOP_ROWS = 1000
-
 
 def latest(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], **extra: str) -> DataFrame:
     """Per key, the row with the greatest ``order_by`` expressions, where null is the least.
@@ -26,9 +23,15 @@ def latest(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], **extra:
 
 
 def top_per_group(df: DataFrame, keys: Sequence[str], order_by: str, limit: int) -> DataFrame:
-    """The first ``limit`` rows of each group by an ``ORDER BY`` clause, with their ``position``."""
-    if limit > MAX_TOP_ROWS:
-        raise ValueError(f"A limit above {MAX_TOP_ROWS} would sort each whole group in one task")
+    """The first ``limit`` rows of each group by an ``ORDER BY`` clause, with their ``position``.
+
+    Up to ``spark.sql.optimizer.windowGroupLimitThreshold``, each task forwards only its best rows.
+    Beyond it the groups are first thinned out in shards, so that none is sorted whole in one task.
+    """
+    if limit > int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        shard = f"row_number() OVER (PARTITION BY {_listed(keys)}, _shard ORDER BY {order_by}) AS _rank"
+        dealt = df.selectExpr("*", f"pmod(spark_partition_id(), {shuffle_partitions(df)}) AS _shard")
+        df = dealt.selectExpr("*", shard).where(f"_rank <= {int(limit)}").drop("_shard", "_rank")
     position = f"row_number() OVER (PARTITION BY {_listed(keys)} ORDER BY {order_by})"
     return df.selectExpr("*", f"{position} AS position").where(f"position <= {int(limit)}")
 
@@ -36,20 +39,15 @@ def top_per_group(df: DataFrame, keys: Sequence[str], order_by: str, limit: int)
 def sample_per_group(df: DataFrame, key: str, row_id: str, size: int, seed: int) -> DataFrame:
     """Up to ``size`` rows per group, all equally likely, with ``slot`` and group ``population``.
 
-    The draw depends only on ``seed`` and on the unique ``row_id``. Each group is first sampled
-    and counted in many shards, so ``df`` is computed once.
+    The draw depends only on ``seed`` and on the unique ``row_id``. Each task forwards just its own
+    finalists and counts, for which ``df`` is computed twice.
     """
-    group, row = identifier(key), identifier(row_id)
-    shard = f"PARTITION BY {group}, pmod(xxhash64({row}), {shuffle_partitions(df)})"
-    draw = f"ORDER BY {uniform(row, seed)}, {row}"
-    finalists = df.selectExpr(
-        "*", f"row_number() OVER ({shard} {draw}) AS _rank", f"count(*) OVER ({shard}) AS _rows"
-    ).where(f"_rank <= {int(size)}")
-    return finalists.selectExpr(
-        *map(identifier, df.columns),
-        f"row_number() OVER (PARTITION BY {group} {draw}) AS slot",
-        f"sum(IF(_rank = 1, _rows, 0)) OVER (PARTITION BY {group}) AS population",
-    ).where(f"slot <= {int(size)}")
+    row = identifier(row_id)
+    drawn = top_per_group(df, [key], f"{uniform(row, seed)}, {row}", size).alias("drawn")
+    sizes = df.groupBy(identifier(key)).agg(*named(population="count(*)")).alias("sizes")
+    return drawn.join(sizes, same_keys("drawn", "sizes", [key])).selectExpr(
+        *(f"drawn.{identifier(name)}" for name in df.columns), "position AS slot", "population"
+    )
 
 
 def running_total(df: DataFrame, key: str, order_by: Sequence[str], weight: str = "1") -> DataFrame:

@@ -78,3 +78,7 @@ def test_patients_join_within_their_buckets_but_for_the_busy_one(spark, workspac
     assert "Exchange" not in ordinary and busy.count("Exchange") == 2
     assert rows_of(spark.table(tables[0]).where("busy").select("patient_id").distinct()) == [(7,)]
     assert history.count() == 400 and history.where("patient_id = 7").first()[1:3] == (201, 201)
+
+
+def test_a_review_sample_is_thinned_before_its_shuffle(plan):
+    assert re.search(r"WindowGroupLimit .*Partial", plan("claims.review_sample"))
