@@ -74,7 +74,8 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def load_claims(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load all claim files under a path into a claims table and its error table."""
-    summary = load.load_claim_files(spark, args.input, args.table, args.format, args.provider_table)
+    options = {"repeats": args.repeated_providers, "replayable": args.replayable}
+    summary = load.load_claim_files(spark, args.input, args.table, args.format, args.provider_table, **options)
     print(json.dumps(dataclasses.asdict(summary)))
 
 
@@ -113,6 +114,11 @@ def replay_quarantine(spark: SparkSession, args: argparse.Namespace) -> None:
     upkeep.replay_quarantine(spark, args.table, args.quarantine_table).groupBy("recovered").count().show()
 
 
+def replay_errors(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Repair the bad lines of a replayable file load and move those that are now valid into its table."""
+    upkeep.replay_errors(spark, args.table, args.provider_table, args.repeated_providers).groupBy("recovered").count().show()
+
+
 def compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge the small files of a partitioned table."""
     revisions.compact(spark, args.table, args.where)
@@ -176,6 +182,12 @@ def build_parser() -> argparse.ArgumentParser:
         sub.add_argument("--format", default="parquet", help="parquet, orc, or delta if installed")
         sub.add_argument("--provider-table", help="a lookup with npi, name and specialty")
 
+    once.add_argument("--replayable", action="store_true", help="keep the raw text of bad lines for replay-errors")
+    replay = command(replay_errors, "--table")
+    replay.add_argument("--provider-table", help="the lookup, if the table was loaded with one")
+    for sub in (once, replay):
+        sub.add_argument("--repeated-providers", type=providers.Repeats, choices=providers.Repeats, default="multiply")
+
     sub = command(backfill, "--data-dir", "--table")
     sub.add_argument("--provider-table", help="the lookup, if the table was loaded with one")
     for option in ("--first", "--last"):

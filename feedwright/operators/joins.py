@@ -32,7 +32,8 @@ def lookup_join(
 
     The lookup is measured, and broadcast if it is small. Otherwise both sides are shuffled, with
     the rows of each hot key spread over many tasks, each of which gets a copy of that key's lookup
-    rows. A stream cannot be searched for hot keys and is left to Spark's adaptive skew handling.
+    rows. A stream outlives any measurement, so Spark decides for each batch whether to broadcast,
+    and its hot keys are those of ``typical_rows``.
 
     Measuring computes ``lookup``, so checkpoint one that is costly. The search for hot keys computes
     ``rows``, or the cheaper ``typical_rows`` if given; what it finds affects speed, never the result.
@@ -42,9 +43,10 @@ def lookup_join(
     selected = [f"rows.{identifier(column)}" for column in rows.columns]
     selected += [f"lookup.{identifier(column)}" for column in lookup.columns if column != key]
 
-    if size_in_bytes(lookup) <= max_broadcast_bytes:
+    searched = rows if typical_rows is None else typical_rows
+    if not rows.isStreaming and size_in_bytes(lookup) <= max_broadcast_bytes:
         lookup = F.broadcast(lookup)
-    elif not rows.isStreaming and (hot := hot_keys(rows if typical_rows is None else typical_rows, key)):
+    elif not searched.isStreaming and (hot := hot_keys(searched, key)):
         salts = shuffle_partitions(rows)
         # A partition's id is the same in a retried task, and it parts even identical rows.
         salt = f"IF({is_in(name, hot)}, pmod(spark_partition_id(), {salts}), 0)"

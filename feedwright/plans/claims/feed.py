@@ -54,6 +54,11 @@ def validate(lines: DataFrame, fault_column: str | None = None) -> DataFrame:
     return check_rules(parse(lines, fault_column), RULES, ERRORS)
 
 
+def sample_claims(lines: DataFrame) -> DataFrame:
+    """One line in a hundred, parsed: enough to tell which providers are busy."""
+    return parse(lines.sample(0.01, seed=0))
+
+
 def classify(claims: DataFrame) -> DataFrame:
     """Add the service day, which is null for an impossible date, and the ``amount_tier``."""
     dated = with_date(claims, "service_date", SERVICE_DAY)

@@ -4,15 +4,17 @@ import datetime
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from feedwright.functions.numbers import finite_sum
 from feedwright.functions.sql import identifier, literal, named
-from feedwright.operators.quality import quality_counts, split_errors
+from feedwright.operators.joins import lookup_join
+from feedwright.operators.quality import split_errors
 from feedwright.plans.claims import feed, providers
-from feedwright.sinks.tables import append, error_table, read_with_errors
+from feedwright.sinks.tables import append, append_as_laid_out, error_table, read_with_errors
 from feedwright.sources.text import drop_header, is_header, read_lines_and_header
-from feedwright.workspace import cached
+from feedwright.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -34,28 +36,53 @@ def load_claim_files(
     table_format: str = "parquet",
     provider_table: str | None = None,
     ingested_at: datetime.datetime | None = None,
+    repeats: providers.Repeats = providers.Repeats.MULTIPLY,
+    replayable: bool = False,
 ) -> LoadSummary:
     """Parse, validate, derive and optionally enrich all claim files under ``input_path``.
 
     Valid claims are appended to ``output_table``, partitioned by service date. Bad lines are
-    appended to ``<output_table>_errors``, which a clean feed does not create. The files are read
-    and parsed once. Every run appends; for a folder that keeps filling, see ``ClaimStream``.
+    appended to ``<output_table>_errors``, which a clean feed does not create. Each side is one pass
+    over the files, counted as it is written, and nothing is cached. Files named ``_*`` or ``.*`` are
+    skipped. Every run appends; for a folder that keeps filling, see ``ClaimStream``.
+
+    ``repeats`` says what to do about providers that the lookup lists twice. A ``replayable`` load keeps
+    each row's ``file_name``, and a ``line_id`` and the raw ``line`` of each bad one, for ``replay_errors``.
     """
+    lookup = providers.lookup_rows(spark, provider_table, repeats) if provider_table else None
     lines, header = read_lines_and_header(spark, input_path, feed.HEADER_PREFIX)
-    with cached(feed.validate(drop_header(lines, header)).drop("file_name", "line")) as claims:
-        counts = quality_counts(claims, feed.ERRORS).first()
-        summary = LoadSummary(*counts, output_table)
-        rows = feed.derive(claims, input_path, ingested_at)
-        if provider_table:
-            rows = providers.enrich(rows, provider_table)
-        valid, errors = split_errors(rows, feed.ERRORS)
-        append_claims(valid, output_table, table_format)
-        if summary.error_records:
-            append(errors, error_table(output_table), table_format, sparse=True)
+    rows = feed.derive(feed.validate(drop_header(lines, header)), input_path, ingested_at)
+    valid, errors = split_errors(rows if replayable else rows.drop("file_name", "line"), feed.ERRORS)
+    if replayable:
+        valid = valid.drop("line").withColumn("line_id", F.lit(None).cast("string"))
+        errors = errors.withColumn("line_id", F.expr("uuid()"))
+
+    errors = materialize(errors)
+    error_records = errors.count()
+    valid_records = _append_counted(valid, lookup, feed.sample_claims(lines), output_table, table_format)
+    if error_records:
+        enriched = errors if lookup is None else lookup_join(errors, lookup, "provider_npi")
+        append(enriched, error_table(output_table), table_format, sparse=True)
+    summary = LoadSummary(valid_records + error_records, valid_records, error_records, output_table)
     log.info("Loaded %s: %s", input_path, summary)
     return summary
 
 
+def _append_counted(claims: DataFrame, lookup: DataFrame | None, typical: DataFrame, table: str, table_format: str) -> int:
+    """Enrich and append claims, and return their number before the lookup multiplied any."""
+    if lookup is None:
+        claims = claims.withColumn("_match", F.lit(1))
+    else:
+        number = "row_number() OVER (PARTITION BY provider_npi ORDER BY provider_name) AS _match"
+        numbered = materialize(lookup.where("provider_npi IS NOT NULL").selectExpr("*", number))
+        claims = lookup_join(claims, numbered, "provider_npi", typical_rows=typical)
+    # Observed after the last shuffle, a task that has to run again is still counted once.
+    written = Observation()
+    counted = claims.hint("rebalance", feed.SERVICE_DAY).observe(written, *named(n="count_if(coalesce(_match, 1) = 1)"))
+    append_as_laid_out(counted.drop("_match"), table, table_format, [feed.SERVICE_DAY])
+    return written.get.get("n", 0)
+
+
 def append_claims(claims: DataFrame, table: str, table_format: str = "parquet") -> None:
     """Append to a claims table, which is partitioned by service day."""
     append(claims, table, table_format, [feed.SERVICE_DAY])

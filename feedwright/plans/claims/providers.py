@@ -1,23 +1,47 @@
 """The provider lookup, which repeats some provider ids and lacks others."""
 
-from pyspark.sql import DataFrame
+import enum
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwright.functions.sql import case, named
 from feedwright.operators.joins import lookup_join
 from feedwright.sources.tables import read_columns
+from feedwright.workspace import materialize
 
 # The lookup's columns, and their names on a claim.
 LOOKUP_COLUMNS = {"npi": "provider_npi", "name": "provider_name", "specialty": "provider_specialty"}
 
 
-def enrich(claims: DataFrame, provider_table: str) -> DataFrame:
+class Repeats(enum.StrEnum):
+    """What to do about a provider with several lookup rows."""
+
+    MULTIPLY = "multiply"
+    CURRENT = "current"
+    REFUSE = "refuse"
+
+
+def lookup_rows(spark: SparkSession, provider_table: str, repeats: Repeats = Repeats.MULTIPLY) -> DataFrame:
+    """The lookup with the column names of a claim: all rows, each provider's current one, or all if none repeats."""
+    if repeats == Repeats.CURRENT:
+        return materialize(current_rows(spark.table(provider_table)).drop("lookup_rows"))
+    lookup = read_columns(spark, provider_table, LOOKUP_COLUMNS)
+    if repeats == Repeats.REFUSE:
+        listed = lookup.where("provider_npi IS NOT NULL").groupBy("provider_npi").count()
+        if example := listed.where("count > 1").first():
+            raise ValueError(f"{provider_table} has {example[1]} rows for the provider {example[0]}")
+    return lookup
+
+
+def enrich(claims: DataFrame, provider_table: str, typical_claims: DataFrame | None = None) -> DataFrame:
     """Add name and specialty from every lookup row of the claim's provider.
 
-    A provider that the lookup repeats multiplies its claims; ``enrich_current`` avoids that.
+    A provider that the lookup repeats multiplies its claims; ``enrich_current`` avoids that. The busiest
+    providers are looked for in ``typical_claims`` if given, which is the only way for a stream.
     """
-    lookup = read_columns(claims.sparkSession, provider_table, LOOKUP_COLUMNS)
-    return lookup_join(claims, lookup, "provider_npi")
+    lookup = lookup_rows(claims.sparkSession, provider_table)
+    return lookup_join(claims, lookup, "provider_npi", typical_rows=typical_claims)
 
 
 def current_rows(providers: DataFrame) -> DataFrame:

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from feedwright.functions.numbers import finite_sum
 from feedwright.functions.sql import named
-from feedwright.operators.joins import same_keys
+from feedwright.operators.joins import lookup_join, same_keys
 from feedwright.operators.quality import split_errors
-from feedwright.plans.claims import feed
+from feedwright.plans.claims import feed, providers
 from feedwright.plans.claims.load import append_claims, service_days
 from feedwright.plans.claims.repairs import repair_lines
 from feedwright.sinks import revisions
-from feedwright.sinks.tables import append, append_missing
+from feedwright.sinks.tables import append, append_missing, error_table
 from feedwright.workspace import cached, checkpoint, materialize
 
 
@@ -77,3 +77,21 @@ def replay_quarantine(spark: SparkSession, table: str, quarantine_table: str) ->
     as_held = remaining.withColumns({"line": F.col("raw_line"), feed.ERRORS: F.col("raw_errors")})
     revisions.replace_rows(as_held.select(*held.columns), quarantine_table)
     return judged.drop("raw_line", "raw_errors").withColumn("recovered", F.col(feed.ERRORS).isNull())
+
+
+def replay_errors(
+    spark: SparkSession,
+    table: str,
+    provider_table: str | None = None,
+    repeats: providers.Repeats = providers.Repeats.MULTIPLY,
+) -> DataFrame:
+    """Like ``replay_quarantine``, for the error table of a replayable ``load_claim_files`` with the same lookup."""
+    held = spark.table(error_table(table))
+    lines = held.select("line_id", "file_name", "line", "_ingested_at", "_source_file").distinct()
+    judged = materialize(feed.validate(repair_lines(lines)))
+    claims = feed.keep_valid(judged)
+    if provider_table:
+        claims = lookup_join(claims, providers.lookup_rows(spark, provider_table, repeats), "provider_npi")
+    append_missing(claims.select(*spark.table(table).columns), table, ["line_id"], feed.SERVICE_DAY)
+    revisions.replace_rows(held.join(claims.select("line_id"), "line_id", "anti"), error_table(table))
+    return judged.withColumn("recovered", F.col(feed.ERRORS).isNull())

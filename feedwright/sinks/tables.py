@@ -3,12 +3,14 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedwright.functions.sql import identifier, is_in, literal
 from feedwright.workspace import cached
 
 # How the catalog and folder names spell a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+MAX_KEY_RANGES = 64
 
 
 def sibling(table: str, suffix: str) -> str:
@@ -34,32 +36,60 @@ def append(
     task and splits a hot one over many, so files are few and of even size. ``sparse`` asks for the
     same for rows that are only a small part of what was scanned.
     """
-    # Creating and filling a table in one step would, after a stop, leave a folder that blocks a rerun.
-    create_empty(df, table, partition_by, table_format)
     if partition_by or sparse:
         df = df.hint("rebalance", *partition_by)
+    append_as_laid_out(df, table, table_format, partition_by)
+
+
+def append_as_laid_out(df: DataFrame, table: str, table_format: str = "parquet", partition_by: Sequence[str] = ()) -> None:
+    """Like ``append``, for rows that are already in the tasks and the order in which they are to be stored."""
+    # Creating and filling a table in one step would, after a stop, leave a folder that blocks a rerun.
+    create_empty(df, table, partition_by, table_format)
     df.write.format(table_format).mode("append").partitionBy(*partition_by).saveAsTable(table)
 
 
-def append_missing(df: DataFrame, table: str, keys: Sequence[str], partition: str | None = None) -> None:
+def append_missing(
+    df: DataFrame, table: str, keys: Sequence[str], partition: str | None = None, sort_by: Sequence[str] = ()
+) -> None:
     """Append to a Parquet table the rows whose non-null ``keys`` it lacks, so that a rerun adds nothing.
 
     The table itself is the record of what was loaded. With a ``partition`` column, of dates or
-    integers, a key must determine its partition, as only the keys stored there are read.
+    integers, a key must determine its partition, as only the keys stored there are read. Files are
+    sorted by ``sort_by`` and the keys, so that ``stored_near`` can skip most of them.
     """
     spark, partition_by = df.sparkSession, [partition] if partition else []
     create_empty(df, table, partition_by)
     with cached(df):
-        scope = "TRUE"
         if partition:
-            values = values_of(df, partition)
-            _register_partitions(spark, table, partition, values)
-            scope = is_in(identifier(partition), values)
+            _register_partitions(spark, table, partition, values_of(df, partition))
         spark.catalog.refreshTable(table)
         # Narrowing the stored keys first lets Spark broadcast a small load, where an anti join
         # alone would shuffle every stored key.
-        repeats = spark.table(table).where(scope).select(*keys).join(df.select(*keys), list(keys), "semi")
-        append(df.join(repeats, list(keys), "anti"), table, partition_by=partition_by, sparse=True)
+        repeats = stored_near(df, table, keys, partition).select(*keys).join(df.select(*keys), list(keys), "semi")
+        missing = df.join(repeats, list(keys), "anti").hint("rebalance", *partition_by)
+        order = map(identifier, [*partition_by, *sort_by, *keys])
+        append_as_laid_out(missing.sortWithinPartitions(*order), table, partition_by=partition_by)
+
+
+def stored_near(df: DataFrame, table: str, keys: Sequence[str], partition: str | None = None) -> DataFrame:
+    """The rows of ``table`` that may have a key of ``df``, by a filter that Parquet's statistics can answer.
+
+    They lie in the partitions of ``df``, and within its range of the last key for their other keys. Those
+    ranges are kept apart as finely as a filter of moderate size allows.
+    """
+    stored, last = df.sparkSession.table(table), identifier(keys[-1])
+    columns = [*filter(None, [partition]), *keys[:-1]]
+    if partition:
+        stored = stored.where(is_in(identifier(partition), values_of(df, partition)))
+    for groups in (columns[first:] for first in range(len(columns) + 1)):
+        extremes = df.where(f"{last} IS NOT NULL").groupBy(*map(identifier, groups)).agg(F.min(last), F.max(last))
+        if len(found := extremes.take(MAX_KEY_RANGES + 1)) <= MAX_KEY_RANGES:
+            break
+    ranges = [
+        " AND ".join([*map(is_in, map(identifier, groups), zip(values)), f"{last} >= {literal(low)} AND {last} <= {literal(high)}"])
+        for *values, low, high in found
+    ]
+    return stored.where(" OR ".join(ranges) or "FALSE")
 
 
 def create_empty(like: DataFrame, table: str, partition_by: Sequence[str] = (), table_format: str = "parquet") -> None:

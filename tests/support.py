@@ -15,6 +15,8 @@ from feedwright.sources.tables import LANDING_SCHEMAS
 
 def data_dir(scale: str) -> str:
     """The folder of landing tables at one scale, such as ``sf0.001``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -70,6 +72,13 @@ def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_scanned(df: DataFrame) -> int:
+    """Run a plan without a shuffle, and return how many rows its scan read from files."""
+    df.collect()
+    scan = df._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     return in_order(list(zip(*(column.to_pylist() for column in table.columns))))
 

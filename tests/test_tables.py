@@ -11,14 +11,14 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from feedwright.operators.joins import MAX_BROADCAST_BYTES
-from feedwright.plans.claims import feed, ledger, load, upkeep
+from feedwright.plans.claims import feed, ledger, load, providers, upkeep
 from feedwright.plans.staff import files
 from feedwright.sinks import revisions
-from feedwright.sinks.tables import append, append_missing, error_table, read_with_errors
+from feedwright.sinks.tables import append, append_missing, error_table, read_with_errors, stored_near
 from feedwright.sources.tables import LANDING_SCHEMAS, read_landing
 from feedwright.sources.text import read_lines_and_header
 from tests.awkward import HEADER, JANUARY
-from tests.support import in_order, rows_of
+from tests.support import in_order, rows_of, rows_scanned
 
 DAYS = [datetime.date(2024, 1, day) for day in (1, 2, 3, 4)]
 
@@ -66,8 +66,8 @@ def test_the_header_is_the_first_line_of_the_least_file_that_has_one(spark, tmp_
 def test_a_load_writes_both_tables_and_counts_before_enrichment(spark, frame, workspace, table, tmp_path, table_format):
     (tmp_path / "1.txt").write_text(f"{HEADER}\nK1|1|1111111111|99213|150|2024-01-01\nK2|2|||5|2024-02-30\n")
     (tmp_path / "2.txt").write_text(f"K3|3|1111111111|bad|1|2024-01-01\n{HEADER}\nK4|x|||1|\n")
-    providers = frame("npi STRING, name STRING, specialty STRING", [("1111111111", "A", "x"), ("1111111111", "B", "y")])
-    lookup = workspace.register("providers", providers)
+    listed = frame("npi STRING, name STRING, specialty STRING", [("1111111111", "A", "x"), ("1111111111", "B", "y")])
+    lookup = workspace.register("providers", listed)
     summary = load.load_claim_files(spark, str(tmp_path), table, table_format, lookup)
 
     assert summary == load.LoadSummary(4, 2, 2, table)
@@ -95,6 +95,47 @@ def test_empty_and_clean_loads_append_and_make_no_error_table(spark, table, tmp_
     assert not spark.catalog.tableExists(error_table(table))
 
 
+@pytest.fixture
+def repeating_lookup(frame, workspace):
+    rows = [("1111111111", "old", "x", None), ("1111111111", "new", "x", JANUARY)]
+    return workspace.register("providers", frame(LANDING_SCHEMAS["providers"], rows))
+
+
+def test_a_load_can_use_or_insist_on_one_row_per_provider(spark, table, tmp_path, repeating_lookup):
+    (tmp_path / "1.txt").write_text("K1|1|1111111111||150|2024-01-01\n")
+    with pytest.raises(ValueError, match="2 rows for the provider 1111111111"):
+        load.load_claim_files(spark, str(tmp_path), table, "parquet", repeating_lookup, repeats=providers.Repeats.REFUSE)
+    assert not spark.catalog.tableExists(table)
+    load.load_claim_files(spark, str(tmp_path), table, "parquet", repeating_lookup, repeats=providers.Repeats.CURRENT)
+    assert rows_of(spark.table(table), "provider_name") == [("new",)]
+
+
+def test_the_errors_of_a_file_load_are_replayed_once(spark, table, tmp_path, repeating_lookup, stop_at):
+    mendable = "K2;2;1111111111;;5;2024-01-02"
+    (tmp_path / "1.txt").write_text(f"K1|1|||150|2024-01-01\n{mendable}\n{mendable}\nhopeless\n")
+    options = {"provider_table": repeating_lookup, "repeats": providers.Repeats.CURRENT}
+    load.load_claim_files(spark, str(tmp_path), table, replayable=True, **options)
+    resume = stop_at("SET LOCATION")
+    with pytest.raises(Stopped):
+        upkeep.replay_errors(spark, table, **options)
+    resume()
+    upkeep.replay_errors(spark, table, **options)
+    stored = rows_of(spark.table(table), "claim_id", "file_name", "provider_name")
+    assert stored == [("K1", "1.txt", None), ("K2", "1.txt", "new"), ("K2", "1.txt", "new")]
+    assert rows_of(spark.table(error_table(table)), "file_name", "line") == [("1.txt", "hopeless")]
+
+
+def test_a_small_load_reads_only_the_stored_keys_near_its_own(spark, table):
+    def messages(first: int, last: int):
+        return spark.range(first, last).selectExpr("id % 4 AS part", "id AS place", "DATE '2024-01-01' AS day")
+
+    for first in range(0, 50_000, 10_000):
+        append_missing(messages(first, first + 10_000), table, ["part", "place"], "day")
+    assert rows_scanned(stored_near(messages(49_990, 50_010), table, ["part", "place"], "day")) <= 10_000
+    append_missing(messages(49_990, 50_010).union(messages(5, 6)), table, ["part", "place"], "day")
+    assert spark.table(table).count() == 50_010
+
+
 def test_a_backfill_replaces_only_its_days_and_can_be_rerun_after_a_stop(spark, frame, table, stop_at):
     schema = f"amount DOUBLE, {feed.SERVICE_DAY} DATE"
     load.append_claims(frame(schema, [(1.0, DAYS[0]), (2.0, DAYS[1]), (3.0, DAYS[2]), (4.0, None)]), table)
