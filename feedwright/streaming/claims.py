@@ -22,6 +22,9 @@ class ClaimStream:
     Each table is written by a query of its own, with its own progress. So there is no moment
     between two writes at which a stop could lose or double rows: whichever side is behind catches
     up. The price is that each side parses the lines.
+
+    The providers that are busy in ``typical_lines``, such as those of a past day, are spread over many
+    tasks in the join. They affect speed, never the result.
     """
 
     lines: DataFrame
@@ -30,6 +33,7 @@ class ClaimStream:
     progress: Progress
     table_format: str = "parquet"
     provider_table: str | None = None
+    typical_lines: DataFrame | None = None
 
     @classmethod
     def from_folder(
@@ -66,13 +70,20 @@ class ClaimStream:
         judged = feed.validate(drop_header(self.lines, feed.LAYOUT.header))
         rows = feed.derive(judged.drop("line"), self.source)
         if self.provider_table:
-            rows = providers.enrich(rows, self.provider_table)
+            typical = None if self.typical_lines is None else feed.sample_claims(self.typical_lines)
+            rows = providers.enrich(rows, self.provider_table, typical)
         return split_errors(rows, feed.ERRORS)
 
 
-def start_load(lines: DataFrame, table: str, progress: Progress, provider_table: str | None = None) -> Running:
+def start_load(
+    lines: DataFrame,
+    table: str,
+    progress: Progress,
+    provider_table: str | None = None,
+    typical_lines: DataFrame | None = None,
+) -> Running:
     """Append landed claim lines to a claims table and its error table, each exactly once."""
-    return ClaimStream(lines, "claim_lines", table, progress, provider_table=provider_table).start()
+    return ClaimStream(lines, "claim_lines", table, progress, "parquet", provider_table, typical_lines).start()
 
 
 def start_quality_counts(lines: DataFrame, table: str, progress: Progress) -> Running:

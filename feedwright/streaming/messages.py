@@ -2,26 +2,29 @@
 
 Messages come days late and a redelivery can come at any time, so no watermark would be safe, and
 without one Spark's state store would hold an entry for every message ever seen. These jobs look
-earlier messages up in their own tables instead, reading only the partitions that a batch touches.
+earlier messages up in their own tables instead, reading only the days, and within them the offsets or
+hours, that a batch touches.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from feedwright.functions.numbers import finite_sum
 from feedwright.functions.sql import is_in, named
+from feedwright.operators.ordering import latest
 from feedwright.plans.messages import decoding
-from feedwright.sinks.revisions import replace_rows
-from feedwright.sinks.tables import append_missing, create_empty, error_table, sibling, values_of
-from feedwright.streaming.runner import Progress, Running, append_stream, for_each_batch, upsert_stream
+from feedwright.sinks.revisions import replace_partitions, replace_rows
+from feedwright.sinks.tables import append, append_missing, create_empty, error_table, sibling, values_of
+from feedwright.streaming.runner import Progress, Running, append_stream, for_each_batch
 from feedwright.workspace import cached
 
-KEY_BUCKETS = 64
+COMPACT_AFTER_FILES = 1000
 
 # A redelivery repeats the whole row, so it falls in the same partition as the first delivery.
 _SENT_DAY = "sent_day"
 # date_trunc would pass through the session's time zone, in which some hours do not exist.
 _SENT_HOUR = f"CAST({_SENT_DAY} AS TIMESTAMP_NTZ) + hour(sent_at) * INTERVAL 1 HOUR"
+# Spark cannot push a filter on a time without a zone into Parquet, so hours are also numbered.
+_HOUR_NUMBER = "24 * unix_date(CAST(hour_start AS DATE)) + hour(hour_start)"
 
 
 def start_decoding(messages: DataFrame, table: str, progress: Progress, table_format: str = "parquet") -> Running:
@@ -56,54 +59,74 @@ def start_deduplication(messages: DataFrame, table: str, progress: Progress) ->
 def start_hourly_totals(messages: DataFrame, table: str, progress: Progress) -> Running:
     """Keep the count and amount of distinct messages per hour of sending and action.
 
-    Each batch adds its new messages to the narrow table ``<table>_log``, and the days that it touches
-    are then totalled afresh from there. So a stop or a replay counts nothing twice.
+    Each batch adds its new messages to the narrow table ``<table>_log``, whose files are sorted by hour.
+    The hours that it touches are then totalled afresh from there, and only their days of the totals are
+    replaced. So a stop or a replay counts nothing twice.
     """
     log = sibling(table, "log")
     amounts = decoding.with_amount_value(decoding.decode(messages))
-    rows = _by_day(amounts.select(*decoding.MESSAGE_ID, "sent_at", "action", "amount_value"))
+    rows = _by_day(amounts).select(*decoding.MESSAGE_ID, *named(hour_start=_SENT_HOUR), "action", "amount_value", _SENT_DAY)
+    rows = rows.selectExpr("*", f"{_HOUR_NUMBER} AS hour_number")
     create_empty(rows, log, [_SENT_DAY])
-    create_empty(_hourly_totals(rows), table)
+    create_empty(_hourly_totals(rows), table, [_SENT_DAY])
 
     def write(batch: DataFrame) -> None:
         spark = batch.sparkSession
         with cached(batch.distinct()) as distinct:
-            append_missing(distinct, log, decoding.MESSAGE_ID, _SENT_DAY)
-            days = values_of(distinct, _SENT_DAY)
-        unchanged = spark.table(table).where(f"NOT {is_in('CAST(hour_start AS DATE)', days)}")
-        replace_rows(unchanged.union(_hourly_totals(spark.table(log).where(is_in(_SENT_DAY, days)))), table)
+            append_missing(distinct, log, decoding.MESSAGE_ID, _SENT_DAY, sort_by=["hour_number"])
+            days, hours = is_in(_SENT_DAY, values_of(distinct, _SENT_DAY)), values_of(distinct, "hour_number")
+        unchanged = spark.table(table).where(f"{days} AND NOT {is_in(_HOUR_NUMBER, hours)}")
+        revised = _hourly_totals(spark.table(log).where(f"{days} AND {is_in('hour_number', hours)}"))
+        replace_partitions(unchanged.unionByName(revised), table, days)
 
     return for_each_batch(rows, write, [table, log], progress)
 
 
 def start_latest_per_key(
-    messages: DataFrame, table: str, progress: Progress, buckets: int = KEY_BUCKETS
+    messages: DataFrame, table: str, progress: Progress, compact_after_files: int = COMPACT_AFTER_FILES
 ) -> Running:
     """Keep the latest message of each key in ``table``; read it with ``current_values``.
 
     Messages without a key or with an unreadable value are ignored. A null value deletes its key,
-    but stays as a marker, so that an older message arriving later cannot bring the key back. A
-    batch rewrites only the hash buckets of its keys; ``buckets`` is fixed for the table's life.
+    but stays as a marker, so that an older message arriving later cannot bring the key back.
+
+    A batch only appends its own latest row per key, and a replayed one repeats rows that change no value.
+    Superseded rows are dropped once the files have doubled since the last time, and number at least
+    ``compact_after_files``, so the rewriting that a batch pays for does not grow with the table.
     """
-    changes = (
-        decoding.decode(messages)
-        .where("message_key IS NOT NULL AND (is_readable OR is_deletion)")
-        .drop("is_readable")
-        .withColumn("bucket", F.expr(f"pmod(hash(message_key), {int(buckets)})"))
-    )
-    create_empty(changes, table, ["bucket"])
-    return upsert_stream(changes, table, progress, ["message_key"], ["sent_at", *decoding.MESSAGE_ID])
+    changes = decoding.decode(messages).where("message_key IS NOT NULL AND (is_readable OR is_deletion)").drop("is_readable")
+    create_empty(changes, table)
+    compacted_files = _file_count(messages.sparkSession, table)
+
+    def write(batch: DataFrame) -> None:
+        nonlocal compacted_files
+        spark = batch.sparkSession
+        append(_latest_per_key(batch), table)
+        if _file_count(spark, table) >= max(compact_after_files, 2 * compacted_files):
+            replace_rows(_latest_per_key(spark.table(table)), table)
+            compacted_files = _file_count(spark, table)
+
+    return for_each_batch(changes, write, [table], progress)
 
 
 def current_values(spark: SparkSession, table: str) -> DataFrame:
     """The keys that ``start_latest_per_key`` holds and that are not deleted."""
     return (
-        spark.table(table)
+        _latest_per_key(spark.table(table))
         .where("NOT is_deletion")
         .select("message_key", "sent_at", *decoding.MESSAGE_ID, "user_id", "action", "amount")
     )
 
 
+def _latest_per_key(changes: DataFrame) -> DataFrame:
+    return latest(changes, ["message_key"], ["sent_at", *decoding.MESSAGE_ID])
+
+
+def _file_count(spark: SparkSession, table: str) -> int:
+    spark.catalog.refreshTable(table)
+    return len(spark.table(table).inputFiles())
+
+
 def _decoded(messages: DataFrame) -> DataFrame:
     return decoding.decode(messages).drop("is_readable", "is_deletion")
 
@@ -114,4 +137,4 @@ def _by_day(decoded: DataFrame) -> DataFrame:
 
 def _hourly_totals(logged: DataFrame) -> DataFrame:
     totals = named(message_count="count(*)", total_amount=finite_sum("amount_value"))
-    return logged.groupBy(*named(hour_start=_SENT_HOUR), "action").agg(*totals)
+    return logged.groupBy(_SENT_DAY, "hour_start", "action").agg(*totals)

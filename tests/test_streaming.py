@@ -12,7 +12,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from feedwright.operators.quality import quality_counts
-from feedwright.plans.claims import feed
+from feedwright.plans.claims import feed, providers
 from feedwright.plans.events import parsing
 from feedwright.plans.messages import decoding
 from feedwright.sinks.revisions import compact
@@ -21,10 +21,10 @@ from feedwright.sources.streams import as_topic_messages, stream_parquet
 from feedwright.sources.tables import LANDING_SCHEMAS
 from feedwright.sources.text import drop_header
 from feedwright.streaming import claims, events, messages
-from feedwright.streaming.runner import Progress
+from feedwright.streaming.runner import Progress, append_stream
 from tests import awkward
 from tests.awkward import FEBRUARY, HEADER, JANUARY, SKIPPED_HOUR
-from tests.support import in_order, rows_of
+from tests.support import in_order, rows_of, rows_scanned
 
 
 @pytest.fixture
@@ -152,7 +152,7 @@ def test_hourly_totals_are_revised_by_late_messages_only(spark, table, replay):
     first = [paid, paid, message(2, "k", None), message(5, "k", None, FEBRUARY)]
     second = [paid, message(3, "k", {"action": "pay", "amount": " 2 "}, SKIPPED_HOUR), message(4, None, b"junk")]
     replay("topic_messages", first, second, messages.start_hourly_totals)
-    assert rows_of(spark.table(table)) == in_order(
+    assert rows_of(spark.table(table).drop("sent_day")) == in_order(
         [
             (SKIPPED_HOUR.replace(minute=0), "pay", 2, 3.5),
             (JANUARY.replace(minute=0, second=0), None, 2, 0.0),
@@ -169,23 +169,74 @@ def test_messages_logged_just_before_a_failure_are_still_counted_once(spark, tab
         messages.start_hourly_totals(stream, table, Progress(f"{tmp_path}/progress")).wait()
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(messages, "replace_rows", lambda *_: 1 / 0)
+        patch.setattr(messages, "replace_partitions", lambda *_: 1 / 0)
         run()
     assert spark.table(f"{table}_log").count() == 2 and spark.table(table).isEmpty()
     run()
     assert rows_of(spark.table(table), "message_count", "total_amount") == [(2, 2.0)]
 
 
-def test_an_older_message_neither_overwrites_nor_revives_a_key(spark, table, replay):
+@pytest.mark.parametrize("compact_after_files", [1, 100])
+def test_an_older_message_neither_overwrites_nor_revives_a_key(spark, table, replay, compact_after_files):
     first = [message(1, "kept", {"user_id": 1}, FEBRUARY), message(2, "gone", None, FEBRUARY), message(3, "back", None)]
     first += [message(4, "", {"user_id": 4}), message(5, "deleted", {"user_id": 5})]
     second = [message(6, "kept", {"user_id": 6}), message(7, "gone", {"user_id": 7}), message(8, "back", {})]
     second += [message(9, "", b"junk"), message(10, "deleted", None), message(11, None, {"user_id": 11})]
-    replay("topic_messages", first, second, partial(messages.start_latest_per_key, buckets=2))
+    replay("topic_messages", first, second, partial(messages.start_latest_per_key, compact_after_files=compact_after_files))
     current = messages.current_values(spark, table)
     assert rows_of(current, "message_key", "user_id") == [("", 4), ("back", None), ("kept", 1)]
 
 
+@pytest.fixture
+def deliver(spark, table, tmp_path):
+    """Run a job on one more batch of messages, and return the files that its table gained and lost."""
+
+    def run(rows: list[tuple], start) -> tuple[set, set]:
+        before = set(spark.table(table).inputFiles()) if spark.catalog.tableExists(table) else set()
+        wave = tmp_path / "inbox" / str(rows[0][1])
+        wave.mkdir(parents=True)
+        awkward.write_tables(wave, {"topic_messages": rows})
+        stream = stream_parquet(spark, str(wave.parent), LANDING_SCHEMAS["topic_messages"])
+        start(stream, table, Progress(str(tmp_path / "progress"))).wait()
+        after = set(spark.table(table).inputFiles())
+        return after - before, before - after
+
+    return run
+
+
+def test_a_batch_of_changes_writes_only_its_own_keys(spark, deliver):
+    deliver([message(i, f"key{i}", {"user_id": i}) for i in range(5000)], messages.start_latest_per_key)
+    gained, lost = deliver([message(5000 + i, f"key{i % 500}", {}) for i in range(1000)], messages.start_latest_per_key)
+    assert not lost and spark.read.parquet(*gained).count() == 500
+
+
+def test_a_late_message_revises_one_day_from_one_hour(spark, table, deliver):
+    start = datetime.datetime(2024, 1, 1)
+    for first in range(0, 48, 8):
+        hours = [start + datetime.timedelta(hours=first + i % 8) for i in range(400)]
+        deliver([message(1000 * first + i, "k", {}, hour) for i, hour in enumerate(hours)], messages.start_hourly_totals)
+    gained, lost = deliver([message(99_999, "k", {}, start)], messages.start_hourly_totals)
+    assert len(gained) == len(lost) == 1
+    assert sorted(row[0] for row in rows_of(spark.table(table), "message_count")) == [50] * 47 + [51]
+    first_hour = spark.table(f"{table}_log").where(f"hour_number IN ({24 * (start.date() - datetime.date(1970, 1, 1)).days})")
+    assert rows_scanned(first_hour) == 401
+
+
+def test_a_busy_provider_is_spread_over_the_tasks_of_a_streamed_join(spark, frame, workspace, tmp_path):
+    lines = spark.range(8000, numPartitions=8).selectExpr("concat('K', id, '|1|1111111111||5|2024-01-01') AS line")
+    lines.write.parquet(str(tmp_path / "inbox"))
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.sql("SELECT '1111111111' AS npi, 'A' AS name, 'x' AS specialty").createTempView("lookup")
+    stream = feed.validate(stream_parquet(session, str(tmp_path / "inbox"), "line STRING"))
+    typical = feed.sample_claims(session.read.parquet(str(tmp_path / "inbox")))
+    joined = providers.enrich(stream, "lookup", typical).selectExpr("provider_name", "spark_partition_id() AS task")
+    append_stream(joined, workspace.table("joined"), Progress(str(tmp_path / "progress"))).wait()
+    per_task = rows_of(spark.table(workspace.table("joined")).where("provider_name = 'A'").groupBy("task").count(), "count")
+    assert sum(row[0] for row in per_task) == 8000 and max(per_task) <= (4000,)
+
+
 def test_kafka_records_become_topic_messages_in_utc(spark):
     records = spark.range(1).selectExpr(
         "X'6B' AS key",
