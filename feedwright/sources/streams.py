@@ -10,7 +10,10 @@ from feedwright.sources.text import with_file_names
 
 
 def stream_lines(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """The lines of text files as they land under ``path``: ``file_name`` and ``line``."""
+    """The lines of text files as they land under ``path``: ``file_name`` and ``line``.
+
+    Names that begin with ``_`` or ``.`` are skipped, so write a file under such a name and then rename it.
+    """
     return with_file_names(_file_reader(spark, files_per_batch).text(path))
 
 

@@ -17,7 +17,11 @@ def with_file_names(text: DataFrame) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Read all files under ``paths`` (files, folders or patterns), at any depth, in a single scan."""
+    """Read all files under ``paths`` (files, folders or patterns), at any depth, in a single scan.
+
+    Like every Spark reader, this skips hidden files and folders, whose names begin with ``_`` or ``.``.
+    Deliver files under other names; a hidden one suits a file that is still being written.
+    """
     return with_file_names(spark.read.text(paths, recursiveFileLookup=True))
 
 
