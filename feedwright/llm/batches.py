@@ -1,6 +1,6 @@
 """Helpers for tasks that work on Arrow batches: bounded slices, words, hashes and ragged arrays."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import pairwise
@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import DataFrame
 
 SLICE_BYTES = 2**21
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -22,6 +23,18 @@ def text_slices(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES)
             yield batch.slice(start, end - start)
 
 
+def map_whole_groups(df: DataFrame, column: str, function: Callable, schema: str) -> DataFrame:
+    """Map batches that each hold many whole groups of the bigint ``column``, which the caller keeps small.
+
+    For tiny groups this costs far less than a call per group.
+    """
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(function, whole_groups(batches, column))
+
+    return df.repartition(column).sortWithinPartitions(column).mapInArrow(apply, schema)
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
     """Regroup batches that are sorted by ``column``, so that no value of it is split between two."""
     held: list[pa.RecordBatch] = []

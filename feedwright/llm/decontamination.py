@@ -79,9 +79,8 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, window: int = WI
     sizes = index.postings.groupBy("key").agg(*named(n_words="max(position) + 1L"))
     hits = matches.where("distance = 0").selectExpr("key", "explode(sequence(start, start + length - 1)) AS position")
     hits = hits.groupBy("key").agg(*named(n_hit="count(DISTINCT position)"))
-    items = matches.groupBy("key").agg(
-        *named(exact="sort_array(collect_set(IF(distance = 0, item_id, NULL)))", near="sort_array(collect_set(item_id))")
-    )
+    exact, near = (f"sort_array(collect_set({item}))" for item in ("IF(distance = 0, item_id, NULL)", "item_id"))
+    items = matches.groupBy("key").agg(*named(exact=exact, near=near))
     found = materialize(sizes.join(hits, "key", "left").join(items, "key", "left"))
     return index.documents.join(found, "key", "left").selectExpr(
         "doc_id",
@@ -115,7 +114,8 @@ def _intersect(places: DataFrame, postings: DataFrame, terms: DataFrame, ranks:
     terms = terms.where(f"rank >= {ranks.start} AND rank < {ranks.stop}").select("phrase_id", "offset", "term")
     # Joining on cells of nearby positions keeps a word that fills a long document from pairing with itself.
     width = 8 * slop + 1
-    cells = f"sequence(greatest(start + offset - {slop}, 0) DIV {width}, greatest(start + offset + {slop}, 0) DIV {width})"
+    first, last = (f"greatest(start + offset {sign} {slop}, 0) DIV {width}" for sign in "-+")
+    cells = f"sequence({first}, {last})"
     probes = places.join(broadcast_if_small(terms), "phrase_id").selectExpr("*", f"explode({cells}) AS cell")
     lists = _postings_of(postings, terms).selectExpr("*", f"position DIV {width} AS cell")
     gap = "abs(position - start - offset)"

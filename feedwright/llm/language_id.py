@@ -88,8 +88,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = P
             shares = _language_shares(Words.of(batch["text"]), shared.value, penalty)
             ranking = np.argsort(-shares, axis=1, kind="stable")
             ranked = np.take_along_axis(shares, ranking, axis=1)
-            chosen = pa.StructArray.from_arrays([names.take(ranking[ranked > 0]), ranked[ranked > 0]], ["lang", "share"])
-            yield pa.record_batch({"doc_id": batch["doc_id"], "languages": list_array(chosen, (ranked > 0).sum(axis=1))})
+            used = ranked > 0
+            chosen = pa.StructArray.from_arrays([names.take(ranking[used]), ranked[used]], ["lang", "share"])
+            yield pa.record_batch({"doc_id": batch["doc_id"], "languages": list_array(chosen, used.sum(axis=1))})
 
     found = texts(docs).mapInArrow(identify, "doc_id BIGINT, languages ARRAY<STRUCT<lang: STRING, share: DOUBLE>>")
     return found.selectExpr(

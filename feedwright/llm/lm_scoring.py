@@ -78,8 +78,9 @@ def cross_entropy_difference(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_encode_block(batch, shared.value) for batch in text_slices(batches, _BLOCK_BYTES))
 
-    def score(block: pa.Table, totals: pa.Table) -> pa.Table:
-        return _score_block(_Block(block.to_batches()[0], buckets), totals.sort_by("bucket"), shared.value, prior_weight)
+    def score(stored: pa.Table, totals: pa.Table) -> pa.Table:
+        block = _Block(stored.to_batches()[0], buckets)
+        return _score_block(block, totals.sort_by("bucket"), shared.value, prior_weight)
 
     blocks = rows.mapInArrow(encode, "doc_id ARRAY<BIGINT>, in_target ARRAY<BOOLEAN>, tokens BINARY")
     blocks = materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
@@ -98,10 +99,10 @@ def _count_unigrams(rows: DataFrame, vocabulary_size: int) -> _Unigrams:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, _BLOCK_BYTES):
             words, chosen = Words.of(batch["text"]), batch["in_target"].to_numpy(zero_copy_only=False)
-            size = len(words.vocabulary)
+            hashes, size = pa.array(hash_strings(words.vocabulary).view(np.int64)), len(words.vocabulary)
             # The last row, with a null word, counts the end marks.
             yield pa.record_batch({
-                "word": pa.concat_arrays([pa.array(hash_strings(words.vocabulary).view(np.int64)), pa.nulls(1, pa.int64())]),
+                "word": pa.concat_arrays([hashes, pa.nulls(1, pa.int64())]),
                 "target": np.append(np.bincount(words.ids[chosen[words.owners]], minlength=size), chosen.sum()),
                 "corpus": np.append(np.bincount(words.ids, minlength=size), len(chosen)),
             })
@@ -177,7 +178,8 @@ def _total_bucket(requests: pa.Table) -> pa.Table:
         counts = flat_values(requests[model].combine_chunks())[0]
         return list_array(np.bincount(index, counts).astype(np.float32)[index], lengths)
 
-    return requests.select(["bucket", "block"]).append_column("target", totals("target")).append_column("corpus", totals("corpus"))
+    answers = {model: totals(model) for model in ("target", "corpus")}
+    return pa.table({"bucket": requests["bucket"], "block": requests["block"], **answers})
 
 
 def _score_block(block: _Block, totals: pa.Table, unigrams: _Unigrams, prior_weight: float) -> pa.Table:

@@ -23,13 +23,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedwright.functions.sql import named
-from feedwright.llm.batches import Words, flat_values, list_array, offsets_of, run_starts, runs, text_slices, whole_groups
-from feedwright.llm.corpus import ROW_KEY, TEXT, broadcast_if_small, rows_with_keys, rows_without_keys, texts
+from feedwright.llm.batches import (
+    Words,
+    flat_values,
+    list_array,
+    map_whole_groups,
+    offsets_of,
+    run_starts,
+    runs,
+    text_slices,
+)
+from feedwright.llm.corpus import ROW_KEY, broadcast_if_small, rows_with_keys, rows_without_keys, texts
 from feedwright.llm.prefix_tree import join_sets
 from feedwright.operators.components import connected_components
 from feedwright.workspace import materialize
 
 _HASH_BITS = 58
+_PROFILE = "doc_id BIGINT, key BINARY, size BIGINT, digest BINARY, lowest ARRAY<BIGINT>"
 
 
 @dataclass(frozen=True)
@@ -78,9 +88,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 def _group_rows(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
     """Every row with its ``group``, and the groups of several rows with their ``first`` row and size."""
-    profiles = texts(docs, f"{ROW_KEY} AS key").mapInArrow(
-        partial(_profile, similarity=similarity), "doc_id BIGINT, key BINARY, size BIGINT, digest BINARY, lowest ARRAY<BIGINT>"
-    )
+    profiles = texts(docs, f"{ROW_KEY} AS key").mapInArrow(partial(_profile, similarity=similarity), _PROFILE)
     profiles = materialize(profiles.withColumn("row", F.monotonically_increasing_id()))
     classes = materialize(_linkable_classes(profiles, similarity))
     components = _connect(_ordered_sets(docs, classes, similarity), similarity)
@@ -134,14 +142,14 @@ def _linkable_classes(profiles: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _ordered_sets(docs: DataFrame, classes: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each node's ``size``, its shared shingles as ascending ``tokens``, and the length of its ``prefix`` among them."""
+    """Each node's ``size``, its shared shingles as ascending ``tokens``, and how many are its ``prefix``."""
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             sets = list(_shingle_sets(batch["text"], similarity.shingle_words))
             yield pa.record_batch({"node": batch["node"], "shingles": _set_column(sets)})
 
-    chosen = docs.selectExpr(f"{ROW_KEY} AS key", f"{TEXT} AS text").join(broadcast_if_small(classes.drop("digest")), "key")
+    chosen = texts(docs, f"{ROW_KEY} AS key").join(broadcast_if_small(classes.drop("digest")), "key")
     sets = chosen.select("node", "text").distinct().mapInArrow(shingle, "node BIGINT, shingles ARRAY<BIGINT>")
     sets = materialize(sets.selectExpr("*", "size(shingles) AS size"))
     uses = sets.selectExpr("node", "explode(shingles) AS shingle")
@@ -182,7 +190,8 @@ def _blocks(sets: DataFrame, similarity: Similarity) -> DataFrame:
     prefixes = sets.selectExpr("node", "size", "explode(slice(tokens, 1, prefix)) AS token")
     pivots = prefixes.groupBy("token").agg(*named(block="min(node)", n="count(*)")).where("n > 1").drop("n")
     members = materialize(prefixes.join(materialize(pivots), "token").select("block", "node", "size").distinct())
-    return materialize(members.join(materialize(members.groupBy("block").agg(*named(parts=_parts(similarity)))), "block"))
+    parts = materialize(members.groupBy("block").agg(*named(parts=_parts(similarity))))
+    return materialize(members.join(parts, "block"))
 
 
 def _outsider_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
@@ -193,25 +202,26 @@ def _outsider_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
     counts = materialize(outsiders.groupBy("block").agg(*named(outer_parts=_parts(similarity))))
 
     def side(rows: DataFrame, outer: str, inner: str, stored: bool) -> DataFrame:
-        spread = rows.join(counts, "block").selectExpr("*", f"explode({outer}) AS i").selectExpr("*", f"explode({inner}) AS j")
-        return spread.selectExpr("node", "xxhash64(block, i, j) AS tile", f"{stored} AS stored", f"{not stored} AS probes", "label")
+        spread = rows.join(counts, "block").withColumn("i", F.explode(F.expr(outer)))
+        spread = spread.withColumn("j", F.explode(F.expr(inner)))
+        roles = (f"{stored} AS stored", f"{not stored} AS probes")
+        return spread.selectExpr("node", "xxhash64(block, i, j) AS tile", *roles, "label")
 
     probing = side(outsiders, "array(pmod(xxhash64(node), outer_parts))", "sequence(0, parts - 1)", stored=False)
-    return probing.union(side(members, "sequence(0, outer_parts - 1)", "array(pmod(xxhash64(node), parts))", stored=True))
+    probed = side(members, "sequence(0, outer_parts - 1)", "array(pmod(xxhash64(node), parts))", stored=True)
+    return probing.union(probed)
 
 
 def _join_tiles(tiles: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Links ``a``, ``b`` that connect whatever is similar within a tile and does not yet share a ``label``."""
 
-    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in whole_groups(batches, "tile"):
-            tiles = (batch.slice(start, end - start) for start, end in runs(batch["tile"].to_numpy()))
-            links = [link for tile in tiles for link in _spanning_links(tile, similarity.min_percent)]
-            a, b = np.array(links, np.int64).reshape(-1, 2).T
-            yield pa.record_batch({"a": a, "b": b})
+    def join(batch: pa.RecordBatch) -> pa.RecordBatch:
+        each = (batch.slice(start, end - start) for start, end in runs(batch["tile"].to_numpy()))
+        links = [link for tile in each for link in _spanning_links(tile, similarity.min_percent)]
+        a, b = np.array(links, np.int64).reshape(-1, 2).T
+        return pa.record_batch({"a": a, "b": b})
 
-    filled = tiles.join(sets.drop("prefix"), "node").repartition("tile").sortWithinPartitions("tile")
-    return materialize(filled.mapInArrow(join, "a BIGINT, b BIGINT"))
+    return materialize(map_whole_groups(tiles.join(sets.drop("prefix"), "node"), "tile", join, "a BIGINT, b BIGINT"))
 
 
 def _spanning_links(tile: pa.RecordBatch, min_percent: int) -> Iterator[tuple[int, int]]:

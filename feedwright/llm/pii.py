@@ -40,13 +40,14 @@ class PiiModel:
 
 
 def train_pii(docs: DataFrame, max_examples: int = MAX_EXAMPLES) -> PiiModel:
-    """Estimate the labelers on all candidates of ``docs``, then fit the classifier on at most ``max_examples`` of them."""
+    """Judge the labelers on all candidates of ``docs``, and fit the classifier on at most ``max_examples``."""
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             found = [candidate for candidates in find_candidates(batch["text"]) for candidate in candidates]
             votes, features, lengths = _describe(found)
-            yield pa.record_batch({"votes": pa.array(votes, pa.list_(pa.int8())), "features": list_array(features, lengths)})
+            cast = pa.array(votes, pa.list_(pa.int8()))
+            yield pa.record_batch({"votes": cast, "features": list_array(features, lengths)})
 
     candidates = docs.selectExpr(f"{TEXT} AS text").mapInArrow(vote, "votes ARRAY<TINYINT>, features ARRAY<INT>")
     candidates = materialize(candidates.groupBy("votes", "features").count())

@@ -77,14 +77,14 @@ def _is_iban(span: str) -> bool:
 class Proposer:
     """Finds spans of one kind in the texts that match the cheap ``trigger``.
 
-    ``well_formed`` gives None if the format says nothing. A ``certain`` proposer's well-formed spans are
-    personal data whatever the votes, and its others never are.
+    ``well_formed`` tests a span against the kind's strict format, if it has one. A ``certain`` proposer's
+    well-formed spans are personal data whatever the votes, and its others never are.
     """
 
     kind: str
     trigger: str
     pattern: str
-    well_formed: Callable[[str], bool | None]
+    well_formed: Callable[[str], bool] | None = None
     certain: bool = False
     overlapped: bool = False
 
@@ -93,28 +93,73 @@ _CAPITALISED = r"\p{Lu}\p{Ll}++"
 # The look-behinds of the first two patterns skip starts that cannot be leftmost, which keeps long runs linear.
 PROPOSERS = (
     Proposer(
-        "email", "@", r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
-        lambda span: True, certain=True,
+        kind="email",
+        trigger="@",
+        pattern=r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
+        well_formed=lambda span: True,
+        certain=True,
     ),
-    Proposer("ip", r"[0-9]\.[0-9]+\.[0-9]", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", _is_ip, certain=True),
-    Proposer("card", r"[0-9](?:[ -]?[0-9]){11}", r"[0-9](?:[ -]?[0-9])++", _is_card, certain=True),
-    Proposer("phone", r"\+[0-9]", r"\+[0-9][ ().0-9-]+[0-9]", lambda span: 9 <= len(_digits(span)) <= 15, certain=True),
     Proposer(
-        "phone", r"[0-9]{3}[ .-][0-9]{4}", r"(?<![\w+.-])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![\w-])",
-        lambda span: _digits(span)[0] not in "01",
+        kind="ip",
+        trigger=r"[0-9]\.[0-9]+\.[0-9]",
+        pattern=r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}",
+        well_formed=_is_ip,
+        certain=True,
     ),
-    Proposer("ssn", r"[0-9]{3}-[0-9]{2}-[0-9]{4}", r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])", _is_ssn),
-    Proposer("iban", r"[A-Z]{2}[0-9]{2}", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b", _is_iban),
     Proposer(
-        "secret", "[:=]", rf"""(?i)(?:{_SECRET_NAMES})["']? ?[:=] ?["']?\K[^\s"',;<>]{{6,}}+""", lambda span: None
+        kind="card",
+        trigger=r"[0-9](?:[ -]?[0-9]){11}",
+        pattern=r"[0-9](?:[ -]?[0-9])++",
+        well_formed=_is_card,
+        certain=True,
     ),
     Proposer(
-        "secret", "|".join(KEY_PREFIXES), rf"(?<![\w-])(?:{'|'.join(KEY_PREFIXES)})[A-Za-z0-9_-]{{12,}}+",
-        lambda span: bool(_KEY_FORMAT.fullmatch(span)),
+        kind="phone",
+        trigger=r"\+[0-9]",
+        pattern=r"\+[0-9][ ().0-9-]+[0-9]",
+        well_formed=lambda span: 9 <= len(_digits(span)) <= 15,
+        certain=True,
     ),
-    Proposer("name", rf"(?:{_TITLES})\.? ", rf"\b(?:{_TITLES})\.? \K{_CAPITALISED}(?: {_CAPITALISED})?\b", lambda span: True),
     Proposer(
-        "name", r"\p{Lu}\p{Ll}+ \p{Lu}\p{Ll}", rf"\b({_CAPITALISED}) (?!\1\b){_CAPITALISED}\b", lambda span: None, overlapped=True
+        kind="phone",
+        trigger=r"[0-9]{3}[ .-][0-9]{4}",
+        pattern=r"(?<![\w+.-])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![\w-])",
+        well_formed=lambda span: _digits(span)[0] not in "01",
+    ),
+    Proposer(
+        kind="ssn",
+        trigger=r"[0-9]{3}-[0-9]{2}-[0-9]{4}",
+        pattern=r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])",
+        well_formed=_is_ssn,
+    ),
+    Proposer(
+        kind="iban",
+        trigger=r"[A-Z]{2}[0-9]{2}",
+        pattern=r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
+        well_formed=_is_iban,
+    ),
+    Proposer(
+        kind="secret",
+        trigger="[:=]",
+        pattern=rf"""(?i)(?:{_SECRET_NAMES})["']? ?[:=] ?["']?\K[^\s"',;<>]{{6,}}+""",
+    ),
+    Proposer(
+        kind="secret",
+        trigger="|".join(KEY_PREFIXES),
+        pattern=rf"(?<![\w-])(?:{'|'.join(KEY_PREFIXES)})[A-Za-z0-9_-]{{12,}}+",
+        well_formed=lambda span: bool(_KEY_FORMAT.fullmatch(span)),
+    ),
+    Proposer(
+        kind="name",
+        trigger=rf"(?:{_TITLES})\.? ",
+        pattern=rf"\b(?:{_TITLES})\.? \K{_CAPITALISED}(?: {_CAPITALISED})?\b",
+        well_formed=lambda span: True,
+    ),
+    Proposer(
+        kind="name",
+        trigger=r"\p{Lu}\p{Ll}+ \p{Lu}\p{Ll}",
+        pattern=rf"\b({_CAPITALISED}) (?!\1\b){_CAPITALISED}\b",
+        overlapped=True,
     ),
 )
 
@@ -145,7 +190,7 @@ def find_candidates(texts: pa.Array) -> Iterator[list[Candidate]]:
                 match[0],
                 text[max(0, match.start() - _CONTEXT_CHARS) : match.start()],
                 text[match.end() : match.end() + _CONTEXT_CHARS],
-                proposer.well_formed(match[0]),
+                proposer.well_formed and proposer.well_formed(match[0]),
                 proposer.certain,
             )
             for proposer, flag in zip(PROPOSERS, flags)
@@ -190,4 +235,7 @@ def counter_cue(found: Candidate) -> int:
     return -int(bool(_COUNTER_CUE.search(found.before)))
 
 
-LABELERS = (strict_format, random_looking, key_prefix, given_name, family_name, impersonal_word, cue_before, counter_cue)
+REGEX_LABELERS = (strict_format, random_looking)
+GAZETTEER_LABELERS = (key_prefix, given_name, family_name, impersonal_word)
+CONTEXT_LABELERS = (cue_before, counter_cue)
+LABELERS = (*REGEX_LABELERS, *GAZETTEER_LABELERS, *CONTEXT_LABELERS)

@@ -99,7 +99,7 @@ def _measures(stop_words: Sequence[str]) -> dict[str, str]:
         "n_repeat_words": f"IF(size(words) > {REPEAT_WINDOW}, {_repeat_words()}, 0)",
         "n_lines": "size(lines)",
         "n_dup_lines": "size(lines) - size(array_distinct(lines))",
-        "n_bullet_lines": r"size(filter(lines, line -> regexp_substr(ltrim(line), r'^(?s).?') IN ('-', '*', '•')))",
+        "n_bullet_lines": "size(filter(lines, line -> left(ltrim(line), 1) IN ('-', '*', '•')))",
         "n_ellipsis_lines": "size(filter(lines, line -> endswith(rtrim(line), '...') OR endswith(rtrim(line), '…')))",
     }
 

@@ -50,7 +50,8 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_pieces(pieces: DataFrame) -> DataFrame:
     """Packed pieces with the CRC-32 of their ids in place of the ids."""
-    return pieces.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset")
+    checksum = "crc32(ids) AS ids_crc32"
+    return pieces.selectExpr("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +59,10 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = read_table(spark, data_dir, "documents"), _fold(5, 0)
     labels = read_table(spark, data_dir, "labels").where(f"NOT {held_out}").selectExpr("doc_id", "quality AS label")
     return score_quality(docs, train_classifier(docs, labels)).selectExpr(
-        "doc_id", f"coalesce({held_out}, FALSE) AS held_out", "score", f"IF(score >= {QUALITY_CUTOFF}D, 1, 0) AS predicted"
+        "doc_id",
+        f"coalesce({held_out}, FALSE) AS held_out",
+        "score",
+        f"IF(score >= {QUALITY_CUTOFF}D, 1, 0) AS predicted",
     )
 
 
@@ -67,12 +71,12 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = Workspace(spark).path("archives")
     write_archives(read_table(spark, data_dir, "pages"), folder)
     records = read_archives(spark, folder).where("IF(error IS NULL, TRUE, raise_error(concat(file, ': ', error)))")
-    revisit = "record_type = 'revisit'"
+    revisit, stated_digest = "record_type = 'revisit'", "substring_index(headers['warc-payload-digest'], ':', -1)"
     return records.select(
         *named(
             page_id="CAST(headers['page-id'] AS BIGINT)",
             payload_bytes=f"IF({revisit}, CAST(http_headers['content-length'] AS BIGINT), length(payload))",
-            payload_digest=f"IF({revisit}, substring_index(headers['warc-payload-digest'], ':', -1), sha2(payload, 256))",
+            payload_digest=f"IF({revisit}, {stated_digest}, sha2(payload, 256))",
             record_type="record_type",
             refers_to="CAST(headers['refers-to-page-id'] AS BIGINT)",
         )

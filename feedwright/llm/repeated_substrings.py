@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 
 from feedwright.functions.sql import named
-from feedwright.llm.batches import mix, run_starts, tally, text_slices, whole_groups
+from feedwright.llm.batches import list_array, map_whole_groups, mix, run_starts, tally, text_slices
 from feedwright.llm.corpus import ROW_KEY, broadcast_if_small
 from feedwright.llm.suffix_sort import rank_strings
 from feedwright.workspace import materialize
@@ -28,13 +28,12 @@ from feedwright.workspace import materialize
 MIN_BYTES = 400
 GROUP_SUFFIXES = 1024
 
-_PLACES = pa.list_(pa.struct([("key", pa.binary()), ("at", pa.int32())]))
-_PLACES_DDL = "places ARRAY<STRUCT<key: BINARY, at: INT>>"
-_SUFFIXES = pa.schema({"fingerprint": pa.int64(), "parts": pa.int64(), "before": pa.binary(), "after": pa.binary(), "places": _PLACES})
-_SUFFIXES_DDL = f"fingerprint BIGINT, parts BIGINT, before BINARY, after BINARY, {_PLACES_DDL}"
+_PLACES = "places ARRAY<STRUCT<key: BINARY, at: INT>>"
+# The text around an anchor, with all places of one batch that have the same text.
+_SUFFIXES = f"fingerprint BIGINT, parts BIGINT, before BINARY, after BINARY, {_PLACES}"
 # A row either removes the bytes from ``first`` to ``last`` around its places, or carries digests to a ``group``.
-_FINDINGS = pa.schema({"places": _PLACES, "first": pa.int32(), "last": pa.int32(), "group": pa.int64(), "digests": pa.list_(pa.binary())})
-_FINDINGS_DDL = f"{_PLACES_DDL}, first INT, last INT, group BIGINT, digests ARRAY<BINARY>"
+_FINDINGS = f"{_PLACES}, first INT, last INT, group BIGINT, digests ARRAY<BINARY>"
+_PLACE_LISTS = pa.list_(pa.struct({"key": pa.binary(), "at": pa.int32()}))
 _NOWHERE = (None, None)
 
 
@@ -48,7 +47,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, group_suffixes:
     """
     if min_bytes < 8:
         raise ValueError("Repeats must be at least 8 bytes long")
-    rows = docs.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", f"{ROW_KEY} AS key", "CAST(coalesce(text, '') AS BINARY) AS text")
+    rows = docs.select(*named(doc_id="BIGINT(doc_id)", key=ROW_KEY, text="BINARY(coalesce(text, ''))"))
     suffixes = _candidate_suffixes(rows.where(f"length(text) >= {min_bytes}").drop("doc_id"), min_bytes, group_suffixes)
     spans = _merge_spans(_repeated_spans(suffixes, min_bytes))
     runs = spans.groupBy("key").agg(*named(spans="sort_array(collect_list(struct(start, end)))"))
@@ -56,7 +55,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, group_suffixes:
     cut = rows.join(broadcast_if_small(runs), "key", "left").selectExpr(
         "doc_id", "text", "coalesce(starts, array()) AS starts", "coalesce(ends, array()) AS ends"
     )
-    gaps = "zip_with(array_prepend(ends, 0), array_append(starts, length(body)), (a, b) -> string(substr(body, a + 1, b - a)))"
+    gap = "(a, b) -> string(substr(body, a + 1, b - a))"
+    gaps = f"zip_with(array_prepend(ends, 0), array_append(starts, length(body)), {gap})"
     return cut.selectExpr(
         "doc_id",
         "CAST(length(text) AS BIGINT) AS n_bytes",
@@ -66,7 +66,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, group_suffixes:
 
 
 def _anchors(text: bytes, min_bytes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The anchors of all windows with their fingerprints, and the start of each anchor's first window plus an end mark."""
+    """The anchors, their fingerprints, and the start of each one's first window followed by the window count."""
     prints, width = mix(np.ndarray(len(text) - 7, "<u8", text, strides=1)), 8
     while 2 * width <= min_bytes // 3:
         prints = prints[:-width] * np.uint64(0x2545F4914F6CDD1D + 2 * width) + prints[width:]
@@ -98,29 +98,27 @@ def _candidate_suffixes(rows: DataFrame, min_bytes: int, group_suffixes: int) ->
                 anchors, prints, firsts = (values.tolist() for values in _anchors(text, min_bytes))
                 for at, value, first, following in zip(anchors, prints, firsts, firsts[1:]):
                     if value in parts:
-                        places[value, parts[value], text[first:at], text[at : following - 1 + min_bytes]].append((row["key"], at))
-            yield _batch([(*suffix, found) for suffix, found in places.items()], _SUFFIXES)
+                        before, after = text[first:at], text[at : following - 1 + min_bytes]
+                        places[value, parts[value], before, after].append((row["key"], at))
+            if places:
+                columns = dict(zip(("fingerprint", "parts", "before", "after"), zip(*places)))
+                yield pa.record_batch(columns | {"places": pa.array(list(places.values()), _PLACE_LISTS)})
 
     prints = materialize(rows.mapInArrow(fingerprint, "key BINARY, fingerprint BIGINT"))
     recurring = prints.groupBy("fingerprint").agg(*named(n="count(*)")).where("n > 1")
     recurring = materialize(recurring.selectExpr("fingerprint", f"ceil(n / {group_suffixes}) AS parts"))
-    wanted = prints.join(recurring, "fingerprint").groupBy("key").agg(*named(found="collect_set(struct(fingerprint, parts))"))
+    wanted = prints.join(recurring, "fingerprint").groupBy("key")
+    wanted = wanted.agg(*named(found="collect_set(struct(fingerprint, parts))"))
     wanted = materialize(wanted.selectExpr("key", "found.fingerprint AS fingerprints", "found.parts AS parts"))
-    return rows.join(wanted, "key").mapInArrow(cut, _SUFFIXES_DDL)
+    return rows.join(wanted, "key").mapInArrow(cut, _SUFFIXES)
 
 
 def _repeated_spans(suffixes: DataFrame, min_bytes: int) -> DataFrame:
-    def by_group(rows: DataFrame, function, schema: str) -> DataFrame:
-        def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (function(batch) for batch in whole_groups(batches, "group"))
-
-        return rows.repartition("group").sortWithinPartitions("group").mapInArrow(apply, schema)
-
+    compare, match = (partial(step, min_bytes=min_bytes) for step in (_compare_suffixes, _match_digests))
     grouped = suffixes.selectExpr("*", "xxhash64(fingerprint, pmod(xxhash64(places[0]), parts)) AS group")
-    findings = materialize(by_group(grouped, partial(_compare_suffixes, min_bytes=min_bytes), _FINDINGS_DDL))
-    within = findings.where("group IS NULL").selectExpr("inline(places)", "first", "last")
-    across = by_group(findings.where("group IS NOT NULL"), partial(_match_digests, min_bytes=min_bytes), _FINDINGS_DDL)
-    spans = within.union(across.selectExpr("inline(places)", "first", "last"))
+    findings = materialize(map_whole_groups(grouped, "group", compare, _FINDINGS))
+    across = map_whole_groups(findings.where("group IS NOT NULL"), "group", match, _FINDINGS)
+    spans = findings.where("group IS NULL").union(across).selectExpr("inline(places)", "first", "last")
     return spans.selectExpr("key", "at + first AS start", "at + last AS end")
 
 
@@ -136,8 +134,9 @@ def _compare_suffixes(batch: pa.RecordBatch, min_bytes: int) -> pa.RecordBatch:
     first, last, reported = np.zeros(len(batch), np.int32), np.zeros(len(batch), np.int32), []
     for offset in range(least.min(), most.max() + 1):
         rows = np.flatnonzero((least <= offset) & (offset <= most))
-        names = np.cumsum(left_shared < offset)[left[rows]] << 32 | np.cumsum(right_shared < min_bytes - offset)[right[rows]]
-        index = tally(names)[1]
+        left_interval = np.cumsum(left_shared < offset)[left[rows]]
+        right_interval = np.cumsum(right_shared < min_bytes - offset)[right[rows]]
+        index = tally(left_interval << 32 | right_interval)[1]
         repeated = (np.bincount(index)[index] > 1) | several[rows]
         found = rows[repeated]
         first[found], last[found] = -offset, np.maximum(last[found], min_bytes - offset)
@@ -146,15 +145,12 @@ def _compare_suffixes(batch: pa.RecordBatch, min_bytes: int) -> pa.RecordBatch:
             reported.append((offset, rows[among], repeated[among]))
 
     found = np.flatnonzero(last)
-    spans = pa.record_batch(
-        [batch["places"].take(found).cast(_PLACES), first[found], last[found], pa.nulls(len(found), pa.int64()), pa.nulls(len(found), pa.list_(pa.binary()))],
-        _FINDINGS,
-    )
+    spans = _findings(batch["places"].take(found), first=first[found], last=last[found])
     return pa.concat_batches([spans, _window_digests(batch, reported, min_bytes)]) if reported else spans
 
 
 def _window_digests(batch: pa.RecordBatch, reported: list[tuple], min_bytes: int) -> pa.RecordBatch:
-    """Deal the distinct windows of split fingerprints out by digest, with their places unless they are already removed."""
+    """Deal out the distinct windows of split fingerprints by digest, with the places of those not yet removed."""
     suffixes, groups = batch.to_pylist(), defaultdict(lambda: ([], []))
     for offset, rows, removed in reported:
         for row, is_removed in zip(rows.tolist(), removed.tolist()):
@@ -164,14 +160,15 @@ def _window_digests(batch: pa.RecordBatch, reported: list[tuple], min_bytes: int
             places, digests = groups[suffix["fingerprint"] ^ int.from_bytes(digest[:7]) % suffix["parts"]]
             places.append(_NOWHERE if is_removed else (place["key"], place["at"] - offset))
             digests.append(digest)
-    return _batch([(places, None, None, group, digests) for group, (places, digests) in groups.items()], _FINDINGS)
+    places, digests = zip(*groups.values())
+    return _findings(pa.array(places, _PLACE_LISTS), group=list(groups), digests=digests)
 
 
 def _match_digests(batch: pa.RecordBatch, min_bytes: int) -> pa.RecordBatch:
     index = batch["digests"].flatten().dictionary_encode().indices.to_numpy()
     places = batch["places"].flatten().filter(np.bincount(index)[index] > 1)
     places = places.filter(places.field("key").is_valid())
-    return _batch([(places.to_pylist(), 0, min_bytes, None, None)], _FINDINGS)
+    return _findings(list_array(places, [len(places)]), first=[0], last=[min_bytes])
 
 
 def _merge_spans(spans: DataFrame) -> DataFrame:
@@ -181,5 +178,8 @@ def _merge_spans(spans: DataFrame) -> DataFrame:
     return numbered.groupBy("key", "run").agg(*named(start="min(start)", end="max(end)")).drop("run")
 
 
-def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
-    return pa.record_batch([pa.array([row[at] for row in rows], field.type) for at, field in enumerate(schema)], schema)
+def _findings(places: pa.Array, **columns) -> pa.RecordBatch:
+    """Rows of ``_FINDINGS``, with nulls in the columns that are not given."""
+    types = {"first": pa.int32(), "last": pa.int32(), "group": pa.int64(), "digests": pa.list_(pa.binary())}
+    filled = {name: pa.array(columns.get(name, [None] * len(places)), kind) for name, kind in types.items()}
+    return pa.record_batch({"places": places.cast(_PLACE_LISTS), **filled})

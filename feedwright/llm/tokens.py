@@ -66,8 +66,8 @@ class WordCachingTokenizer:
     def encode(self, texts: pa.Array) -> TokenStream:
         data, borders = text_bytes(texts)
         edges = self._edges(data, borders)
-        pieces = pa.Array.from_buffers(pa.large_string(), len(edges) - 1, [None, pa.py_buffer(edges), pa.py_buffer(data)])
-        pieces = pieces.dictionary_encode()
+        buffers = [None, pa.py_buffer(edges), pa.py_buffer(data)]
+        pieces = pa.Array.from_buffers(pa.large_string(), len(edges) - 1, buffers).dictionary_encode()
         if len(self._cache) > CACHED_WORDS:
             self._cache.clear()
         known = self._cache.get

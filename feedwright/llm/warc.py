@@ -80,11 +80,12 @@ def write_archives(
     is ``about:blank``. The headers ``Page-ID`` and ``Refers-To-Page-ID`` carry the ids.
 
     The archives go through Spark's text writer, one per file, so that any file system serves and a
-    retried task leaves nothing behind. That writer's line end is set to an empty skippable frame.
+    retried task leaves nothing behind. That writer's line end is set to an empty skippable frame, and it
+    names the files ``part-*.txt``; they are ordinary ``.warc.zst`` files all the same.
     """
     date = (captured_at or datetime.datetime.now(datetime.UTC)).astimezone(datetime.UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    rows = pages.selectExpr("CAST(page_id AS BIGINT) AS page_id", "url", "CAST(coalesce(html, '') AS BINARY) AS payload")
-    rows = rows.selectExpr("*", "sha2(payload, 256) AS digest")
+    payload = "CAST(coalesce(html, '') AS BINARY)"
+    rows = pages.select(*named(page_id="BIGINT(page_id)", url="url", payload=payload, digest=f"sha2({payload}, 256)"))
     copies = rows.where(f"length(payload) >= {min_revisit_bytes}").groupBy("digest")
     originals = copies.agg(*named(original="min(page_id)", n="count(*)")).where("n > 1").drop("n")
     records = lookup_join(rows, materialize(originals), "digest").selectExpr(
@@ -179,7 +180,9 @@ def _parse_head(head: bytes) -> tuple[bytes, dict[str, str]]:
     return first, {name.lower(): value.strip() for name, colon, value in parts if colon}
 
 
-def _format_record(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str):
+def _format_record(
+    page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str
+) -> bytes:
     def record_id(page: int | None) -> str:
         return f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{date}/{page}/{digest}').urn}>"
 
@@ -196,7 +199,8 @@ def _format_record(page_id: int | None, url: str | None, payload: bytes, digest:
         "Content-Length": len(block),
     }
     if refers_to is not None:
-        headers |= {"WARC-Profile": _REVISIT_PROFILE, "WARC-Refers-To": record_id(refers_to), "Refers-To-Page-ID": refers_to}
+        headers["WARC-Profile"] = _REVISIT_PROFILE
+        headers |= {"WARC-Refers-To": record_id(refers_to), "Refers-To-Page-ID": refers_to}
     head = "".join(f"\r\n{name}: {value}" for name, value in headers.items() if value is not None)
     return b"".join([_VERSIONS[-1], head.encode(), _BLANK_LINE, block, _BLANK_LINE])
 
@@ -205,7 +209,8 @@ def _compress(records: Iterator[bytes], archive_bytes: int) -> Iterator[bytes]:
     """Archives of about ``archive_bytes``, with a dictionary trained on the first records if they suffice for one."""
     first = list(next(batched(records, _TRAINING_RECORDS), ()))
     try:
-        dictionary = zstandard.train_dictionary(_DICTIONARY_BYTES, [r[:_DICTIONARY_BYTES] for r in first], k=512, d=8, steps=1)
+        samples = [record[:_DICTIONARY_BYTES] for record in first]
+        dictionary = zstandard.train_dictionary(_DICTIONARY_BYTES, samples, k=512, d=8, steps=1)
         opening = _skippable_frame(_DICTIONARY_MAGIC, zstandard.compress(dictionary.as_bytes()))
     except zstandard.ZstdError:
         dictionary, opening = None, b""

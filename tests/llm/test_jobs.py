@@ -41,7 +41,9 @@ def test_every_stage_takes_effect_on_what_the_last_one_kept(spark, frame, rng, s
     item = read_table(spark, sample_dir, "benchmark").first().text
     clean, copied, private = (prose(rng, 150) for _ in range(3))
     # The address is made up.
-    texts = [clean, "too short", None, copied, f"{copied} again", f"{prose(rng, 80)} {item}", f"{private} a@example.org"]
+    texts = [
+        clean, "too short", None, copied, f"{copied} again", f"{prose(rng, 80)} {item}", f"{private} a@example.org"
+    ]
     docs = frame("doc_id BIGINT, text STRING", list(enumerate(texts)))
     docs = docs.selectExpr("*", "bigint(length(text)) AS n_chars", "'extra' AS key")
     columns, kept = docs.dtypes, []

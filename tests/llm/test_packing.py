@@ -28,7 +28,9 @@ def expected_ids(text: str | None) -> list[int]:
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.lists(st.sampled_from([*FRAGMENTS, "<|endoftext|>"]) | st.text(max_size=2)).map("".join), min_size=1))
+@given(
+    st.lists(st.lists(st.sampled_from([*FRAGMENTS, "<|endoftext|>"]) | st.text(max_size=2)).map("".join), min_size=1)
+)
 def test_cached_ids_equal_the_tokenizers_own(texts):
     stream = tokenizers()[1].encode(pa.array(texts, pa.string()))
     assert stream.ids.tolist() == [token for text in texts for token in expected_ids(text)]
@@ -44,7 +46,9 @@ def test_monotone_queue_finds_the_cheapest_cuts(steps):
     positions, penalties = [0, *accumulate(step for step, _ in steps)], [0, *(penalty for _, penalty in steps)]
     best = [0]
     for j, end in enumerate(positions[1:], 1):
-        best.append(min(best[i] + 10 - (end - at) + penalties[j] for i, at in enumerate(positions[:j]) if end - at <= 10))
+        best.append(
+            min(best[i] + 10 - (end - at) + penalties[j] for i, at in enumerate(positions[:j]) if end - at <= 10)
+        )
     cuts = choose_cuts(positions, penalties, 10)
     assert max(b - a for a, b in pairwise(cuts)) <= 10
     assert sum(10 - (b - a) + penalties[positions.index(b)] for a, b in pairwise(cuts)) == best[-1]

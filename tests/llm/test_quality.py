@@ -53,7 +53,9 @@ def test_rules_keep_good_documents_and_drop_junk(spark, sample_dir):
 
 
 def test_classifier_is_accurate_on_held_out_labels(spark, sample_dir):
-    scored = queries.quality_scores(spark, sample_dir).join(spark.read.parquet(f"{sample_dir}/labels.parquet"), "doc_id")
+    scored = queries.quality_scores(spark, sample_dir).join(
+        spark.read.parquet(f"{sample_dir}/labels.parquet"), "doc_id"
+    )
     recall = scored.where("held_out").groupBy("quality").agg({"predicted": "avg"})
     assert dict(recall.collect()) == pytest.approx({0: 0, 1: 1}, abs=0.1)
 

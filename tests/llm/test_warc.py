@@ -29,7 +29,9 @@ def test_pages_come_back_with_copies_as_revisits(spark, frame, rng, tmp_path):
     expected = []
     for at, _, html in pages:
         payload, original = (html or "").encode(), 3 if html == long and at != 3 else None
-        expected.append((at, len(payload), hashlib.sha256(payload).hexdigest(), "revisit" if original else "response", original))
+        expected.append(
+            (at, len(payload), hashlib.sha256(payload).hexdigest(), "revisit" if original else "response", original)
+        )
     assert rows_of(queries.archived_pages(spark, str(tmp_path))) == in_order(expected)
 
 
@@ -44,7 +46,9 @@ def test_archives_open_with_a_dictionary_and_suit_a_plain_decoder(spark, frame,
         dictionary = zstandard.ZstdCompressionDict(zstandard.decompress(archive[8 : 8 + size]))
         decoded += zstandard.ZstdDecompressor(dictionary).stream_reader(archive, read_across_frames=True).read()
     assert len(archives) > 1 and decoded.count(b"WARC/1.1\r\n") == 400
-    assert rows_of(read_archives(spark, str(tmp_path / "out")), "payload") == in_order([(p[2].encode(),) for p in pages])
+    assert rows_of(
+        read_archives(spark, str(tmp_path / "out")), "payload"
+    ) == in_order([(p[2].encode(),) for p in pages])
 
 
 def test_a_raw_dictionary_and_frames_without_a_size_are_read():
