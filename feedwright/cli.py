@@ -116,7 +116,8 @@ def replay_quarantine(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def replay_errors(spark: SparkSession, args: argparse.Namespace) -> None:
     """Repair the bad lines of a replayable file load and move those that are now valid into its table."""
-    upkeep.replay_errors(spark, args.table, args.provider_table, args.repeated_providers).groupBy("recovered").count().show()
+    judged = upkeep.replay_errors(spark, args.table, args.provider_table, args.repeated_providers)
+    judged.groupBy("recovered").count().show()
 
 
 def compact(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -20,6 +20,8 @@ from feedwright.operators.joins import same_keys
 from feedwright.schemas import as_struct
 from feedwright.workspace import checkpoint
 
+PARENT_PATH = "slice(steps, 1, size(steps) - 1)"
+
 _KINDS = {
     int: "bigint",
     float: "double",
@@ -67,7 +69,7 @@ def path_kinds(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
 
 def list_paths(kinds: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Drop the empty path and all paths beneath a conflict from the result of ``path_kinds``."""
-    parents = kinds.where("size(steps) > 0").selectExpr(*by, "slice(steps, 1, size(steps) - 1) AS ancestor").alias("parents")
+    parents = kinds.where("size(steps) > 0").selectExpr(*by, f"{PARENT_PATH} AS ancestor").alias("parents")
     strings = kinds.where("data_type = 'string'").selectExpr(*by, "steps AS ancestor").alias("strings")
     conflicts = checkpoint(strings.join(parents, same_keys("strings", "parents", [*by, "ancestor"]), "semi"))
     # Only depths that have a conflict are looked at, or a deep document would cost its depth cubed.

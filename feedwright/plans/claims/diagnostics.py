@@ -206,4 +206,5 @@ def _copies_by_digest(numbered: DataFrame) -> DataFrame:
     files = numbered.groupBy("file_name").agg(*named(digest=f"concat_ws(':', count(*), {lanes})", at="min(arrived_at)"))
     files = checkpoint(files)
     originals = files.groupBy("digest").agg(*named(original_file="min_by(file_name, struct(at, file_name))"))
-    return lookup_join(files, originals, "digest").where("file_name != original_file").select("file_name", "original_file")
+    paired = lookup_join(files, originals, "digest").select("file_name", "original_file")
+    return paired.where("file_name != original_file")

@@ -68,7 +68,9 @@ def load_claim_files(
     return summary
 
 
-def _append_counted(claims: DataFrame, lookup: DataFrame | None, typical: DataFrame, table: str, table_format: str) -> int:
+def _append_counted(
+    claims: DataFrame, lookup: DataFrame | None, typical: DataFrame, table: str, table_format: str
+) -> int:
     """Enrich and append claims, and return their number before the lookup multiplied any."""
     if lookup is None:
         claims = claims.withColumn("_match", F.lit(1))

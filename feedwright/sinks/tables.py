@@ -41,7 +41,9 @@ def append(
     append_as_laid_out(df, table, table_format, partition_by)
 
 
-def append_as_laid_out(df: DataFrame, table: str, table_format: str = "parquet", partition_by: Sequence[str] = ()) -> None:
+def append_as_laid_out(
+    df: DataFrame, table: str, table_format: str = "parquet", partition_by: Sequence[str] = ()
+) -> None:
     """Like ``append``, for rows that are already in the tasks and the order in which they are to be stored."""
     # Creating and filling a table in one step would, after a stop, leave a folder that blocks a rerun.
     create_empty(df, table, partition_by, table_format)
@@ -85,10 +87,10 @@ def stored_near(df: DataFrame, table: str, keys: Sequence[str], partition: str |
         extremes = df.where(f"{last} IS NOT NULL").groupBy(*map(identifier, groups)).agg(F.min(last), F.max(last))
         if len(found := extremes.take(MAX_KEY_RANGES + 1)) <= MAX_KEY_RANGES:
             break
-    ranges = [
-        " AND ".join([*map(is_in, map(identifier, groups), zip(values)), f"{last} >= {literal(low)} AND {last} <= {literal(high)}"])
-        for *values, low, high in found
-    ]
+    ranges = []
+    for *values, low, high in found:
+        in_group = [is_in(identifier(name), [value]) for name, value in zip(groups, values)]
+        ranges.append(" AND ".join([*in_group, f"{last} >= {literal(low)}", f"{last} <= {literal(high)}"]))
     return stored.where(" OR ".join(ranges) or "FALSE")
 
 

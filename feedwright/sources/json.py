@@ -19,7 +19,7 @@ DOCUMENT_COLUMN = "_document"
 TYPED_FIELDS = 5000
 TYPED_DEPTH = 32
 
-_SCALAR_TYPES = {"bigint": T.LongType(), "double": T.DoubleType(), "boolean": T.BooleanType(), "variant": T.VariantType()}
+_LEAF_TYPES = {"bigint": T.LongType(), "double": T.DoubleType(), "boolean": T.BooleanType(), "variant": T.VariantType()}
 
 
 @dataclass(frozen=True)
@@ -68,7 +68,7 @@ def infer_json(df: DataFrame, column: str, typed_fields: int = TYPED_FIELDS) ->
 
 def _typed_paths(paths: DataFrame, budget: int) -> list[tuple[tuple, str]]:
     """The paths that become fields, level by level and narrow objects first, with ``variant`` for those cut off."""
-    children = paths.where(f"size(steps) <= {TYPED_DEPTH + 1}").selectExpr("*", "slice(steps, 1, size(steps) - 1) AS parent")
+    children = paths.where(f"size(steps) <= {TYPED_DEPTH + 1}").selectExpr("*", f"{json_shape.PARENT_PATH} AS parent")
     widths = children.groupBy("parent").agg(*named(width="count(*)"))
     family = children.join(widths.where(f"width <= {budget}"), "parent").where(f"size(steps) <= {TYPED_DEPTH}")
     family = family.join(widths.selectExpr("parent AS steps", "TRUE AS has_members"), "steps", "left")
@@ -99,7 +99,7 @@ def _struct_of(paths: list[tuple[tuple, str]]) -> T.StructType:
             data_type = struct(inner)
         else:
             # Files cannot store a struct without fields, so "{}" stays text.
-            data_type = _SCALAR_TYPES.get(kind, T.StringType())
+            data_type = _LEAF_TYPES.get(kind, T.StringType())
         members.setdefault(steps[:-1], {})[steps[-1]] = data_type
     return struct(members.get((), {}))
 

@@ -65,8 +65,9 @@ def start_hourly_totals(messages: DataFrame, table: str, progress: Progress) ->
     """
     log = sibling(table, "log")
     amounts = decoding.with_amount_value(decoding.decode(messages))
-    rows = _by_day(amounts).select(*decoding.MESSAGE_ID, *named(hour_start=_SENT_HOUR), "action", "amount_value", _SENT_DAY)
-    rows = rows.selectExpr("*", f"{_HOUR_NUMBER} AS hour_number")
+    hourly = _by_day(amounts).selectExpr("*", f"{_SENT_HOUR} AS hour_start")
+    kept = (*decoding.MESSAGE_ID, "hour_start", "action", "amount_value", _SENT_DAY)
+    rows = hourly.selectExpr(*kept, f"{_HOUR_NUMBER} AS hour_number")
     create_empty(rows, log, [_SENT_DAY])
     create_empty(_hourly_totals(rows), table, [_SENT_DAY])
 
@@ -94,7 +95,8 @@ def start_latest_per_key(
     Superseded rows are dropped once the files have doubled since the last time, and number at least
     ``compact_after_files``, so the rewriting that a batch pays for does not grow with the table.
     """
-    changes = decoding.decode(messages).where("message_key IS NOT NULL AND (is_readable OR is_deletion)").drop("is_readable")
+    usable = "message_key IS NOT NULL AND (is_readable OR is_deletion)"
+    changes = decoding.decode(messages).where(usable).drop("is_readable")
     create_empty(changes, table)
     compacted_files = _file_count(messages.sparkSession, table)
 

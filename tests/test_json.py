@@ -15,7 +15,9 @@ from tests.support import in_order, rows_of
 
 UNREADABLE = [None, "", " ", "null", "[]", '[{"id":1}]', '{"id":1', '{"id":1,}', '{"id":01}', "{id:1}"]
 UNREADABLE += ['{"id":1,"x":NaN}', '{"id":1,"event":"a\tb"}', '{"id":1,"event":"\\x"}', '{"id":1,"x":"\\u12"}']
-UNREADABLE += ['{"id":1,"id":2}', '{"id":1,"user":{"name":"a","name":"b"}}', '{"id":-}', '\ufeff{"id":1}', '{"id":1,"x":[1}']
+UNREADABLE += [
+    '{"id":1,"id":2}', '{"id":1,"user":{"name":"a","name":"b"}}', '{"id":-}', '\ufeff{"id":1}', '{"id":1,"x":[1}'
+]
 DOCS = "doc_id BIGINT, received_at TIMESTAMP_NTZ, doc STRING"
 
 
@@ -149,7 +151,9 @@ def test_documents_too_wide_for_columns_are_kept_whole(frame):
     docs = [f'{{"key{i}":{i}}}' for i in range(5)]
     inferred = infer_json(frame("doc STRING", [*docs, "oops"]), "doc", typed_fields=3)
     assert inferred.paths.count() == 5
-    assert rows_of(inferred.rows.selectExpr("coalesce(to_json(_document), _corrupt_record)")) == in_order(zip([*docs, "oops"]))
+    assert rows_of(
+        inferred.rows.selectExpr("coalesce(to_json(_document), _corrupt_record)")
+    ) == in_order(zip([*docs, "oops"]))
 
 
 def test_what_lies_too_deep_for_a_struct_is_listed_and_stored_as_a_variant(spark, frame, workspace):

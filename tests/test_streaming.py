@@ -182,7 +182,9 @@ def test_an_older_message_neither_overwrites_nor_revives_a_key(spark, table, rep
     first += [message(4, "", {"user_id": 4}), message(5, "deleted", {"user_id": 5})]
     second = [message(6, "kept", {"user_id": 6}), message(7, "gone", {"user_id": 7}), message(8, "back", {})]
     second += [message(9, "", b"junk"), message(10, "deleted", None), message(11, None, {"user_id": 11})]
-    replay("topic_messages", first, second, partial(messages.start_latest_per_key, compact_after_files=compact_after_files))
+    replay(
+        "topic_messages", first, second, partial(messages.start_latest_per_key, compact_after_files=compact_after_files)
+    )
     current = messages.current_values(spark, table)
     assert rows_of(current, "message_key", "user_id") == [("", 4), ("back", None), ("kept", 1)]
 
@@ -214,11 +216,15 @@ def test_a_late_message_revises_one_day_from_one_hour(spark, table, deliver):
     start = datetime.datetime(2024, 1, 1)
     for first in range(0, 48, 8):
         hours = [start + datetime.timedelta(hours=first + i % 8) for i in range(400)]
-        deliver([message(1000 * first + i, "k", {}, hour) for i, hour in enumerate(hours)], messages.start_hourly_totals)
+        deliver(
+            [message(1000 * first + i, "k", {}, hour) for i, hour in enumerate(hours)], messages.start_hourly_totals
+        )
     gained, lost = deliver([message(99_999, "k", {}, start)], messages.start_hourly_totals)
     assert len(gained) == len(lost) == 1
     assert sorted(row[0] for row in rows_of(spark.table(table), "message_count")) == [50] * 47 + [51]
-    first_hour = spark.table(f"{table}_log").where(f"hour_number IN ({24 * (start.date() - datetime.date(1970, 1, 1)).days})")
+    first_hour = spark.table(f"{table}_log").where(
+        f"hour_number IN ({24 * (start.date() - datetime.date(1970, 1, 1)).days})"
+    )
     assert rows_scanned(first_hour) == 401
 
 
@@ -233,7 +239,9 @@ def test_a_busy_provider_is_spread_over_the_tasks_of_a_streamed_join(spark, fram
     typical = feed.sample_claims(session.read.parquet(str(tmp_path / "inbox")))
     joined = providers.enrich(stream, "lookup", typical).selectExpr("provider_name", "spark_partition_id() AS task")
     append_stream(joined, workspace.table("joined"), Progress(str(tmp_path / "progress"))).wait()
-    per_task = rows_of(spark.table(workspace.table("joined")).where("provider_name = 'A'").groupBy("task").count(), "count")
+    per_task = rows_of(
+        spark.table(workspace.table("joined")).where("provider_name = 'A'").groupBy("task").count(), "count"
+    )
     assert sum(row[0] for row in per_task) == 8000 and max(per_task) <= (4000,)
 
 

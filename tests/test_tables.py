@@ -104,7 +104,9 @@ def repeating_lookup(frame, workspace):
 def test_a_load_can_use_or_insist_on_one_row_per_provider(spark, table, tmp_path, repeating_lookup):
     (tmp_path / "1.txt").write_text("K1|1|1111111111||150|2024-01-01\n")
     with pytest.raises(ValueError, match="2 rows for the provider 1111111111"):
-        load.load_claim_files(spark, str(tmp_path), table, "parquet", repeating_lookup, repeats=providers.Repeats.REFUSE)
+        load.load_claim_files(
+            spark, str(tmp_path), table, "parquet", repeating_lookup, repeats=providers.Repeats.REFUSE
+        )
     assert not spark.catalog.tableExists(table)
     load.load_claim_files(spark, str(tmp_path), table, "parquet", repeating_lookup, repeats=providers.Repeats.CURRENT)
     assert rows_of(spark.table(table), "provider_name") == [("new",)]
