@@ -9,10 +9,10 @@ which a monotone queue gives in constant time.
 from collections import deque
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,12 +51,13 @@ def pack_documents(
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = WordCachingTokenizer(definition.value, packing.end_id)
-        streams = ((batch["doc_id"], tokenizer.encode(batch["text"])) for batch in text_slices(batches))
-        return _pack_shard(streams, packing, first_sequence=TaskContext.get().partitionId() << 32)
+        for shard, slices in groupby(text_slices(batches), key=lambda batch: batch["shard"][0].as_py()):
+            streams = ((batch["doc_id"], tokenizer.encode(batch["text"])) for batch in slices)
+            yield from _pack_shard(streams, packing, first_sequence=shard << 32)
 
     order = ["doc_id", F.xxhash64("text")]
     shards = rows.repartitionByRange(total // shard_bytes + 1, *order).sortWithinPartitions(*order)
-    return shards.mapInArrow(pack, PIECES)
+    return shards.withColumn("shard", F.spark_partition_id()).mapInArrow(pack, PIECES)
 
 
 def choose_cuts(positions: list[int], penalties: list[int], max_tokens: int) -> list[int]:

@@ -28,13 +28,14 @@ def train_classifier(
 ) -> np.ndarray:
     """Fit the weights on at most ``max_examples`` of ``labels`` (``doc_id``, ``label`` 0 or 1), drawn by hash.
 
-    Null labels and ids are ignored, several labels of one id are averaged, and equal texts with equal
-    labels count once. Without any label, every text scores 0.5.
+    Null labels and ids are ignored. Several labels of one id are averaged, and of several texts with one id
+    the greatest is used. Without any label, every text scores 0.5.
     """
     known = labels.where("doc_id IS NOT NULL AND label IS NOT NULL")
     known = known.groupBy("doc_id").agg(*named(label="avg(CAST(label AS DOUBLE))"))
     drawn = checkpoint(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
-    labelled = texts(docs).join(broadcast_if_small(drawn), "doc_id").select("text", "label").distinct()
+    labelled = texts(docs).join(broadcast_if_small(drawn), "doc_id").groupBy("doc_id", "label")
+    labelled = labelled.agg(*named(text="max(text)"))
 
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):

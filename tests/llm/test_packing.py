@@ -57,7 +57,7 @@ def test_monotone_queue_finds_the_cheapest_cuts(steps):
 @pytest.mark.parametrize("max_tokens, shard_bytes", [(2048, 2**30), (64, 2**19)])
 def test_pieces_give_back_the_documents_in_order(corpus, sample_rows, max_tokens, shard_bytes):
     rows = [*((doc_id + 100, text) for doc_id, text in sample_rows), *ODD_ROWS]
-    pieces = pack_documents(corpus(rows), default_tokenizer(), Packing(max_tokens), shard_bytes).collect()
+    pieces = pack_documents(corpus(rows), default_tokenizer(), Packing(max_tokens), shard_bytes).coalesce(1).collect()
     documents, filled = [], defaultdict(int)
     for piece in sorted(pieces, key=lambda piece: (piece.sequence_id, piece.offset)):
         if piece.start == 0:
