@@ -139,3 +139,17 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _fold(folds: int, held_out: int) -> str:
     return f"(crc32(CAST(doc_id AS STRING)) % {folds} = {held_out})"
+
+
+JOBS = (
+    target_likeness,
+    document_languages,
+    packed_sequences,
+    quality_scores,
+    archived_pages,
+    rule_verdicts,
+    benchmark_overlap,
+    near_duplicate_groups,
+    personal_data,
+    repeated_passages,
+)

@@ -2,23 +2,14 @@ import pytest
 
 import corpus_pipeline
 from feedwright.llm import queries
+from feedwright.llm.__main__ import main
 from feedwright.llm.corpus import read_table
 from feedwright.workspace import materialize
 from tests.llm import brute_force
 from tests.llm.made_up import ODD_ROWS, prose
 from tests.support import rows_of, run_together, selected_cases
 
-PER_ROW = (
-    queries.target_likeness,
-    queries.document_languages,
-    queries.quality_scores,
-    queries.archived_pages,
-    queries.rule_verdicts,
-    queries.benchmark_overlap,
-    queries.near_duplicate_groups,
-    queries.personal_data,
-    queries.repeated_passages,
-)
+PER_ROW = set(queries.JOBS) - {queries.packed_sequences}
 NULLABLE = {"doc_id", "page_id", "refers_to", "component_id"}
 
 
@@ -29,7 +20,7 @@ def results(request, spark, odd_dir, empty_dir):
 
 
 @pytest.mark.parametrize("tables", ["odd", "empty"])
-@pytest.mark.parametrize("job", [*PER_ROW, queries.packed_sequences, corpus_pipeline.run])
+@pytest.mark.parametrize("job", [*queries.JOBS, corpus_pipeline.run])
 def test_odd_and_empty_tables_give_whole_results(results, job, tables):
     result = results[job, tables].result()
     assert not any(result[name].null_count for name in set(result.column_names) - NULLABLE)
@@ -37,6 +28,12 @@ def test_odd_and_empty_tables_give_whole_results(results, job, tables):
         assert len(result) == (len(ODD_ROWS) if tables == "odd" else 0)
 
 
+def test_a_job_runs_from_the_command_line(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("feedwright.llm.__main__.build_session", lambda *_: spark)
+    main(["rule_verdicts", "--data-dir", odd_dir, "--output", str(tmp_path / "verdicts")])
+    assert spark.read.parquet(str(tmp_path / "verdicts")).count() == len(ODD_ROWS)
+
+
 def test_every_stage_takes_effect_on_what_the_last_one_kept(spark, frame, rng, sample_dir):
     item = read_table(spark, sample_dir, "benchmark").first().text
     clean, copied, private = (prose(rng, 150) for _ in range(3))
