@@ -5,7 +5,8 @@ rarest term back by that term's offset, which gives the places where the phrase
 intersected with the shifted postings of the second rarest term. The long lists of the other terms are
 then read only for the few documents that are left.
 
-A word is a run of ASCII letters, digits and characters beyond ASCII, with A to Z in lower case.
+A word is a run of ASCII letters, digits and characters beyond ASCII, with A to Z in lower case. Its
+term is its 64-bit hash, which keeps postings narrow and quick to sort and to look up.
 """
 
 from dataclasses import dataclass
@@ -19,14 +20,21 @@ from feedwright.llm.corpus import ROW_KEY, broadcast_if_small, rows_without_keys
 from feedwright.workspace import materialize
 
 WINDOW_WORDS = 10
-_LOWER_CASE = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
+# Spark's lower() is far quicker than translate(), but would also fold letters beyond ASCII.
+_LOWER_CASE = (
+    "IF(length(text) = octet_length(text), lower(text),"
+    f" translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}'))"
+)
 _WORDS = rf"array_remove(split({_LOWER_CASE}, r'[\x00-\x2F\x3A-\x60\x7B-\x7F]+'), '')"
-_PLACE = ["phrase_id", "length", "key", "start"]
+_PLACE = ["phrase_id", "length", "doc", "start"]
 
 
 @dataclass(frozen=True)
 class PositionalIndex:
-    """``postings`` has a ``term``, its document's ``key`` and its ``position``; ``documents`` maps keys to ids."""
+    """``postings`` has a ``term``, the number ``doc`` of its document and its ``position`` there.
+
+    ``documents`` has each ``doc`` with its ``doc_id``, its row ``key`` and ``n_words``.
+    """
 
     postings: DataFrame
     documents: DataFrame
@@ -36,18 +44,24 @@ def build_index(docs: DataFrame) -> PositionalIndex:
     """Store the postings of all words of ``docs``. One index serves any number of benchmarks.
 
     Each task writes a segment for its own documents, in which the postings of a term lie together.
-    Nothing is shuffled, so a frequent term is spread over all segments.
+    Nothing is shuffled, so a frequent term is spread over all segments. A document is described by one
+    more entry after its last word, so that its number is given and explained in the same write.
     """
-    keyed = docs.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", f"{ROW_KEY} AS key", "text")
-    postings = keyed.selectExpr("key", f"posexplode({_WORDS}) AS (position, term)")
-    return PositionalIndex(materialize(postings.sortWithinPartitions(F.hash("term"))), keyed.drop("text"))
+    described = f"struct(BIGINT(doc_id) AS doc_id, {ROW_KEY} AS key) AS document"
+    numbered = docs.selectExpr("monotonically_increasing_id() AS doc", described, "text")
+    entries = numbered.selectExpr("*", f"posexplode(array_append({_WORDS}, NULL)) AS (position, word)").selectExpr(
+        "nvl2(word, xxhash64(word), NULL) AS term", "doc", "position", "nvl2(word, NULL, document) AS document"
+    )
+    stored = materialize(entries.sortWithinPartitions("term"))
+    documents = stored.where("term IS NULL").selectExpr("doc", "document.*", "BIGINT(position) AS n_words")
+    return PositionalIndex(stored.where("term IS NOT NULL").drop("document"), documents)
 
 
 def find_matches(index: PositionalIndex, benchmark: DataFrame, window: int = WINDOW_WORDS, slop: int = 0) -> DataFrame:
     """Where the windows of the ``benchmark`` items (``item_id``, ``text``) occur in the indexed documents.
 
     A window is ``window`` consecutive words of an item; a shorter item is one window, and an item without
-    words has none. Gives the document's ``key``, ``item_id``, the ``start`` and ``length`` in words, and the
+    words has none. Gives the index's ``doc``, ``item_id``, the ``start`` and ``length`` in words, and the
     ``distance``: how far at most a word lies from its place, as seen from the window's rarest word. It is 0
     for an exact phrase and up to ``slop`` for a proximity match.
     """
@@ -59,13 +73,13 @@ def find_matches(index: PositionalIndex, benchmark: DataFrame, window: int = WIN
     terms = _terms_by_rarity(index.postings, phrases)
 
     rarest = terms.where("rank = 1")
-    places = _postings_of(index.postings, rarest).distinct().join(broadcast_if_small(rarest), "term")
-    places = places.selectExpr("phrase_id", "length", "key", "position - offset AS start", "0 AS distance")
+    places = index.postings.join(broadcast_if_small(rarest), "term")
+    places = places.selectExpr("phrase_id", "length", "doc", "position - offset AS start", "0 AS distance")
     places = materialize(_intersect(places, index.postings, terms, range(2, 3), slop))
-    remaining = broadcast_if_small(materialize(places.select("key").distinct()))
-    places = _intersect(places, index.postings.join(remaining, "key", "left_semi"), terms, range(3, window + 1), slop)
+    remaining = broadcast_if_small(materialize(places.select("doc").distinct()))
+    places = _intersect(places, index.postings.join(remaining, "doc", "left_semi"), terms, range(3, window + 1), slop)
     matches = places.join(broadcast_if_small(phrases.selectExpr("phrase_id", "inline(items)")), "phrase_id")
-    return materialize(matches.select("key", "item_id", "start", "length", "distance"))
+    return materialize(matches.select("doc", "item_id", "start", "length", "distance"))
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, slop: int = 2) -> DataFrame:
@@ -76,15 +90,13 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, window: int = WI
     """
     index = build_index(docs)
     matches = find_matches(index, benchmark, window, slop)
-    sizes = index.postings.groupBy("key").agg(*named(n_words="max(position) + 1L"))
-    hits = matches.where("distance = 0").selectExpr("key", "explode(sequence(start, start + length - 1)) AS position")
-    hits = hits.groupBy("key").agg(*named(n_hit="count(DISTINCT position)"))
+    hits = matches.where("distance = 0").selectExpr("doc", "explode(sequence(start, start + length - 1)) AS position")
+    hits = hits.groupBy("doc").agg(*named(n_hit="count(DISTINCT position)"))
     exact, near = (f"sort_array(collect_set({item}))" for item in ("IF(distance = 0, item_id, NULL)", "item_id"))
-    items = matches.groupBy("key").agg(*named(exact=exact, near=near))
-    found = materialize(sizes.join(hits, "key", "left").join(items, "key", "left"))
-    return index.documents.join(found, "key", "left").selectExpr(
+    items = matches.groupBy("doc").agg(*named(exact=exact, near=near))
+    return index.documents.join(hits, "doc", "left").join(items, "doc", "left").selectExpr(
         "doc_id",
-        "coalesce(n_words, 0) AS n_words",
+        "n_words",
         "coalesce(n_hit, 0) AS n_hit",
         "coalesce(exact, array()) AS item_ids",
         "coalesce(array_except(near, exact), array()) AS near_item_ids",
@@ -93,12 +105,14 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, window: int = WI
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, slop: int = 0) -> DataFrame:
     """The rows of ``docs`` in which no window of the benchmark occurs."""
-    matches = find_matches(build_index(docs), benchmark, window, slop)
-    return rows_without_keys(docs, materialize(matches.select("key").distinct()))
+    index = build_index(docs)
+    matched = find_matches(index, benchmark, window, slop).select("doc").distinct()
+    return rows_without_keys(docs, materialize(index.documents.join(matched, "doc").select("key").distinct()))
 
 
 def _terms_by_rarity(postings: DataFrame, phrases: DataFrame) -> DataFrame:
-    terms = phrases.selectExpr("phrase_id", "size(words) AS length", "posexplode(words) AS (offset, term)")
+    terms = phrases.selectExpr("phrase_id", "size(words) AS length", "posexplode(words) AS (offset, word)")
+    terms = terms.selectExpr("* EXCEPT (word)", "xxhash64(word) AS term")
     frequencies = _postings_of(postings, terms).groupBy("term").agg(*named(frequency="count(*)"))
     rank = "row_number() OVER (PARTITION BY phrase_id ORDER BY frequency NULLS FIRST, offset) AS rank"
     ranked = terms.join(materialize(frequencies), "term", "left").selectExpr(*terms.columns, rank)
@@ -119,7 +133,7 @@ def _intersect(places: DataFrame, postings: DataFrame, terms: DataFrame, ranks:
     probes = places.join(broadcast_if_small(terms), "phrase_id").selectExpr("*", f"explode({cells}) AS cell")
     lists = _postings_of(postings, terms).selectExpr("*", f"position DIV {width} AS cell")
     gap = "abs(position - start - offset)"
-    found = probes.join(lists, ["key", "term", "cell"]).where(f"{gap} <= {slop}")
+    found = probes.join(lists, ["doc", "term", "cell"]).where(f"{gap} <= {slop}")
     found = found.groupBy(*_PLACE, "offset").agg(*named(distance=f"min(greatest(distance, {gap}))"))
     found = found.groupBy(*_PLACE).agg(*named(distance="max(distance)", n_terms="count(*)"))
     complete = found.where(f"n_terms = least(length + 1, {ranks.stop}) - {ranks.start}").drop("n_terms")

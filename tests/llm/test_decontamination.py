@@ -24,7 +24,7 @@ def test_report_matches_brute_force(corpus, frame, sample_dir, sample_rows):
 def test_proximity_allows_words_to_shift_but_not_to_be_missing(corpus, frame):
     texts = [TEN, TEN.replace("zeta", "x zeta"), TEN.replace("zeta", "x x x zeta"), TEN.replace("zeta", "x")]
     index = build_index(corpus(enumerate(texts)))
-    matches = find_matches(index, frame(ITEMS, [(1, TEN)]), slop=2).join(index.documents, "key")
+    matches = find_matches(index, frame(ITEMS, [(1, TEN)]), slop=2).join(index.documents, "doc")
     assert rows_of(matches, "doc_id", "distance") == [(0, 0), (1, 1)]
 
 
