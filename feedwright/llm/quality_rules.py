@@ -50,7 +50,8 @@ THRESHOLDS = (
     Threshold("word_length", "word_chars", per="n_words", least=2, most=12, from_words=10),
     Threshold("symbols", "n_symbols", per="n_words", most=0.1),
     Threshold("few_stop_words", "n_stop_words", per="n_words", least=0.02, from_words=50),
-    Threshold("duplicate_lines", "n_dup_lines", per="n_lines", most=0.3, from_words=50),
+    # Above a third, or one paragraph between a header and an equal footer would fail.
+    Threshold("duplicate_lines", "n_dup_lines", per="n_lines", most=0.4, from_words=50),
     Threshold("bullet_lines", "n_bullet_lines", per="n_lines", most=0.9, from_words=50),
     Threshold("ellipsis_lines", "n_ellipsis_lines", per="n_lines", most=0.3, from_words=50),
 )

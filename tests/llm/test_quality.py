@@ -35,6 +35,10 @@ def test_each_rule_names_its_fault(corpus, rng):
     assert rows_of(apply_rules(corpus(enumerate(texts.values()))), "doc_id", "failed_rules", "kept") == expected
 
 
+def test_a_paragraph_between_equal_header_and_footer_is_kept(corpus, rng):
+    assert keep_passing(corpus([(1, f"Our shop\n{prose(rng, 100)}\nOur shop")])).count() == 1
+
+
 def test_a_value_at_its_bound_passes_and_other_columns_stay(corpus):
     docs = corpus([(1, "a b c d e f g h i j###"), (2, "a b c d e f g h i j####"), (3, None)])
     kept = keep_passing(docs, [Threshold("symbols", "n_symbols", per="n_words", most=0.3)])
