@@ -79,13 +79,14 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = P
     count. Ties go to the language that sorts first. A text without a letter, or any text if the model
     knows no language, is ``und`` with score 0 and no languages.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast(vars(model))
     slice_bytes = 4 * SLICE_BYTES // max(4, len(model.languages))
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = pa.array(shared.value.languages, pa.string())
+        known = LanguageModel(**shared.value)
+        names = pa.array(known.languages, pa.string())
         for batch in text_slices(batches, slice_bytes):
-            shares = _language_shares(Words.of(batch["text"]), shared.value, penalty)
+            shares = _language_shares(Words.of(batch["text"]), known, penalty)
             ranking = np.argsort(-shares, axis=1, kind="stable")
             ranked = np.take_along_axis(shares, ranking, axis=1)
             used = ranked > 0

@@ -73,14 +73,14 @@ def cross_entropy_difference(
     rows = texts(docs, f"coalesce({in_target}, FALSE) AS in_target")
     unigrams = _count_unigrams(rows, vocabulary_size)
     buckets = min(int(unigrams.corpus.sum()) // bucket_tokens + 1, 2 ** (63 - 2 * _ID_BITS))
-    shared = docs.sparkSession.sparkContext.broadcast(unigrams)
+    shared = docs.sparkSession.sparkContext.broadcast(vars(unigrams))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_encode_block(batch, shared.value) for batch in text_slices(batches, _BLOCK_BYTES))
+        return (_encode_block(batch, _Unigrams(**shared.value)) for batch in text_slices(batches, _BLOCK_BYTES))
 
     def score(stored: pa.Table, totals: pa.Table) -> pa.Table:
         block = _Block(stored.to_batches()[0], buckets)
-        return _score_block(block, totals.sort_by("bucket"), shared.value, prior_weight)
+        return _score_block(block, totals.sort_by("bucket"), _Unigrams(**shared.value), prior_weight)
 
     blocks = rows.mapInArrow(encode, "doc_id ARRAY<BIGINT>, in_target ARRAY<BOOLEAN>, tokens BINARY")
     blocks = materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
