@@ -39,9 +39,12 @@ IS_PARSE_FAILURE = f"startswith({ERRORS}, '{PARSE_FAILURE}:')"
 DELIVERY_ORDER = ("arrived_at", "line_id")
 
 
-def data_lines(lines: DataFrame) -> DataFrame:
-    """A table of claim lines without its headers: the lines equal to a first line that is one."""
-    return drop_header(lines, find_header(lines, HEADER_PREFIX))
+def data_lines(lines: DataFrame, header: str | None = None) -> DataFrame:
+    """A table of claim lines without its headers: the lines equal to a first line that is one.
+
+    Passing the ``header``, where it is known, saves the two jobs that look for it.
+    """
+    return drop_header(lines, find_header(lines, HEADER_PREFIX) if header is None else header)
 
 
 def parse(lines: DataFrame, fault_column: str | None = None) -> DataFrame:
@@ -81,6 +84,6 @@ def keep_valid(judged: DataFrame) -> DataFrame:
     return classify(valid.withColumn(ERRORS, F.lit(None).cast("string")))
 
 
-def valid_claims(lines: DataFrame) -> DataFrame:
-    """The valid claims in a table of raw lines, repeats included."""
-    return keep_valid(validate(data_lines(lines)))
+def valid_claims(lines: DataFrame, header: str | None = None) -> DataFrame:
+    """The valid claims in a table of raw lines, repeats included. For ``header``, see ``data_lines``."""
+    return keep_valid(validate(data_lines(lines, header)))

@@ -74,3 +74,9 @@ def test_a_mistyped_id_leads_to_its_most_billed_neighbour(frame):
     assert rows_of(repairs.suggest_provider_ids(frame("provider_npi STRING", billed), listed)) == in_order(
         [("1234567813", 2, 2, "1234567893"), ("2134567893", 1, 1, "1234567893"), ("5555555555", 1, 0, None)]
     )
+
+
+def test_a_known_header_is_dropped_wherever_the_feed_starts(files):
+    lines = files({(1, "a"): [GOOD, HEADER]})
+    assert rows_of(feed.data_lines(lines, HEADER), "line") == [(GOOD,)]
+    assert feed.data_lines(lines).count() == 2
