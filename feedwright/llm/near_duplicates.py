@@ -7,11 +7,12 @@
 3. A block is joined through a prefix tree. A large one is first joined in random parts, which connects a
    group of near copies at a linear cost. Only members outside its main group are then joined with all.
 4. Tasks emit spanning links, never all pairs, and the connected components of these are the groups.
+   Only ``find_links``, for callers who need every link, joins each part of a block with each other.
 
 Shingles are compared by 58-bit hashes, and sets by 128-bit digests.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -40,6 +41,7 @@ from feedwright.workspace import materialize
 
 _HASH_BITS = 58
 _PROFILE = "doc_id BIGINT, key BINARY, size BIGINT, digest BINARY, lowest ARRAY<BIGINT>"
+_LINK = pa.struct({"a": pa.int64(), "b": pa.int64(), "jaccard": pa.float64()})
 
 
 @dataclass(frozen=True)
@@ -59,6 +61,18 @@ class Similarity:
             raise ValueError("A shingle needs a word, and the similarity lies between 1 and 100 percent")
 
 
+@dataclass(frozen=True)
+class Links:
+    """A join's result, with documents that have equal shingle sets folded into classes.
+
+    ``members`` has each document's ``doc_id``, ``class_id`` and ``n_links``, the other documents similar to
+    it. ``pairs`` has each two linked classes ``a`` and ``b`` once, with their ``jaccard`` similarity.
+    """
+
+    members: DataFrame
+    pairs: DataFrame
+
+
 def find_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Per document: ``doc_id``, ``n_shingles``, the least id that links reach as ``component_id``, and ``group_size``.
 
@@ -86,11 +100,36 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return kept.union(rows_with_keys(docs, repeated).dropDuplicates(["doc_id", "text"]))
 
 
-def _group_rows(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
-    """Every row with its ``group``, and the groups of several rows with their ``first`` row and size."""
+def find_links(docs: DataFrame, similarity: Similarity = Similarity()) -> Links:
+    """Every link, where ``find_groups`` gives only what they connect. Class ids mean nothing outside the result.
+
+    A group of n different near copies has about n * n / 2 links, so prefer ``find_groups`` to deduplicate.
+    """
+    profiles, classes = _classify(docs, similarity)
+    sets = _ordered_sets(docs, classes, similarity)
+    blocks = _blocks(sets, similarity).selectExpr("*", "node AS label", "pmod(xxhash64(node), parts) AS part")
+    probing = _tile_side(blocks, "array(part)", "sequence(part, parts - 1)", stored=False)
+    tiles = probing.union(_tile_side(blocks, "sequence(0, part)", "array(part)", stored=True))
+    pairs = materialize(_join_tiles(tiles, sets, _all_links, similarity).distinct())
+
+    members = profiles.join(classes, "digest", "left").selectExpr("doc_id", "coalesce(node, row) AS class_id")
+    sizes = materialize(members.groupBy("class_id").agg(*named(n="count(*)")))
+    partners = pairs.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))").toDF("linked", "class_id")
+    reach = partners.join(sizes, "class_id").selectExpr("linked AS class_id", "n").union(sizes)
+    counts = materialize(reach.groupBy("class_id").agg(*named(n_links="sum(n) - 1")))
+    return Links(members.join(counts, "class_id").select("doc_id", "class_id", "n_links"), pairs)
+
+
+def _classify(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """The profile of every ``row``, and the classes of equal sets that may have a link."""
     profiles = texts(docs, f"{ROW_KEY} AS key").mapInArrow(partial(_profile, similarity=similarity), _PROFILE)
     profiles = materialize(profiles.withColumn("row", F.monotonically_increasing_id()))
-    classes = materialize(_linkable_classes(profiles, similarity))
+    return profiles, materialize(_linkable_classes(profiles, similarity))
+
+
+def _group_rows(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """Every row with its ``group``, and the groups of several rows with their ``first`` row and size."""
+    profiles, classes = _classify(docs, similarity)
     components = _connect(_ordered_sets(docs, classes, similarity), similarity)
     labels = classes.join(components, "node", "left").selectExpr("digest", "coalesce(component, node) AS group")
     members = profiles.join(materialize(labels), "digest", "left")
@@ -169,14 +208,16 @@ def _connect(sets: DataFrame, similarity: Similarity) -> DataFrame:
     # Dealing a large block out twice lets the second deal connect the parts of the first.
     dealt = members.selectExpr("*", "explode(sequence(1, least(parts, 2))) AS deal")
     tiles = dealt.selectExpr("node", "xxhash64(block, deal, pmod(xxhash64(deal, node), parts)) AS tile")
-    links = _join_tiles(tiles.selectExpr("*", "TRUE AS stored", "TRUE AS probes", "node AS label"), sets, similarity)
+    tiles = tiles.selectExpr("*", "TRUE AS stored", "TRUE AS probes", "node AS label")
+    links = materialize(_join_tiles(tiles, sets, _spanning_links, similarity))
     components = materialize(connected_components(links))
 
     large = members.where("parts > 1")
     if large.isEmpty():
         return components
     large = large.join(components, "node", "left").selectExpr(*members.columns, "coalesce(component, node) AS label")
-    missed = _join_tiles(_outsider_tiles(materialize(large), similarity), sets, similarity)
+    tiles = _outsider_tiles(materialize(large), similarity)
+    missed = materialize(_join_tiles(tiles, sets, _spanning_links, similarity))
     return components if missed.isEmpty() else materialize(connected_components(links.union(missed)))
 
 
@@ -200,39 +241,56 @@ def _outsider_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
     main = materialize(groups.groupBy("block").agg(*named(main="max(struct(n, label)).label")))
     outsiders = members.join(main, "block").where("label != main")
     counts = materialize(outsiders.groupBy("block").agg(*named(outer_parts=_parts(similarity))))
+    outsiders, members = outsiders.join(counts, "block"), members.join(counts, "block")
+    probing = _tile_side(outsiders, "array(pmod(xxhash64(node), outer_parts))", "sequence(0, parts - 1)", stored=False)
+    probed = _tile_side(members, "sequence(0, outer_parts - 1)", "array(pmod(xxhash64(node), parts))", stored=True)
+    return probing.union(probed)
 
-    def side(rows: DataFrame, outer: str, inner: str, stored: bool) -> DataFrame:
-        spread = rows.join(counts, "block").withColumn("i", F.explode(F.expr(outer)))
-        spread = spread.withColumn("j", F.explode(F.expr(inner)))
-        roles = (f"{stored} AS stored", f"{not stored} AS probes")
-        return spread.selectExpr("node", "xxhash64(block, i, j) AS tile", *roles, "label")
 
-    probing = side(outsiders, "array(pmod(xxhash64(node), outer_parts))", "sequence(0, parts - 1)", stored=False)
-    probed = side(members, "sequence(0, outer_parts - 1)", "array(pmod(xxhash64(node), parts))", stored=True)
-    return probing.union(probed)
+def _tile_side(members: DataFrame, rows: str, columns: str, stored: bool) -> DataFrame:
+    """Put each member, to be stored or to probe, into these ``rows`` and ``columns`` of its block's grid of tiles."""
+    spread = members.withColumn("i", F.explode(F.expr(rows))).withColumn("j", F.explode(F.expr(columns)))
+    roles = (f"{stored} AS stored", f"{not stored} AS probes")
+    return spread.selectExpr("node", "xxhash64(block, i, j) AS tile", *roles, "label")
 
 
-def _join_tiles(tiles: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links ``a``, ``b`` that connect whatever is similar within a tile and does not yet share a ``label``."""
+def _join_tiles(tiles: DataFrame, sets: DataFrame, choose_links: Callable, similarity: Similarity) -> DataFrame:
+    """The links ``a``, ``b`` and their ``jaccard`` similarity that ``choose_links`` takes from each tile."""
 
     def join(batch: pa.RecordBatch) -> pa.RecordBatch:
         each = (batch.slice(start, end - start) for start, end in runs(batch["tile"].to_numpy()))
-        links = [link for tile in each for link in _spanning_links(tile, similarity.min_percent)]
-        a, b = np.array(links, np.int64).reshape(-1, 2).T
-        return pa.record_batch({"a": a, "b": b})
+        links = [link for tile in each for link in choose_links(tile, similarity.min_percent)]
+        return pa.RecordBatch.from_struct_array(pa.array(links, _LINK))
 
-    return materialize(map_whole_groups(tiles.join(sets.drop("prefix"), "node"), "tile", join, "a BIGINT, b BIGINT"))
+    filled = tiles.join(sets.drop("prefix"), "node")
+    return map_whole_groups(filled, "tile", join, "a BIGINT, b BIGINT, jaccard DOUBLE")
 
 
-def _spanning_links(tile: pa.RecordBatch, min_percent: int) -> Iterator[tuple[int, int]]:
-    nodes, labels = tile["node"].to_numpy(), tile["label"].to_numpy().copy()
+def _matches(tile: pa.RecordBatch, min_percent: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each stored row of a tile with the rows that match it and their similarities."""
     stored, probes = (np.flatnonzero(tile[role].to_numpy(zero_copy_only=False)) for role in ("stored", "probes"))
-    if not len(stored) or not len(probes) or labels.min() == labels.max():
-        return
-    tokens, lengths = flat_values(tile["tokens"])
-    sets = np.split(tokens, offsets_of(lengths)[1:-1])
-    for member, matches in join_sets(sets, tile["size"].to_numpy().astype(np.int64), stored, probes, min_percent):
-        for match in matches[labels[matches] != labels[member]]:
+    if len(stored) and len(probes):
+        tokens, lengths = flat_values(tile["tokens"])
+        sets, sizes = np.split(tokens, offsets_of(lengths)[1:-1]), tile["size"].to_numpy().astype(np.int64)
+        for member, matches, overlaps in join_sets(sets, sizes, stored, probes, min_percent):
+            yield member, matches, overlaps / (sizes[member] + sizes[matches] - overlaps)
+
+
+def _spanning_links(tile: pa.RecordBatch, min_percent: int) -> Iterator[tuple[int, int, float]]:
+    """Just enough links to connect whatever is similar and does not yet share a ``label``."""
+    nodes, labels = tile["node"].to_pylist(), tile["label"].to_numpy().copy()
+    for member, matches, jaccards in _matches(tile, min_percent):
+        apart = labels[matches] != labels[member]
+        for match, jaccard in zip(matches[apart], jaccards[apart].tolist()):
             if labels[match] != labels[member]:
                 labels[labels == labels[match]] = labels[member]
-                yield nodes[member], nodes[match]
+                yield nodes[member], nodes[match], jaccard
+
+
+def _all_links(tile: pa.RecordBatch, min_percent: int) -> Iterator[tuple[int, int, float]]:
+    nodes = tile["node"].to_numpy()
+    for member, matches, jaccards in _matches(tile, min_percent):
+        node = int(nodes[member])
+        for other, jaccard in zip(nodes[matches].tolist(), jaccards.tolist()):
+            if other != node:
+                yield min(node, other), max(node, other), jaccard

@@ -28,8 +28,8 @@ class _Node:
 
 def join_sets(
     sets: Sequence[np.ndarray], sizes: np.ndarray, stored: np.ndarray, probes: np.ndarray, min_percent: int
-) -> Iterator[tuple[int, np.ndarray]]:
-    """For each of the ``stored`` sets that has any, the ``probes`` whose similarity to it is ``min_percent`` or more.
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each of the ``stored`` sets that has any, with the ``probes`` similar to it and their overlaps with it.
 
     ``stored`` and ``probes`` index ``sets``, which are ascending and not empty. A set may leave out tokens
     that no other set has; ``sizes`` counts those too.
@@ -50,8 +50,8 @@ def join_sets(
         node, alive, overlap = stack.pop()
         overlap = overlap + holds[node.edge][:, alive].sum(axis=0)
         for member in node.ends:
-            if len(matches := alive[similar(overlap, alive, sizes[member])]):
-                yield member, probes[matches]
+            if (matches := similar(overlap, alive, sizes[member])).any():
+                yield member, probes[alive[matches]], overlap[matches]
         if node.children:
             remaining = ends[alive] - np.searchsorted(listed, alive * len(tokens) + node.edge[-1], "right")
             best = overlap + np.minimum(remaining, node.most_remaining)

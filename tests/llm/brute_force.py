@@ -46,18 +46,27 @@ def contamination(rows: list[tuple], items: list[tuple], window: int = 10) -> li
     return results
 
 
+def shingle_set(text: str | None, size: int) -> set[tuple]:
+    words = spaced_words((text or "").translate(_LOWER))
+    return set(windows(words, min(size, len(words)))) if words else set()
+
+
+def jaccard_links(sets: list[set], min_percent: int) -> dict[tuple[int, int], float]:
+    links = {}
+    for a, b in combinations(range(len(sets)), 2):
+        shared = len(sets[a] & sets[b])
+        if shared and 100 * shared >= min_percent * (union := len(sets[a]) + len(sets[b]) - shared):
+            links[a, b] = shared / union
+    return links
+
+
 def jaccard_groups(rows: list[tuple], shingle_words: int, min_percent: int) -> list[tuple]:
-    sets = []
-    for _, text in rows:
-        words = spaced_words((text or "").translate(_LOWER))
-        sets.append(set(windows(words, min(shingle_words, len(words)))) if words else set())
+    sets = [shingle_set(text, shingle_words) for _, text in rows]
     groups = [{at} for at in range(len(rows))]
-    for a, b in combinations(range(len(rows)), 2):
-        shared = len(sets[a] & sets[b])
-        if shared and 100 * shared >= min_percent * (len(sets[a]) + len(sets[b]) - shared):
-            merged = groups[a] | groups[b]
-            for member in merged:
-                groups[member] = merged
+    for a, b in jaccard_links(sets, min_percent):
+        merged = groups[a] | groups[b]
+        for member in merged:
+            groups[member] = merged
     least = [min((rows[at][0] for at in group if rows[at][0] is not None), default=None) for group in groups]
     return [(doc_id, len(sets[at]), least[at], len(groups[at])) for at, (doc_id, _) in enumerate(rows)]
 

@@ -3,7 +3,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from feedwright.llm.near_duplicates import Similarity, drop_near_duplicates, find_groups
+from feedwright.llm.near_duplicates import Similarity, drop_near_duplicates, find_groups, find_links
 from feedwright.llm.prefix_tree import join_sets
 from tests.llm import brute_force
 from tests.llm.made_up import ODD_ROWS, words
@@ -16,8 +16,8 @@ def test_prefix_tree_finds_exactly_the_similar_pairs(drawn, percent):
     sets, sizes = [members for members, _ in drawn], np.array([len(members) + unique for members, unique in drawn])
     everyone = np.arange(len(sets))
     found = join_sets([np.array(sorted(members)) for members in sets], sizes, everyone, everyone[::2], percent)
-    assert {(a, b) for a, matches in found for b in matches} == {
-        (a, b)
+    assert {(a, b, overlap) for a, *matches in found for b, overlap in zip(*matches)} == {
+        (a, b, len(sets[a] & sets[b]))
         for a in everyone
         for b in everyone[::2]
         if 100 * len(sets[a] & sets[b]) >= percent * (sizes[a] + sizes[b] - len(sets[a] & sets[b]))
@@ -30,8 +30,9 @@ def test_groups_match_brute_force(corpus, sample_rows):
     assert rows_of(find_groups(corpus(rows), Similarity(3, 90))) == in_order(brute_force.jaccard_groups(rows, 3, 90))
 
 
-def test_blocks_split_into_parts_lose_no_link(corpus, rng):
-    """Copies edited to around the threshold, with a chain among them, in parts of a few sets."""
+@pytest.fixture
+def edited_copies(rng):
+    """Copies edited to around the threshold, with chains among them."""
     base = words(rng, 120)
     texts = [base]
     for at in range(150):
@@ -39,7 +40,22 @@ def test_blocks_split_into_parts_lose_no_link(corpus, rng):
         for _ in range(rng.randint(1, 4)):
             edited[rng.randrange(len(edited))] = words(rng, 1)[0]
         texts.append(edited)
-    rows = [(at, " ".join(text)) for at, text in enumerate(texts[1:])]
+    return [(at, " ".join(text)) for at, text in enumerate(texts[1:])]
+
+
+def test_every_link_is_listed_and_counted(corpus, edited_copies):
+    rows = [*edited_copies, (150, edited_copies[0][1]), (151, None), (152, None)]
+    expected = brute_force.jaccard_links([brute_force.shingle_set(text, 5) for _, text in rows], 80)
+    links = find_links(corpus(rows), Similarity(part_sets=40))
+    members, pairs = rows_of(links.members), {(a, b): jaccard for a, b, jaccard in rows_of(links.pairs)}
+    classes = {doc_id: class_id for doc_id, class_id, _ in members}
+    folded = {tuple(sorted((classes[a], classes[b]))): jaccard for (a, b), jaccard in expected.items() if jaccard < 1}
+    assert pairs == folded and links.pairs.count() == len(folded) and classes[0] == classes[150]
+    assert all(n_links == sum(doc_id in pair for pair in expected) for doc_id, _, n_links in members)
+
+
+def test_blocks_split_into_parts_lose_no_link(corpus, edited_copies):
+    rows = edited_copies
     expected = brute_force.jaccard_groups(rows, 5, 80)
     assert 5 < len({row[2] for row in expected}) < 140
     assert rows_of(find_groups(corpus(rows), Similarity(part_sets=6))) == in_order(expected)
