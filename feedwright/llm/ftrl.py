@@ -1,7 +1,7 @@
 """Sparse logistic regression by FTRL-Proximal (McMahan et al., KDD 2013), trained in shards.
 
 Every shard runs the online updates over its own examples, starting from a shared state. The shards'
-changes are then averaged into that state, and the next round begins. The state has a fixed size, and
+changes are then averaged into that state, and the next epoch begins. The state has a fixed size, and
 it is all that leaves the cluster.
 """
 
@@ -40,7 +40,7 @@ class Ftrl:
     beta: float = 0.1
     l1: float = 1e-3
     l2: float = 1e-3
-    rounds: int = 3
+    epochs: int = 3
     passes: int = 3
     batch: int = 8
 
@@ -55,14 +55,14 @@ class Ftrl:
         dealt = dealt.selectExpr("*", f"pmod(draw, {shards}) AS shard").repartition(shards, "shard")
         z, n = np.zeros(BIAS + 1), np.zeros(BIAS + 1)
         with cached(dealt):
-            for _ in range(self.rounds):
-                changes = self._train_round(dealt, z, n)
+            for _ in range(self.epochs):
+                changes = self._train_epoch(dealt, z, n)
                 touched = changes["feature"].to_numpy()
                 z[touched] += changes["z"].to_numpy() / shards
                 n[touched] += changes["n"].to_numpy() / shards
         return self._weights(z, n)
 
-    def _train_round(self, dealt: DataFrame, z: np.ndarray, n: np.ndarray) -> pa.Table:
+    def _train_epoch(self, dealt: DataFrame, z: np.ndarray, n: np.ndarray) -> pa.Table:
         state = dealt.sparkSession.sparkContext.broadcast((z, n))
 
         def train(shard: pa.Table) -> pa.Table:

@@ -27,7 +27,7 @@ SPANS = "ARRAY<STRUCT<kind: STRING, start: INT, end: INT, certain: BOOLEAN>>"
 
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "certain": pa.bool_()}))
 _PRIOR_ACCURACY, _PRIOR_VOTES = 0.85, 20
-_LEARNER = Ftrl(alpha=0.3, beta=1.0, l1=0.01, l2=0.1, rounds=2, passes=5)
+_LEARNER = Ftrl(alpha=0.3, beta=1.0, l1=0.01, l2=0.1, epochs=2, passes=5)
 _SHAPES = ((regex.compile(r"\p{Ll}+"), "a"), (regex.compile(r"\p{Lu}+"), "A"), (regex.compile(r"[0-9]+"), "9"))
 
 
