@@ -72,12 +72,13 @@ def find_matches(index: PositionalIndex, benchmark: DataFrame, window: int = WIN
     phrases = materialize(phrases.withColumn("phrase_id", F.monotonically_increasing_id()))
     terms = _terms_by_rarity(index.postings, phrases)
 
-    rarest = terms.where("rank = 1")
+    rarest, second, others = (terms.where(f"rank {test}").drop("rank") for test in ("= 1", "= 2", "> 2"))
     places = index.postings.join(broadcast_if_small(rarest), "term")
     places = places.selectExpr("phrase_id", "length", "doc", "position - offset AS start", "0 AS distance")
-    places = materialize(_intersect(places, index.postings, terms, range(2, 3), slop))
+    places = materialize(_intersect(places, _postings_of(index.postings, second), second, range(2, 3), slop))
     remaining = broadcast_if_small(materialize(places.select("doc").distinct()))
-    places = _intersect(places, index.postings.join(remaining, "doc", "left_semi"), terms, range(3, window + 1), slop)
+    postings = _postings_of(index.postings, others).join(remaining, "doc", "left_semi")
+    places = _intersect(places, postings, others, range(3, window + 1), slop)
     matches = places.join(broadcast_if_small(phrases.selectExpr("phrase_id", "inline(items)")), "phrase_id")
     return materialize(matches.select("doc", "item_id", "start", "length", "distance"))
 
@@ -124,14 +125,14 @@ def _postings_of(postings: DataFrame, terms: DataFrame) -> DataFrame:
 
 
 def _intersect(places: DataFrame, postings: DataFrame, terms: DataFrame, ranks: range, slop: int) -> DataFrame:
-    """The ``places`` at which every term of these ``ranks`` has a posting within ``slop`` of where it belongs."""
-    terms = terms.where(f"rank >= {ranks.start} AND rank < {ranks.stop}").select("phrase_id", "offset", "term")
+    """The ``places`` at which each of the ``terms``, which have these ``ranks``, lies within ``slop`` of its place."""
     # Joining on cells of nearby positions keeps a word that fills a long document from pairing with itself.
     width = 8 * slop + 1
     first, last = (f"greatest(start + offset {sign} {slop}, 0) DIV {width}" for sign in "-+")
     cells = f"sequence({first}, {last})"
-    probes = places.join(broadcast_if_small(terms), "phrase_id").selectExpr("*", f"explode({cells}) AS cell")
-    lists = _postings_of(postings, terms).selectExpr("*", f"position DIV {width} AS cell")
+    probes = places.join(broadcast_if_small(terms.drop("length")), "phrase_id")
+    probes = probes.selectExpr("*", f"explode({cells}) AS cell")
+    lists = postings.selectExpr("*", f"position DIV {width} AS cell")
     gap = "abs(position - start - offset)"
     found = probes.join(lists, ["doc", "term", "cell"]).where(f"{gap} <= {slop}")
     found = found.groupBy(*_PLACE, "offset").agg(*named(distance=f"min(greatest(distance, {gap}))"))

@@ -1,4 +1,5 @@
 import pyarrow.parquet as pq
+import pytest
 
 from feedwright.llm.decontamination import build_index, contamination_report, drop_contaminated, find_matches
 from tests.llm import brute_force
@@ -21,7 +22,9 @@ def test_report_matches_brute_force(corpus, frame, sample_dir, sample_rows):
     assert sum(row[2] > 0 for row in expected) > 10
 
 
-def test_proximity_allows_words_to_shift_but_not_to_be_missing(corpus, frame):
+@pytest.mark.parametrize("max_broadcast_bytes", [-1, 2**20])
+def test_proximity_allows_words_to_shift_but_not_to_be_missing(corpus, frame, monkeypatch, max_broadcast_bytes):
+    monkeypatch.setattr("feedwright.llm.corpus.MAX_BROADCAST_BYTES", max_broadcast_bytes)
     texts = [TEN, TEN.replace("zeta", "x zeta"), TEN.replace("zeta", "x x x zeta"), TEN.replace("zeta", "x")]
     index = build_index(corpus(enumerate(texts)))
     matches = find_matches(index, frame(ITEMS, [(1, TEN)]), slop=2).join(index.documents, "doc")
