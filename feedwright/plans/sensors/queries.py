@@ -5,6 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from feedwright.plans.sensors import cleaning
 from feedwright.sources.tables import read_landing
 
+# About a gigabyte of readings, which is as much as one Python worker should hold.
+BUSY_SENSOR_READINGS = 20_000_000
+
 
 def converted_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable readings in both units."""
@@ -13,4 +16,4 @@ def converted_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def marked_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading with its sensor's usual level, and whether it is far from that."""
-    return cleaning.mark_spikes(read_landing(spark, data_dir, "sensor_readings"))
+    return cleaning.mark_spikes(read_landing(spark, data_dir, "sensor_readings"), BUSY_SENSOR_READINGS)
