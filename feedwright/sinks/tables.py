@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, IntegralType, StringType
 
 from feedwright.functions.sql import identifier, is_in, literal
 from feedwright.workspace import cached
@@ -77,12 +78,15 @@ def stored_near(df: DataFrame, table: str, keys: Sequence[str], partition: str |
     """The rows of ``table`` that may have a key of ``df``, by a filter that Parquet's statistics can answer.
 
     They lie in the partitions of ``df``, and within its range of the last key for their other keys. Those
-    ranges are kept apart as finely as a filter of moderate size allows.
+    ranges are kept apart as finely as a filter of moderate size allows. Keys other than whole numbers,
+    dates and texts are not narrowed.
     """
     stored, last = df.sparkSession.table(table), identifier(keys[-1])
     columns = [*filter(None, [partition]), *keys[:-1]]
     if partition:
         stored = stored.where(is_in(identifier(partition), values_of(df, partition)))
+    if not all(isinstance(df.schema[key].dataType, (IntegralType, DateType, StringType)) for key in keys):
+        return stored
     for groups in (columns[first:] for first in range(len(columns) + 1)):
         extremes = df.where(f"{last} IS NOT NULL").groupBy(*map(identifier, groups)).agg(F.min(last), F.max(last))
         if len(found := extremes.take(MAX_KEY_RANGES + 1)) <= MAX_KEY_RANGES:

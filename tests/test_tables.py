@@ -138,6 +138,12 @@ def test_a_small_load_reads_only_the_stored_keys_near_its_own(spark, table):
     assert spark.table(table).count() == 50_010
 
 
+def test_binary_keys_are_also_appended_once(spark, frame, table):
+    for keys in ([b"\xff"], [b"\xff", b""]):
+        append_missing(frame("k BINARY", keys), table, ["k"])
+    assert rows_of(spark.table(table)) == [(b"",), (b"\xff",)]
+
+
 def test_a_backfill_replaces_only_its_days_and_can_be_rerun_after_a_stop(spark, frame, table, stop_at):
     schema = f"amount DOUBLE, {feed.SERVICE_DAY} DATE"
     load.append_claims(frame(schema, [(1.0, DAYS[0]), (2.0, DAYS[1]), (3.0, DAYS[2]), (4.0, None)]), table)
