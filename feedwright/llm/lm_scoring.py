@@ -45,9 +45,13 @@ _BORDER, _UNKNOWN, _FIRST_WORD = range(3)
 
 @dataclass(frozen=True)
 class _Unigrams:
-    """The vocabulary as sorted word hashes, and the count of every token id in the target and in all documents."""
+    """The vocabulary as sorted ``hashes`` with their ``ids``, and each id's count in the target and in the corpus.
+
+    Common words have small ids, which makes everything that holds ids compress well.
+    """
 
     hashes: np.ndarray
+    ids: np.ndarray
     target: np.ndarray
     corpus: np.ndarray
 
@@ -72,7 +76,7 @@ def cross_entropy_difference(
         raise ValueError(f"The vocabulary holds at most {2**_ID_BITS - _FIRST_WORD} words")
     rows = texts(docs, f"coalesce({in_target}, FALSE) AS in_target")
     unigrams = _count_unigrams(rows, vocabulary_size)
-    buckets = min(int(unigrams.corpus.sum()) // bucket_tokens + 1, 2 ** (63 - 2 * _ID_BITS))
+    buckets = int(unigrams.corpus.sum()) // bucket_tokens + 1
     shared = docs.sparkSession.sparkContext.broadcast(vars(unigrams))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,13 +115,14 @@ def _count_unigrams(rows: DataFrame, vocabulary_size: int) -> _Unigrams:
     counts = materialize(rows.mapInArrow(count, "word BIGINT, target BIGINT, corpus BIGINT").groupBy("word").agg(*sums))
     marks, everything = counts.where("word IS NULL").agg(*sums).first(), counts.agg(*sums).first()
     common = counts.where("word IS NOT NULL AND target >= 2").orderBy(F.desc("target"), "word").limit(vocabulary_size)
-    common = common.toArrow().sort_by("word")
+    common = common.toArrow()
 
     def by_id(model: str) -> np.ndarray:
         known = common[model].to_numpy()
         return np.concatenate([[marks[model], everything[model] - marks[model] - known.sum()], known])
 
-    return _Unigrams(common["word"].to_numpy(), by_id("target"), by_id("corpus"))
+    hashes = common["word"].to_numpy()
+    return _Unigrams(np.sort(hashes), np.argsort(hashes) + _FIRST_WORD, by_id("target"), by_id("corpus"))
 
 
 def _encode_block(batch: pa.RecordBatch, unigrams: _Unigrams) -> pa.RecordBatch:
@@ -125,29 +130,35 @@ def _encode_block(batch: pa.RecordBatch, unigrams: _Unigrams) -> pa.RecordBatch:
     hashes = hash_strings(words.vocabulary).view(np.int64)
     places = np.searchsorted(unigrams.hashes, hashes)
     known = places < np.searchsorted(unigrams.hashes, hashes, "right")
-    ids = np.where(known, places + _FIRST_WORD, _UNKNOWN).astype("<u4")[words.ids]
-    tokens = np.insert(ids, offsets_of(words.lengths)[1:], _BORDER)
+    ids = np.full(len(hashes), _UNKNOWN, "<u4")
+    ids[known] = unigrams.ids[places[known]]
+    tokens = np.insert(ids[words.ids], offsets_of(words.lengths)[1:], _BORDER)
+    byte_planes = tokens.view(np.uint8).reshape(-1, 4).T.tobytes()
     return pa.record_batch({
         "doc_id": list_array(batch["doc_id"], [len(batch)]),
         "in_target": list_array(batch["in_target"], [len(batch)]),
-        "tokens": [pa.compress(tokens, "zstd", asbytes=True) + len(tokens).to_bytes(8)],
+        "tokens": [pa.compress(byte_planes, "zstd", asbytes=True) + len(tokens).to_bytes(8)],
     })
 
 
 class _Block:
-    """A stored block's tokens with their contexts and documents, and its distinct bigrams by bucket."""
+    """A stored block's tokens with their contexts and documents, and its distinct bigrams with their counts."""
 
     def __init__(self, row: pa.RecordBatch, buckets: int):
         stored = row["tokens"][0].as_py()
         raw = pa.decompress(stored[:-8], 4 * int.from_bytes(stored[-8:]), "zstd")
         self.doc_ids = row["doc_id"].flatten()
         self.in_target = row["in_target"].flatten().to_numpy(zero_copy_only=False)
-        self.tokens = np.frombuffer(raw, "<u4").astype(np.int64)
+        self.tokens = np.frombuffer(raw, np.uint8).reshape(4, -1).T.ravel().view("<u4").astype(np.int64)
         self.contexts = np.roll(self.tokens, 1)
         self.owners = np.cumsum(self.contexts == _BORDER) - 1
-        pairs = (self.contexts << _ID_BITS) | self.tokens
-        bucket = (mix(pairs.view(np.uint64)) % np.uint64(buckets)).view(np.int64)
-        self.bigrams, self.index = tally((bucket << 2 * _ID_BITS) | pairs)
+        bigrams, index = tally((self.contexts << _ID_BITS) | self.tokens)
+        bucket = (mix(bigrams.view(np.uint64)) % np.uint64(buckets)).view(np.int64)
+        target, corpus = np.bincount(index[self.in_target[self.owners]], minlength=len(bigrams)), np.bincount(index)
+        # Within a bucket, equal counts are put side by side, so that they cost the shuffle next to nothing.
+        order = np.argsort(bucket << 16 | np.minimum(corpus, 255) << 8 | np.minimum(target, 255), kind="stable")
+        self.bigrams, self.bucket, self.target, self.corpus = (c[order] for c in (bigrams, bucket, target, corpus))
+        self.index = np.argsort(order)[index]
 
     def own_counts(self, values: np.ndarray) -> np.ndarray:
         """How often each token's value occurs in that token's document."""
@@ -157,16 +168,14 @@ class _Block:
 def _count_bigrams(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
     for row in (batch.slice(at, 1) for batch in batches for at in range(len(batch))):
         block = _Block(row, buckets)
-        bucket = block.bigrams >> 2 * _ID_BITS
-        starts = np.flatnonzero(run_starts(bucket))
-        lengths = np.diff(starts, append=len(bucket))
-        target = np.bincount(block.index[block.in_target[block.owners]], minlength=len(bucket))
+        starts = np.flatnonzero(run_starts(block.bucket))
+        lengths = np.diff(starts, append=len(block.bucket))
         yield pa.record_batch({
-            "bucket": bucket[starts],
+            "bucket": block.bucket[starts],
             "block": np.full(len(starts), row["block"][0].as_py()),
             "bigrams": list_array(block.bigrams, lengths),
-            "target": list_array(target.astype(np.int32), lengths),
-            "corpus": list_array(np.bincount(block.index).astype(np.int32), lengths),
+            "target": list_array(block.target.astype(np.int32), lengths),
+            "corpus": list_array(block.corpus.astype(np.int32), lengths),
         })
 
 
