@@ -12,6 +12,7 @@ import xxhash
 from pyspark.sql import DataFrame
 
 SLICE_BYTES = 2**21
+SLICE_ROWS = 2048
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -30,7 +31,8 @@ def map_whole_groups(df: DataFrame, column: str, function: Callable, schema: str
     """
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(function, whole_groups(batches, column))
+        slices = (batch.slice(at, SLICE_ROWS) for batch in batches for at in range(0, len(batch), SLICE_ROWS))
+        return map(function, whole_groups(slices, column))
 
     return df.repartition(column).sortWithinPartitions(column).mapInArrow(apply, schema)
 

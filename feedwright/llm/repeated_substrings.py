@@ -34,7 +34,6 @@ _SUFFIXES = f"fingerprint BIGINT, parts BIGINT, before BINARY, after BINARY, {_P
 # A row either removes the bytes from ``first`` to ``last`` around its places, or carries digests to a ``group``.
 _FINDINGS = f"{_PLACES}, first INT, last INT, group BIGINT, digests ARRAY<BINARY>"
 _PLACE_LISTS = pa.list_(pa.struct({"key": pa.binary(), "at": pa.int32()}))
-_NOWHERE = (None, None)
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, group_suffixes: int = GROUP_SUFFIXES) -> DataFrame:
@@ -115,9 +114,14 @@ def _candidate_suffixes(rows: DataFrame, min_bytes: int, group_suffixes: int) ->
 
 def _repeated_spans(suffixes: DataFrame, min_bytes: int) -> DataFrame:
     compare, match = (partial(step, min_bytes=min_bytes) for step in (_compare_suffixes, _match_digests))
-    grouped = suffixes.selectExpr("*", "xxhash64(fingerprint, pmod(xxhash64(places[0]), parts)) AS group")
+    # The part does not depend on the order of a task's rows, so a retried task deals them out alike.
+    part = "pmod(xxhash64(before, after, spark_partition_id()), parts)"
+    grouped = suffixes.selectExpr("*", f"xxhash64(fingerprint, {part}) AS group")
     findings = materialize(map_whole_groups(grouped, "group", compare, _FINDINGS))
-    across = map_whole_groups(findings.where("group IS NOT NULL"), "group", match, _FINDINGS)
+    # Every part reports the windows inside a common passage, but one report of them is enough.
+    reports = findings.where("group IS NOT NULL")
+    reports = reports.where("size(places) = 0").distinct().union(reports.where("size(places) > 0"))
+    across = map_whole_groups(reports, "group", match, _FINDINGS)
     spans = findings.where("group IS NULL").union(across).selectExpr("inline(places)", "first", "last")
     return spans.selectExpr("key", "at + first AS start", "at + last AS end")
 
@@ -157,17 +161,19 @@ def _window_digests(batch: pa.RecordBatch, reported: list[tuple], min_bytes: int
             suffix = suffixes[row]
             before, place = suffix["before"], suffix["places"][0]
             digest = xxhash.xxh3_128_digest(before[len(before) - offset :] + suffix["after"][: min_bytes - offset])
-            places, digests = groups[suffix["fingerprint"] ^ int.from_bytes(digest[:7]) % suffix["parts"]]
-            places.append(_NOWHERE if is_removed else (place["key"], place["at"] - offset))
+            group = suffix["fingerprint"] ^ (int.from_bytes(digest[:7]) % suffix["parts"])
+            places, digests = groups[group, is_removed]
             digests.append(digest)
+            if not is_removed:
+                places.append((place["key"], place["at"] - offset))
     places, digests = zip(*groups.values())
-    return _findings(pa.array(places, _PLACE_LISTS), group=list(groups), digests=digests)
+    return _findings(pa.array(places, _PLACE_LISTS), group=[group for group, _ in groups], digests=digests)
 
 
 def _match_digests(batch: pa.RecordBatch, min_bytes: int) -> pa.RecordBatch:
     index = batch["digests"].flatten().dictionary_encode().indices.to_numpy()
-    places = batch["places"].flatten().filter(np.bincount(index)[index] > 1)
-    places = places.filter(places.field("key").is_valid())
+    placed = np.repeat(batch["places"].value_lengths().to_numpy() > 0, batch["digests"].value_lengths().to_numpy())
+    places = batch["places"].flatten().filter(np.bincount(index)[index[placed]] > 1)
     return _findings(list_array(places, [len(places)]), first=[0], last=[min_bytes])
 
 

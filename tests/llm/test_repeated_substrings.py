@@ -30,5 +30,6 @@ def test_split_fingerprints_lose_no_repeat(corpus, rng, min_bytes, group_suffixe
 
     passage = prose(rng, 9)
     rows = [(at, noise() + passage + noise()) for at in range(120)]
+    rows += [rows[0]] * 2 + [(200, prose(rng, 30))] * 9
     found = remove_repeats(corpus(rows), min_bytes, group_suffixes)
     assert rows_of(found) == in_order(brute_force.without_repeats(rows, min_bytes))
