@@ -3,7 +3,7 @@
 Every token of the corpus is stored as a posting. A test phrase is found by shifting the postings of its
 rarest term back by that term's offset, which gives the places where the phrase could start. These are
 intersected with the shifted postings of the second rarest term. The long lists of the other terms are
-then read only for the few documents that are left.
+then intersected only for the few documents that are left.
 
 A word is a run of ASCII letters, digits and characters beyond ASCII, with A to Z in lower case. Its
 term is its 64-bit hash, which keeps postings narrow and quick to sort and to look up.
