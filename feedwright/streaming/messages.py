@@ -23,7 +23,7 @@ COMPACT_AFTER_FILES = 1000
 _SENT_DAY = "sent_day"
 # date_trunc would pass through the session's time zone, in which some hours do not exist.
 _SENT_HOUR = f"CAST({_SENT_DAY} AS TIMESTAMP_NTZ) + hour(sent_at) * INTERVAL 1 HOUR"
-# Spark cannot push a filter on a time without a zone into Parquet, so hours are also numbered.
+# Hours are also numbered, as a filter on whole numbers is sure to reach Parquet's statistics.
 _HOUR_NUMBER = "24 * unix_date(CAST(hour_start AS DATE)) + hour(hour_start)"
 
 
