@@ -22,6 +22,13 @@ def text_slices(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES)
         ends = offsets_of(pc.binary_length(batch["text"]).to_numpy())[1:]
         for start, end in runs(ends // max_bytes):
             yield batch.slice(start, end - start)
+    release_memory()
+
+
+def release_memory() -> None:
+    """Give freed memory back at the end of a task. The worker lives on, beside a JVM that may now need it."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def map_whole_groups(df: DataFrame, column: str, function: Callable, schema: str) -> DataFrame:
@@ -32,7 +39,8 @@ def map_whole_groups(df: DataFrame, column: str, function: Callable, schema: str
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slices = (batch.slice(at, SLICE_ROWS) for batch in batches for at in range(0, len(batch), SLICE_ROWS))
-        return map(function, whole_groups(slices, column))
+        yield from map(function, whole_groups(slices, column))
+        release_memory()
 
     return df.repartition(column).sortWithinPartitions(column).mapInArrow(apply, schema)
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedwright.llm.batches import offsets_of, text_slices
+from feedwright.llm.batches import offsets_of, release_memory, text_slices
 from feedwright.llm.corpus import texts
 from feedwright.llm.tokens import TokenStream, WordCachingTokenizer, read_tokenizer
 
@@ -54,6 +54,8 @@ def pack_documents(
         for shard, slices in groupby(text_slices(batches), key=lambda batch: batch["shard"][0].as_py()):
             streams = ((batch["doc_id"], tokenizer.encode(batch["text"])) for batch in slices)
             yield from _pack_shard(streams, packing, first_sequence=shard << 32)
+        tokenizer.forget_words()
+        release_memory()
 
     order = ["doc_id", F.xxhash64("text")]
     shards = rows.repartitionByRange(total // shard_bytes + 1, *order).sortWithinPartitions(*order)

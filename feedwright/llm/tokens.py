@@ -69,7 +69,7 @@ class WordCachingTokenizer:
         buffers = [None, pa.py_buffer(edges), pa.py_buffer(data)]
         pieces = pa.Array.from_buffers(pa.large_string(), len(edges) - 1, buffers).dictionary_encode()
         if len(self._cache) > CACHED_WORDS:
-            self._cache.clear()
+            self.forget_words()
         known = self._cache.get
         encoded = [known(piece) or self._encode(piece) for piece in pieces.dictionary.to_numpy(zero_copy_only=False)]
         raw, places = text_bytes(pa.array(encoded, pa.large_binary()).take(pieces.indices))
@@ -84,6 +84,9 @@ class WordCachingTokenizer:
             sentences + np.searchsorted(ends[1:], sentences, "right"),
         )
 
+    def forget_words(self) -> None:
+        self._cache.clear()
+
     def _edges(self, data: np.ndarray, borders: np.ndarray) -> np.ndarray:
         cut = np.zeros(len(data) + 1, bool)
         cut[:-2] = ((data[:-1] == 0x20) | (data[:-1] == 0x0A)) & self._opens_word[data[1:]]
