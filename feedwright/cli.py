@@ -24,6 +24,7 @@ from feedwright.sources.tables import LANDING_SCHEMAS, read_landing
 from feedwright.sources.text import read_lines
 from feedwright.streaming import claims, events, messages
 from feedwright.streaming.runner import Progress
+from feedwright.workspace import temporary_workspaces
 
 FEEDS = ("claims", "events", "messages", "payments", "profiles", "sensors", "staff")
 # Each streaming job, with the landing table whose columns its input has.
@@ -216,4 +217,5 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("feedwright").setLevel(logging.INFO)
-    args.handler(build_session(f"feedwright {args.command}", args.master), args)
+    with temporary_workspaces():
+        args.handler(build_session(f"feedwright {args.command}", args.master), args)

@@ -1,13 +1,15 @@
 """Shared storage for intermediate results, so that they outlive any single executor.
 
 Everything is kept under the folder that the cluster names in ``spark.checkpoint.dir``. Results
-are read lazily from there, so the folder is cleared by its retention policy, not by the jobs.
+are read lazily from there, so only the caller knows when they are spent: it says so with
+``temporary_workspaces``. Whatever is made outside such a block is left to the folder's retention policy.
 """
 
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +18,8 @@ from feedwright.functions.sql import literal
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_removals: ContextVar[ExitStack | None] = ContextVar("removals", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may leave it unset."""
@@ -38,9 +42,18 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 def materialize(df: DataFrame) -> DataFrame:
     """Like ``checkpoint``, for large results: Parquet is compact, prunable and of known size."""
-    path = Workspace(df.sparkSession).path("rows")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return Workspace(df.sparkSession).store("rows", df)
+
+
+@contextmanager
+def temporary_workspaces() -> Iterator[None]:
+    """Remove the workspaces that this thread opens within the block, when the block ends or fails.
+
+    ``materialize`` opens one too, so write the block's result elsewhere before leaving it.
+    """
+    with ExitStack() as removals:
+        removals.callback(_removals.reset, _removals.set(removals))
+        yield
 
 
 @contextmanager
@@ -62,10 +75,19 @@ class Workspace:
         self.spark = spark
         self.name = f"feedwright_{uuid.uuid4().hex}"
         self.root = f"{shared_folder(spark)}/{self.name}"
+        self._made = ExitStack()
+        self._made.callback(self._delete_folder, self.root)
+        if (removals := _removals.get()) is not None:
+            removals.callback(self.remove)
 
     def path(self, *parts: str) -> str:
         return "/".join((self.root, *parts))
 
+    def store(self, name: str, df: DataFrame) -> DataFrame:
+        """Write ``df`` as Parquet under ``name``, and read it back."""
+        df.write.parquet(self.path(name))
+        return df.sparkSession.read.schema(df.schema).parquet(self.path(name))
+
     def table(self, name: str) -> str:
         """The qualified name for a table of this run."""
         return f"{self._database}.{name}"
@@ -74,9 +96,19 @@ class Workspace:
         """Make ``df`` readable by name, without copying it, and return that name."""
         view = f"{self.name}_{name}"
         df.createTempView(view)
+        self._made.callback(self.spark.catalog.dropTempView, view)
         return view
 
+    def remove(self) -> None:
+        """Drop the views, the database and the folder that this workspace made."""
+        self._made.close()
+
+    def _delete_folder(self, root: str) -> None:
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(root)
+        folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
+
     @cached_property
     def _database(self) -> str:
         self.spark.sql(f"CREATE DATABASE {self.name} LOCATION {literal(self.path('tables'))}")
+        self._made.callback(self.spark.sql, f"DROP DATABASE IF EXISTS {self.name} CASCADE")
         return self.name

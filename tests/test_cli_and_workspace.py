@@ -1,13 +1,15 @@
 """The commands, on made-up files, and where intermediate results are kept."""
 
 import json
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlsplit
 
 import pytest
 
 from feedwright import cli
-from feedwright.workspace import CHECKPOINT_SETTING, Workspace, cached, materialize, shared_folder
+from feedwright.workspace import CHECKPOINT_SETTING, Workspace, cached, materialize, shared_folder, temporary_workspaces
 from tests import awkward
 from tests.support import rows_of
 
@@ -16,7 +18,8 @@ from tests.support import rows_of
 def command(spark, capsys):
     def run(*argv) -> str:
         args = cli.build_parser().parse_args(list(map(str, argv)))
-        args.handler(spark, args)
+        with temporary_workspaces():
+            args.handler(spark, args)
         return capsys.readouterr().out
 
     return run
@@ -82,6 +85,28 @@ def test_a_cluster_never_falls_back_on_a_local_folder(master):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_a_failing_block_removes_its_own_files_tables_and_views(spark):
+    with pytest.raises(ZeroDivisionError), temporary_workspaces():
+        inner = Workspace(spark)
+        rows = inner.store("rows", spark.range(3))
+        rows.write.saveAsTable(inner.table("rows"))
+        view, folder = inner.register("rows", rows), Path(urlsplit(inner.root).path)
+        assert folder.exists()
+        raise ZeroDivisionError
+    assert not folder.exists() and folder.parent.exists()
+    assert not spark.catalog.databaseExists(inner.name) and not spark.catalog.tableExists(view)
+
+
+def test_a_block_spares_what_was_opened_outside_it(spark, workspace):
+    with temporary_workspaces():
+        outer = materialize(spark.range(1))
+        with temporary_workspaces(), ThreadPoolExecutor(1) as pool:
+            kept = workspace.store("kept", materialize(spark.range(2)))
+            of_another_thread = pool.submit(materialize, spark.range(3)).result()
+        assert outer.count() == 1
+    assert [rows.count() for rows in (kept, of_another_thread)] == [2, 3]
+
+
 def test_a_cache_is_released_after_a_failure(spark):
     rows = spark.range(11)
     with pytest.raises(ZeroDivisionError), cached(rows):
