@@ -65,22 +65,10 @@ def find_matches(index: PositionalIndex, benchmark: DataFrame, window: int = WIN
     ``distance``: how far at most a word lies from its place, as seen from the window's rarest word. It is 0
     for an exact phrase and up to ``slop`` for a proximity match.
     """
-    items = benchmark.selectExpr("item_id", f"{_WORDS} AS words").where("size(words) > 0")
-    windows = f"transform(sequence(1, greatest(size(words) - {window - 1}, 1)), i -> slice(words, i, {window}))"
-    phrases = items.selectExpr("item_id", f"explode({windows}) AS words").groupBy("words")
-    phrases = phrases.agg(*named(items="collect_set(struct(item_id))"))
-    phrases = materialize(phrases.withColumn("phrase_id", F.monotonically_increasing_id()))
-    terms = _terms_by_rarity(index.postings, phrases)
-
-    rarest, second, others = (terms.where(f"rank {test}").drop("rank") for test in ("= 1", "= 2", "> 2"))
-    places = index.postings.join(broadcast_if_small(rarest), "term")
-    places = places.selectExpr("phrase_id", "length", "doc", "position - offset AS start", "0 AS distance")
-    places = materialize(_intersect(places, _postings_of(index.postings, second), second, range(2, 3), slop))
-    remaining = broadcast_if_small(materialize(places.select("doc").distinct()))
-    postings = _postings_of(index.postings, others).join(remaining, "doc", "left_semi")
-    places = _intersect(places, postings, others, range(3, window + 1), slop)
-    matches = places.join(broadcast_if_small(phrases.selectExpr("phrase_id", "inline(items)")), "phrase_id")
-    return materialize(matches.select("doc", "item_id", "start", "length", "distance"))
+    windows = _windows(benchmark, window)
+    phrases = _phrases(windows)
+    places = materialize(_find_places(index.postings, phrases, window, slop))
+    return _with_items(places, phrases, windows).select("doc", "item_id", "start", "length", "distance")
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, slop: int = 2) -> DataFrame:
@@ -89,10 +77,13 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, window: int = WI
 
     The lists are sorted, and leave out null ids. Items that share an id count as one.
     """
-    index = build_index(docs)
-    matches = find_matches(index, benchmark, window, slop)
-    hits = matches.where("distance = 0").selectExpr("doc", "explode(sequence(start, start + length - 1)) AS position")
+    index, windows = build_index(docs), _windows(benchmark, window)
+    phrases = _phrases(windows)
+    places = materialize(_find_places(index.postings, phrases, window, slop))
+    hits = places.where("distance = 0").selectExpr("doc", "explode(sequence(start, start + length - 1)) AS position")
     hits = hits.groupBy("doc").agg(*named(n_hit="count(DISTINCT position)"))
+    # A phrase may recur in a document and in many items, so its places are folded before they meet the items.
+    matches = _with_items(places.groupBy("doc", "phrase_id").agg(*named(distance="min(distance)")), phrases, windows)
     exact, near = (f"sort_array(collect_set({item}))" for item in ("IF(distance = 0, item_id, NULL)", "item_id"))
     items = matches.groupBy("doc").agg(*named(exact=exact, near=near))
     return index.documents.join(hits, "doc", "left").join(items, "doc", "left").selectExpr(
@@ -107,10 +98,39 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, window: int = WI
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, slop: int = 0) -> DataFrame:
     """The rows of ``docs`` in which no window of the benchmark occurs."""
     index = build_index(docs)
-    matched = find_matches(index, benchmark, window, slop).select("doc").distinct()
+    matched = _find_places(index.postings, _phrases(_windows(benchmark, window)), window, slop).select("doc").distinct()
     return rows_without_keys(docs, materialize(index.documents.join(matched, "doc").select("key").distinct()))
 
 
+def _windows(benchmark: DataFrame, window: int) -> DataFrame:
+    items = benchmark.selectExpr("item_id", f"{_WORDS} AS words").where("size(words) > 0")
+    windows = f"transform(sequence(1, greatest(size(words) - {window - 1}, 1)), i -> slice(words, i, {window}))"
+    return items.selectExpr("item_id", f"explode({windows}) AS words")
+
+
+def _phrases(windows: DataFrame) -> DataFrame:
+    """The distinct windows, so that a template which many items share is searched for once."""
+    return materialize(windows.select("words").distinct().withColumn("phrase_id", F.monotonically_increasing_id()))
+
+
+def _with_items(found: DataFrame, phrases: DataFrame, windows: DataFrame) -> DataFrame:
+    """Each row of ``found`` once for every ``item_id`` that holds its phrase."""
+    holders = materialize(windows.distinct().join(phrases, "words").select("phrase_id", "item_id"))
+    return found.join(broadcast_if_small(holders), "phrase_id")
+
+
+def _find_places(postings: DataFrame, phrases: DataFrame, window: int, slop: int) -> DataFrame:
+    """The ``doc``, ``start``, ``length`` and ``distance`` of each occurrence of a phrase."""
+    terms = _terms_by_rarity(postings, phrases)
+    rarest, second, others = (terms.where(f"rank {test}").drop("rank") for test in ("= 1", "= 2", "> 2"))
+    places = postings.join(broadcast_if_small(rarest), "term")
+    places = places.selectExpr("phrase_id", "length", "doc", "position - offset AS start", "0 AS distance")
+    places = materialize(_intersect(places, _postings_of(postings, second), second, range(2, 3), slop))
+    remaining = broadcast_if_small(materialize(places.select("doc").distinct()))
+    lists = _postings_of(postings, others).join(remaining, "doc", "left_semi")
+    return _intersect(places, lists, others, range(3, window + 1), slop)
+
+
 def _terms_by_rarity(postings: DataFrame, phrases: DataFrame) -> DataFrame:
     terms = phrases.selectExpr("phrase_id", "size(words) AS length", "posexplode(words) AS (offset, word)")
     terms = terms.selectExpr("* EXCEPT (word)", "xxhash64(word) AS term")

@@ -31,6 +31,13 @@ def test_proximity_allows_words_to_shift_but_not_to_be_missing(corpus, frame, mo
     assert rows_of(matches, "doc_id", "distance") == [(0, 0), (1, 1)]
 
 
+def test_a_template_that_many_items_share_names_them_all(corpus, frame):
+    items = [(at, f"{TEN} question{at}") for at in range(300)]
+    rows = [(1, f"{TEN} " * 40), (2, f"{TEN} question7"), (3, "question7 alone")]
+    report = contamination_report(corpus(rows), frame(ITEMS, items))
+    assert rows_of(report, "doc_id", "n_words", "n_hit", "item_ids") == in_order(brute_force.contamination(rows, items))
+
+
 def test_filter_judges_rows_that_share_an_id_apart(corpus, frame):
     docs = corpus([(1, TEN), (1, "clean"), (None, f"so {TEN}"), (None, None), (2, "clean"), (2, "clean")])
     kept = drop_contaminated(docs, frame(ITEMS, [(1, TEN)]))
