@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences: filter, deduplicate, decontaminate, redact and pack.
 
 Each stage takes the documents that the one before it kept. Its result is written to the shared folder
-and read back, so a lost executor costs only tasks of the running stage.
+and read back, so a lost executor costs only tasks of the running stage. What a stage needed on the way,
+such as an index, is removed as soon as its result is written.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from feedwright.llm.packing import pack_documents
 from feedwright.llm.pii import redact_pii, train_pii
 from feedwright.llm.quality_rules import keep_passing
 from feedwright.llm.queries import default_tokenizer, describe_pieces
-from feedwright.workspace import materialize
+from feedwright.workspace import Workspace, temporary_workspaces
 
 
 def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,7 +55,8 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents`` in ``sf_dir``."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    docs, results = read_table(spark, sf_dir, "documents"), Workspace(spark)
+    for name, stage in STAGES:
+        with temporary_workspaces():
+            docs = results.store(name, stage(spark, docs, sf_dir))
     return docs
