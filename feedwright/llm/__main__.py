@@ -5,6 +5,7 @@ from collections.abc import Sequence
 
 from feedwright.llm.queries import JOBS
 from feedwright.session import build_session
+from feedwright.workspace import temporary_workspaces
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -19,11 +20,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser.add_argument("--output", help="a new folder for the result")
     parser.add_argument("--master", help="the Spark master, unless spark-submit names it")
     args = parser.parse_args(argv)
-    result = jobs[args.job](build_session(f"feedwright {args.job}", args.master), args.data_dir)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(truncate=60)
+    with temporary_workspaces():
+        result = jobs[args.job](build_session(f"feedwright {args.job}", args.master), args.data_dir)
+        if args.output:
+            result.write.parquet(args.output)
+        else:
+            result.show(truncate=60)
 
 
 if __name__ == "__main__":

@@ -1,10 +1,13 @@
+from pathlib import Path
+from urllib.parse import urlsplit
+
 import pytest
 
 import corpus_pipeline
 from feedwright.llm import queries
 from feedwright.llm.__main__ import main
 from feedwright.llm.corpus import read_table
-from feedwright.workspace import materialize
+from feedwright.workspace import materialize, shared_folder
 from tests.llm import brute_force
 from tests.llm.made_up import ODD_ROWS, prose
 from tests.support import rows_of, run_together, selected_cases
@@ -28,6 +31,22 @@ def test_odd_and_empty_tables_give_whole_results(results, job, tables):
         assert len(result) == (len(ODD_ROWS) if tables == "odd" else 0)
 
 
+def test_results_are_the_same_when_nothing_is_small_enough_to_broadcast(spark, odd_dir, monkeypatch):
+    jobs = [(job,) for job in (queries.target_likeness, queries.near_duplicate_groups, queries.repeated_passages)]
+
+    def outcomes() -> list:
+        futures = run_together(jobs, lambda job: rows_of(job(spark, odd_dir)))
+        return [futures[job].result() for job in jobs]
+
+    with_broadcasts = outcomes()
+    monkeypatch.setattr("feedwright.llm.corpus.MAX_BROADCAST_BYTES", -1)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        assert outcomes() == with_broadcasts
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_a_job_runs_from_the_command_line(spark, odd_dir, tmp_path, monkeypatch):
     monkeypatch.setattr("feedwright.llm.__main__.build_session", lambda *_: spark)
     main(["rule_verdicts", "--data-dir", odd_dir, "--output", str(tmp_path / "verdicts")])
@@ -59,4 +78,8 @@ def test_pipeline_packs_what_brute_force_would_keep(spark, sample_dir, sample_ro
     rows = [row for row, group in zip(rows, brute_force.jaccard_groups(rows, 5, 80)) if group[2] == row[0]]
     items = read_table(spark, sample_dir, "benchmark").collect()
     expected = {doc_id for doc_id, _, n_hit, _ in brute_force.contamination(rows, items) if not n_hit}
+    folder = Path(urlsplit(shared_folder(spark)).path)
+    before = set(folder.glob("feedwright_*/*"))
     assert {row[0] for row in rows_of(corpus_pipeline.run(spark, sample_dir), "doc_id")} == expected
+    left = sorted(path.name for path in set(folder.glob("feedwright_*/*")) - before)
+    assert left == sorted(name for name, _ in corpus_pipeline.STAGES)
