@@ -4,13 +4,14 @@ An archive may begin with a skippable frame that holds a dictionary, itself poss
 record is then one frame, compressed with that dictionary. Other skippable frames are ignored.
 """
 
+import base64
 import datetime
 import hashlib
 import re
 import struct
 import uuid
-from collections.abc import Iterator
-from itertools import batched, chain
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -35,12 +36,20 @@ _DICTIONARY_MAGIC = 0x184D2A5D
 _SKIPPABLE_MAGIC = 0x184D2A50
 _VERSIONS = (b"WARC/1.0", b"WARC/1.1")
 _REQUIRED_HEADERS = ("warc-type", "warc-record-id", "warc-date", "content-length")
+_TYPES_WITH_TARGET = ("response", "resource", "request", "revisit", "conversion", "continuation")
+_HEADER_FORMATS = {
+    "warc-record-id": re.compile(r"<[A-Za-z][A-Za-z0-9+.-]*:\S+>"),
+    "warc-date": re.compile(r"\d{4}(-\d\d(-\d\d(T\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d:\d\d))?)?)?", re.ASCII),
+    "content-length": re.compile(r"[0-9]+"),
+}
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisits/identical-payload-digest"
 _BLANK_LINE = b"\r\n\r\n"
 
+_DIGEST_ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
 _DICTIONARY_BYTES = 2**15
 _TRAINING_RECORDS = 256
 _ROWS_PER_BATCH = 512
+_BYTES_PER_BATCH = 16 * 2**20
 
 
 class ArchiveError(ValueError):
@@ -51,16 +60,18 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """One row per record of the archives at ``path``: its ``file`` and ``frame_offset``, ``record_type``, ``headers``
     and ``http_headers`` by lower-case name, and ``payload``.
 
-    A damaged frame, or a record with a missing header, a wrong length or a wrong SHA-256 payload digest,
-    becomes a row with an ``error`` and no content, and reading goes on at the next frame. An empty file
-    has no records. A task holds one compressed archive at a time, and Spark refuses files over 2 GB.
+    A damaged frame, or a record with a missing or malformed header, a wrong length or a wrong digest, becomes
+    a row with an ``error`` and no content, and reading goes on at the next frame. Block and payload digests
+    are checked if they are MD5, SHA-1, SHA-256 or SHA-512, in hex, Base32 or Base64. An empty file has no records.
+
+    A task holds one compressed archive and about 16 MB of its records at a time. Spark refuses files over 2 GB.
     """
     schema = to_arrow_schema(StructType.fromDDL(RECORDS))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for file, content in zip(batch["path"].to_pylist(), batch["content"]):
-                for records in batched(read_records(content.as_py()), _ROWS_PER_BATCH):
+                for records in _batched(read_records(content.as_py()), _ROWS_PER_BATCH, _payload_bytes):
                     yield pa.RecordBatch.from_pylist([{"file": file, **record} for record in records], schema)
 
     return spark.read.format("binaryFile").load(path).select("path", "content").mapInArrow(read, RECORDS)
@@ -125,6 +136,23 @@ def read_records(archive: bytes) -> Iterator[dict]:
         offset = end
 
 
+def _batched[T](records: Iterable[T], max_records: int, size: Callable[[T], int]) -> Iterator[list[T]]:
+    """Lists that end at ``max_records``, or with the record that brings their size to a batch's bytes."""
+    batch, held = [], 0
+    for record in records:
+        batch.append(record)
+        held += size(record)
+        if len(batch) == max_records or held >= _BYTES_PER_BATCH:
+            yield batch
+            batch, held = [], 0
+    if batch:
+        yield batch
+
+
+def _payload_bytes(record: dict) -> int:
+    return len(record.get("payload", b""))
+
+
 def _frame_end(archive: bytes, offset: int) -> int:
     """Walk the block headers to the end of the frame at ``offset``, without decoding it."""
 
@@ -148,9 +176,18 @@ def _frame_end(archive: bytes, offset: int) -> int:
 
 
 def _decode(decoder: zstandard.ZstdDecompressor, frame: bytes) -> bytes:
-    if zstandard.frame_content_size(frame) > MAX_RECORD_BYTES:
+    """A frame that declares no size is decoded piece by piece, so that it takes only the memory it needs."""
+    declared = zstandard.frame_content_size(frame)
+    if declared > MAX_RECORD_BYTES:
         raise ArchiveError(f"The frame declares more than {MAX_RECORD_BYTES} bytes")
-    return decoder.decompress(frame, max_output_size=MAX_RECORD_BYTES)
+    if declared >= 0:
+        return decoder.decompress(frame)
+    content = bytearray()
+    for piece in decoder.read_to_iter(frame):
+        content += piece
+        if len(content) > MAX_RECORD_BYTES:
+            raise ArchiveError(f"The frame holds more than {MAX_RECORD_BYTES} bytes")
+    return bytes(content)
 
 
 def _parse_record(record: bytes) -> dict:
@@ -158,20 +195,52 @@ def _parse_record(record: bytes) -> dict:
     version, headers = _parse_head(head)
     if version not in _VERSIONS:
         raise ArchiveError("The record has no WARC version line")
-    if missing := [name for name in _REQUIRED_HEADERS if name not in headers]:
-        raise ArchiveError(f"The record lacks {', '.join(missing)}")
+    _check_headers(headers)
     if headers["content-length"].lstrip("0") != str(len(rest) - 4).lstrip("0") or not rest.endswith(_BLANK_LINE):
         raise ArchiveError("The record's length differs from its Content-Length")
     payload, http_headers = rest[:-4], None
+    if _contradicts(headers.get("warc-block-digest", ""), payload):
+        raise ArchiveError("The block differs from its WARC-Block-Digest")
     if headers.get("content-type", "").startswith("application/http"):
         http_head, _, payload = payload.partition(_BLANK_LINE)
         http_headers = _parse_head(http_head)[1]
-    stated = re.fullmatch("sha256:([0-9a-f]{64})", headers.get("warc-payload-digest", "").lower())
-    if stated and headers["warc-type"] != "revisit" and stated[1] != hashlib.sha256(payload).hexdigest():
+    if _holds_digested_payload(headers, http_headers) and _contradicts(headers.get("warc-payload-digest", ""), payload):
         raise ArchiveError("The payload differs from its WARC-Payload-Digest")
     return {"record_type": headers["warc-type"], "headers": headers, "http_headers": http_headers, "payload": payload}
 
 
+def _check_headers(headers: dict[str, str]) -> None:
+    required = list(_REQUIRED_HEADERS)
+    if headers.get("warc-type") in _TYPES_WITH_TARGET:
+        required.append("warc-target-uri")
+    if headers.get("warc-type") == "revisit":
+        required.append("warc-profile")
+    if missing := [name for name in required if not headers.get(name)]:
+        raise ArchiveError(f"The record lacks {', '.join(missing)}")
+    if malformed := [name for name, form in _HEADER_FORMATS.items() if not form.fullmatch(headers[name])]:
+        raise ArchiveError(f"The record has a malformed {', '.join(malformed)}")
+
+
+def _holds_digested_payload(headers: dict[str, str], http_headers: dict[str, str] | None) -> bool:
+    """A payload digest may be that of bytes stored elsewhere, or of a body before it was cut or sent in chunks."""
+    partial = headers["warc-type"] == "revisit" or "warc-truncated" in headers or "warc-segment-number" in headers
+    return not partial and "transfer-encoding" not in (http_headers or ())
+
+
+def _contradicts(stated: str, content: bytes) -> bool:
+    """Whether ``algorithm:value`` is a digest of a known kind, but not that of ``content``."""
+    label, _, value = stated.partition(":")
+    algorithm = label.lower().replace("-", "")
+    if algorithm not in _DIGEST_ALGORITHMS:
+        return False
+    digest, value = hashlib.new(algorithm, content, usedforsecurity=False).digest(), value.rstrip("=").encode()
+    return not (
+        value.lower() == digest.hex().encode()
+        or value.upper() == base64.b32encode(digest).rstrip(b"=")
+        or value in (base64.b64encode(digest).rstrip(b"="), base64.urlsafe_b64encode(digest).rstrip(b"="))
+    )
+
+
 def _parse_head(head: bytes) -> tuple[bytes, dict[str, str]]:
     """The first line and the fields after it. Folded lines are joined, and the last of a repeated name counts."""
     first, _, fields = head.partition(b"\r\n")
@@ -207,7 +276,7 @@ def _format_record(
 
 def _compress(records: Iterator[bytes], archive_bytes: int) -> Iterator[bytes]:
     """Archives of about ``archive_bytes``, with a dictionary trained on the first records if they suffice for one."""
-    first = list(next(batched(records, _TRAINING_RECORDS), ()))
+    first = next(_batched(records, _TRAINING_RECORDS, len), [])
     try:
         samples = [record[:_DICTIONARY_BYTES] for record in first]
         dictionary = zstandard.train_dictionary(_DICTIONARY_BYTES, samples, k=512, d=8, steps=1)

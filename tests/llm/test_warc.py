@@ -1,3 +1,4 @@
+import base64
 import hashlib
 import struct
 from pathlib import Path
@@ -6,7 +7,7 @@ import pytest
 import zstandard
 
 from feedwright.llm import queries
-from feedwright.llm.warc import read_archives, read_records, write_archives
+from feedwright.llm.warc import _batched, read_archives, read_records, write_archives
 from tests.llm.made_up import prose
 from tests.support import in_order, rows_of
 
@@ -15,7 +16,8 @@ PAGES = "page_id BIGINT, url STRING, html STRING"
 
 def record(body: bytes, **changed: str | None) -> bytes:
     headers = {"WARC-Type": "resource", "WARC-Record-ID": "<urn:x:1>", "WARC-Date": "2024-01-01T00:00:00Z"}
-    headers |= {"Content-Length": len(body)} | {name.replace("_", "-"): value for name, value in changed.items()}
+    headers |= {"WARC-Target-URI": "http://example.org", "Content-Length": len(body)}
+    headers |= {name.replace("_", "-"): value for name, value in changed.items()}
     head = "".join(f"{name}: {value}\r\n" for name, value in headers.items() if value is not None)
     return f"WARC/1.1\r\n{head}\r\n".encode() + body + b"\r\n\r\n"
 
@@ -60,6 +62,45 @@ def test_a_raw_dictionary_and_frames_without_a_size_are_read():
     assert "error" in next(read_records(frame))
 
 
+def test_a_frame_without_a_size_cannot_grow_beyond_the_limit(monkeypatch):
+    monkeypatch.setattr("feedwright.llm.warc.MAX_RECORD_BYTES", 200_000)
+    unsized = zstandard.ZstdCompressor(write_content_size=False)
+    bad, good = read_records(unsized.compress(record(b"a" * 900_000)) + unsized.compress(record(b"fine")))
+    assert "holds more" in bad["error"] and good["payload"] == b"fine"
+
+
+@pytest.mark.parametrize("spell", [base64.b16encode, base64.b32encode, base64.b64encode, base64.urlsafe_b64encode])
+@pytest.mark.parametrize("algorithm", ["md5", "sha1", "SHA-256", "sha512"])
+@pytest.mark.parametrize("header", ["WARC_Block_Digest", "WARC_Payload_Digest"])
+def test_digests_are_checked_in_every_common_spelling(header, algorithm, spell):
+    stated = {header: f"{algorithm}:{spell(hashlib.new(algorithm.replace('-', ''), b'abc').digest()).decode()}"}
+    good, bad = read_records(b"".join(zstandard.compress(record(body, **stated)) for body in (b"abc", b"abd")))
+    assert good["payload"] == b"abc" and header.replace("_", "-") in bad["error"]
+
+
+@pytest.mark.parametrize(
+    "body, headers",
+    [
+        (b"ab", {"WARC_Truncated": "length"}),
+        (b"ab", {"WARC_Segment_Number": "1"}),
+        (b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n0\r\n\r\n", {"Content_Type": "application/http"}),
+        (b"ab", {"WARC_Payload_Digest": "unheard-of:123"}),
+        (b"", {"WARC_Type": "warcinfo", "WARC_Target_URI": None, "WARC_Payload_Digest": None, "WARC_Date": "2024-01"}),
+    ],
+    ids=range(5),
+)
+def test_what_the_standard_allows_is_no_error(body, headers):
+    headers = {"WARC_Payload_Digest": f"sha1:{hashlib.sha1(b'abc').hexdigest()}"} | headers
+    (found,) = read_records(zstandard.compress(record(body, **headers)))
+    assert "error" not in found
+
+
+def test_long_records_are_passed_on_in_batches_of_bounded_size():
+    sizes = [9 * 2**20] * 5 + [1] * 600
+    batches = list(_batched(sizes, 512, int))
+    assert [len(batch) for batch in batches] == [2, 2, 512, 89] and sum(batches, []) == sizes
+
+
 # These records are damaged on purpose.
 @pytest.mark.parametrize(
     "damaged, error",
@@ -68,12 +109,17 @@ def test_a_raw_dictionary_and_frames_without_a_size_are_read():
         (zstandard.compress(record(b"abc", Content_Length="x")), "length"),
         (zstandard.compress(record(b"abc") + record(b"two in a frame")), "length"),
         (zstandard.compress(record(b"abc", WARC_Date=None)), "lacks warc-date"),
+        (zstandard.compress(record(b"", Content_Length="")), "lacks content-length"),
+        (zstandard.compress(record(b"abc", WARC_Target_URI=None)), "lacks warc-target-uri"),
+        (zstandard.compress(record(b"", WARC_Type="revisit")), "lacks warc-profile"),
+        (zstandard.compress(record(b"abc", WARC_Date="1 Jan 2024")), "malformed warc-date"),
+        (zstandard.compress(record(b"abc", WARC_Record_ID="17")), "malformed warc-record-id"),
         (zstandard.compress(record(b"abc", WARC_Payload_Digest="sha256:" + "0" * 64)), "Digest"),
         (zstandard.compress(b"HTTP/1.1 200 OK\r\n\r\n"), "version"),
         (zstandard.compress(record(bytes(range(256))))[:-40], ""),
         (b"junk", "Not a Zstandard frame"),
     ],
-    ids=range(8),
+    ids=range(13),
 )
 def test_damage_costs_one_record(damaged, error):
     good = zstandard.compress(record(b"fine"))
