@@ -38,22 +38,30 @@ def lookup_join(
     Measuring computes ``lookup``, so checkpoint one that is costly. The search for hot keys computes
     ``rows``, or the cheaper ``typical_rows`` if given; what it finds affects speed, never the result.
     """
+    if not rows.isStreaming and size_in_bytes(lookup) <= max_broadcast_bytes:
+        return _left_join(rows, F.broadcast(lookup), key, match_nulls)
+    return salted_join(rows, lookup, key, match_nulls, typical_rows)
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, key: str, match_nulls: bool = False, typical_rows: DataFrame | None = None
+) -> DataFrame:
+    """Like ``lookup_join``, for a lookup that grows with the rows and so is not worth measuring."""
+    searched = rows if typical_rows is None else typical_rows
+    return _left_join(rows, lookup, key, match_nulls, [] if searched.isStreaming else hot_keys(searched, key))
+
+
+def _left_join(rows: DataFrame, lookup: DataFrame, key: str, match_nulls: bool, hot: Sequence = ()) -> DataFrame:
     name = identifier(key)
     condition = f"rows.{name} {'<=>' if match_nulls else '='} lookup.{name}"
     selected = [f"rows.{identifier(column)}" for column in rows.columns]
     selected += [f"lookup.{identifier(column)}" for column in lookup.columns if column != key]
-
-    searched = rows if typical_rows is None else typical_rows
-    if not rows.isStreaming and size_in_bytes(lookup) <= max_broadcast_bytes:
-        lookup = F.broadcast(lookup)
-    elif not searched.isStreaming and (hot := hot_keys(searched, key)):
+    if hot:
         salts = shuffle_partitions(rows)
         # A partition's id is the same in a retried task, and it parts even identical rows.
         salt = f"IF({is_in(name, hot)}, pmod(spark_partition_id(), {salts}), 0)"
         rows = rows.selectExpr("*", f"{salt} AS _salt")
-        lookup = lookup.selectExpr(
-            "*", f"explode(sequence(0, IF({is_in(name, hot)}, {salts - 1}, 0))) AS _salt"
-        )
+        lookup = lookup.selectExpr("*", f"explode(sequence(0, IF({is_in(name, hot)}, {salts - 1}, 0))) AS _salt")
         condition += " AND rows._salt = lookup._salt"
     return rows.alias("rows").join(lookup.alias("lookup"), F.expr(condition), "left").selectExpr(*selected)
 
