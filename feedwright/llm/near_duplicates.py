@@ -9,7 +9,8 @@
 4. Tasks emit spanning links, never all pairs, and the connected components of these are the groups.
    Only ``find_links``, for callers who need every link, joins each part of a block with each other.
 
-Shingles are compared by 58-bit hashes, and sets by 128-bit digests.
+Shingles are compared by 58-bit hashes, and sets by 128-bit digests. Any one class, block or group may hold a
+large share of the rows, so the joins that hand its label or size to its members are salted.
 """
 
 from collections.abc import Callable, Iterator
@@ -37,10 +38,11 @@ from feedwright.llm.batches import (
 from feedwright.llm.corpus import ROW_KEY, broadcast_if_small, rows_with_keys, rows_without_keys, texts
 from feedwright.llm.prefix_tree import join_sets
 from feedwright.operators.components import connected_components
+from feedwright.operators.joins import salted_join
 from feedwright.workspace import materialize
 
 _HASH_BITS = 58
-_PROFILE = "doc_id BIGINT, key BINARY, size BIGINT, digest BINARY, lowest ARRAY<BIGINT>"
+_PROFILE = "doc_id BIGINT, key BINARY, size BIGINT, digest STRING, lowest ARRAY<BIGINT>"
 _LINK = pa.struct({"a": pa.int64(), "b": pa.int64(), "jaccard": pa.float64()})
 
 
@@ -81,7 +83,7 @@ def find_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataF
     whether or not they share an id, and a group whose ids are all null has a null ``component_id``.
     """
     members, groups = _group_rows(docs, similarity)
-    return members.join(groups, "group", "left").selectExpr(
+    return salted_join(members, groups, "group").selectExpr(
         "doc_id",
         "size AS n_shingles",
         "coalesce(first.doc_id, doc_id) AS component_id",
@@ -92,7 +94,7 @@ def find_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataF
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of ``docs`` for each group, that with the least id. Rows without words all stay."""
     members, groups = _group_rows(docs, similarity)
-    surplus = members.join(groups, "group").where("row != first.row")
+    surplus = salted_join(members, groups, "group").where("row != first.row")
     surplus = materialize(surplus.selectExpr("key", "key = first.key AS repeats_first").distinct())
     kept, repeated = rows_without_keys(docs, surplus), surplus.where("repeats_first")
     if repeated.isEmpty():
@@ -112,12 +114,13 @@ def find_links(docs: DataFrame, similarity: Similarity = Similarity()) -> Links:
     tiles = probing.union(_tile_side(blocks, "sequence(0, part)", "array(part)", stored=True))
     pairs = materialize(_join_tiles(tiles, sets, _all_links, similarity).distinct())
 
-    members = profiles.join(classes, "digest", "left").selectExpr("doc_id", "coalesce(node, row) AS class_id")
+    members = salted_join(profiles, classes.drop("key"), "digest")
+    members = materialize(members.selectExpr("doc_id", "coalesce(node, row) AS class_id"))
     sizes = materialize(members.groupBy("class_id").agg(*named(n="count(*)")))
     partners = pairs.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))").toDF("linked", "class_id")
     reach = partners.join(sizes, "class_id").selectExpr("linked AS class_id", "n").union(sizes)
     counts = materialize(reach.groupBy("class_id").agg(*named(n_links="sum(n) - 1")))
-    return Links(members.join(counts, "class_id").select("doc_id", "class_id", "n_links"), pairs)
+    return Links(salted_join(members, counts, "class_id").select("doc_id", "class_id", "n_links"), pairs)
 
 
 def _classify(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
@@ -132,7 +135,7 @@ def _group_rows(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, Dat
     profiles, classes = _classify(docs, similarity)
     components = _connect(_ordered_sets(docs, classes, similarity), similarity)
     labels = classes.join(components, "node", "left").selectExpr("digest", "coalesce(component, node) AS group")
-    members = profiles.join(materialize(labels), "digest", "left")
+    members = salted_join(profiles, materialize(labels), "digest")
     members = materialize(members.selectExpr("row", "doc_id", "key", "size", "coalesce(group, row) AS group"))
     first = "min(struct(doc_id IS NULL AS nameless, doc_id, key, row))"
     groups = members.groupBy("group").agg(*named(first=first, group_size="count(*)"))
@@ -164,7 +167,7 @@ def _profile(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Itera
             "doc_id": batch["doc_id"],
             "key": batch["key"],
             "size": [len(members) for members in sets],
-            "digest": [xxhash.xxh3_128_digest(members) for members in sets],
+            "digest": [xxhash.xxh3_128_hexdigest(members) for members in sets],
             "lowest": _set_column([members[: np.searchsorted(members, bound)] for members in sets]),
         })
 
@@ -232,16 +235,17 @@ def _blocks(sets: DataFrame, similarity: Similarity) -> DataFrame:
     pivots = prefixes.groupBy("token").agg(*named(block="min(node)", n="count(*)")).where("n > 1").drop("n")
     members = materialize(prefixes.join(materialize(pivots), "token").select("block", "node", "size").distinct())
     parts = materialize(members.groupBy("block").agg(*named(parts=_parts(similarity))))
-    return materialize(members.join(parts, "block"))
+    return materialize(salted_join(members, parts, "block"))
 
 
 def _outsider_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Tiles that pair each part of the members outside a block's largest group with each part of the block."""
     groups = members.groupBy("block", "label").agg(*named(n="count(*)"))
     main = materialize(groups.groupBy("block").agg(*named(main="max(struct(n, label)).label")))
-    outsiders = members.join(main, "block").where("label != main")
-    counts = materialize(outsiders.groupBy("block").agg(*named(outer_parts=_parts(similarity))))
-    outsiders, members = outsiders.join(counts, "block"), members.join(counts, "block")
+    members = materialize(salted_join(members, main, "block"))
+    counts = materialize(members.where("label != main").groupBy("block").agg(*named(outer_parts=_parts(similarity))))
+    members = salted_join(members, counts, "block").where("outer_parts IS NOT NULL")
+    outsiders = members.where("label != main")
     probing = _tile_side(outsiders, "array(pmod(xxhash64(node), outer_parts))", "sequence(0, parts - 1)", stored=False)
     probed = _tile_side(members, "sequence(0, outer_parts - 1)", "array(pmod(xxhash64(node), parts))", stored=True)
     return probing.union(probed)
