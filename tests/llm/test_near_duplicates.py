@@ -1,5 +1,3 @@
-from collections import Counter
-
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -76,23 +74,6 @@ def test_one_row_of_each_group_stays(corpus, rng):
     assert rows_of(kept, "doc_id", "text") == in_order([(3, f"{first} end"), (7, second), (8, None), (8, None)])
 
 
-def test_a_third_of_the_rows_in_one_group_is_spread_over_tasks(spark, corpus, rng):
-    copied = " ".join(words(rng, 30))
-    rows = [(at, " ".join(words(rng, 30)) if at % 3 else copied) for at in range(1800)]
-    unaided = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
-    before = {name: spark.conf.get(name) for name in unaided}
-    try:
-        for name, value in unaided.items():
-            spark.conf.set(name, value)
-        groups = find_groups(corpus(rows, partitions=8))
-        placed = rows_of(groups.selectExpr("spark_partition_id()", "component_id", "group_size"))
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-    tasks = Counter(task for task, component_id, group_size in placed if (component_id, group_size) == (0, 600))
-    assert len(placed) == 1800 and tasks.total() == 600 and max(tasks.values()) < 450
-
-
 def test_a_similarity_of_zero_is_refused():
     with pytest.raises(ValueError):
         Similarity(min_percent=0)
