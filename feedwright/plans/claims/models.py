@@ -5,6 +5,7 @@ predictions do not depend on the order or the partitioning of the rows.
 """
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -22,6 +23,7 @@ log = logging.getLogger(__name__)
 MIN_CLAIMS = 5
 SUSPECT_FACTOR = 10
 
+_SCORE_CARD = "model STRING, metric STRING, test_rows BIGINT, test_score DOUBLE, baseline_score DOUBLE"
 # Shares and logarithms are held in millionths.
 _UNIT = 1_000_000
 # Each specialty gets this much of an imaginary provider who bills all codes alike.
@@ -34,11 +36,23 @@ _SHRINKAGE_CLAIMS = 5
 
 @dataclass(frozen=True)
 class Fit:
-    """A model's predictions, and its score on the rows held out, if there are any."""
+    """A model's predictions, and its score on the rows held out, if there are any.
+
+    ``baseline_score`` is what one constant guess, learnt from the same training rows, scores on them.
+    """
 
     predictions: DataFrame
+    metric: str
     test_rows: int
     test_score: float | None
+    baseline_score: float | None
+
+
+def score_card(fits: Mapping[str, Fit]) -> DataFrame:
+    """One row per named ``model``, to tell whether it is worth more than a constant guess before it is used."""
+    rows = [(name, fit.metric, fit.test_rows, fit.test_score, fit.baseline_score) for name, fit in fits.items()]
+    spark = next(iter(fits.values())).predictions.sparkSession
+    return spark.createDataFrame(rows, _SCORE_CARD)
 
 
 def predict_specialties(claims: DataFrame, providers: DataFrame) -> Fit:
@@ -83,9 +97,11 @@ def predict_specialties(claims: DataFrame, providers: DataFrame) -> Fit:
         "provider_npi", "candidate", f"gain - ln({others} + {_SMOOTHING}D) + ln({others}) / claim_count AS score"
     )
     best = latest(scores, ["provider_npi"], ["score", "candidate"])
-    predicted = f"coalesce(candidate, {literal(commonest and commonest.candidate)}) AS predicted"
+    constant = literal(commonest and commonest.candidate)
+    predicted = f"coalesce(candidate, {constant}) AS predicted"
     predictions = roster.join(best, "provider_npi", "left").selectExpr(*roster.columns, predicted)
-    return _scored(checkpoint(predictions), "IF(predicted = label, 1D, 0D)", "specialty accuracy")
+    score, baseline = (f"IF({guess} = label, 1D, 0D)" for guess in ("predicted", constant))
+    return _scored(checkpoint(predictions), "accuracy", score, baseline)
 
 
 def predict_amounts(claims: DataFrame) -> Fit:
@@ -128,7 +144,9 @@ def predict_amounts(claims: DataFrame) -> Fit:
         .selectExpr("line_id", "split", "amount", f"{expected} AS expected_amount")
         .selectExpr("*", f"amount > {SUSPECT_FACTOR} * expected_amount AS suspect")
     )
-    return _scored(predictions, "abs(ln(amount) - ln(expected_amount))", "mean log error of amounts")
+    constant = literal(overall / _STEPS_PER_LOG)
+    score, baseline = (f"abs(ln(amount) - {guess})" for guess in ("ln(expected_amount)", constant))
+    return _scored(predictions, "mean_log_error", score, baseline)
 
 
 def _label_providers(billed: DataFrame, providers: DataFrame) -> DataFrame:
@@ -146,7 +164,8 @@ def _label_providers(billed: DataFrame, providers: DataFrame) -> DataFrame:
     )
 
 
-def _scored(predictions: DataFrame, row_score: str, title: str) -> Fit:
-    rows, score = predictions.where("split = 'test'").selectExpr("count(*)", f"avg({row_score})").first()
-    log.info("Held-out %s: %s over %d rows", title, score, rows)
-    return Fit(predictions, rows, score)
+def _scored(predictions: DataFrame, metric: str, row_score: str, row_baseline: str) -> Fit:
+    held_out = predictions.where("split = 'test'")
+    rows, score, baseline = held_out.selectExpr("count(*)", f"avg({row_score})", f"avg({row_baseline})").first()
+    log.info("Held-out %s: %s over %d rows, and %s for a constant guess", metric, score, rows, baseline)
+    return Fit(predictions, metric, rows, score, baseline)

@@ -188,15 +188,22 @@ def patient_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predicted_specialties(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each active provider's specialty as learnt from their billing; the accuracy is logged."""
+    """Each active provider's specialty as learnt from their billing; ``model_scores`` tells how well."""
     return models.predict_specialties(_valid(spark, data_dir), _providers(spark, data_dir)).predictions
 
 
 def expected_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each claim's expected amount and whether it is suspect; the held-out error is logged."""
+    """Each claim's expected amount and whether it is suspect; ``model_scores`` tells how far to trust it."""
     return models.predict_amounts(_valid(spark, data_dir)).predictions
 
 
+def model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the specialty and amount models do on held-out rows, beside a constant guess."""
+    claims = _valid(spark, data_dir)
+    specialties = models.predict_specialties(claims, _providers(spark, data_dir))
+    return models.score_card({"specialty": specialties, "amount": models.predict_amounts(claims)})
+
+
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_landing(spark, data_dir, "claim_lines")
 

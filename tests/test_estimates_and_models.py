@@ -160,6 +160,24 @@ def test_amounts_are_predicted_far_better_than_by_the_median(claims):
     assert rows == rows_of(models.predict_amounts(claims.repartition(5)).predictions)
 
 
+def test_the_score_card_sets_each_model_against_a_constant_guess(frame):
+    billing = {"1": "A", "2": "A", "3": "A", "4": "B", "6": "B", "10": "A", "15": "B"}
+    billed = frame("provider_npi STRING, procedure_code STRING", [*billing.items()] * 5)
+    providers = frame(PROVIDERS, [(npi, None, {"A": "eyes", "B": "feet"}[code], None) for npi, code in billing.items()])
+    amounts = [*((at, "p", "A", 1.0) for at in (1, 2, 10)), *((at, "p", "B", math.e) for at in (3, 5))]
+    priced = frame("line_id BIGINT, provider_npi STRING, procedure_code STRING, amount DOUBLE", amounts)
+    fits = {"specialty": models.predict_specialties(billed, providers), "amount": models.predict_amounts(priced)}
+    assert rows_of(models.score_card(fits)) == [
+        ("amount", "mean_log_error", 2, pytest.approx(0), pytest.approx(0.5)),
+        ("specialty", "accuracy", 2, 1.0, 0.5),
+    ]
+
+
+def test_without_claims_the_models_have_no_score(spark, datasets):
+    scores = queries.model_scores(spark, datasets["empty"])
+    assert rows_of(scores, "test_rows", "test_score", "baseline_score") == [(0, None, None)] * 2
+
+
 def test_amounts_of_unseen_codes_are_guessed_and_held_out_rows_teach_nothing(frame):
     rows = [(i, "p", "A", 100.0) for i in (1, 2, 3)]
     rows += [(4, None, None, 1e308), (6, "p", "A", 0.0), (7, "p", "A", math.inf)]

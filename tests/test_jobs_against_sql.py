@@ -14,6 +14,7 @@ WITHOUT_SQL = {
     "claims.amount_quantiles",
     "claims.distinct_estimates",
     "claims.expected_amounts",
+    "claims.model_scores",
     "claims.predicted_specialties",
     "claims.review_sample",
     "events.frequent_tags",
