@@ -7,6 +7,9 @@ to the target's size. A document's score is the mean difference of their losses
 The bigram table grows with the corpus and is never gathered. The corpus is stored as blocks of token
 ids. Each block sends the counts of its distinct bigrams to hash buckets, and each bucket answers with
 their totals. A bigram thus travels once per block, however frequent it is.
+
+The vocabulary grows too, so only its head, the commonest words, is broadcast. Each block numbers its
+other words itself and looks them up by a join, once per block. Between blocks they go by their hashes.
 """
 
 from collections.abc import Iterator
@@ -27,39 +30,41 @@ from feedwright.llm.batches import (
     mix,
     multiplicity,
     offsets_of,
-    run_starts,
+    runs,
     tally,
     text_slices,
 )
 from feedwright.llm.corpus import texts
 from feedwright.workspace import materialize
 
-VOCABULARY_SIZE = 500_000
+HEAD_WORDS = 500_000
 BUCKET_TOKENS = 1_500_000
 SCORES = "doc_id BIGINT, in_target BOOLEAN, n_tokens BIGINT, target_loss DOUBLE, background_loss DOUBLE"
 
 _BLOCK_BYTES = 2**22
-_ID_BITS = 20
 _BORDER, _UNKNOWN, _FIRST_WORD = range(3)
 
 
 @dataclass(frozen=True)
 class _Unigrams:
-    """The vocabulary as sorted ``hashes`` with their ``ids``, and each id's count in the target and in the corpus.
+    """The head as sorted ``hashes`` with their ``ids``, and each id's count in the target and in the corpus.
 
-    Common words have small ids, which makes everything that holds ids compress well.
+    Common words have small ids, which makes everything that holds ids compress well. ``n_types`` and
+    ``n_tokens`` count the distinct tokens and each model's tokens over the whole vocabulary.
     """
 
     hashes: np.ndarray
     ids: np.ndarray
     target: np.ndarray
     corpus: np.ndarray
+    n_types: int
+    n_tokens: dict[str, int]
 
 
 def cross_entropy_difference(
     docs: DataFrame,
     in_target: str,
-    vocabulary_size: int = VOCABULARY_SIZE,
+    head_words: int = HEAD_WORDS,
     prior_weight: float = 500.0,
     bucket_tokens: int = BUCKET_TOKENS,
 ) -> DataFrame:
@@ -67,30 +72,32 @@ def cross_entropy_difference(
     ``background_loss``, and their difference ``score``. The lower it is, the more the text is like the target.
 
     ``in_target`` is a SQL condition on ``docs``; null counts as false. Tokens are the words between ASCII
-    white space and one end mark, so an empty text has one. The vocabulary is the ``vocabulary_size`` commonest
-    words that the target holds twice or more; all others are counted as one unknown word. Each context is
-    smoothed towards the unigrams with ``prior_weight`` counts. A document's own counts are left out when
-    it is scored, so being in the target earns it nothing. Without a target, every score is 0.
+    white space and one end mark, so an empty text has one. The vocabulary is every word that the target
+    holds twice or more; all others are counted as one unknown word. Its ``head_words`` commonest words are
+    broadcast, which changes the cost but no score. Each context is smoothed towards the unigrams with
+    ``prior_weight`` counts. A document's own counts are left out when it is scored, so being in the target
+    earns it nothing. Without a target, every score is 0.
     """
-    if not 0 <= vocabulary_size <= 2**_ID_BITS - _FIRST_WORD:
-        raise ValueError(f"The vocabulary holds at most {2**_ID_BITS - _FIRST_WORD} words")
     rows = texts(docs, f"coalesce({in_target}, FALSE) AS in_target")
-    unigrams = _count_unigrams(rows, vocabulary_size)
-    buckets = int(unigrams.corpus.sum()) // bucket_tokens + 1
+    unigrams, vocabulary = _count_unigrams(rows, head_words)
+    buckets, head_ids = unigrams.n_tokens["corpus"] // bucket_tokens + 1, len(unigrams.corpus)
     shared = docs.sparkSession.sparkContext.broadcast(vars(unigrams))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_encode_block(batch, _Unigrams(**shared.value)) for batch in text_slices(batches, _BLOCK_BYTES))
 
     def score(stored: pa.Table, totals: pa.Table) -> pa.Table:
-        block = _Block(stored.to_batches()[0], buckets)
+        block = _Block(stored.to_batches()[0], buckets, head_ids)
         return _score_block(block, totals.sort_by("bucket"), _Unigrams(**shared.value), prior_weight)
 
-    blocks = rows.mapInArrow(encode, "doc_id ARRAY<BIGINT>, in_target ARRAY<BOOLEAN>, tokens BINARY")
+    blocks = rows.mapInArrow(
+        encode, "doc_id ARRAY<BIGINT>, in_target ARRAY<BOOLEAN>, tokens BINARY, rare ARRAY<BIGINT>"
+    )
     blocks = materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
+    blocks = _look_up_rare_words(blocks, vocabulary, head_ids)
     requests = blocks.mapInArrow(
-        partial(_count_bigrams, buckets=buckets),
-        "bucket BIGINT, block BIGINT, bigrams ARRAY<BIGINT>, target ARRAY<INT>, corpus ARRAY<INT>",
+        partial(_count_bigrams, buckets=buckets, head_ids=head_ids),
+        "bucket BIGINT, block BIGINT, bigrams BINARY, target ARRAY<INT>, corpus ARRAY<INT>",
     )
     totals = requests.groupBy("bucket").applyInArrow(
         _total_bucket, "bucket BIGINT, block BIGINT, target ARRAY<FLOAT>, corpus ARRAY<FLOAT>"
@@ -99,7 +106,9 @@ def cross_entropy_difference(
     return scored.selectExpr("*", "target_loss - background_loss AS score")
 
 
-def _count_unigrams(rows: DataFrame, vocabulary_size: int) -> _Unigrams:
+def _count_unigrams(rows: DataFrame, head_words: int) -> tuple[_Unigrams, DataFrame]:
+    """The head, and the whole vocabulary as a table of each ``word``'s hash and counts."""
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, _BLOCK_BYTES):
             words, chosen = Words.of(batch["text"]), batch["in_target"].to_numpy(zero_copy_only=False)
@@ -114,77 +123,111 @@ def _count_unigrams(rows: DataFrame, vocabulary_size: int) -> _Unigrams:
     sums = named(target="coalesce(sum(target), 0)", corpus="coalesce(sum(corpus), 0)")
     counts = materialize(rows.mapInArrow(count, "word BIGINT, target BIGINT, corpus BIGINT").groupBy("word").agg(*sums))
     marks, everything = counts.where("word IS NULL").agg(*sums).first(), counts.agg(*sums).first()
-    common = counts.where("word IS NOT NULL AND target >= 2").orderBy(F.desc("target"), "word").limit(vocabulary_size)
-    common = common.toArrow()
+    vocabulary = counts.where("word IS NOT NULL AND target >= 2")
+    known = vocabulary.agg(*sums, F.count("word").alias("words")).first()
+    head = vocabulary.orderBy(F.desc("target"), "word").limit(head_words).toArrow()
 
     def by_id(model: str) -> np.ndarray:
-        known = common[model].to_numpy()
-        return np.concatenate([[marks[model], everything[model] - marks[model] - known.sum()], known])
+        unknown = everything[model] - marks[model] - known[model]
+        return np.concatenate([[marks[model], unknown], head[model].to_numpy()])
 
-    hashes = common["word"].to_numpy()
-    return _Unigrams(np.sort(hashes), np.argsort(hashes) + _FIRST_WORD, by_id("target"), by_id("corpus"))
+    hashes, n_types = head["word"].to_numpy(), known["words"] + _FIRST_WORD
+    ids = np.argsort(hashes) + _FIRST_WORD
+    return _Unigrams(np.sort(hashes), ids, by_id("target"), by_id("corpus"), n_types, everything.asDict()), vocabulary
 
 
 def _encode_block(batch: pa.RecordBatch, unigrams: _Unigrams) -> pa.RecordBatch:
+    """One row for the batch. Words outside the head are listed in ``rare``, and their ids follow the head's."""
     words = Words.of(batch["text"])
     hashes = hash_strings(words.vocabulary).view(np.int64)
     places = np.searchsorted(unigrams.hashes, hashes)
     known = places < np.searchsorted(unigrams.hashes, hashes, "right")
-    ids = np.full(len(hashes), _UNKNOWN, "<u4")
+    ids, rare = np.empty(len(hashes), "<u4"), hashes[~known]
     ids[known] = unigrams.ids[places[known]]
+    ids[~known] = len(unigrams.corpus) + np.arange(len(rare))
     tokens = np.insert(ids[words.ids], offsets_of(words.lengths)[1:], _BORDER)
-    byte_planes = tokens.view(np.uint8).reshape(-1, 4).T.tobytes()
     return pa.record_batch({
         "doc_id": list_array(batch["doc_id"], [len(batch)]),
         "in_target": list_array(batch["in_target"], [len(batch)]),
-        "tokens": [pa.compress(byte_planes, "zstd", asbytes=True) + len(tokens).to_bytes(8)],
+        "tokens": [_compress(tokens)],
+        "rare": list_array(rare, [len(rare)]),
     })
 
 
+def _compress(values: np.ndarray) -> bytes:
+    """Integers as compressed byte planes, in which unused high bytes cost next to nothing."""
+    byte_planes = values.ravel().view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    return pa.compress(byte_planes, "zstd", asbytes=True) + values.size.to_bytes(8)
+
+
+def _decompress(stored: bytes, dtype: str) -> np.ndarray:
+    width = np.dtype(dtype).itemsize
+    raw = pa.decompress(stored[:-8], width * int.from_bytes(stored[-8:]), "zstd")
+    return np.frombuffer(raw, np.uint8).reshape(width, -1).T.ravel().view(dtype)
+
+
+def _look_up_rare_words(blocks: DataFrame, vocabulary: DataFrame, head_ids: int) -> DataFrame:
+    """Replace ``rare`` by ``tail``: the id in the block, hash and counts of those that are in the vocabulary."""
+    asked = blocks.selectExpr("block", "posexplode(rare) AS (place, word)")
+    tail = f"collect_list(struct(place + {head_ids} AS id, word, target, corpus))"
+    found = asked.join(vocabulary, "word").groupBy("block").agg(*named(tail=tail))
+    return blocks.drop("rare").join(materialize(found), "block", "left")
+
+
 class _Block:
     """A stored block's tokens with their contexts and documents, and its distinct bigrams with their counts."""
 
-    def __init__(self, row: pa.RecordBatch, buckets: int):
-        stored = row["tokens"][0].as_py()
-        raw = pa.decompress(stored[:-8], 4 * int.from_bytes(stored[-8:]), "zstd")
+    def __init__(self, row: pa.RecordBatch, buckets: int, head_ids: int):
         self.doc_ids = row["doc_id"].flatten()
         self.in_target = row["in_target"].flatten().to_numpy(zero_copy_only=False)
-        self.tokens = np.frombuffer(raw, np.uint8).reshape(4, -1).T.ravel().view("<u4").astype(np.int64)
+        self.tail = row["tail"].flatten()
+        tokens = _decompress(row["tokens"][0].as_py(), "<u4").astype(np.int64)
+        self.n_ids, head = max(head_ids, tokens.max() + 1), np.arange(head_ids)
+        self.tokens = self.by_id(head, "id", missing=_UNKNOWN)[tokens]
         self.contexts = np.roll(self.tokens, 1)
         self.owners = np.cumsum(self.contexts == _BORDER) - 1
-        bigrams, index = tally((self.contexts << _ID_BITS) | self.tokens)
-        bucket = (mix(bigrams.view(np.uint64)) % np.uint64(buckets)).view(np.int64)
+        bigrams, index = tally((self.contexts << 32) | self.tokens)
+        first, second = self.by_id(head, "word")[np.stack(np.divmod(bigrams, 2**32))]
+        bucket = (mix(mix(first.view(np.uint64)) + second.view(np.uint64)) % np.uint64(buckets)).view(np.int64)
         target, corpus = np.bincount(index[self.in_target[self.owners]], minlength=len(bigrams)), np.bincount(index)
         # Within a bucket, equal counts are put side by side, so that they cost the shuffle next to nothing.
         order = np.argsort(bucket << 16 | np.minimum(corpus, 255) << 8 | np.minimum(target, 255), kind="stable")
-        self.bigrams, self.bucket, self.target, self.corpus = (c[order] for c in (bigrams, bucket, target, corpus))
+        self.bigrams = np.stack([first[order], second[order]])
+        self.bucket, self.target, self.corpus = bucket[order], target[order], corpus[order]
         self.index = np.argsort(order)[index]
 
+    def by_id(self, head: np.ndarray, field: str, missing: int = 0) -> np.ndarray:
+        """A value for each of the block's ids: those of the ``head``, followed by a ``field`` of the tail."""
+        values = np.full(self.n_ids, missing, np.int64)
+        values[: len(head)] = head
+        values[self.tail.field("id").to_numpy()] = self.tail.field(field).to_numpy()
+        return values
+
     def own_counts(self, values: np.ndarray) -> np.ndarray:
         """How often each token's value occurs in that token's document."""
         return multiplicity((self.owners << 32) | values)
 
 
-def _count_bigrams(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+def _count_bigrams(batches: Iterator[pa.RecordBatch], buckets: int, head_ids: int) -> Iterator[pa.RecordBatch]:
     for row in (batch.slice(at, 1) for batch in batches for at in range(len(batch))):
-        block = _Block(row, buckets)
-        starts = np.flatnonzero(run_starts(block.bucket))
-        lengths = np.diff(starts, append=len(block.bucket))
+        block = _Block(row, buckets, head_ids)
+        starts, ends = np.array(list(runs(block.bucket))).T
+        lengths = ends - starts
         yield pa.record_batch({
             "bucket": block.bucket[starts],
             "block": np.full(len(starts), row["block"][0].as_py()),
-            "bigrams": list_array(block.bigrams, lengths),
+            "bigrams": [_compress(block.bigrams[:, start:end]) for start, end in zip(starts, ends)],
             "target": list_array(block.target.astype(np.int32), lengths),
             "corpus": list_array(block.corpus.astype(np.int32), lengths),
         })
 
 
 def _total_bucket(requests: pa.Table) -> pa.Table:
-    bigrams, lengths = flat_values(requests["bigrams"].combine_chunks())
-    index = tally(bigrams)[1]
+    first, second = np.hstack([_decompress(stored, "<i8").reshape(2, -1) for stored in requests["bigrams"].to_pylist()])
+    index = tally((tally(first)[1] << 32) | tally(second)[1])[1]
 
     def totals(model: str) -> pa.ListArray:
-        counts = flat_values(requests[model].combine_chunks())[0]
+        counts, lengths = flat_values(requests[model].combine_chunks())
         return list_array(np.bincount(index, counts).astype(np.float32)[index], lengths)
 
     answers = {model: totals(model) for model in ("target", "corpus")}
@@ -195,14 +238,14 @@ def _score_block(block: _Block, totals: pa.Table, unigrams: _Unigrams, prior_wei
     lengths = np.bincount(block.owners)
     own_token, own_context, own_bigram = map(block.own_counts, (block.tokens, block.contexts, block.index))
 
-    def size(counts: np.ndarray, counted: np.ndarray) -> np.ndarray:
-        return counts.sum() - counted * lengths
+    def size(model: str, counted: np.ndarray) -> np.ndarray:
+        return unigrams.n_tokens[model] - counted * lengths
 
-    def loss(counts: np.ndarray, answers: pa.ChunkedArray, counted: np.ndarray) -> np.ndarray:
-        matched = size(unigrams.target, block.in_target)
-        scale, own = (matched / np.maximum(size(counts, counted), 1))[block.owners], counted[block.owners]
-        unigram = (scale * (counts[block.tokens] - own * own_token) + 1) / (matched[block.owners] + len(counts))
-        bigram = np.maximum(flat_values(answers.combine_chunks())[0][block.index] - own * own_bigram, 0)
+    def loss(model: str, head: np.ndarray, counted: np.ndarray) -> np.ndarray:
+        counts, matched = block.by_id(head, model), size("target", block.in_target)
+        scale, own = (matched / np.maximum(size(model, counted), 1))[block.owners], counted[block.owners]
+        unigram = (scale * (counts[block.tokens] - own * own_token) + 1) / (matched[block.owners] + unigrams.n_types)
+        bigram = np.maximum(flat_values(totals[model].combine_chunks())[0][block.index] - own * own_bigram, 0)
         context = counts[block.contexts] - own * own_context
         chance = (scale * bigram + prior_weight * unigram) / (scale * context + prior_weight)
         return np.bincount(block.owners, -np.log2(chance)) / lengths
@@ -211,6 +254,6 @@ def _score_block(block: _Block, totals: pa.Table, unigrams: _Unigrams, prior_wei
         "doc_id": block.doc_ids,
         "in_target": block.in_target,
         "n_tokens": lengths,
-        "target_loss": loss(unigrams.target, totals["target"], block.in_target),
-        "background_loss": loss(unigrams.corpus, totals["corpus"], np.ones(len(lengths), bool)),
+        "target_loss": loss("target", unigrams.target, block.in_target),
+        "background_loss": loss("corpus", unigrams.corpus, np.ones(len(lengths), bool)),
     })

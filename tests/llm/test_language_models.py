@@ -40,6 +40,23 @@ def test_losses_match_models_counted_by_hand(corpus, rng):
     assert actual == [pytest.approx(row) for row in in_order(expected)]
 
 
+@pytest.mark.parametrize("head_words", [0, 5])
+def test_a_tiny_head_gives_the_same_losses(corpus, rng, head_words):
+    rows = [*ODD_ROWS, *((at, prose(rng, 200)) for at in range(100, 120))]
+    expected = losses_by_hand(rows, [doc_id is not None and doc_id % 2 == 1 for doc_id, _ in rows])
+    scored = cross_entropy_difference(corpus(rows), "doc_id % 2 != 0", head_words, bucket_tokens=5000)
+    actual = rows_of(scored, "doc_id", "n_tokens", "target_loss", "background_loss")
+    assert actual == [pytest.approx(row) for row in in_order(expected)]
+
+
+def test_a_vocabulary_larger_than_the_default_head_is_kept_whole(corpus):
+    words = [f"w{at}" for at in range(510_000)]
+    rows = [(1, " ".join(words)), (2, " ".join(words)), (3, " ".join(["unseen", *words[:2000]]))]
+    scored = cross_entropy_difference(corpus(rows), "doc_id < 3")
+    actual = rows_of(scored, "doc_id", "n_tokens", "target_loss", "background_loss")
+    assert actual == [pytest.approx(row) for row in losses_by_hand(rows, [True, True, False])]
+
+
 def test_without_a_target_every_score_is_zero(corpus):
     assert rows_of(cross_entropy_difference(corpus(ODD_ROWS), "FALSE"), "score") == [(0.0,)] * len(ODD_ROWS)
 
