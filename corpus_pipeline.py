@@ -14,7 +14,7 @@ from feedwright.llm.near_duplicates import drop_near_duplicates
 from feedwright.llm.packing import pack_documents
 from feedwright.llm.pii import redact_pii, train_pii
 from feedwright.llm.quality_rules import keep_passing
-from feedwright.llm.queries import default_tokenizer, describe_pieces
+from feedwright.llm.queries import default_tokenizer
 from feedwright.workspace import Workspace, temporary_workspaces
 
 
@@ -40,8 +40,13 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lay the documents out in sequences of 2,048 tokens, one row per piece. A null text is its end id alone."""
-    return describe_pieces(pack_documents(docs, default_tokenizer()))
+    """Lay the documents out in sequences of 2,048 tokens, one row per piece. A null text is its end id alone.
+
+    Each piece has its token ``ids`` as little-endian 32-bit integers, and their checksum ``ids_crc32``.
+    """
+    return pack_documents(docs, default_tokenizer()).selectExpr(
+        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"
+    )
 
 
 STAGES = [

@@ -1,7 +1,10 @@
+import zlib
 from pathlib import Path
 from urllib.parse import urlsplit
 
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from feedwright.llm import queries
@@ -72,6 +75,17 @@ def test_every_stage_takes_effect_on_what_the_last_one_kept(spark, frame, rng, s
     assert rows_of(corpus_pipeline.pack(spark, docs, sample_dir).select("doc_id").distinct()) == [(0,), (3,), (6,)]
 
 
+def test_the_last_stage_keeps_the_token_ids_beside_their_checksums(spark, corpus, rng, sample_dir):
+    rows = [(1, prose(rng, 3000)), (2, prose(rng, 50)), (3, None)]
+    pieces = materialize(corpus_pipeline.pack(spark, corpus(rows), sample_dir)).orderBy("doc_id", "start").collect()
+    assert len(pieces) > len(rows)
+    assert all((len(piece.ids), zlib.crc32(piece.ids)) == (4 * piece.length, piece.ids_crc32) for piece in pieces)
+    tokenizer = Tokenizer.from_file(queries.default_tokenizer())
+    for doc_id, text in rows:
+        stored = np.frombuffer(b"".join(piece.ids for piece in pieces if piece.doc_id == doc_id), "<u4")
+        assert stored.tolist() == [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
+
+
 def test_pipeline_packs_what_brute_force_would_keep(spark, sample_dir, sample_rows):
     passing = {row[0] for row in rows_of(queries.rule_verdicts(spark, sample_dir).where("kept"), "doc_id")}
     rows = [row for row in sample_rows if row[0] in passing]
