@@ -32,6 +32,15 @@ def workspace(spark):
     return Workspace(spark)
 
 
+@pytest.fixture
+def without_broadcasts(spark, monkeypatch):
+    """Have every lookup measure too large to broadcast, as it may at full scale."""
+    monkeypatch.setattr("feedwright.operators.joins.size_in_bytes", lambda _: 2**62)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 @pytest.fixture
 def frame(spark):
     """Build a DataFrame from a DDL schema and rows; a single column may be given as bare values."""
