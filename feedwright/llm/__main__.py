@@ -16,7 +16,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     parser.add_argument("job", choices=jobs, metavar="JOB")
-    parser.add_argument("--data-dir", required=True, help="the folder of documents, labels, benchmark and pages")
+    parser.add_argument("--data-dir", required=True, help="the folder of the tables that the job reads")
     parser.add_argument("--output", help="a new folder for the result")
     parser.add_argument("--master", help="the Spark master, unless spark-submit names it")
     args = parser.parse_args(argv)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from feedwright.operators.joins import MAX_BROADCAST_BYTES, size_in_bytes
 
+DIGEST_BYTES = 16
 TEXT = "make_valid_utf8(coalesce(text, ''))"
 
 # Names a row by its content, so that it is the same in a retried task and needs no unique id.
@@ -21,6 +22,11 @@ def texts(docs: DataFrame, *more: str) -> DataFrame:
     return docs.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", f"{TEXT} AS text", *more)
 
 
+def digest(value: str) -> str:
+    """The first 128 bits of the SHA-256 of a string or binary expression."""
+    return f"unhex(left(sha2({value}, 256), {2 * DIGEST_BYTES}))"
+
+
 def broadcast_if_small(df: DataFrame) -> DataFrame:
     """Mark a stored result for broadcast if it measures small enough; a join shuffles it otherwise."""
     return F.broadcast(df) if size_in_bytes(df) <= MAX_BROADCAST_BYTES else df

@@ -1,13 +1,15 @@
-"""Ready-made jobs over a folder with the tables ``documents``, ``labels``, ``benchmark`` and ``pages``."""
+"""Ready-made jobs over a folder of ``documents``, ``labels``, ``benchmark``, ``pages`` and ``conversations``."""
 
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 
 from feedwright.functions.sql import literal, named
+from feedwright.llm.conversation_trie import ConversationTrie, build_trie, with_end_digests
 from feedwright.llm.corpus import broadcast_if_small, read_table
 from feedwright.llm.decontamination import contamination_report
 from feedwright.llm.language_id import identify_languages, train_languages
+from feedwright.llm.line_dedup import remove_common_lines
 from feedwright.llm.lm_scoring import cross_entropy_difference
 from feedwright.llm.near_duplicates import Similarity, find_groups
 from feedwright.llm.packing import pack_documents
@@ -15,6 +17,7 @@ from feedwright.llm.pii import find_pii, train_pii
 from feedwright.llm.quality_classifier import score_quality, train_classifier
 from feedwright.llm.quality_rules import BASE_THRESHOLDS, apply_rules
 from feedwright.llm.repeated_substrings import remove_repeats
+from feedwright.llm.source_divergence import audit_sources
 from feedwright.llm.warc import read_archives, write_archives
 from feedwright.workspace import Workspace, materialize
 
@@ -137,6 +140,30 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def common_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when long lines found in five documents stay in one, with a digest of the rest."""
+    return remove_common_lines(read_table(spark, data_dir, "documents")).selectExpr(
+        "doc_id", "n_lines", "CAST(size(dropped) AS BIGINT) AS n_dropped", "sha2(text, 256) AS kept_sha256"
+    )
+
+
+def source_divergences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each source's distance from every other of its language, and the ten terms that it overuses most."""
+    audit = audit_sources(read_table(spark, data_dir, "documents"))
+    pairs = audit.pairs.selectExpr("lang", "source", "'pair' AS part", "peer AS item", "value", "rank")
+    return pairs.union(audit.terms.selectExpr("lang", "source", "'term'", "term", "value", "rank"))
+
+
+def shared_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct opening of the conversations, with its members and the text saved by processing it once."""
+    return describe_trie(build_trie(read_table(spark, data_dir, "conversations")))
+
+
+def describe_trie(trie: ConversationTrie) -> DataFrame:
+    """A trie's nodes with a digest of the conversations that end there. A code point counts as a token."""
+    return with_end_digests(trie).drop("node").withColumnRenamed("saved_chars", "saved_tokens")
+
+
 def _fold(folds: int, held_out: int) -> str:
     return f"(crc32(CAST(doc_id AS STRING)) % {folds} = {held_out})"
 
@@ -152,4 +179,7 @@ JOBS = (
     near_duplicate_groups,
     personal_data,
     repeated_passages,
+    common_lines,
+    source_divergences,
+    shared_prefixes,
 )

@@ -1,9 +1,10 @@
 """What the operators must give, computed the slow and obvious way."""
 
+import hashlib
 import re
 import string
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import combinations, compress
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -105,3 +106,92 @@ def certain_pii(text: str | None) -> list[tuple[str, int, int]]:
         if valid(match[0])
     ]
     return sorted(found, key=lambda span: span[1])
+
+
+def without_common_lines(rows: list[tuple], min_chars: int = 40, min_documents: int = 5) -> list[tuple]:
+    def key(line: str) -> str:
+        return line.strip(" \t\n\x0b\x0c\r").translate(_LOWER)
+
+    holders = defaultdict(list)
+    for doc_id, text in rows:
+        for line in set(map(key, (text or "").split("\n"))):
+            holders[line].append(doc_id)
+    keepers = {
+        line: max((doc_id for doc_id in ids if doc_id is not None), default=None)
+        for line, ids in holders.items()
+        if len(line) >= min_chars and len(ids) >= min_documents
+    }
+    results = []
+    for doc_id, text in rows:
+        lines = (text or "").split("\n")
+        stays = [keepers.get(key(line), doc_id) == doc_id for line in lines]
+        dropped = [at for at, kept in enumerate(stays) if not kept]
+        results.append((doc_id, len(lines), dropped, "\n".join(compress(lines, stays))))
+    return results
+
+
+def source_divergences(rows: list[tuple], min_documents: int = 10, top_terms: int = 10) -> tuple[list, list]:
+    """The pairs and the terms of rows of language, source and text."""
+    counts, documents = defaultdict(lambda: defaultdict(Counter)), defaultdict(Counter)
+    for lang, source, text in rows:
+        found = re.findall(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+", (text or "").translate(_LOWER))
+        counts[lang or ""][source or ""].update(found)
+        documents[lang or ""].update(set(found))
+
+    def shares(own: Counter, kept: list[str]) -> list[int]:
+        total = sum(own[term] for term in kept)
+        return [1 + 10**9 * (own[term] + 2) // (total + 2 * len(kept)) for term in kept]
+
+    def gap(p: int, q: int) -> int:
+        return (p - q) ** 2 // (p + q)
+
+    def ranked(values: dict[str, int]) -> list[tuple]:
+        order = sorted(values, key=lambda item: (-values[item], item.encode()))
+        return [(item, values[item], rank) for rank, item in enumerate(order, 1)]
+
+    pairs, terms = [], []
+    for lang, sources in counts.items():
+        kept = [term for term, n in documents[lang].items() if n >= min_documents]
+        overall = shares(sum(sources.values(), Counter()), kept)
+        each = {source: shares(own, kept) for source, own in sources.items()}
+        for source, own in each.items():
+            sums = {peer: sum(map(gap, own, theirs)) for peer, theirs in each.items() if peer != source}
+            overused = {term: gap(p, q) for term, p, q in zip(kept, own, overall) if sources[source][term] and p > q}
+            pairs += [(lang, source, *row) for row in ranked(sums)]
+            terms += [(lang, source, *row) for row in ranked(overused)[:top_terms]]
+    return pairs, terms
+
+
+def ordered_turns(rows: list[tuple]) -> dict[int, list[tuple[str, str]]]:
+    """Each conversation's roles and texts, from rows of id, turn, role and text."""
+    turns = defaultdict(list)
+    for conv_id, turn, role, text in rows:
+        if conv_id is not None:
+            turns[conv_id].append((turn is not None, turn or 0, role or "", text or ""))
+    return {conv_id: [turn[2:] for turn in sorted(own)] for conv_id, own in turns.items()}
+
+
+def prefix_trie(conversations: dict[int, list[tuple[str, str]]]) -> list[tuple]:
+    members, ends, children = defaultdict(list), defaultdict(list), defaultdict(set)
+    for conv_id, turns in sorted(conversations.items()):
+        ends[tuple(turns)].append(str(conv_id))
+        for depth in range(len(turns) + 1):
+            members[tuple(turns[:depth])].append(conv_id)
+            children[tuple(turns[:depth])].update(turns[depth : depth + 1])
+    leaves, saved = Counter(), Counter()
+    for node, ids in members.items():
+        for depth in range(len(node) + 1):
+            leaves[node[:depth]] += not children[node]
+            saved[node[:depth]] += (len(ids) - 1) * len(node[-1][1]) if node else 0
+    return [
+        (
+            *(ids[0], len(node), members[node[:-1]][0] if node else None),
+            *(len(ids), len(children[node]), leaves[node], saved[node]),
+            sha256(",".join(ends[node])),
+        )
+        for node, ids in members.items()
+    ]
+
+
+def sha256(value: str | bytes) -> str:
+    return hashlib.sha256(value.encode() if isinstance(value, str) else value).hexdigest()

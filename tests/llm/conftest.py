@@ -50,6 +50,8 @@ def _folder(spark, folder, sample_dir: str, rows: list, kept: str) -> str:
     extra = ("IF(doc_id % 5 = 0, NULL, 'en') AS lang", "string(NULL) AS source", "bigint(length(text)) AS n_chars")
     docs.selectExpr("*", *extra).write.parquet(f"{folder}/documents.parquet")
     docs.selectExpr("doc_id AS page_id", "string(NULL) AS url", "text AS html").write.parquet(f"{folder}/pages.parquet")
+    turns = docs.selectExpr("doc_id AS conv_id", "doc_id % 2 AS turn", "string(NULL) AS role", "text")
+    turns.write.parquet(f"{folder}/conversations.parquet")
     for name in ("labels", "benchmark"):
         spark.read.parquet(f"{sample_dir}/{name}.parquet").where(kept).write.parquet(f"{folder}/{name}.parquet")
     return str(folder)

@@ -15,8 +15,8 @@ from tests.llm import brute_force
 from tests.llm.made_up import ODD_ROWS, prose
 from tests.support import rows_of, run_together, selected_cases
 
-PER_ROW = set(queries.JOBS) - {queries.packed_sequences}
-NULLABLE = {"doc_id", "page_id", "refers_to", "component_id"}
+PER_ROW = set(queries.JOBS) - {queries.packed_sequences, queries.source_divergences, queries.shared_prefixes}
+NULLABLE = {"doc_id", "page_id", "refers_to", "component_id", "parent_conv_id"}
 
 
 @pytest.fixture(scope="module")
