@@ -1,22 +1,33 @@
 """Summaries whose size does not grow with the data, and which tasks can merge."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from feedwright.functions.sql import identifier, literal
+from feedwright.functions.sql import identifier, literal, named
 
+# How many sketches are left after each stage of merging. Up to 262,144 partitions, no merge has over 64 inputs.
+MERGE_STAGES = (4096, 64)
 
-def frequent_values(df: DataFrame, column: str, share: float) -> DataFrame:
+
+def frequent_values(df: DataFrame, column: str, share: float, stages: Sequence[int] = MERGE_STAGES) -> DataFrame:
     """The values whose estimated count is at least ``share`` of all rows, in a single pass.
 
     Gives ``value``, ``count_est`` and the exact ``total``. The frequent-items sketch errs by at
-    most 3.5 rows per counter, which with these counters is under a fifth of ``share``.
+    most 3.5 rows per counter, which with these counters is under a fifth of ``share``. The tasks'
+    sketches are merged as a tree, through ``stages``, so no task gets one from every partition.
     """
     counters = max(2000, math.ceil(20 / share))
-    top = f"approx_top_k({identifier(column)}, {math.ceil(1.25 / share)}, {counters})"
+    merging = named(sketch=f"approx_top_k_accumulate(value, {counters})", total="count(*)")
+    parts = df.selectExpr(f"{identifier(column)} AS value", "spark_partition_id() AS part")
+    for width in stages:
+        parts = parts.groupBy(*named(part=f"part % {int(width)}")).agg(*merging)
+        merging = named(sketch=f"approx_top_k_combine(sketch, {counters})", total="sum(total)")
+    top = f"approx_top_k_estimate(sketch, {math.ceil(1.25 / share)})"
     return (
-        df.selectExpr(f"{top} AS top", "count(*) AS total")
-        .selectExpr("inline(top) AS (value, count_est)", "total")
+        parts.groupBy(*named(part="part % 1"))
+        .agg(*merging)
+        .selectExpr(f"inline({top}) AS (value, count_est)", "total")
         .where(f"count_est >= total * {literal(float(share))}")
     )

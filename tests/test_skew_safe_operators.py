@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -9,6 +10,7 @@ import pytest
 from feedwright.operators import joins, ordering
 from feedwright.operators.components import connected_components
 from feedwright.operators.gaps import find_gaps
+from feedwright.operators.sketches import frequent_values
 from feedwright.plans.messages import duckdb_sql, reports
 from feedwright.sources.tables import read_landing
 from tests.support import assert_same_rows, in_order, plan_of, rows_of, run_sql
@@ -43,6 +45,17 @@ def test_a_wrong_idea_of_the_hot_keys_does_not_change_a_join(frame, no_automatic
     assert rows_of(joined) == in_order([("hot", 1)] * 50 + [("rare", 2), (None, None)])
 
 
+def test_hot_keys_survive_a_merge_in_stages(spark):
+    keys = "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 50 = 1 THEN NULL WHEN id < 3000 THEN -2 ELSE id END AS k"
+    rows = spark.range(300_000, numPartitions=64).selectExpr(keys)
+    found = frequent_values(rows, "k", 0.005, stages=(16, 4))
+    exact = dict(rows_of(rows.groupBy("k").count().where("count > 1")))
+    assert "SinglePartition" not in plan_of(found) and len(re.findall(r"\bExchange ", plan_of(found))) == 3
+    estimates = {value: count for value, count, total in rows_of(found) if total == 300_000}
+    assert estimates == pytest.approx(exact, abs=300) and len(exact) == 3
+    assert joins.hot_keys(rows.where("id < 0"), "k") == []
+
+
 def test_identical_rows_of_a_hot_key_are_spread_over_tasks(spark, frame, no_automatic_broadcast):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
