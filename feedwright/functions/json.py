@@ -3,9 +3,10 @@
 A kind is ``bigint`` (no point or exponent, within 64 bits), ``double`` (any other number),
 ``string``, ``boolean``, ``array`` or ``struct``. JSON null has no kind.
 
-A text is *readable* if it starts with a well-formed JSON object in which no object repeats a member
-name. Every JSON operator goes by this. Spark's parser also gives up at about 1,000 levels of nesting or
-digits of a number, so the operators built on it treat such a document as unreadable.
+A text is *readable* if it starts with a well-formed JSON object. It is *strictly* readable if no object in
+it repeats a member name; the operators that discover a schema go by that, as such a member has no one kind.
+Spark's parser gives up at about 1,000 levels of nesting or digits of a number, so the operators built on it
+treat such a document as unreadable. It can skip a string of over 20 million characters, but cannot return one.
 """
 
 from pyspark.sql.types import (
@@ -31,7 +32,7 @@ def parse_object(text: str) -> str:
 
 
 def is_readable(text: str) -> str:
-    """Whether ``text`` is one well-formed JSON object. Never null."""
+    """Whether ``text`` is strictly readable, and Spark's parser can return all its values. Never null."""
     return f"({parse_object(text)} IS NOT NULL)"
 
 

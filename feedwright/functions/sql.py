@@ -63,6 +63,11 @@ def once(value: str) -> str:
     return f"explode(array({value}))"
 
 
+def bind(name: str, value: str, body: str) -> str:
+    """The expression ``body``, in which ``name`` stands for ``value``, computed once."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
 def named(**expressions: str) -> list[Column]:
     """SQL expressions as columns named after their keywords, for ``select`` or ``agg``."""
     return [F.expr(f"{sql} AS {identifier(name)}") for name, sql in expressions.items()]

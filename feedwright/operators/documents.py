@@ -8,17 +8,17 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType, VariantType
 
 from feedwright.functions import json
-from feedwright.functions.sql import identifier, literal, once
+from feedwright.functions.sql import bind, identifier, literal, once
 from feedwright.operators.reshape import flatten_struct
 from feedwright.schemas import Schema, as_struct
 
 # Spark's parser puts the raw text in this field when it meets a fault of any sort.
-_FAULT_FIELD = "_feedwright_fault"
+_FAULT = StructField("_feedwright_fault", StringType())
 _PARSER_OPTIONS = {
-    "columnNameOfCorruptRecord": _FAULT_FIELD,
+    "columnNameOfCorruptRecord": _FAULT.name,
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
 }
@@ -31,23 +31,31 @@ def parse_json(
     into: str = "parsed",
     readable_column: str | None = None,
     conforms_column: str | None = None,
+    strict: bool = False,
+    inferred: bool = False,
 ) -> DataFrame:
     """Add the struct ``into``, parsed from the JSON text in ``column``. Nothing fails the job.
 
-    A member of the wrong kind is null and affects no other. An unreadable document gives a null
-    struct, even if its start is intact. The optional flags tell whether the document is readable,
-    and whether it also has no member of the wrong kind.
+    A member or element of the wrong kind is null and affects no other. An unreadable document gives
+    a null struct, even if its start is intact. The optional flags tell whether the document is readable,
+    and whether it also has no value of the wrong kind.
+
+    A document that fits is parsed once; only a fault leads to a closer look. Of repeated members the last
+    counts, unless ``strict`` makes such a document unreadable, at the price of a second parse of all. A
+    schema that was ``inferred`` from these documents fits all their arrays, which keeps the plan small.
     """
-    document = identifier(column)
-    fields = [*as_struct(schema), StructField(_FAULT_FIELD, StringType())]
-    conforms = f"(_json IS NOT NULL AND _json.{_FAULT_FIELD} IS NULL)"
-    # The typed parse tells neither a wrong kind from broken syntax, nor that a name was repeated.
-    readable = json.is_readable(document)
-    parsed = df.withColumn(
-        "_json", F.from_json(document, StructType(fields), _PARSER_OPTIONS)
-    ).selectExpr("*", f"{once(readable)} AS _is_readable")
-
-    members = F.col("_json").dropFields(_FAULT_FIELD) if len(fields) > 1 else F.struct()
+    document, struct = identifier(column), as_struct(schema)
+    conforms = f"(_json IS NOT NULL AND _json.{_FAULT.name} IS NULL)"
+    # A parse that wants no member can only fail on syntax, which tells that from a value of the wrong kind.
+    is_well_formed = f"{_from_json(document, StructType([_FAULT]))}.{_FAULT.name} IS NULL"
+    readable = json.is_readable(document) if strict else f"IF(_json IS NULL, FALSE, {conforms} OR {is_well_formed})"
+    parsed = df.withColumn("_json", F.from_json(document, StructType([*struct, _FAULT]), _PARSER_OPTIONS))
+    parsed = parsed.selectExpr("*", f"{once(readable)} AS _is_readable")
+
+    members = F.col("_json").dropFields(_FAULT.name) if len(struct) else F.struct()
+    if _has_typed_elements(struct) and not inferred:
+        one_by_one = _piecewise(document, f"try_parse_json({document})", struct)
+        members = F.when(F.expr(conforms), members).otherwise(F.expr(one_by_one))
     added = {into: F.when(F.expr("_is_readable"), members)}
     if readable_column:
         added[readable_column] = F.expr("_is_readable")
@@ -102,6 +110,60 @@ def decode_messages(
     return flatten_struct(parsed.drop("_payload_text"), "_payload")
 
 
+def _from_json(text: str, data_type: DataType) -> str:
+    options = ", ".join(literal(part) for option in _PARSER_OPTIONS.items() for part in option)
+    return f"from_json({text}, {literal(data_type.json())}, map({options}))"
+
+
+def _has_typed_elements(data_type: DataType) -> bool:
+    """Whether a type has an array or map with elements that can be of the wrong kind."""
+    match data_type:
+        case StructType():
+            return any(_has_typed_elements(field.dataType) for field in data_type)
+        case ArrayType(elementType=element) | MapType(valueType=element):
+            return not isinstance(element, (StringType, VariantType))
+    return False
+
+
+def _piecewise(text: str, variant: str, data_type: DataType, depth: int = 0) -> str:
+    """A value typed member by member and element by element, given both as text and as a variant.
+
+    At an element of the wrong kind, Spark's parser gives up the whole array and loses its place in the document.
+    Read as text, no value can fail. The variant tells a string from the JSON that its content may look like.
+    """
+    if isinstance(data_type, (StringType, VariantType)):
+        return text if isinstance(data_type, StringType) else variant
+    value, parts, item, key = (f"_{name}{depth}" for name in ("value", "parts", "item", "key"))
+    source = f"IF({json.kind_of(f'{value}.variant')} = 'string', to_json({value}.variant), {value}.text)"
+
+    def read(as_type: DataType) -> str:
+        if depth == 0:
+            return _from_json(source, as_type)
+        return _from_json(f"""concat('{{"v":', {source}, '}}')""", StructType([StructField("v", as_type)])) + ".v"
+
+    def part(own_text: str, index: str, part_type: DataType) -> str:
+        return _piecewise(own_text, f"try_element_at({parts}, {index})", part_type, depth + 1)
+
+    variants = "ARRAY<VARIANT>" if isinstance(data_type, ArrayType) else "MAP<STRING, VARIANT>"
+    given = f"named_struct('text', {text}, 'variant', {variant})"
+    if not _has_typed_elements(data_type):
+        return bind(value, given, read(data_type))
+    if isinstance(data_type, ArrayType):
+        element = part(item, f"{key} + 1", data_type.elementType)
+        typed = f"transform({read(ArrayType(StringType()))}, ({item}, {key}) -> {element})"
+    elif isinstance(data_type, MapType):
+        element = part(item, key, data_type.valueType)
+        typed = f"transform_values({read(MapType(StringType(), StringType()))}, ({key}, {item}) -> {element})"
+    else:
+        texts = read(StructType([StructField(name, StringType()) for name in data_type.names]))
+        members = ", ".join(
+            f"{literal(field.name)}, {part(f'{item}.{identifier(field.name)}', literal(field.name), field.dataType)}"
+            for field in data_type
+        )
+        typed = bind(item, texts, f"IF({item} IS NULL, NULL, named_struct({members}))")
+    return bind(value, given, bind(parts, f"try_cast({value}.variant AS {variants})", typed))
+
+
 def _shares_parse(path: str, steps: list[str], others: list[list[str]]) -> bool:
     """Whether a path fits one struct type with the others, whose field names ignore case."""
     if path == "$" or "[" in path or "*" in path:

@@ -115,7 +115,7 @@ class EvolvingTable:
         by_column = StructType([StructField(column.name, column.dataType) for column in members.values()])
         route = case([("NOT readable", "'unreadable'"), (is_in("batch_day", accepted_days), "NULL")], "'quarantine'")
         routed = (
-            parse_json(docs, "doc", by_member, readable_column="readable")
+            parse_json(docs, "doc", by_member, readable_column="readable", strict=True)
             .withColumn("set_aside", F.expr(route))
             .withColumns({"parsed": F.col("parsed").cast(by_column), "doc": F.expr("nvl2(set_aside, doc, NULL)")})
         )

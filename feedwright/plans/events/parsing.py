@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame
 
-from feedwright.functions.json import kind_of
 from feedwright.functions.sql import case, identifier, literal, once
 from feedwright.operators.documents import extract_paths, parse_json
 from feedwright.operators.reshape import explode_array, flatten_struct
@@ -34,11 +33,11 @@ def flatten_audited(docs: DataFrame) -> DataFrame:
     # As a variant, tags can be told apart when absent, JSON null, or anything but an array.
     schema = EVENT_SCHEMA.replace("ARRAY<STRING>", "VARIANT")
     tag_count = "IF(parsed.tags IS NULL, 0, array_size(try_cast(parsed.tags AS ARRAY<VARIANT>)))"
-    id_kind = kind_of("try_variant_get(try_parse_json(doc), '$.id', 'variant')")
+    has_unfit_id = "parsed.id IS NULL AND from_json(doc, 'id STRING').id IS NOT NULL"
     error = case(
         [
             ("NOT _readable", "'Not a well-formed JSON object'"),
-            (f"NOT _conforms AND {id_kind} != 'bigint'", "'id is not a 64-bit whole number'"),
+            (f"NOT _conforms AND {has_unfit_id}", "'id is not a 64-bit whole number'"),
             ("NOT _conforms", "'user is not an object'"),
             ("_tag_count IS NULL", "'tags is not an array'"),
         ]

@@ -1,10 +1,11 @@
 """JSON documents of unknown shape as a typed table."""
 
 import itertools
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark import RDD
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,6 +31,37 @@ class InferredJson:
     paths: DataFrame
 
 
+@dataclass(frozen=True)
+class JsonLayout:
+    """How a table holds documents: typed as ``members``, under their exact names, or if that is ``None`` as variants."""
+
+    members: T.StructType | None
+
+    @classmethod
+    def of(cls, paths: DataFrame, typed_fields: int = TYPED_FIELDS) -> "JsonLayout":
+        """The layout for a stored result of ``json_shape.path_types``."""
+        typed_paths = _typed_paths(paths, typed_fields)
+        return cls(_struct_of(typed_paths) if typed_paths or paths.isEmpty() else None)
+
+    def parse(self, df: DataFrame, column: str, keep: Sequence[str] = (), strict: bool = True) -> DataFrame:
+        """The columns ``keep``, the members under names that a table can hold, and the text if it is unreadable."""
+        kept, text = list(map(identifier, keep)), identifier(column)
+        given = df.select(*kept, text)
+        unreadable = f"IF(_parsed IS NULL, {text}, NULL) AS {UNREADABLE_COLUMN}"
+        if self.members is None:
+            parsed = given.selectExpr("*", f"{parse_object(text)} AS _parsed")
+            return parsed.selectExpr(*kept, f"_parsed AS {DOCUMENT_COLUMN}", unreadable)
+        parsed = documents.parse_json(given, column, self.members, "_parsed", strict=strict, inferred=True)
+        typed = F.col("_parsed").cast(_storable(self.members, taken=[*keep, UNREADABLE_COLUMN]))
+        return parsed.withColumn("_parsed", typed).selectExpr(*kept, "_parsed.*", unreadable)
+
+    def as_text(self, columns: Sequence[str]) -> Column:
+        """The document that a row holds in the members' ``columns``, without its null members."""
+        if self.members is None:
+            return F.to_json(DOCUMENT_COLUMN)
+        return F.to_json(F.struct(*map(identifier, columns)).cast(self.members))
+
+
 def read_json(spark: SparkSession, source: str | list[str] | RDD) -> InferredJson:
     """Infer a table from files with one document per line, or from an RDD of documents."""
     if isinstance(source, RDD):
@@ -51,19 +83,7 @@ def infer_json(df: DataFrame, column: str, typed_fields: int = TYPED_FIELDS) ->
     themselves are too wide, that is the single column ``_document``.
     """
     paths = checkpoint(json_shape.path_types(df, column))
-    typed_paths, text = _typed_paths(paths, typed_fields), identifier(column)
-    if not typed_paths and not paths.isEmpty():
-        rows = df.selectExpr(text, f"{parse_object(text)} AS _parsed").selectExpr(
-            f"_parsed AS {DOCUMENT_COLUMN}", f"IF(_parsed IS NULL, {text}, NULL) AS {UNREADABLE_COLUMN}"
-        )
-        return InferredJson(rows, json_shape.name_paths(paths))
-    schema = _struct_of(typed_paths)
-    parsed = documents.parse_json(df.select(column), column, schema, "_parsed", "_readable")
-    typed = F.col("_parsed").cast(_storable(schema, taken=[UNREADABLE_COLUMN]))
-    rows = parsed.withColumn("_parsed", typed).selectExpr(
-        "_parsed.*", f"IF(_readable, NULL, {text}) AS {UNREADABLE_COLUMN}"
-    )
-    return InferredJson(rows, json_shape.name_paths(paths))
+    return InferredJson(JsonLayout.of(paths, typed_fields).parse(df, column), json_shape.name_paths(paths))
 
 
 def _typed_paths(paths: DataFrame, budget: int) -> list[tuple[tuple, str]]:

@@ -15,9 +15,8 @@ from tests.support import in_order, rows_of
 
 UNREADABLE = [None, "", " ", "null", "[]", '[{"id":1}]', '{"id":1', '{"id":1,}', '{"id":01}', "{id:1}"]
 UNREADABLE += ['{"id":1,"x":NaN}', '{"id":1,"event":"a\tb"}', '{"id":1,"event":"\\x"}', '{"id":1,"x":"\\u12"}']
-UNREADABLE += [
-    '{"id":1,"id":2}', '{"id":1,"user":{"name":"a","name":"b"}}', '{"id":-}', '\ufeff{"id":1}', '{"id":1,"x":[1}'
-]
+UNREADABLE += ['{"id":-}', '\ufeff{"id":1}', '{"id":1,"x":[1}', '{"id":"x","user":{"name":}}', '{"tags":[1,],"id":1}']
+REPEATING = ['{"id":1,"id":2}', '{"id":"x","user":{"name":"a","name":"b"}}']
 DOCS = "doc_id BIGINT, received_at TIMESTAMP_NTZ, doc STRING"
 
 
@@ -32,6 +31,52 @@ def test_every_operator_finds_the_same_documents_unreadable(frame):
     assert json_shape.leaf_values(docs, "doc").isEmpty()
 
 
+def test_the_last_of_repeated_members_counts_unless_a_schema_is_being_discovered(frame):
+    docs = frame("doc STRING", REPEATING)
+    assert rows_of(parsing.parse_events(docs), "id", "user_name") == [(2, None), (None, "b")]
+    assert rows_of(parse_json(docs, "doc", "id BIGINT", strict=True), "parsed") == [(None,)] * 2
+    assert rows_of(infer_json(docs, "doc").rows) == in_order([(doc,) for doc in REPEATING])
+    assert json_shape.top_level_fields(docs, "doc").isEmpty()
+    assert json_shape.leaf_values(docs, "doc").isEmpty()
+
+
+def test_a_very_long_member_that_nobody_asked_for_is_skipped(frame):
+    starts = frame("start STRING", ['{"id":1,', '{"id":2,"user":"guest",'])
+    docs = starts.selectExpr("""concat(start, '"blob":"', repeat('x', 21000000), '","event":"e"}') AS doc""")
+    assert rows_of(parsing.parse_events(docs), "id", "event") == [(1, "e"), (2, "e")]
+    assert rows_of(parsing.envelope(docs), "id") == [("1",), ("2",)]
+    assert rows_of(parsing.flatten_audited(docs), "id", "_error") == [(1, None), (None, "user is not an object")]
+    messages = docs.selectExpr("binary('k') AS key", "binary(doc) AS value")
+    assert rows_of(decode_messages(messages, "id BIGINT, user INT"), "id") == [(1,), (2,)]
+    # Discovery has to read every value, which Spark's parser refuses at that length.
+    assert json_shape.top_level_fields(docs, "doc").isEmpty()
+
+
+def test_damaged_documents_are_readable_exactly_if_a_plain_parser_reads_them(frame):
+    whole = '{"id":1,"user":{"name":"a","x":[1,{"y":null}]},"tags":["a",2],"other":{"b":[true]},"event":"e"}'
+    chance, texts = random.Random(5), set()
+    while len(texts) < 3000:
+        at = chance.randrange(len(whole))
+        texts.add(whole[:at] + chance.choice(["", *'{}[]",:1x\\ ']) + whole[at + chance.randrange(4) :])
+
+    def is_readable(text: str) -> bool:
+        try:
+            return isinstance(json.JSONDecoder().raw_decode(text.lstrip())[0], dict)
+        except ValueError:
+            return False
+
+    parsed = parse_json(frame("doc STRING", texts), "doc", parsing.EVENT_SCHEMA, readable_column="readable")
+    assert dict(rows_of(parsed, "doc", "readable")) == {text: is_readable(text) for text in texts}
+
+
+def test_an_element_of_the_wrong_kind_affects_no_other(frame):
+    doc = '{"list":[1,"2",[3],4],"grid":[[1,"x"],"[2]",null],"by":{"a":1.5,"b":"no"},"Last":7,"last":8}'
+    schema = "list ARRAY<INT>, grid ARRAY<ARRAY<INT>>, by MAP<STRING, DOUBLE>, last INT, absent ARRAY<INT>"
+    assert rows_of(parse_json(frame("doc STRING", [doc]), "doc", schema), "parsed.*") == [
+        ([1, None, None, 4], [[1, None], None, None], [("a", 1.5), ("b", None)], 8, None)
+    ]
+
+
 def test_a_member_of_the_wrong_kind_affects_no_other(frame):
     docs = frame("doc STRING", ['{"n":"1","inner":{"x":[],"y":2.5},"ok":true}', '{"n":1,"inner":7}', '{"n":2}'])
     parsed = parse_json(docs, "doc", "n INT, inner STRUCT<x: INT, y: DOUBLE>, ok BOOLEAN", "p", "readable", "conforms")
