@@ -62,10 +62,18 @@ class Layout:
     def header(self) -> str:
         return self.separator.join(self.names)
 
-    def split(self, line: str) -> str:
-        """The array of a line's fields, with any surplus left together in one more element."""
-        pattern = literal(re.escape(self.separator))
-        return f"split(coalesce({line}, ''), {pattern}, {len(self.fields) + 1})"
+    @property
+    def schema(self) -> str:
+        return ", ".join(f"{identifier(field.name)} {field.type}" for field in self.fields)
+
+    @property
+    def pattern(self) -> str:
+        """The separator as the SQL literal of a regular expression."""
+        return literal(re.escape(self.separator))
+
+    def split(self, line: str, width: str | None = None) -> str:
+        """The array of a line's fields, or of its first ``width``, with any surplus together in one more element."""
+        return f"split(coalesce({line}, ''), {self.pattern}, {width or len(self.fields)} + 1)"
 
 
 def parse_audited(
@@ -75,11 +83,15 @@ def parse_audited(
     error_column: str = "_parse_error",
     error_prefix: str = "",
     fault_column: str | None = None,
+    positions_column: str | None = None,
 ) -> DataFrame:
     """Add the layout's fields to each row. No line fails the job.
 
     A bad line gets its fields' fallbacks and a message about its first fault in ``error_column``,
     which is null for good lines. ``fault_column`` names the field at fault, or ``FIELD_COUNT``.
+
+    ``positions_column`` holds for each row where, from 1, the layout's fields stand in its line, which
+    must reach the greatest of them. Faults are still looked for in the layout's order.
     """
     added = {}
     for i, field in enumerate(layout.fields):
@@ -95,7 +107,7 @@ def parse_audited(
     if fault_column:
         faults = ", ".join(map(literal, [*layout.names, FIELD_COUNT]))
         added[fault_column] = f"get(array({faults}), _fault)"
-    return _parse(lines, layout, column).selectExpr(*_select_list(lines, added))
+    return _parse(lines, layout, column, positions_column).selectExpr(*_select_list(lines, added))
 
 
 def parse_strict(lines: DataFrame, layout: Layout, column: str = "line") -> DataFrame:
@@ -118,14 +130,18 @@ def parse_strict(lines: DataFrame, layout: Layout, column: str = "line") -> Data
     )
 
 
-def _parse(lines: DataFrame, layout: Layout, column: str) -> DataFrame:
-    """Add each field's trimmed text and value, and the index of the first field at fault."""
+def _parse(lines: DataFrame, layout: Layout, column: str, positions_column: str | None = None) -> DataFrame:
+    """Add each field's raw text, trimmed text and value, and the index of the first field at fault."""
     count = len(layout.fields)
+    width, indices = str(count), range(count)
+    if positions_column:
+        positions = identifier(positions_column)
+        width, indices = f"array_max({positions})", [f"{positions}[{i}] - 1" for i in indices]
     tokens, values = [], []
-    faults = [(f"size(_parts) < {count}", str(count))]
+    faults = [("size(_parts) < _width", str(count))]
     for i, field in enumerate(layout.fields):
         token = f"_token{i}"
-        tokens.append(f"{text.trimmed(f'get(_parts, {i})')} AS {token}")
+        tokens.append(f"{text.trimmed(f'_raw{i}')} AS {token}")
         if field.type != "string":
             value = text.typed(token, field.type)
         else:
@@ -136,7 +152,8 @@ def _parse(lines: DataFrame, layout: Layout, column: str) -> DataFrame:
         elif field.type != "string":
             faults.append((f"_value{i} IS NULL AND {token} != ''", str(i)))
     return (
-        lines.selectExpr("*", f"{layout.split(identifier(column))} AS _parts")
+        lines.selectExpr("*", f"{width} AS _width", f"{layout.split(identifier(column), width)} AS _parts")
+        .selectExpr("*", *(f"get(_parts, {index}) AS _raw{i}" for i, index in enumerate(indices)))
         .selectExpr("*", *tokens)
         .selectExpr("*", *values)
         .selectExpr("*", f"{once(case(faults))} AS _fault")
@@ -144,7 +161,6 @@ def _parse(lines: DataFrame, layout: Layout, column: str) -> DataFrame:
 
 
 def _message(layout: Layout) -> str:
-    count = len(layout.fields)
     messages = []
     for i, field in enumerate(layout.fields):
         if field.type == "string" and field.blank is not Blank.ERROR:
@@ -155,9 +171,10 @@ def _message(layout: Layout) -> str:
             wording = BAD_NUMBER
         else:
             wording = f"invalid {field.type} for {field.name}: "
-        shown = f"get(_parts, {i})" if layout.quote_padding else f"_token{i}"
+        shown = f"_raw{i}" if layout.quote_padding else f"_token{i}"
         messages.append((f"_fault = {i}", f"concat({literal(wording)}, chr(39), {shown}, chr(39))"))
-    return case(messages, f"concat({literal(TOO_FEW_FIELDS.format(count))}, size(_parts))")
+    before, after = map(literal, TOO_FEW_FIELDS.split("{}"))
+    return case(messages, f"concat({before}, _width, {after}, size(_parts))")
 
 
 def _select_list(lines: DataFrame, added: dict[str, str]) -> list[str]:

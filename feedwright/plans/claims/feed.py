@@ -1,6 +1,7 @@
 """What a claim line means: its layout, its business rules and the columns derived from it."""
 
 import datetime
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from feedwright.functions.text import matches
 from feedwright.operators.delimited import Blank, Field, Layout, parse_audited
 from feedwright.operators.derive import Tiers, with_audit_columns, with_date, with_tier
+from feedwright.operators.headers import POSITIONS, bind_by_header
 from feedwright.operators.quality import Rule, check_rules
 from feedwright.sources.text import drop_header, find_header
 
@@ -57,6 +59,13 @@ def validate(lines: DataFrame, fault_column: str | None = None) -> DataFrame:
     return check_rules(parse(lines, fault_column), RULES, ERRORS)
 
 
+def validate_by_header(lines: DataFrame, file: str = "file_name", order: Sequence[str] = ("line_no",)) -> DataFrame:
+    """Like ``validate``, with the fields read from where the header in force puts them. Headers give no row."""
+    bound = bind_by_header(lines, LAYOUT, file, order)
+    parsed = parse_audited(bound, LAYOUT, "line", ERRORS, f"{PARSE_FAILURE}:", positions_column=POSITIONS)
+    return check_rules(parsed, RULES, ERRORS)
+
+
 def sample_claims(lines: DataFrame) -> DataFrame:
     """One line in a hundred, parsed: enough to tell which providers are busy."""
     return parse(lines.sample(0.01, seed=0))

@@ -4,17 +4,17 @@ import datetime
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from feedwright.functions.numbers import finite_sum
 from feedwright.functions.sql import identifier, literal, named
+from feedwright.operators.headers import POSITIONS
 from feedwright.operators.joins import lookup_join
-from feedwright.operators.quality import split_errors
+from feedwright.operators.quality import write_split
 from feedwright.plans.claims import feed, providers
-from feedwright.sinks.tables import append, append_as_laid_out, error_table, read_with_errors
-from feedwright.sources.text import drop_header, is_header, read_lines_and_header
-from feedwright.workspace import materialize
+from feedwright.sinks.tables import append, error_table, read_with_errors
+from feedwright.sources.text import drop_header, is_header, read_lines_and_header, read_numbered_lines
+from feedwright.workspace import Workspace, temporary_workspaces
 
 log = logging.getLogger(__name__)
 
@@ -38,51 +38,61 @@ def load_claim_files(
     ingested_at: datetime.datetime | None = None,
     repeats: providers.Repeats = providers.Repeats.MULTIPLY,
     replayable: bool = False,
+    by_header: bool = False,
 ) -> LoadSummary:
     """Parse, validate, derive and optionally enrich all claim files under ``input_path``.
 
     Valid claims are appended to ``output_table``, partitioned by service date. Bad lines are
-    appended to ``<output_table>_errors``, which a clean feed does not create. Each side is one pass
-    over the files, counted as it is written, and nothing is cached. Files named ``_*`` or ``.*`` are
-    skipped. Every run appends; for a folder that keeps filling, see ``ClaimStream``.
+    appended to ``<output_table>_errors``, which a clean feed does not create. The text is read and
+    parsed once, and nothing is cached. Files named ``_*`` or ``.*`` are skipped. Every run appends;
+    for a folder that keeps filling, see ``ClaimStream``.
 
     ``repeats`` says what to do about providers that the lookup lists twice. A ``replayable`` load keeps
-    each row's ``file_name``, and a ``line_id`` and the raw ``line`` of each bad one, for ``replay_errors``.
+    each row's ``file_name``, and for ``replay_errors`` gives each bad one a ``line_id``, its raw ``line`` and
+    its ``first_errors``. A load ``by_header`` takes each file's column order from its own headers, and keeps
+    each row's ``file_name``, ``line_no`` and ``header_line_no``.
     """
+    if replayable and by_header:
+        raise ValueError("A replay reads lines in the standard order, so a load by header cannot be replayable")
     lookup = providers.lookup_rows(spark, provider_table, repeats) if provider_table else None
-    lines, header = read_lines_and_header(spark, input_path, feed.HEADER_PREFIX)
-    rows = feed.derive(feed.validate(drop_header(lines, header)), input_path, ingested_at)
-    valid, errors = split_errors(rows if replayable else rows.drop("file_name", "line"), feed.ERRORS)
-    if replayable:
-        valid = valid.drop("line").withColumn("line_id", F.lit(None).cast("string"))
-        errors = errors.withColumn("line_id", F.expr("uuid()"))
-
-    errors = materialize(errors)
-    error_records = errors.count()
-    valid_records = _append_counted(valid, lookup, feed.sample_claims(lines), output_table, table_format)
-    if error_records:
-        enriched = errors if lookup is None else lookup_join(errors, lookup, "provider_npi")
-        append(enriched, error_table(output_table), table_format, sparse=True)
-    summary = LoadSummary(valid_records + error_records, valid_records, error_records, output_table)
+    if by_header:
+        judged = feed.validate_by_header(read_numbered_lines(spark, input_path), "file_path")
+        judged = judged.drop("file_path", "line", POSITIONS)
+    else:
+        judged = feed.validate(drop_header(*read_lines_and_header(spark, input_path, feed.HEADER_PREFIX)))
+        judged = _with_replay_columns(judged) if replayable else judged.drop("file_name", "line")
+    summary = store_claims(feed.derive(judged, input_path, ingested_at), output_table, table_format, lookup)
     log.info("Loaded %s: %s", input_path, summary)
     return summary
 
 
-def _append_counted(
-    claims: DataFrame, lookup: DataFrame | None, typical: DataFrame, table: str, table_format: str
-) -> int:
-    """Enrich and append claims, and return their number before the lookup multiplied any."""
-    if lookup is None:
-        claims = claims.withColumn("_match", F.lit(1))
-    else:
-        number = "row_number() OVER (PARTITION BY provider_npi ORDER BY provider_name) AS _match"
-        numbered = materialize(lookup.where("provider_npi IS NOT NULL").selectExpr("*", number))
-        claims = lookup_join(claims, numbered, "provider_npi", typical_rows=typical)
-    # Observed after the last shuffle, a task that has to run again is still counted once.
-    written = Observation()
-    counted = claims.hint("rebalance", feed.SERVICE_DAY).observe(written, *named(n="count_if(coalesce(_match, 1) = 1)"))
-    append_as_laid_out(counted.drop("_match"), table, table_format, [feed.SERVICE_DAY])
-    return written.get.get("n", 0)
+def load_lines_by_header(lines: DataFrame, output_table: str) -> LoadSummary:
+    """Like a load ``by_header``, for a table of claim lines. Rows keep the ``positions`` that they were read from."""
+    judged = feed.validate_by_header(lines, order=("line_no", "line_id")).drop("header_line_id")
+    return store_claims(feed.classify(feed.keep_text_of_errors(judged)), output_table)
+
+
+def store_claims(
+    judged: DataFrame, table: str, table_format: str = "parquet", lookup: DataFrame | None = None
+) -> LoadSummary:
+    """Enrich classified rows, and append the valid ones to ``table`` and any others to its error table.
+
+    ``judged`` is computed once, into a columnar copy in shared storage that is removed at the end. The counts
+    are those of that copy's committed files, so no retried task can add to them.
+    """
+    with temporary_workspaces():
+        sides = write_split(judged, feed.ERRORS, Workspace(judged.sparkSession).path("judged"))
+        valid_records, error_records = (side.count() for side in sides)
+        valid, errors = (side if lookup is None else lookup_join(side, lookup, "provider_npi") for side in sides)
+        append_claims(valid, table, table_format)
+        if error_records:
+            append(errors, error_table(table), table_format, sparse=True)
+    return LoadSummary(valid_records + error_records, valid_records, error_records, table)
+
+
+def _with_replay_columns(judged: DataFrame) -> DataFrame:
+    identity = f"IF({feed.ERRORS} IS NULL, NULL, uuid()) AS line_id"
+    return feed.keep_text_of_errors(judged).selectExpr("*", identity, f"{feed.ERRORS} AS first_errors")
 
 
 def append_claims(claims: DataFrame, table: str, table_format: str = "parquet") -> None:

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwright.functions.numbers import finite_sum
-from feedwright.functions.sql import named
+from feedwright.functions.sql import case, named
 from feedwright.operators.joins import lookup_join, same_keys
 from feedwright.operators.quality import split_errors
 from feedwright.plans.claims import feed, providers
 from feedwright.plans.claims.load import append_claims, service_days
 from feedwright.plans.claims.repairs import repair_lines
 from feedwright.sinks import revisions
-from feedwright.sinks.tables import append, append_missing, error_table
+from feedwright.sinks.tables import append, append_missing, error_table, read_with_errors
 from feedwright.workspace import cached, checkpoint, materialize
 
 
@@ -85,13 +85,28 @@ def replay_errors(
     provider_table: str | None = None,
     repeats: providers.Repeats = providers.Repeats.MULTIPLY,
 ) -> DataFrame:
-    """Like ``replay_quarantine``, for the error table of a replayable ``load_claim_files`` with the same lookup."""
+    """Like ``replay_quarantine``, for the error table of a replayable ``load_claim_files`` with the same lookup.
+
+    Only the error table is read. Each raw line is repaired, then judged, derived and enriched afresh. Whether it
+    moves or stays, its row then describes the repaired line, and keeps ``line`` and ``first_errors`` as they were.
+    """
+    lookup = providers.lookup_rows(spark, provider_table, repeats) if provider_table else None
     held = spark.table(error_table(table))
-    lines = held.select("line_id", "file_name", "line", "_ingested_at", "_source_file").distinct()
-    judged = materialize(feed.validate(repair_lines(lines)))
-    claims = feed.keep_valid(judged)
-    if provider_table:
-        claims = lookup_join(claims, providers.lookup_rows(spark, provider_table, repeats), "provider_npi")
-    append_missing(claims.select(*spark.table(table).columns), table, ["line_id"], feed.SERVICE_DAY)
-    revisions.replace_rows(held.join(claims.select("line_id"), "line_id", "anti"), error_table(table))
+    if "first_errors" not in held.columns:
+        raise ValueError(f"{table} was not loaded as replayable, so its bad lines are gone")
+    if "provider_name" in held.columns and lookup is None:
+        raise ValueError(f"{table} was loaded with a provider lookup, which a replay needs as well")
+    lines = held.select("line_id", "file_name", "line", "first_errors", "_ingested_at", "_source_file").distinct()
+    repaired = feed.validate(repair_lines(lines.selectExpr("*", "line AS raw_line")))
+    judged = materialize(feed.classify(repaired).drop("line").withColumnRenamed("raw_line", "line"))
+    enriched = judged if lookup is None else lookup_join(judged, lookup, "provider_npi")
+    recovered, remaining = split_errors(enriched, feed.ERRORS)
+    append_missing(recovered.select(*spark.table(table).columns), table, ["line_id"], feed.SERVICE_DAY)
+    revisions.replace_rows(remaining.select(*held.columns), error_table(table))
     return judged.withColumn("recovered", F.col(feed.ERRORS).isNull())
+
+
+def read_with_status(spark: SparkSession, table: str) -> DataFrame:
+    """Both tables of a replayable load, with each row's ``status``: ``loaded``, ``recovered`` or ``errors``."""
+    status = case([("target = 'errors'", "'errors'"), ("first_errors IS NULL", "'loaded'")], "'recovered'")
+    return read_with_errors(spark, table).selectExpr(f"{status} AS status", "* EXCEPT (target)")

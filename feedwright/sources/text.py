@@ -1,11 +1,13 @@
 """Text files as one row per line, and the header lines among them."""
 
 from collections.abc import Sequence
-from urllib.parse import unquote, urlsplit
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedwright.functions.sql import is_in, literal
+from feedwright.functions.sql import is_in, literal, named
+from feedwright.operators.joins import lookup_join
+from feedwright.workspace import materialize
 
 # Spark reports file names URL-encoded, but with "+" standing for itself.
 _FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
@@ -25,21 +27,40 @@ def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     return with_file_names(spark.read.text(paths, recursiveFileLookup=True))
 
 
+def read_numbered_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Like ``read_lines``, with each line's ``file_path`` and its ``line_no`` there, from 1.
+
+    A task counts through the split of a file that it reads, and is then shifted by the lines of the splits
+    before it. So the text is scanned once, into shared storage, and a huge file is neither sorted nor one task.
+    """
+    split = "concat(_metadata.file_block_start, ':', _metadata.file_path) AS split"
+    text = spark.read.text(paths, recursiveFileLookup=True)
+    places = ("_metadata.file_path", "_metadata.file_block_start", split, "monotonically_increasing_id() AS place")
+    lines = materialize(text.selectExpr(f"{_FILE_NAME} AS file_name", "value AS line", *places))
+    splits = lines.groupBy("split", "file_path", "file_block_start").agg(*named(size="count(*)", last="max(place)"))
+    shift = "sum(size) OVER (PARTITION BY file_path ORDER BY file_block_start) - last AS shift"
+    numbered = lookup_join(lines, materialize(splits.selectExpr("split", shift)), "split")
+    return numbered.selectExpr("file_path", "file_name", "place + shift AS line_no", "line")
+
+
 def read_lines_and_header(
     spark: SparkSession, paths: str | list[str], header_prefix: str
 ) -> tuple[DataFrame, str | None]:
     """Like ``read_lines``, also returning the feed's first line if it starts like a header.
 
-    The first line is that of the non-empty file with the least name. Only that line is fetched.
+    The first line is that of the non-empty file with the least name. That file is found from the sizes in the
+    listing, however many empty ones precede it, and only its first line is fetched.
     """
     text = spark.read.text(paths, recursiveFileLookup=True)
-    files = (urlsplit(uri).path for uri in text.inputFiles())
-    for path in sorted(files, key=lambda path: (unquote(path.rpartition("/")[2]), path)):
-        first = text.where(
-            f"endswith(_metadata.file_path, {literal(path)}) AND _metadata.file_block_start = 0"
-        ).first()
-        if first is not None:
-            return with_file_names(text), _header(first.value, header_prefix)
+    openings = text.where("_metadata.file_block_start = 0")
+    sized = spark.read.load(paths, "binaryFile", recursiveFileLookup=True).where("length > 0")
+    # A file may have bytes but no line, if it is compressed or only a byte order mark. Then the lines must tell.
+    for files in (sized, openings):
+        least = files.selectExpr(f"min(struct({_FILE_NAME}, _metadata.file_path)).file_path").first()[0]
+        if least is None:
+            break
+        if first := openings.where(f"endswith(_metadata.file_path, {literal(urlsplit(least).path)})").take(1):
+            return with_file_names(text), _header(first[0].value, header_prefix)
     return with_file_names(text), None
 
 

@@ -59,6 +59,16 @@ _BAD_CLAIMS = [
 _OTHER_DATES = ["13/01/2024", "01/02/2024", "02/02/2024", "2024-1-5 10:00:00", "20240230", "20240229", "1/1/0000"]
 # One digit off, two digits swapped, far from any listed id, and one digit from a listed id on either side.
 _MISTYPED_IDS = ["1234567993", "2134567893", "5555555555", "1234567891"]
+_REORDERED = [
+    " Amount\xa0|note|SERVICE_DATE|claim_id|procedure_code|note|provider_npi|patient_id|more",
+    "7.5|x|2024-01-15|H1|99213|y|1234567893|12",
+    "7.5|x|2024-01-15|H2|99213|y|1234567893",
+    "oops|x|2024-01-15|H3|99213|y|1234567893|oops",
+    HEADER + "|amount",
+    HEADER.replace("i", "\u0130"),
+    HEADER,
+    "H4|12|1234567893|99213|8|2024-01-15",
+]
 # Name, sender, arrival, first line number, step between numbers, lines.
 _CLAIM_FILES = [
     ("a 1.txt", 1, JANUARY, 1, 1, [HEADER, *_GOOD_CLAIMS, HEADER, *_BAD_CLAIMS, ""]),
@@ -72,6 +82,8 @@ _CLAIM_FILES = [
     ("i.txt", 6, FEBRUARY, 1, 1, ["F1|1|||1|01/02/2024", "TRAILER|1", "F2|1|||1|02/02/2024", "TRAILER;2"]),
     ("j.txt", 7, FEBRUARY, 1, 1, [*(f"G1|1|{npi}||1|01/1{npi[0]}/2024" for npi in _MISTYPED_IDS), "TRAILER|0"]),
     ("k.txt", 3, FEBRUARY, 1, 1, ["TRAILER|many", *["broken"] * 20]),
+    ("l.txt", 8, FEBRUARY, 1, 1, ["H0|12|||7|2024-01-15", *_REORDERED]),
+    ("m.txt", -9, FEBRUARY, 1, 2, _REORDERED),
 ]
 _CLAIM_LINES = [
     (name, first + i * step, sender, arrival, line)
@@ -149,6 +161,13 @@ _DOCS = {
         '"payload":{"goods":[{"sku":"a"},{"SKU":1,"parts":[[],[1,2.5]]}],"via":{"via":{"via":{"action":"deep"}}}}}',
         '{"rank":1.5,"metadata":{"timestamp":"2024-02-30","source":null},"payload":{"action":" tap "}}',
     ],
+    26: [
+        '{"event":"Buy","payload":{"goods":[7,{"sku":20.0,"qty":2},null,[{"sku":"x"}],{"qty":"3"}]},"tags":["a"],"id":8}',
+        '{"event":"buy","payload":{"goods":["{\\"sku\\":\\"x\\"}",{"sku":{"b":1,"a":2},"qty":2.0},{}]},"id":9}',
+        '{"event":"buy ","payload":{"goods":"[{\\"sku\\":\\"x\\"}]"},"doc_id":"","none":{}}',
+        '{"event":"","payload":"{\\"goods\\":[{}]}","tags":["a","a"]}',
+        '{"event":"buy","payload":{"goods":[{"sku":"a","qty":1},{"sku":"a","qty":1}]},"tags":["a","b",null]}',
+    ],
     27: ['{"id":6,"event":"x","user":{"name":"ann"},"tags":["a"],"rank":"high","payload":{"goods":[7],"via":null}}'],
 }
 _EVENT_DOCS = [(datetime(2024, 1, day, 23, 30), doc) for day, docs in _DOCS.items() for doc in docs]

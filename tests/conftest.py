@@ -1,11 +1,12 @@
 import pytest
+from pyspark.sql import SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from feedwright.schemas import as_struct
 from feedwright.session import build_session
 from feedwright.workspace import Workspace
 from tests import awkward
-from tests.support import arrow_table, data_dir
+from tests.support import Stopped, arrow_table, data_dir
 
 
 @pytest.fixture(scope="session")
@@ -32,6 +33,37 @@ def workspace(spark):
     return Workspace(spark)
 
 
+@pytest.fixture
+def table(workspace):
+    return workspace.table("target")
+
+
+@pytest.fixture
+def stop_at(monkeypatch):
+    """Make every SQL statement that contains all the given texts fail, as if the job stopped there."""
+
+    def arrange(*texts: str):
+        run = SparkSession.sql
+
+        def sql(session, statement, *args, **kwargs):
+            if all(text in statement for text in texts):
+                raise Stopped
+            return run(session, statement, *args, **kwargs)
+
+        monkeypatch.setattr(SparkSession, "sql", sql)
+        return monkeypatch.undo
+
+    return arrange
+
+
+@pytest.fixture
+def small_splits(spark):
+    """Have small files read in several splits, as huge ones are."""
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 2048)
+    yield
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 @pytest.fixture
 def without_broadcasts(spark, monkeypatch):
     """Have every lookup measure too large to broadcast, as it may at full scale."""

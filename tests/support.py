@@ -2,17 +2,24 @@
 
 import math
 import os
+import uuid
+from collections import defaultdict
 from collections.abc import Callable
 from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
 
 from feedwright.sources.tables import LANDING_SCHEMAS
 
 
+class Stopped(Exception):
+    """Stands for a job that is killed."""
+
+
 def data_dir(scale: str) -> str:
     """The folder of landing tables at one scale, such as ``sf0.001``."""
     if "TEST_DATA_DIR" not in os.environ:
@@ -79,6 +86,38 @@ def rows_scanned(df: DataFrame) -> int:
     return scan.metrics().apply("numOutputRows").value()
 
 
+def files_by_partition(spark: SparkSession, table: str) -> dict[str, set[str]]:
+    """The files that a table reads, by the value that their folder spells."""
+    files = defaultdict(set)
+    for file in spark.table(table).inputFiles():
+        files[file.rsplit("/", 2)[1].partition("=")[2]].add(file)
+    return dict(files)
+
+
+def jobs_run(spark: SparkSession, action: Callable) -> int:
+    """How many Spark jobs a call starts."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setJobGroup(group, "counted")
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
+def failing_once(df: DataFrame) -> DataFrame:
+    """The same rows, from tasks whose first attempt fails after it has passed some of them on."""
+
+    def relay(batches):
+        for batch in batches:
+            yield batch
+            if TaskContext.get().attemptNumber() == 0:
+                raise OSError("This task's executor is lost")
+
+    return df.mapInArrow(relay, df.schema)
+
+
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     return in_order(list(zip(*(column.to_pylist() for column in table.columns))))
 

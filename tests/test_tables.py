@@ -6,8 +6,6 @@ from pathlib import Path
 from urllib.parse import urlsplit
 
 import pytest
-from pyspark import TaskContext
-from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from feedwright.operators.joins import MAX_BROADCAST_BYTES
@@ -18,38 +16,11 @@ from feedwright.sinks.tables import append, append_missing, error_table, read_wi
 from feedwright.sources.tables import LANDING_SCHEMAS, read_landing
 from feedwright.sources.text import read_lines_and_header
 from tests.awkward import HEADER, JANUARY
-from tests.support import in_order, rows_of, rows_scanned
+from tests.support import Stopped, failing_once, in_order, rows_of, rows_scanned
 
 DAYS = [datetime.date(2024, 1, day) for day in (1, 2, 3, 4)]
 
 
-class Stopped(Exception):
-    pass
-
-
-@pytest.fixture
-def stop_at(monkeypatch):
-    """Make every SQL statement that contains all the given texts fail, as if the job stopped there."""
-
-    def arrange(*texts: str):
-        run = SparkSession.sql
-
-        def sql(session, statement, *args, **kwargs):
-            if all(text in statement for text in texts):
-                raise Stopped
-            return run(session, statement, *args, **kwargs)
-
-        monkeypatch.setattr(SparkSession, "sql", sql)
-        return monkeypatch.undo
-
-    return arrange
-
-
-@pytest.fixture
-def table(workspace):
-    return workspace.table("target")
-
-
 def test_the_header_is_the_first_line_of_the_least_file_that_has_one(spark, tmp_path):
     (tmp_path / "z").mkdir()
     (tmp_path / "z" / "0.txt").write_text("")
@@ -312,14 +283,8 @@ def test_after_any_replay_each_line_is_in_exactly_one_table(spark, datasets, wor
 
 
 def test_tasks_that_fail_midway_and_are_retried_store_each_line_once(spark, datasets, workspace, table):
-    def fail_once(batches):
-        for batch in batches:
-            yield batch
-            if TaskContext.get().attemptNumber() == 0:
-                raise OSError("This task's executor is lost")
-
     lines = read_landing(spark, datasets["awkward"], "claim_lines")
-    flaky = lines.repartition(3).mapInArrow(fail_once, lines.schema)
+    flaky = failing_once(lines.repartition(3))
     upkeep.load_with_quarantine(flaky, table, workspace.table("held"))
     stored = spark.table(table).select("line_id").union(spark.table(workspace.table("held")).select("line_id"))
     assert rows_of(stored) == rows_of(feed.data_lines(lines), "line_id")
