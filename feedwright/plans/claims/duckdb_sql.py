@@ -5,17 +5,17 @@ from feedwright.plans.duckdb_terms import ascii_upper, day, finite_total, inferr
 FIELDS = "claim_id, patient_id, provider_npi, procedure_code, amount, service_date"
 
 
-def judged(source: str, name: str = "judged") -> str:
-    """Table expressions that parse and validate the column ``line`` of ``source`` into ``name``."""
+def judged(source: str, name: str = "judged", places: str = "[1, 2, 3, 4, 5, 6]") -> str:
+    """Table expressions that parse the fields at ``places`` of each ``line`` of ``source`` and validate them."""
     return f"""
 {name}_fields AS (
     SELECT *, len(string_split(line, '|')) AS width,
-           list_transform(string_split(line, '|'), lambda raw: {trim("raw")}) AS f
+           list_transform(list_select(string_split(line, '|'), {places}), lambda raw: {trim("raw")}) AS f
     FROM {source}
 ),
 {name}_failures AS (
     SELECT *, {whole("f[2]", "BIGINT")} AS patient, {number("f[5]")} AS money,
-           CASE WHEN width < 6 THEN 'Expected 6 fields, got ' || width
+           CASE WHEN width < list_max({places}) THEN 'Expected ' || list_max({places}) || ' fields, got ' || width
                 WHEN patient IS NULL THEN 'invalid literal for int() with base 10: ''' || f[2] || ''''
                 WHEN money IS NULL THEN 'could not convert string to float: ''' || f[5] || ''''
            END AS failure
@@ -248,7 +248,7 @@ SELECT service_date_parsed, amount_tier, count(*) AS claim_count, {finite_total(
 FROM valid WHERE service_date_parsed BETWEEN '2024-01-15' AND '2024-01-21'
 GROUP BY service_date_parsed, amount_tier"""
 
-REPLAYED_QUARANTINE = f"""{WITH_CLAIMS},
+WITH_RETRIED = f"""{WITH_CLAIMS},
 held AS (
     SELECT line_id, IF(contains(line, '|'), line, replace(line, ';', '|')) AS piped,
            list_transform(string_split(piped, '|'), lambda raw: {trim("raw")}) AS p
@@ -260,7 +260,9 @@ repaired AS (
         regexp_replace(p[5], '^[$]', ''), p[6])) AS line
     FROM held
 ),
-{judged("repaired", "retried")}
+{judged("repaired", "retried")}"""
+
+REPLAYED_QUARANTINE = f"""{WITH_RETRIED}
 SELECT line_id, _parse_errors IS NULL AS recovered, {FIELDS}, _parse_errors FROM retried"""
 
 RECONCILED_LEDGER = f"""{WITH_CLAIMS},
@@ -296,3 +298,39 @@ FROM (
     SELECT patient_id, true AS is_feed, amount, service_date_parsed AS served FROM valid
     UNION ALL SELECT patient_id, false, amount, service_date FROM claim_ledger
 ) GROUP BY patient_id"""
+
+MIGRATED_LEDGER = """
+WITH checked AS (
+    SELECT *, try_cast(printf('%.2f', amount) AS DECIMAL(7, 2)) AS exact_amount,
+           concat_ws(',',
+               IF(amount IS DISTINCT FROM exact_amount::VARCHAR::DOUBLE, 'amount', NULL),
+               IF(service_date IS NULL, 'service_date', NULL)
+           ) AS faults
+    FROM claim_ledger
+)
+SELECT claim_id, 'migrated' AS target, patient_id::VARCHAR AS patient_id, provider_npi AS npi, procedure_code,
+       exact_amount AS amount, service_date, NULL::VARCHAR AS currency
+FROM checked WHERE faults = ''
+UNION ALL BY NAME
+SELECT claim_id, 'held' AS target, faults AS failed_fields, amount AS held_amount FROM checked WHERE faults <> ''"""
+
+PROVIDER_VERSIONS = f"""
+WITH states AS (
+    SELECT * FROM providers WHERE npi IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY npi, updated_at ORDER BY name NULLS LAST, specialty NULLS LAST) = 1
+),
+changes AS (
+    SELECT * FROM states WINDOW w AS (PARTITION BY npi ORDER BY updated_at NULLS FIRST)
+    QUALIFY row_number() OVER w = 1 OR name IS DISTINCT FROM lag(name) OVER w
+         OR specialty IS DISTINCT FROM lag(specialty) OVER w
+),
+history AS (
+    SELECT npi, (row_number() OVER w)::INT AS version, name, specialty, updated_at AS valid_from,
+           lead(updated_at) OVER w AS valid_to
+    FROM changes WINDOW w AS (PARTITION BY npi ORDER BY updated_at NULLS FIRST)
+)
+SELECT history.*, count(claim_id) AS claim_count, {finite_total("amount")} AS total_amount
+FROM history LEFT JOIN claim_ledger ON npi = provider_npi
+    AND service_date::TIMESTAMP >= coalesce(valid_from, '-infinity')
+    AND service_date::TIMESTAMP < coalesce(valid_to, 'infinity')
+GROUP BY ALL"""

@@ -17,6 +17,13 @@ CLAIM_VALUES = ("patient_id", "provider_npi", "procedure_code", "amount", "servi
 CHANGE = "change"
 NEEDS_ID = Rule("MISSING_CLAIM_ID", "claim_id = ''")
 
+# The ledger's successor, with exact amounts and required dates, and the columns that it names differently.
+EXACT_SCHEMA = (
+    "claim_id STRING NOT NULL, patient_id STRING NOT NULL, npi STRING, procedure_code STRING,"
+    " amount DECIMAL(7,2), service_date DATE NOT NULL, currency STRING"
+)
+EXACT_RENAMES = {"provider_npi": "npi"}
+
 
 def as_ledger_rows(claims: DataFrame, *also: str) -> DataFrame:
     """Valid claims in the ledger's columns, loaded at the time they arrived."""

@@ -12,11 +12,13 @@ from feedwright.plans.claims import (
     ledger,
     load,
     models,
+    provider_history,
     providers,
     repairs,
     reports,
     upkeep,
 )
+from feedwright.sinks.migration import Migration
 from feedwright.sinks.tables import append
 from feedwright.sources.tables import read_landing
 from feedwright.workspace import Workspace
@@ -179,6 +181,25 @@ def merged_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(table)
 
 
+def migrated_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move a stored copy of the ledger to exact amounts and required dates, and show which claims were held back."""
+    table = Workspace(spark).table("ledger")
+    append(_ledger(spark, data_dir), table)
+    held_table = Migration(spark, table, ledger.EXACT_SCHEMA, ledger.EXACT_RENAMES).run()
+    migrated = spark.table(table).selectExpr("claim_id", "'migrated' AS target", "* EXCEPT (claim_id)")
+    held = spark.table(held_table).selectExpr("claim_id", "'held' AS target", "failed_fields", "amount AS held_amount")
+    return migrated.unionByName(held, allowMissingColumns=True)
+
+
+def provider_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each version of each provider, with its period and the booked claims that were served in it."""
+    workspace = Workspace(spark)
+    history, attributed = workspace.table("provider_history"), workspace.table("attributed_claims")
+    provider_history.store_history(_providers(spark, data_dir), history)
+    append(provider_history.attribute_claims(_ledger(spark, data_dir), history), attributed)
+    return provider_history.totals_per_version(spark, history, attributed)
+
+
 def patient_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store feed and ledger by patient, and combine them into one row per patient."""
     workspace = Workspace(spark)

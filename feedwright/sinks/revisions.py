@@ -8,7 +8,6 @@ job may remove. Such a table has one writer at a time, and is read by its name,
 """
 
 import itertools
-import json
 import uuid
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -24,7 +23,7 @@ from feedwright.functions.sql import case, identifier, is_in, literal, named
 from feedwright.operators.joins import MAX_BROADCAST_BYTES, lookup_join, same_keys, size_in_bytes
 from feedwright.operators.ordering import latest
 from feedwright.schemas import compare_schemas
-from feedwright.sinks.tables import NULL_PARTITION, values_of
+from feedwright.sinks.tables import NULL_PARTITION, create_empty, describe, values_of
 from feedwright.workspace import checkpoint
 
 TARGET_FILE_BYTES = 128 * 2**20
@@ -42,6 +41,12 @@ def replace_rows(df: DataFrame, table: str) -> None:
     target.switch_to(df)
 
 
+def create_or_replace(df: DataFrame, table: str) -> None:
+    """Like ``replace_rows``, for a Parquet table that is created if it does not exist."""
+    create_empty(df, table)
+    replace_rows(df, table)
+
+
 def replace_partitions(df: DataFrame, table: str, scope: str) -> None:
     """Make ``df`` the content of the partitions that meet the SQL condition ``scope``.
 
@@ -148,6 +153,16 @@ def superseded_files(spark: SparkSession, table: str) -> list[str]:
     return sorted(files - set(spark.table(table).inputFiles()))
 
 
+def partition_column(spark: SparkSession, table: str) -> str | None:
+    """The column by which a table is partitioned, if any. A table that cannot be revised is refused."""
+    return _Table.describe(spark, table).partition
+
+
+def home_folder(details: dict) -> str:
+    """The folder that a table had before any revision, from its description."""
+    return details["location"].partition(_REVISIONS)[0]
+
+
 @dataclass(frozen=True)
 class _Table:
     """A table as the catalog describes it. ``home`` is its folder before any revision."""
@@ -161,8 +176,7 @@ class _Table:
 
     @classmethod
     def describe(cls, spark: SparkSession, name: str, partitioned: bool = False) -> "_Table":
-        spark.catalog.refreshTable(name)
-        details = json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").first()[0])
+        details = describe(spark, name)
         schema, partitions = spark.table(name).schema, details.get("partition_columns", [])
         file_format = details.get("provider", "").lower()
         if file_format not in _FORMATS or "bucket_columns" in details:
@@ -172,8 +186,7 @@ class _Table:
         kinds = [schema[column].dataType for column in partitions]
         if len(kinds) > 1 or not all(isinstance(kind, (DateType, IntegralType)) for kind in kinds):
             raise ValueError(f"{name} may be partitioned by at most one date or integer column")
-        home = details["location"].partition(_REVISIONS)[0]
-        return cls(spark, name, schema, file_format, home, partitions[0] if partitions else None)
+        return cls(spark, name, schema, file_format, home_folder(details), partitions[0] if partitions else None)
 
     def switch_to(self, rows: DataFrame, scope: str = "FALSE") -> None:
         """Write ``rows`` as a revision, then point at it their partitions and all others in ``scope``."""

@@ -1,5 +1,6 @@
 """Appending to catalog tables. A table is created by the first append that names it."""
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,12 @@ def error_table(table: str) -> str:
     return sibling(table, "errors")
 
 
+def describe(spark: SparkSession, table: str) -> dict:
+    """What the catalog holds on a table just now, such as its ``provider`` and ``location``."""
+    spark.catalog.refreshTable(table)
+    return json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {table} AS JSON").first()[0])
+
+
 def append(
     df: DataFrame,
     table: str,
