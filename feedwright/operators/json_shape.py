@@ -1,13 +1,15 @@
 """What JSON documents hold, found without a schema: their fields, paths and leaves.
 
 Top-level fields come from Spark's variant functions. SQL has no recursion over a value, so the
-two operators that reach any depth walk the documents in Python, one Arrow batch at a time.
+operators that reach any depth walk the documents in Python, one Arrow batch at a time.
 """
 
 import json
 import json.scanner
 import sys
+from collections import Counter
 from collections.abc import Iterator, Sequence
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -84,14 +86,25 @@ def list_paths(kinds: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return listed.join(hidden.alias("hidden"), same_keys("listed", "hidden", [*by, "steps"]), "anti")
 
 
-def name_paths(types: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def name_paths(types: DataFrame, by: Sequence[str] = (), **extra: str) -> DataFrame:
     """Spell each path as text, such as ``payload.goods[].sku``.
 
     A member name with a dot can spell like a nested path; the types of the two are then merged.
+    ``extra`` names further aggregates over the paths of one spelling.
     """
     path = "substring(concat_ws('', transform(steps, step -> coalesce('.' || step, '[]'))), 2)"
-    spelled = types.selectExpr(*by, f"{path} AS path", "data_type")
-    return spelled.groupBy(*by, "path").agg(*named(data_type=merged_kind("data_type")))
+    spelled = types.selectExpr("*", f"{path} AS path")
+    return spelled.groupBy(*by, "path").agg(*named(data_type=merged_kind("data_type"), **extra))
+
+
+def count_values(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
+    """The ``value_count`` of non-null values at each path, as ``steps``, that has any. Elements count one by one.
+
+    The empty path counts the readable documents.
+    """
+    counts = _with_columns(df, by, "steps ARRAY<STRING>, n BIGINT")
+    seen = df.select(*by, column).mapInArrow(_value_counts, counts)
+    return seen.groupBy(*by, "steps").agg(*named(value_count="sum(n)"))
 
 
 def leaf_values(df: DataFrame, column: str, keep: Sequence[str] = ()) -> DataFrame:
@@ -197,6 +210,25 @@ def _record_kinds(document: dict, tree: tuple[set, dict]) -> None:
             pending.extend([(element, elements) for element in value])
 
 
+def _value_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        groups = list(zip(*(key.to_pylist() for key in batch.columns[:-1]))) or [()] * batch.num_rows
+        first_rows, counts = {}, Counter()
+        for row, document in _readable_documents(batch):
+            first, pending = first_rows.setdefault(groups[row], row), [((), document)]
+            while pending:
+                path, value = pending.pop()
+                if value is not None:
+                    counts[first, path] += 1
+                if type(value) is dict:
+                    pending.extend([((*path, name), member) for name, member in value.items()])
+                elif type(value) is list:
+                    pending.extend([((*path, None), element) for element in value])
+        offsets = pa.array(accumulate((len(path) for _, path in counts), initial=0), pa.int32())
+        paths = pa.ListArray.from_arrays(offsets, _text_array([step for _, path in counts for step in path]))
+        yield _beside(batch, [row for row, _ in counts], steps=paths, n=pa.array(counts.values(), pa.int64()))
+
+
 def _leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows, paths, values = [], [], []

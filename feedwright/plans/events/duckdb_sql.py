@@ -140,3 +140,36 @@ SELECT user_tier,
        tag, count(DISTINCT doc_id) AS doc_count, count(DISTINCT user_name) AS user_count
 FROM (SELECT *, unnest(tags) AS tag FROM events) WHERE tag IS NOT NULL
 GROUP BY user_tier, tag QUALIFY position <= 10"""
+
+RELATED_TABLES = f"""{WITH_EVENTS},
+goods AS (
+    SELECT doc_id, g.key::INT AS position, g.value
+    FROM docs, json_each(IF(json_type(j, '$.payload.goods') = 'ARRAY', j -> '$.payload.goods', NULL)) AS g
+)
+SELECT 'events' AS target, doc_id, NULL::INT AS position, id, event, user_name, user_tier FROM events WHERE j IS NOT NULL
+UNION ALL BY NAME
+SELECT 'tags' AS target, doc_id, (generate_subscripts(tags, 1) - 1)::INT AS position, unnest(tags) AS tag FROM events
+UNION ALL BY NAME
+SELECT 'goods' AS target, doc_id, position, value ->> '$.sku' AS sku, {bigint("(value -> '$.qty')")} AS qty FROM goods
+UNION ALL BY NAME
+SELECT 'errors' AS target, doc_id, doc FROM docs WHERE j IS NULL"""
+
+TABLES_BY_TYPE = f"""{WITH_NODES},
+typed_nodes AS (
+    SELECT event, path, ancestors, {kind("value")} AS kind FROM nodes JOIN events USING (doc_id)
+    UNION ALL
+    SELECT event, path || '[]', list_append(ancestors, path), NULL
+    FROM nodes JOIN events USING (doc_id) WHERE json_type(value) = 'ARRAY'
+),
+paths AS (
+    SELECT event, path, min(ancestors) AS ancestors, {merged("kind", "string", "string")} AS data_type,
+           count(kind) AS value_count
+    FROM typed_nodes GROUP BY event, path
+),
+sizes AS (SELECT event AS event_type, count(*) AS row_count FROM events WHERE j IS NOT NULL GROUP BY event)
+SELECT event_type, path, data_type, row_count, value_count
+FROM paths AS p JOIN sizes ON event IS NOT DISTINCT FROM event_type
+WHERE NOT EXISTS (
+    SELECT 1 FROM paths AS a
+    WHERE a.event IS NOT DISTINCT FROM p.event AND a.data_type = 'string' AND list_contains(p.ancestors, a.path)
+)"""

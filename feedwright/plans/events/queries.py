@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedwright.operators import json_shape
 from feedwright.operators.quality import write_split
-from feedwright.plans.events import evolution, parsing, reports
+from feedwright.plans.events import evolution, parsing, related, reports, routing
 from feedwright.sources.tables import read_landing
 from feedwright.workspace import Workspace
 
@@ -52,6 +52,19 @@ def evolving_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.load(_docs(spark, data_dir))
 
 
+def related_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the events, their tags and their goods into linked tables, and read those back with the errors."""
+    table = Workspace(spark).table("events")
+    return related.read_event_tables(spark, table, related.load_related_tables(_texts(spark, data_dir), table))
+
+
+def tables_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load each type of event into a table with its own schema, and report how full every path is."""
+    tables = routing.TablesByType(spark, Workspace(spark).table("events"))
+    tables.load(_texts(spark, data_dir))
+    return tables.profile()
+
+
 def sampled_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's top-level fields, from a random tenth of its documents."""
     return reports.sampled_fields(_docs(spark, data_dir))
