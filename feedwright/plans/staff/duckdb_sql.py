@@ -81,3 +81,20 @@ ACCEPTED_RECORDS = f"""{_WITH_VIOLATIONS}
 SELECT record_id, batch_id, j ->> 0 AS name, try_cast(j ->> 1 AS INT) AS age, try_cast(j ->> 2 AS DOUBLE) AS salary,
        try_cast(j ->> 3 AS BOOLEAN) AS active, try_cast(j ->> 4 AS TIMESTAMP) AS created_at
 FROM arrays ANTI JOIN violations USING (batch_id)"""
+
+PARSER_CUTOVER = f"""
+WITH compared AS (
+    SELECT line_id, file_name, o.is_error AS old_fails, n._parse_error IS NOT NULL AS new_fails,
+           nullif(concat_ws(',',
+               IF(o.name IS DISTINCT FROM n.name, 'name', NULL),
+               IF(o.age IS DISTINCT FROM n.age, 'age', NULL),
+               IF(o.salary IS DISTINCT FROM n.salary, 'salary', NULL)
+           ), '') AS differing,
+           o.name AS old_name, o.age AS old_age, o.salary AS old_salary,
+           n.name AS new_name, n.age AS new_age, n.salary AS new_salary
+    FROM payroll_lines JOIN ({QUOTED_PAYROLL}) AS o USING (line_id) JOIN ({AUDITED_PAYROLL}) AS n USING (line_id)
+)
+SELECT line_id, file_name, IF(old_fails, 'newly_accepted', IF(new_fails, 'newly_rejected', 'changed')) AS change,
+       IF(change = 'changed', differing, NULL) AS changed_fields,
+       old_name, old_age, old_salary, new_name, new_age, new_salary
+FROM compared WHERE old_fails <> new_fails OR differing IS NOT NULL"""

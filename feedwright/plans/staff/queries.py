@@ -1,13 +1,18 @@
 """The staff jobs over a folder of landing tables. Jobs that store rows use a new workspace."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
+from feedwright.operators.cutover import check_cutover
 from feedwright.operators.delimited_shape import infer_layout
 from feedwright.operators.quality import write_split
 from feedwright.plans.staff import employees, files, quoted
 from feedwright.sources.tables import read_landing
 from feedwright.workspace import Workspace
 
+log = logging.getLogger(__name__)
+
 
 def audited_payroll(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every payroll line typed, or with the reason why not, stored as good rows and error rows."""
@@ -21,6 +26,14 @@ def quoted_payroll(spark: SparkSession, data_dir: str) -> DataFrame:
     return quoted.parse_quoted_payroll(_payroll(spark, data_dir).drop("file_name"))
 
 
+def parser_cutover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The payroll lines whose outcome would change if the declared layout replaced the parser for quotes."""
+    lines, folder = _payroll(spark, data_dir), Workspace(spark).path("differences")
+    cutover = check_cutover(lines, quoted.parse_payroll_line, files.PAYROLL, folder)
+    log.info("Compared the payroll parsers: %s", cutover.counts)
+    return cutover.differences.drop("line", "_old_error", "_new_error")
+
+
 def payroll_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The separator and types of the payroll files, inferred from their lines without a header."""
     return infer_layout(_payroll(spark, data_dir)).fields
