@@ -11,13 +11,17 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedwright.operators.cutover import check_cutover
 from feedwright.operators.delimited_shape import infer_layout
 from feedwright.operators.derive import with_audit_columns
-from feedwright.plans.claims import feed, ledger, load, providers, upkeep
+from feedwright.plans.claims import corrections, feed, ledger, load, provider_history, providers, upkeep
 from feedwright.plans.events.evolution import EvolvingTable, load_inferred
-from feedwright.plans.staff import files
+from feedwright.plans.events.related import EVENT_WITH_GOODS, load_related_tables
+from feedwright.plans.events.routing import TablesByType
+from feedwright.plans.staff import files, quoted
 from feedwright.session import build_session
 from feedwright.sinks import revisions
+from feedwright.sinks.migration import Migration
 from feedwright.sinks.tables import append
 from feedwright.sources.streams import stream_parquet, stream_topic
 from feedwright.sources.tables import LANDING_SCHEMAS, read_landing
@@ -75,7 +79,7 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def load_claims(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load all claim files under a path into a claims table and its error table."""
-    options = {"repeats": args.repeated_providers, "replayable": args.replayable}
+    options = {"repeats": args.repeated_providers, "replayable": args.replayable, "by_header": args.by_header}
     summary = load.load_claim_files(spark, args.input, args.table, args.format, args.provider_table, **options)
     print(json.dumps(dataclasses.asdict(summary)))
 
@@ -121,6 +125,30 @@ def replay_errors(spark: SparkSession, args: argparse.Namespace) -> None:
     judged.groupBy("recovered").count().show()
 
 
+def withdraw_files(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take the rows of files that were loaded by mistake out of a claims table and its error table."""
+    print(json.dumps(dataclasses.asdict(corrections.withdraw_files(spark, args.table, args.files))))
+
+
+def refresh_providers(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Bring the provider columns of stored claims up to date, and print how many rows changed."""
+    print(corrections.refresh_providers(spark, args.table, args.provider_table))
+
+
+def build_provider_history(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Make a table hold every version of every provider in a lookup, with its period."""
+    provider_history.store_history(spark.table(args.provider_table), args.table)
+
+
+def migrate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print how a table differs from a new schema, move it there, and name the table of rows held back."""
+    migration = Migration(spark, args.table, args.schema, dict(args.rename))
+    changes = migration.changes()
+    print(json.dumps(dataclasses.asdict(changes) | {"compatible": changes.compatible}))
+    if not args.dry_run:
+        print(migration.run())
+
+
 def compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge the small files of a partitioned table."""
     revisions.compact(spark, args.table, args.where)
@@ -144,6 +172,24 @@ def load_events(spark: SparkSession, args: argparse.Namespace) -> None:
     report.orderBy("batch_day").show(1000, truncate=False)
 
 
+def load_related(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Append the landed events to a table, and each of their arrays to a child table."""
+    print(json.dumps(load_related_tables(read_landing(spark, args.data_dir, "event_docs"), args.table, args.schema)))
+
+
+def route_events(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Split the landed events into one typed table per type, and print which holds which."""
+    tables = TablesByType(spark, args.table).load(read_landing(spark, args.data_dir, "event_docs"), args.member)
+    for entry in tables.orderBy("event_type").collect():
+        print(json.dumps(entry.asDict()))
+
+
+def compare_payroll_parsers(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store the payroll lines that the declared layout reads otherwise than the parser for quotes, and count them."""
+    cutover = check_cutover(read_lines(spark, args.input), quoted.parse_payroll_line, files.PAYROLL, args.output)
+    print(json.dumps(dataclasses.asdict(cutover.counts) | {"is_safe": cutover.counts.is_safe}))
+
+
 def load_roster(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append roster files to a table; one malformed line fails the load and adds no row."""
     append(files.read_roster(spark, args.input), args.table)
@@ -184,7 +230,9 @@ def build_parser() -> argparse.ArgumentParser:
         sub.add_argument("--format", default="parquet", help="parquet, orc, or delta if installed")
         sub.add_argument("--provider-table", help="a lookup with npi, name and specialty")
 
-    once.add_argument("--replayable", action="store_true", help="keep the raw text of bad lines for replay-errors")
+    mode = once.add_mutually_exclusive_group()
+    mode.add_argument("--replayable", action="store_true", help="keep the raw text of bad lines for replay-errors")
+    mode.add_argument("--by-header", action="store_true", help="take each file's column order from its own headers")
     replay = command(replay_errors, "--table")
     replay.add_argument("--provider-table", help="the lookup, if the table was loaded with one")
     for sub in (once, replay):
@@ -195,6 +243,16 @@ def build_parser() -> argparse.ArgumentParser:
     for option in ("--first", "--last"):
         sub.add_argument(option, required=True, type=datetime.date.fromisoformat)
 
+    sub = command(migrate, "--table", "--schema")
+    sub.add_argument("--rename", nargs=2, action="append", default=[], metavar=("OLD", "NEW"))
+    sub.add_argument("--dry-run", action="store_true", help="only print the differences")
+
+    command(withdraw_files, "--table").add_argument("files", nargs="+", metavar="FILE", help="a name without folder")
+    command(refresh_providers, "--table", "--provider-table")
+    command(build_provider_history, "--provider-table", "--table")
+    command(load_related, "--data-dir", "--table").add_argument("--schema", default=EVENT_WITH_GOODS, help="DDL text")
+    command(route_events, "--data-dir", "--table").add_argument("--member", default="event", help="names the type")
+    command(compare_payroll_parsers, "--input", "--output")
     command(compact, "--table").add_argument("--where", default="TRUE", help="a partition filter")
     command(merge_claims, "--data-dir", "--table")
     command(load_with_quarantine, "--data-dir", "--table", "--quarantine-table")

@@ -51,6 +51,41 @@ def test_a_loaded_table_can_be_compacted_and_backfilled(spark, command, datasets
     assert rows_of(spark.table(table), "claim_id") == [("A1",), ("A2",), ("K1",), ("K1",)]
 
 
+def test_a_table_loaded_by_header_can_be_refreshed_withdrawn_from_and_migrated(spark, command, workspace, tmp_path):
+    def lookup(name: str) -> list[str]:
+        row = f"SELECT '1111111111' AS npi, '{name}' AS name, 'x' AS specialty, localtimestamp() AS updated_at"
+        return ["--provider-table", workspace.register(name, spark.sql(row))]
+
+    target = ["--table", workspace.table("claims")]
+    for name in "ab":
+        (tmp_path / name).write_text(f"extra|{awkward.HEADER}\n|{name}|1|1111111111||5|2024-01-01\nbad\n")
+    command("load-claims", "--input", tmp_path, *target, *lookup("old"), "--by-header")
+    assert command("refresh-providers", *target, *lookup("new")) == "2\n"
+    assert json.loads(command("withdraw-files", *target, "a")) == {"valid_records": 1, "error_records": 1}
+    migration = ["migrate", *target, "--schema", "claim_id STRING, who STRING", "--rename", "provider_name", "who"]
+    assert not json.loads(command(*migration, "--dry-run"))["compatible"]
+    command(*migration)
+    assert rows_of(spark.table(target[1])) == [("b", "new")]
+    command("build-provider-history", *lookup("only"), "--table", workspace.table("history"))
+    assert rows_of(spark.table(workspace.table("history")), "version", "name") == [(1, "only")]
+
+
+def test_events_are_loaded_into_related_tables_and_by_type(spark, command, workspace, tmp_path):
+    awkward.write_tables(tmp_path, {"event_docs": [(1, awkward.JANUARY, '{"kind":"a","list":[1,2]}')]})
+    options = ["--data-dir", tmp_path, "--table"]
+    children = json.loads(command("load-related", *options, workspace.table("flat"), "--schema", "list ARRAY<INT>"))
+    assert rows_of(spark.table(children["list"])) == [(1, 0, 1), (1, 1, 2)]
+    route = json.loads(command("route-events", *options, workspace.table("typed"), "--member", "kind"))
+    assert route["event_type"] == "a" and rows_of(spark.table(route["table_name"])) == [(1, "a", [1, 2])]
+
+
+def test_parsers_are_compared_on_files(command, tmp_path):
+    (tmp_path / "pay.csv").write_text('ann,1,2\n"bob",1,2\n')
+    options = ["--input", tmp_path / "pay.csv", "--output", tmp_path / "differences"]
+    counts = json.loads(command("compare-payroll-parsers", *options))
+    assert (counts["compared"], counts["changed"], counts["is_safe"]) == (2, 1, False)
+
+
 def test_a_stream_takes_what_has_landed_and_stops(spark, command, workspace, tmp_path):
     (tmp_path / "inbox").mkdir()
     awkward.write_tables(tmp_path / "inbox", {"event_docs": awkward.TABLES["event_docs"]})
