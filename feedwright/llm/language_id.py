@@ -3,10 +3,12 @@
 Each language is a distribution over hashed byte n-grams, which gives every word a likelihood under
 it. A text is a mixture of languages over its words. Expectation-maximisation finds the proportions,
 and a language joins the text's set only if it raises the likelihood by more than a penalty.
+Text in a script without spaces is cut into pieces that stand for its words.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -16,9 +18,9 @@ from pyspark.sql import DataFrame
 from feedwright.functions.sql import named
 from feedwright.llm.batches import SLICE_BYTES, Words, list_array, mix, offsets_of, text_bytes, text_slices
 from feedwright.llm.corpus import TEXT, texts
+from feedwright.workspace import materialize
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 500
 PENALTY = 3.0
 _ORDERS = 4
 _FEATURE_BITS = 16
@@ -27,48 +29,50 @@ _SMOOTHING = 0.05
 _LEAST_LIKELIHOOD = 1e-3
 _TOLERANCE = 2e-3
 _MAX_STEPS = 100
+_BLOCK_LANGUAGES = 16
+# Scripts that are written without spaces, in pieces of about a word's length.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}]{1,2}|[\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}]{1,4}"
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The log probability of each n-gram, one row per language."""
+    """For each language the n-grams ``seen`` in it, their ``log_probabilities``, and that of any other, its ``floor``."""
 
     languages: tuple[str, ...]
-    log_probabilities: np.ndarray
+    seen: list[np.ndarray]
+    log_probabilities: list[np.ndarray]
+    floors: list[float]
 
+    def rows(self) -> Iterator[np.ndarray]:
+        """Each language's log probability of every n-gram, spelled out one language at a time."""
+        for seen, log_probabilities, floor in zip(self.seen, self.log_probabilities, self.floors):
+            row = self._known * floor
+            row[seen] = log_probabilities
+            yield row
 
-def train_languages(labelled: DataFrame, max_languages: int = MAX_LANGUAGES) -> LanguageModel:
-    """Count the n-grams of every ``text`` whose ``lang`` is not null.
+    @cached_property
+    def _known(self) -> np.ndarray:
+        """An n-gram that no language has shown counts for none, or it would favour those with the least text."""
+        return np.bincount(np.concatenate(self.seen), minlength=1 << _FEATURE_BITS) > 0
 
-    The model takes 256 kB per language and is broadcast, so more than ``max_languages`` raise an error.
+
+def train_languages(labelled: DataFrame) -> LanguageModel:
+    """Count the n-grams of every ``text`` whose ``lang`` is not null, for any number of languages.
+
+    The model takes six bytes for each hashed n-gram that a language shows, so at most 384 kB per language,
+    however large the corpus.
     """
     rows = labelled.where("lang IS NOT NULL").selectExpr("CAST(lang AS STRING) AS lang", f"{TEXT} AS text")
-    languages = tuple(sorted(row.lang for row in rows.select("lang").distinct().take(max_languages + 1)))
-    if len(languages) > max_languages:
-        raise ValueError(f"The labels name more than {max_languages} languages")
-    width = 1 << _FEATURE_BITS
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((len(languages), width))
-        for batch in text_slices(batches):
-            for lang in batch["lang"].unique():
-                words = Words.of(batch["text"].filter(pc.equal(batch["lang"], lang)))
-                owners, features = _ngrams(words.vocabulary)
-                uses = np.bincount(words.ids, minlength=len(words.vocabulary))
-                counts[languages.index(lang.as_py())] += np.bincount(features, uses[owners], width)
-        cells = np.flatnonzero(counts)
-        yield pa.record_batch({"cell": cells, "n": counts.ravel()[cells]})
-
-    totals = rows.mapInArrow(count, "cell BIGINT, n DOUBLE").groupBy("cell").agg(*named(n="sum(n)"))
-    totals = totals.selectExpr("CAST(cell AS INT) AS cell", "CAST(n AS FLOAT) AS n").toArrow()
-    counts = np.zeros((len(languages), width), np.float32)
-    counts.ravel()[totals["cell"].to_numpy()] = totals["n"].to_numpy()
-    seen = counts.any(axis=1)
-    counts = counts[seen] + _SMOOTHING
-    log_probabilities = np.log(counts / counts.sum(axis=1, keepdims=True))
-    # An n-gram that no language has shown must not favour those with the least text.
-    log_probabilities[:, (counts <= np.float32(_SMOOTHING)).all(axis=0)] = 0
-    return LanguageModel(tuple(lang for lang, kept in zip(languages, seen) if kept), log_probabilities)
+    counts = rows.mapInArrow(_count_ngrams, "lang STRING, feature BIGINT, n DOUBLE")
+    totals = counts.groupBy("lang", "feature").agg(*named(n="sum(n)"))
+    packed = totals.groupBy("lang").agg(*named(cells="sort_array(collect_list(struct(feature, n)))"))
+    learnt = {}
+    for lang, features, n in materialize(packed.select("lang", "cells.feature", "cells.n")).toLocalIterator():
+        scale = np.log(sum(n) + _SMOOTHING * (1 << _FEATURE_BITS))
+        log_probabilities = (np.log(np.array(n) + _SMOOTHING) - scale).astype(np.float32)
+        learnt[lang] = np.array(features, np.uint16), log_probabilities, np.log(_SMOOTHING) - scale
+    languages = tuple(sorted(learnt))
+    return LanguageModel(languages, *([learnt[lang][part] for lang in languages] for part in range(3)))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = PENALTY) -> DataFrame:
@@ -77,16 +81,17 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = P
 
     A further language must raise the log likelihood by ``penalty`` times one plus the log of the word
     count. Ties go to the language that sorts first. A text without a letter, or any text if the model
-    knows no language, is ``und`` with score 0 and no languages.
+    knows no language, is ``und`` with score 0 and no languages. A text is judged whole, by its distinct words
+    and their counts, so a very long one needs little more memory than its vocabulary.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vars(model))
-    slice_bytes = 4 * SLICE_BYTES // max(4, len(model.languages))
+    shared = docs.sparkSession.sparkContext.broadcast(astuple(model))
+    slice_bytes = 1 + _BLOCK_LANGUAGES * SLICE_BYTES // max(_BLOCK_LANGUAGES, len(model.languages))
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = LanguageModel(**shared.value)
+        known = LanguageModel(*shared.value)
         names = pa.array(known.languages, pa.string())
         for batch in text_slices(batches, slice_bytes):
-            shares = _language_shares(Words.of(batch["text"]), known, penalty)
+            shares = _language_shares(_words(batch["text"]), known, penalty)
             ranking = np.argsort(-shares, axis=1, kind="stable")
             ranked = np.take_along_axis(shares, ranking, axis=1)
             used = ranked > 0
@@ -102,6 +107,29 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = P
     )
 
 
+def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held: dict[str, np.ndarray] = {}
+
+    def release(lang: str) -> pa.RecordBatch:
+        counts = held.pop(lang).astype(np.float64)
+        seen = np.flatnonzero(counts)
+        return pa.record_batch({"lang": pa.repeat(lang, len(seen)), "feature": seen, "n": counts[seen]})
+
+    for batch in text_slices(batches):
+        for lang in batch["lang"].unique().to_pylist():
+            words = _words(batch["text"].filter(pc.equal(batch["lang"], lang)))
+            owners, features = _ngrams(words.vocabulary)
+            uses = np.bincount(words.ids, minlength=len(words.vocabulary))
+            held[lang] = held.pop(lang, 0) + np.bincount(features, uses[owners], 1 << _FEATURE_BITS)
+            if len(held) > 4 * _BLOCK_LANGUAGES:
+                yield release(next(iter(held)))
+    yield from map(release, list(held))
+
+
+def _words(strings: pa.Array) -> Words:
+    return Words.of(pc.replace_substring_regex(strings, _UNSPACED, r" \0 "))
+
+
 def _ngrams(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The n-grams of each word's letters in lower case between two spaces, as (word, feature) pairs."""
     letters = pc.replace_substring_regex(pc.utf8_lower(vocabulary), r"[^\pL\pM]+", "")
@@ -116,56 +144,92 @@ def _ngrams(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return tuple(np.concatenate(parts) for parts in zip(*found))
 
 
+@dataclass(frozen=True)
+class _Bags:
+    """The distinct words of some texts end to end: their ``likelihoods``, a row per language, and their ``counts``."""
+
+    likelihoods: np.ndarray
+    counts: np.ndarray
+    lengths: np.ndarray
+
+    def only(self, chosen: np.ndarray) -> "_Bags":
+        if chosen.all():
+            return self
+        words = np.repeat(chosen, self.lengths)
+        return _Bags(self.likelihoods[:, words], self.counts[words], self.lengths[chosen])
+
+    def sums(self, values: np.ndarray) -> np.ndarray:
+        """Each text's sum of a value per word."""
+        return np.add.reduceat(values, offsets_of(self.lengths)[:-1], axis=-1)
+
+    def mixed(self, shares: np.ndarray) -> np.ndarray:
+        """Each word's likelihood under the ``shares`` of its text."""
+        blocks = zip(_in_blocks(self.likelihoods), _in_blocks(shares))
+        return sum((likelihoods * np.repeat(own, self.lengths, axis=1)).sum(axis=0) for likelihoods, own in blocks)
+
+
+def _in_blocks(rows: np.ndarray) -> list[np.ndarray]:
+    return np.split(rows, range(_BLOCK_LANGUAGES, len(rows), _BLOCK_LANGUAGES))
+
+
 def _language_shares(words: Words, model: LanguageModel, penalty: float) -> np.ndarray:
     shares = np.zeros((len(words.lengths), len(model.languages)))
     lettered = pc.match_substring_regex(words.vocabulary, r"\pL").to_numpy(zero_copy_only=False)[words.ids]
-    lengths = np.bincount(words.owners[lettered], minlength=len(shares))
+    uses, counts = np.unique(words.owners[lettered] << 32 | words.ids[lettered], return_counts=True)
+    lengths = np.bincount(uses >> 32, minlength=len(shares))
     if model.languages and lengths.any():
         owners, features = _ngrams(words.vocabulary)
-        logs = np.array([np.bincount(owners, row[features], len(words.vocabulary)) for row in model.log_probabilities])
-        # Every byte lies in one n-gram of each order, so the sum counts its evidence that many times.
-        likelihoods = np.exp((logs - logs.max(axis=0)) / _ORDERS).astype(np.float32) + _LEAST_LIKELIHOOD
-        shares[lengths > 0] = _select_languages(likelihoods[:, words.ids[lettered]], lengths[lengths > 0], penalty).T
+        logs, ids = np.empty((len(model.languages), len(uses)), np.float32), uses & 0xFFFFFFFF
+        for own, row in zip(logs, model.rows()):
+            # Every byte lies in one n-gram of each order, so the sum counts its evidence that many times.
+            own[:] = (np.bincount(owners, row[features], len(words.vocabulary)) / _ORDERS)[ids]
+        logs -= logs.max(axis=0)
+        likelihoods = np.add(np.exp(logs, out=logs), _LEAST_LIKELIHOOD, out=logs)
+        bags = _Bags(likelihoods, counts.astype(np.float32), lengths[lengths > 0])
+        shares[lengths > 0] = _select_languages(bags, penalty).T
     return shares
 
 
-def _select_languages(likelihoods: np.ndarray, lengths: np.ndarray, penalty: float) -> np.ndarray:
-    """Try each text's languages in the order of their shares in the full mixture, until one does not pay."""
-    count, columns = len(likelihoods), np.arange(len(lengths))
-    full, ceiling = _fit_mixture(likelihoods, lengths, np.ones((count, len(lengths)), bool))
+def _select_languages(bags: _Bags, penalty: float) -> np.ndarray:
+    """Try each text's languages in the order of their shares in the full mixture, and keep those that pay.
+
+    A text is done when not even the full mixture would pay, or when the next language explains less than a word.
+    """
+    count, everyone = len(bags.likelihoods), np.arange(len(bags.lengths))
+    full, ceiling = _fit_mixture(bags, np.ones((count, len(everyone)), bool))
     ranking = np.argsort(-full, axis=0, kind="stable")
-    cost = penalty * (1 + np.log(lengths))
-    best, fit = np.zeros_like(full), np.full(len(lengths), -np.inf)
+    n_words = bags.sums(bags.counts)
+    cost = penalty * (1 + np.log(n_words))
+    best, fit, columns = np.zeros_like(full), np.full(len(everyone), -np.inf), everyone
     for rank in range(count):
+        if rank:
+            columns = columns[full[ranking[rank, columns], columns] * n_words[columns] >= 1]
         if not len(columns):
             break
         allowed = best[:, columns] > 0
         allowed[ranking[rank, columns], np.arange(len(columns))] = True
-        trying = np.repeat(np.isin(np.arange(len(lengths)), columns), lengths)
-        shares, trial = _fit_mixture(likelihoods[:, trying], lengths[columns], allowed)
+        shares, trial = _fit_mixture(bags.only(np.isin(everyone, columns)), allowed)
         pays = trial > fit[columns] + cost[columns]
-        columns = columns[pays]
-        best[:, columns], fit[columns] = shares[:, pays], trial[pays]
+        best[:, columns[pays]], fit[columns[pays]] = shares[:, pays], trial[pays]
         columns = columns[ceiling[columns] > fit[columns] + cost[columns]]
     return best
 
 
-def _fit_mixture(likelihoods: np.ndarray, lengths: np.ndarray, allowed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _fit_mixture(bags: _Bags, allowed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The shares of the ``allowed`` languages (rows) in each text (columns), and the log likelihood they give.
 
     A text stops when its own shares settle, so its result does not depend on the others in the batch.
     """
     shares = (allowed / allowed.sum(axis=0)).astype(np.float32)
-    moving, rest = np.arange(len(lengths)), likelihoods
+    moving, rest = np.arange(len(bags.lengths)), bags
     for _ in range(_MAX_STEPS):
-        sizes = lengths[moving]
-        joint = rest * np.repeat(shares[:, moving], sizes, axis=1)
-        updated = np.add.reduceat(joint / joint.sum(axis=0), offsets_of(sizes)[:-1], axis=1) / sizes
-        unsettled = np.abs(updated - shares[:, moving]).max(axis=0) > _TOLERANCE
-        shares[:, moving] = updated
+        current = shares[:, moving]
+        weights = rest.counts / rest.mixed(current)
+        support = np.concatenate([rest.sums(block * weights) for block in _in_blocks(rest.likelihoods)])
+        updated = shares[:, moving] = current * support / rest.sums(rest.counts)
+        # Among hundreds of languages every share starts tiny, so a change is measured against the largest.
+        unsettled = np.abs(updated - current).max(axis=0) > _TOLERANCE * updated.max(axis=0)
         if not unsettled.any():
             break
-        if not unsettled.all():
-            moving, rest = moving[unsettled], rest[:, np.repeat(unsettled, sizes)]
-    per_word = np.log((likelihoods * np.repeat(shares, lengths, axis=1)).sum(axis=0))
-    return shares, np.add.reduceat(per_word.astype(np.float64), offsets_of(lengths)[:-1])
+        moving, rest = moving[unsettled], rest.only(unsettled)
+    return shares, bags.sums(bags.counts * np.log(bags.mixed(shares), dtype=np.float64))

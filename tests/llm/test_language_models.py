@@ -1,10 +1,13 @@
 import math
 from collections import Counter
+from itertools import product
+from string import ascii_lowercase
 
+import numpy as np
 import pytest
 
 from feedwright.llm import queries
-from feedwright.llm.language_id import identify_languages, train_languages
+from feedwright.llm.language_id import _Bags, _select_languages, identify_languages, train_languages
 from feedwright.llm.lm_scoring import cross_entropy_difference
 from tests.llm.brute_force import spaced_words
 from tests.llm.made_up import ODD_ROWS, prose
@@ -86,9 +89,44 @@ def test_mixtures_are_found_and_texts_without_letters_are_undetermined(spark, co
     assert [(found[at].lang_pred, found[at].score) for at in (2, 3, 4)] == [("und", 0.0)] * 3
 
 
-def test_too_many_languages_are_refused_and_none_leave_all_undetermined(corpus):
+def test_without_labels_all_texts_are_undetermined(corpus):
     docs = corpus([(1, "one"), (2, "two"), (3, "three")])
-    with pytest.raises(ValueError, match="more than 2"):
-        train_languages(docs.selectExpr("text", "text AS lang"), max_languages=2)
     model = train_languages(docs.selectExpr("text", "string(NULL) AS lang"))
     assert rows_of(identify_languages(docs, model), "lang_pred") == [("und",)] * 3
+
+
+def test_hundreds_of_languages_are_told_apart(corpus, rng):
+    vocabularies = [["".join(rng.choices(ascii_lowercase, k=7)) for _ in range(8)] for _ in range(520)]
+    docs = corpus((at, " ".join(own * 5)) for at, own in enumerate(vocabularies))
+    found = identify_languages(docs, train_languages(docs.selectExpr("text", "doc_id AS lang")))
+    assert rows_of(found, "doc_id", "lang_pred") == in_order([(at, str(at)) for at in range(520)])
+
+
+def test_a_script_without_spaces_counts_by_its_length_and_a_tie_goes_to_the_first(frame, corpus, rng):
+    def chinese(length: int) -> str:
+        return "".join(chr(0x4E00 + rng.randrange(300)) for _ in range(length))
+
+    english = prose(rng, 3000)
+    labelled = frame("lang STRING, text STRING", [("zh", chinese(9000)), ("en2", english), ("en", english)])
+    texts = [f"{chinese(2000)} {prose(rng, 4)}", f"{prose(rng, 300)} {chinese(200)}"]
+    found = rows_of(identify_languages(corpus(enumerate(texts)), train_languages(labelled)), "lang_pred", "score")
+    assert found == [("en", pytest.approx(0.75, abs=0.01)), ("zh", pytest.approx(1, abs=0.01))]
+
+
+def test_the_mixture_is_the_best_of_all_sets_of_languages():
+    rng = np.random.default_rng(0)
+    mixes = [[1, 0, 0, 0], [0, 0.7, 0.3, 0], [0.5, 0.3, 0, 0.2], [0.01, 0, 0, 0.99], [0.4, 0.3, 0.2, 0.1]]
+    texts = [np.eye(4)[:, rng.choice(4, 150, p=mix)] + rng.uniform(0.001, 0.05, (4, 150)) for mix in mixes]
+    counts = rng.integers(1, 4, (len(texts), 150))
+
+    def penalised_fit(words: np.ndarray, chosen: tuple) -> tuple[float, np.ndarray]:
+        shares = np.array(chosen) / sum(chosen)
+        for _ in range(300):
+            joint = words * shares[:, None]
+            shares = (joint / joint.sum(axis=0)).mean(axis=1)
+        return np.log(shares @ words).sum() - 3 * sum(chosen) * (1 + math.log(words.shape[1])), shares
+
+    found = _select_languages(_Bags(np.hstack(texts), counts.ravel(), np.full(len(texts), 150)), 3)
+    for text, own, shares in zip(texts, counts, found.T):
+        fits = [penalised_fit(np.repeat(text, own, axis=1), chosen) for chosen in filter(any, product((0, 1), repeat=4))]
+        assert shares == pytest.approx(max(fits, key=lambda fit: fit[0])[1], abs=0.005)
