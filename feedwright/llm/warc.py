@@ -21,6 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from feedwright.functions.sql import named
+from feedwright.llm.file_streams import map_files
 from feedwright.operators.joins import lookup_join
 from feedwright.workspace import materialize
 
@@ -29,7 +30,8 @@ RECORDS = (
     " http_headers MAP<STRING, STRING>, payload BINARY, error STRING"
 )
 ARCHIVE_BYTES = 32 * 2**20
-MAX_RECORD_BYTES = 2**30
+# About the most that a row of Spark can hold.
+MAX_RECORD_BYTES = 2**31 - 2**20
 
 # Values fixed by the WARC 1.1 standard and its Zstandard extension.
 _DICTIONARY_MAGIC = 0x184D2A5D
@@ -50,13 +52,14 @@ _DICTIONARY_BYTES = 2**15
 _TRAINING_RECORDS = 256
 _ROWS_PER_BATCH = 512
 _BYTES_PER_BATCH = 16 * 2**20
+_SEARCH_BYTES = 2**16
 
 
 class ArchiveError(ValueError):
     """A frame or a record breaks the format."""
 
 
-def read_archives(spark: SparkSession, path: str) -> DataFrame:
+def read_archives(spark: SparkSession, path: str, max_record_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
     """One row per record of the archives at ``path``: its ``file`` and ``frame_offset``, ``record_type``, ``headers``
     and ``http_headers`` by lower-case name, and ``payload``.
 
@@ -64,17 +67,17 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     a row with an ``error`` and no content, and reading goes on at the next frame. Block and payload digests
     are checked if they are MD5, SHA-1, SHA-256 or SHA-512, in hex, Base32 or Base64. An empty file has no records.
 
-    A task holds one compressed archive and about 16 MB of its records at a time. Spark refuses files over 2 GB.
+    Archives of any size are streamed: a task holds a batch of frames and about 16 MB of their records at a time.
+    A record is held whole, so one of over ``max_record_bytes`` is an error too. Lower that for untrusted
+    archives, where a small frame may expand to fill a task's memory.
     """
     schema = to_arrow_schema(StructType.fromDDL(RECORDS))
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for file, content in zip(batch["path"].to_pylist(), batch["content"]):
-                for records in _batched(read_records(content.as_py()), _ROWS_PER_BATCH, _payload_bytes):
-                    yield pa.RecordBatch.from_pylist([{"file": file, **record} for record in records], schema)
+    def read(file: str, chunks: Iterator[bytes]) -> Iterator[pa.RecordBatch]:
+        for records in _batched(read_records(chunks, max_record_bytes), _ROWS_PER_BATCH, _payload_bytes):
+            yield pa.RecordBatch.from_pylist([{"file": file, **record} for record in records], schema)
 
-    return spark.read.format("binaryFile").load(path).select("path", "content").mapInArrow(read, RECORDS)
+    return map_files(spark, path, zstandard.FRAME_HEADER, read, RECORDS)
 
 
 def write_archives(
@@ -114,26 +117,58 @@ def write_archives(
     writer.text(folder, compression="none", lineSep=_skippable_frame(_SKIPPABLE_MAGIC, b"").decode("ascii"))
 
 
-def read_records(archive: bytes) -> Iterator[dict]:
-    """The records of one archive, with the fields that ``read_archives`` describes."""
+def read_records(archive: bytes | Iterable[bytes], max_record_bytes: int = MAX_RECORD_BYTES) -> Iterator[dict]:
+    """The records of one archive, given whole or in chunks, with the fields that ``read_archives`` describes."""
+    stream = _Stream([archive] if isinstance(archive, bytes) else archive)
     decoder, offset = zstandard.ZstdDecompressor(), 0
-    while offset < len(archive):
+    while stream.read(offset, 1):
         end = None
         try:
-            end = _frame_end(archive, offset)
-            frame = archive[offset:end]
+            end = _frame_end(stream, offset, max_record_bytes)
+            frame = stream.read(offset, end - offset)
             if frame.startswith(zstandard.FRAME_HEADER):
-                yield {"frame_offset": offset, **_parse_record(_decode(decoder, frame))}
+                yield {"frame_offset": offset, **_parse_record(_decode(decoder, frame, max_record_bytes))}
             elif offset == 0 and frame.startswith(struct.pack("<I", _DICTIONARY_MAGIC)):
-                stored = _decode(decoder, frame[8:]) if frame.startswith(zstandard.FRAME_HEADER, 8) else frame[8:]
+                stored = frame[8:]
+                if stored.startswith(zstandard.FRAME_HEADER):
+                    stored = _decode(decoder, stored, max_record_bytes)
                 decoder = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(stored))
         except (ArchiveError, zstandard.ZstdError) as problem:
             yield {"frame_offset": offset, "error": str(problem)}
             # A frame that was cut can seem to end inside the next one.
-            if end is None or not (end == len(archive) or archive.startswith(zstandard.FRAME_HEADER, end)):
-                found = archive.find(zstandard.FRAME_HEADER, offset + 1)
-                end = found if found >= 0 else len(archive)
+            if end is None or stream.read(end, 4) not in (b"", zstandard.FRAME_HEADER):
+                end = stream.skip_to(zstandard.FRAME_HEADER, offset + 1)
         offset = end
+        stream.forget_before(offset)
+
+
+class _Stream:
+    """Consecutive chunks, read by their offset in the whole. Only what has been read and not forgotten is held."""
+
+    def __init__(self, chunks: Iterable[bytes]):
+        self._chunks, self._held, self._start = iter(chunks), bytearray(), 0
+
+    def read(self, at: int, size: int) -> bytes:
+        """``size`` bytes from ``at``, or fewer at the end."""
+        first = at - self._start
+        while len(self._held) < first + size and (chunk := next(self._chunks, None)) is not None:
+            self._held += chunk
+        return bytes(self._held[first : first + size])
+
+    def forget_before(self, at: int) -> None:
+        del self._held[: at - self._start]
+        self._start = at
+
+    def skip_to(self, marker: bytes, at: int) -> int:
+        """Where ``marker`` next stands from ``at`` on, or else where the stream ends."""
+        while True:
+            window = self.read(at, _SEARCH_BYTES + len(marker))
+            if (found := window.find(marker)) >= 0:
+                return at + found
+            if len(window) <= _SEARCH_BYTES:
+                return at + len(window)
+            at += _SEARCH_BYTES
+            self.forget_before(at)
 
 
 def _batched[T](records: Iterable[T], max_records: int, size: Callable[[T], int]) -> Iterator[list[T]]:
@@ -153,40 +188,44 @@ def _payload_bytes(record: dict) -> int:
     return len(record.get("payload", b""))
 
 
-def _frame_end(archive: bytes, offset: int) -> int:
+def _frame_end(stream: _Stream, offset: int, max_bytes: int) -> int:
     """Walk the block headers to the end of the frame at ``offset``, without decoding it."""
 
     def number(at: int, size: int) -> int:
-        return int.from_bytes(archive[at : at + size], "little")
+        return int.from_bytes(stream.read(at, size), "little")
 
+    # Content that does not compress grows a little in its frame.
+    head, limit = stream.read(offset, 18), offset + max_bytes + max_bytes // 128 + 64
     if number(offset, 4) & ~0xF == _SKIPPABLE_MAGIC:
         end = offset + 8 + number(offset + 4, 4)
-    elif archive.startswith(zstandard.FRAME_HEADER, offset):
-        end, last = offset + zstandard.frame_header_size(archive[offset : offset + 18]), False
-        while not last and end <= len(archive):
+    elif head.startswith(zstandard.FRAME_HEADER):
+        end, last = offset + zstandard.frame_header_size(head), False
+        while not last and end <= limit and stream.read(end - 1, 1):
             block = number(end, 3)
             last, repeated_byte = block & 1, (block >> 1) & 3 == 1
             end += 3 + (1 if repeated_byte else block >> 3)
-        end += archive[offset + 4] & 4
+        end += head[4] & 4
     else:
         raise ArchiveError("Not a Zstandard frame")
-    if end > len(archive):
+    if end > limit:
+        raise ArchiveError(f"The frame holds more than {max_bytes} bytes")
+    if not stream.read(end - 1, 1):
         raise ArchiveError("The frame is cut short")
     return end
 
 
-def _decode(decoder: zstandard.ZstdDecompressor, frame: bytes) -> bytes:
+def _decode(decoder: zstandard.ZstdDecompressor, frame: bytes, max_bytes: int) -> bytes:
     """A frame that declares no size is decoded piece by piece, so that it takes only the memory it needs."""
     declared = zstandard.frame_content_size(frame)
-    if declared > MAX_RECORD_BYTES:
-        raise ArchiveError(f"The frame declares more than {MAX_RECORD_BYTES} bytes")
+    if declared > max_bytes:
+        raise ArchiveError(f"The frame declares more than {max_bytes} bytes")
     if declared >= 0:
         return decoder.decompress(frame)
     content = bytearray()
     for piece in decoder.read_to_iter(frame):
         content += piece
-        if len(content) > MAX_RECORD_BYTES:
-            raise ArchiveError(f"The frame holds more than {MAX_RECORD_BYTES} bytes")
+        if len(content) > max_bytes:
+            raise ArchiveError(f"The frame holds more than {max_bytes} bytes")
     return bytes(content)
 
 

@@ -9,7 +9,7 @@ import zstandard
 from feedwright.llm import queries
 from feedwright.llm.warc import _batched, read_archives, read_records, write_archives
 from tests.llm.made_up import prose
-from tests.support import in_order, rows_of
+from tests.support import in_order, plan_of, rows_of
 
 PAGES = "page_id BIGINT, url STRING, html STRING"
 
@@ -27,7 +27,8 @@ def test_pages_come_back_with_copies_as_revisits(spark, frame, rng, tmp_path):
     copies = [(5, long), (3, long), (3, long), (None, long), (8, short), (9, short), (10, None), (11, "")]
     others = [(at, f"<html>\r\n\r\n{prose(rng, 80)}\0</html>") for at in range(100, 400)]
     pages = [(at, None if at == 3 else "http://example.org/a b\r\nWARC-Type: x", html) for at, html in copies + others]
-    frame(PAGES, pages).repartition(2).write.parquet(str(tmp_path / "pages.parquet"))
+    extra = (f"'extra' AS {name}" for name in ("payload", "digest", "original", "refers_to"))
+    frame(PAGES, pages).selectExpr("*", *extra).repartition(2).write.parquet(str(tmp_path / "pages.parquet"))
     expected = []
     for at, _, html in pages:
         payload, original = (html or "").encode(), 3 if html == long and at != 3 else None
@@ -53,6 +54,21 @@ def test_archives_open_with_a_dictionary_and_suit_a_plain_decoder(spark, frame,
     ) == in_order([(p[2].encode(),) for p in pages])
 
 
+def test_archives_larger_than_a_split_are_streamed_under_any_name(spark, rng, tmp_path, small_splits):
+    # These bodies do not compress, so the marks of a frame's start and the line ends in them stay as they are.
+    bodies = [rng.randbytes(300) + zstandard.FRAME_HEADER * (at % 3) + b"\r\n" + rng.randbytes(300) for at in range(40)]
+    archive = b"".join(zstandard.compress(record(body)) for body in bodies) + bytes(70_000) + zstandard.FRAME_HEADER
+    names = ["a.warc.zst", "b.warc.zst", "c.zstd", "d.txt", "no_extension"]
+    for name in names:
+        (tmp_path / name).write_bytes(archive)
+    (tmp_path / "empty.warc.zst").touch()
+    expected = [(found["frame_offset"], found.get("payload"), found.get("error")) for found in read_records(archive)]
+    assert [payload for _, payload, _ in expected] == [*bodies, None, None]
+    records = read_archives(spark, str(tmp_path))
+    assert rows_of(records, "frame_offset", "payload", "error") == in_order(expected * len(names))
+    assert "binaryFile" not in plan_of(records) and "Exchange" not in plan_of(read_archives(spark, f"{tmp_path}/*.*"))
+
+
 def test_a_raw_dictionary_and_frames_without_a_size_are_read():
     dictionary = zstandard.train_dictionary(2048, [record(b"body %d" % at * 9) for at in range(200)])
     stream = zstandard.ZstdCompressor(dict_data=dictionary).compressobj()
@@ -62,10 +78,9 @@ def test_a_raw_dictionary_and_frames_without_a_size_are_read():
     assert "error" in next(read_records(frame))
 
 
-def test_a_frame_without_a_size_cannot_grow_beyond_the_limit(monkeypatch):
-    monkeypatch.setattr("feedwright.llm.warc.MAX_RECORD_BYTES", 200_000)
+def test_a_frame_without_a_size_cannot_grow_beyond_the_limit():
     unsized = zstandard.ZstdCompressor(write_content_size=False)
-    bad, good = read_records(unsized.compress(record(b"a" * 900_000)) + unsized.compress(record(b"fine")))
+    bad, good = read_records(unsized.compress(record(b"a" * 900_000)) + unsized.compress(record(b"fine")), 200_000)
     assert "holds more" in bad["error"] and good["payload"] == b"fine"
 
 
@@ -123,6 +138,8 @@ def test_long_records_are_passed_on_in_batches_of_bounded_size():
 )
 def test_damage_costs_one_record(damaged, error):
     good = zstandard.compress(record(b"fine"))
-    first, bad, last = read_records(good + damaged + good)
+    archive = good + damaged + good
+    first, bad, last = read_records(archive)
+    assert list(read_records(archive[at : at + 3] for at in range(0, len(archive), 3))) == [first, bad, last]
     assert first["payload"] == last["payload"] == b"fine"
     assert error in bad["error"] and bad["frame_offset"] == len(good)
