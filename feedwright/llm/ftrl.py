@@ -43,6 +43,7 @@ class Ftrl:
     epochs: int = 3
     passes: int = 3
     batch: int = 8
+    shard_examples: int = SHARD_EXAMPLES
 
     def fit(self, examples: DataFrame, expected_rows: int) -> np.ndarray:
         """The weights, bias last, for rows of ``label`` (0 to 1), ``features`` and ``scale``.
@@ -50,7 +51,7 @@ class Ftrl:
         Shards and the order within them follow from the examples alone, so a run can be repeated.
         Without examples all weights are 0.
         """
-        shards = max(1, -(-expected_rows // SHARD_EXAMPLES))
+        shards = max(1, -(-expected_rows // self.shard_examples))
         dealt = examples.selectExpr("label", "features", "scale", "xxhash64(features, label) AS draw")
         dealt = dealt.selectExpr("*", f"pmod(draw, {shards}) AS shard").repartition(shards, "shard")
         z, n = np.zeros(BIAS + 1), np.zeros(BIAS + 1)

@@ -12,14 +12,15 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from feedwright.functions.sql import literal
+from feedwright.functions.sql import named
 from feedwright.llm.batches import hash_strings, list_array, text_slices
 from feedwright.llm.corpus import TEXT
 from feedwright.llm.ftrl import Ftrl, feature_ids, probabilities
 from feedwright.llm.pii_labelers import KINDS, LABELERS, Candidate, find_candidates
+from feedwright.operators.ordering import top_per_group
 from feedwright.workspace import materialize
 
 MAX_EXAMPLES = 20_000
@@ -27,7 +28,11 @@ SPANS = "ARRAY<STRUCT<kind: STRING, start: INT, end: INT, certain: BOOLEAN>>"
 
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "certain": pa.bool_()}))
 _PRIOR_ACCURACY, _PRIOR_VOTES = 0.85, 20
-_LEARNER = Ftrl(alpha=0.3, beta=1.0, l1=0.01, l2=0.1, epochs=2, passes=5)
+# Most pairs of capitalised words are not names, so such a pair needs a vote in its favour.
+_PRIOR_LOG_ODDS = {"name": -1.0}
+_LEAST_EXAMPLES = 32
+# Averaging over shards would dilute a feature that only one of them sees.
+_LEARNER = Ftrl(alpha=0.3, beta=1.0, l1=0.01, l2=0.1, epochs=1, passes=10, shard_examples=MAX_EXAMPLES)
 _SHAPES = ((regex.compile(r"\p{Ll}+"), "a"), (regex.compile(r"\p{Lu}+"), "A"), (regex.compile(r"[0-9]+"), "9"))
 
 
@@ -40,29 +45,45 @@ class PiiModel:
 
 
 def train_pii(docs: DataFrame, max_examples: int = MAX_EXAMPLES) -> PiiModel:
-    """Judge the labelers on all candidates of ``docs``, and fit the classifier on at most ``max_examples``."""
+    """Judge the labelers on all candidates of ``docs``, and fit the classifier on about ``max_examples`` at most.
+
+    The examples are drawn evenly from each kind and pattern of votes, at least one from each. So a rare kind is
+    learnt however many harmless candidates the corpus has. Of an empty corpus, nothing is learnt.
+    """
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             found = [candidate for candidates in find_candidates(batch["text"]) for candidate in candidates]
             votes, features, lengths = _describe(found)
-            cast = pa.array(votes, pa.list_(pa.int8()))
-            yield pa.record_batch({"votes": cast, "features": list_array(features, lengths)})
-
-    candidates = docs.selectExpr(f"{TEXT} AS text").mapInArrow(vote, "votes ARRAY<TINYINT>, features ARRAY<INT>")
-    candidates = materialize(candidates.groupBy("votes", "features").count())
-    # There are at most three to the power of the number of labelers of these.
-    patterns = candidates.groupBy("votes").sum("count").collect()
-    accuracies = estimate_accuracies(
-        np.array([row[0] for row in patterns]).reshape(-1, len(LABELERS)), np.array([row[1] for row in patterns])
-    )
-    odds = " + ".join(f"votes[{at}] * {literal(float(weight))}" for at, weight in enumerate(_log_odds(accuracies)))
-    examples = candidates.where("exists(votes, vote -> vote != 0)").orderBy(F.xxhash64("features")).limit(max_examples)
-    examples = materialize(examples.selectExpr(f"1 / (1 + exp(-({odds}))) AS label", "features", "1D AS scale"))
+            kinds, cast = pa.array([each.kind for each in found], pa.string()), pa.array(votes, pa.list_(pa.int8()))
+            yield pa.record_batch({"kind": kinds, "votes": cast, "features": list_array(features, lengths)})
+
+    voted = docs.selectExpr(f"{TEXT} AS text").mapInArrow(vote, "kind STRING, votes ARRAY<TINYINT>, features ARRAY<INT>")
+    candidates = materialize(voted.groupBy("kind", "votes", "features").count())
+    # Per kind, there are at most three to the power of the number of labelers of these.
+    strata = candidates.groupBy("kind", "votes").agg(*named(uses="sum(count)", examples="count(*)")).collect()
+    patterns = np.array([row.votes for row in strata]).reshape(-1, len(LABELERS))
+    accuracies = estimate_accuracies(patterns, np.array([row.uses for row in strata]))
+    examples = materialize(_draw_examples(candidates, strata, _log_odds(accuracies), max_examples))
     names = [labeler.__name__ for labeler in LABELERS]
     return PiiModel(dict(zip(names, accuracies.tolist())), _LEARNER.fit(examples, examples.count()))
 
 
+def _draw_examples(candidates: DataFrame, strata: list[Row], weights: np.ndarray, max_examples: int) -> DataFrame:
+    """Soft-labelled examples from every stratum with a vote or a prior. Those of a small one are repeated."""
+    strata = [row for row in strata if any(row.votes) or row.kind in _PRIOR_LOG_ODDS]
+    quota = max(1, max_examples // max(1, len(strata)))
+    plans = []
+    for row in strata:
+        odds = _PRIOR_LOG_ODDS.get(row.kind, 0) + weights @ row.votes
+        copies = max(1, min(quota, _LEAST_EXAMPLES) // row.examples)
+        plans.append((row.kind, row.votes, float(1 / (1 + np.exp(-odds))), copies))
+    plan = candidates.sparkSession.createDataFrame(plans, "kind STRING, votes ARRAY<TINYINT>, label DOUBLE, copies INT")
+    drawn = top_per_group(candidates, ["kind", "votes"], "xxhash64(features)", quota)
+    repeated = drawn.join(F.broadcast(plan), ["kind", "votes"]).selectExpr("*", "explode(sequence(1, copies))")
+    return repeated.selectExpr("label", "features", "1D AS scale")
+
+
 def estimate_accuracies(votes: np.ndarray, counts: np.ndarray, steps: int = 100) -> np.ndarray:
     """How often each labeler (column) is right when it votes, from the ``counts`` of each pattern of votes (row).
 
@@ -86,7 +107,8 @@ def find_pii(docs: DataFrame, model: PiiModel) -> DataFrame:
     Positions are code points, with the end exclusive. E-mail addresses, IPv4 addresses, card numbers that pass
     the Luhn check and international phone numbers are ``certain``: they are always reported, and may overlap
     each other. The classifier adds national phone numbers, social security numbers, IBANs, secrets and names
-    where no other span lies.
+    where no other span lies: the likeliest first, and of equal scores the one that ``find_candidates`` gives
+    first. A text of any length is searched whole.
     """
     return docs.select(F.col("doc_id").cast("bigint"), _detector(docs, model, redact=False).alias("spans"))
 

@@ -41,9 +41,10 @@ _CUES = {
     "ssn": r"ssn|social security",
     "iban": r"iban|account|konto|compte|cuenta",
     "secret": f"{_SECRET_NAMES}|key|bearer|credentials?",
-    "name": f"{_TITLES}|name|dear|signed|regards|contact",
 }
 _CUE_BEFORE = {kind: regex.compile(rf"(?i)(?<!\pL)(?:{cues})(?:\W+\w+){{0,2}}\W*$") for kind, cues in _CUES.items()}
+# Capitalised words are everywhere, so the cue for a name must stand right before it.
+_CUE_BEFORE["name"] = regex.compile(rf"(?i)(?<!\pL)(?:{_TITLES}|name(?: is)?|dear|signed(?: by)?|regards)\W+$")
 _COUNTER_CUE = regex.compile(r"(?i)\b(?:version|release|isbn|order|invoice|serial|commit|sha\d*|md5|checksum|hash)\W*$")
 _KEY_FORMAT = regex.compile(r"A[KS]IA[A-Z0-9]{16}|gh[po]_\w{36}|AIza[\w-]{35}|(?:sk|glpat|xox[bp])[-_][\w-]{20,}")
 _WORD = regex.compile(r"\w+")
@@ -214,9 +215,7 @@ def key_prefix(found: Candidate) -> int:
 
 
 def given_name(found: Candidate) -> int:
-    if found.kind != "name" or found.well_formed:
-        return 0
-    return 1 if found.span.partition(" ")[0] in GIVEN_NAMES else -1
+    return int(found.kind == "name" and found.span.partition(" ")[0] in GIVEN_NAMES)
 
 
 def family_name(found: Candidate) -> int:
