@@ -24,7 +24,10 @@ STOP_WORDS = tuple(
 
 @dataclass(frozen=True)
 class Threshold:
-    """``measure``, divided by ``per`` if given, must lie within the bounds in texts of ``from_words`` or more."""
+    """``measure``, divided by ``per`` if given, must lie within the bounds in texts of ``from_words`` or more.
+
+    With ``scripts``, the rule holds only for texts with at least half of their letters in those Unicode scripts.
+    """
 
     name: str
     measure: str
@@ -32,13 +35,19 @@ class Threshold:
     least: float | None = None
     most: float | None = None
     from_words: int = 0
+    scripts: tuple[str, ...] = ()
 
     def failure(self) -> str:
         """The SQL condition under which the rule fails. Bounds are decimals, so a value right at one passes."""
         value, unit = f"m.{self.measure}", f"greatest(m.{self.per}, 1)" if self.per else "1"
         bounds = (("<", self.least), (">", self.most))
         outside = [f"{value} {sign} {bound!r} * {unit}" for sign, bound in bounds if bound is not None]
-        return f"m.n_words >= {self.from_words} AND ({' OR '.join(outside) or 'FALSE'})"
+        fails = f"m.n_words >= {self.from_words} AND ({' OR '.join(outside) or 'FALSE'})"
+        if not self.scripts:
+            return fails
+        classes = ("".join(rf"\p{{Is{script}}}" for script in self.scripts), r"\p{L}")
+        own, letters = (f"length(regexp_replace(coalesce(text, ''), {literal(f'[^{c}]+')}, ''))" for c in classes)
+        return f"{fails} AND 2L * {own} >= {letters}"
 
 
 BASE_THRESHOLDS = (
@@ -49,7 +58,7 @@ THRESHOLDS = (
     *BASE_THRESHOLDS,
     Threshold("word_length", "word_chars", per="n_words", least=2, most=12, from_words=10),
     Threshold("symbols", "n_symbols", per="n_words", most=0.1),
-    Threshold("few_stop_words", "n_stop_words", per="n_words", least=0.02, from_words=50),
+    Threshold("few_stop_words", "n_stop_words", per="n_words", least=0.02, from_words=50, scripts=("Latin",)),
     # Above a third, or one paragraph between a header and an equal footer would fail.
     Threshold("duplicate_lines", "n_dup_lines", per="n_lines", most=0.4, from_words=50),
     Threshold("bullet_lines", "n_bullet_lines", per="n_lines", most=0.9, from_words=50),
@@ -91,7 +100,9 @@ def _verdict(thresholds: Sequence[Threshold], stop_words: Sequence[str]) -> str:
 
 
 def _measures(stop_words: Sequence[str]) -> dict[str, str]:
-    listed = ", ".join(map(literal, stop_words)) or "NULL"
+    # Listing a stop word's usual cases costs less than folding every word of the text.
+    cases = {form for word in stop_words for form in (word, word.lower(), word.capitalize(), word.upper())}
+    listed = ", ".join(map(literal, sorted(cases))) or "NULL"
     return {
         "n_words": "size(words)",
         "word_chars": "length(concat_ws('', words))",

@@ -1,8 +1,11 @@
+from collections import Counter
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from feedwright.llm import queries
-from feedwright.llm.ftrl import Ftrl, probabilities
+from feedwright.llm.ftrl import BIAS, Ftrl, probabilities
 from feedwright.llm.quality_classifier import score_quality, train_classifier
 from feedwright.llm.quality_rules import Threshold, apply_rules, keep_passing
 from tests.llm import brute_force
@@ -35,6 +38,19 @@ def test_each_rule_names_its_fault(corpus, rng):
     assert rows_of(apply_rules(corpus(enumerate(texts.values()))), "doc_id", "failed_rules", "kept") == expected
 
 
+def test_stop_words_count_in_any_usual_case_and_are_not_asked_of_other_scripts(corpus, rng):
+    cyrillic = prose(rng, 100).translate({ord("a") + at: 0x430 + at for at in range(26)})
+    assert keep_passing(corpus(enumerate([prose(rng, 100).title(), prose(rng, 100).upper(), cyrillic]))).count() == 3
+
+
+def test_the_job_fails_exactly_the_short_and_the_repetitive_on_its_base_rules(spark, sample_dir, sample_rows):
+    measured = [(doc_id, *brute_force.base_measures(text)) for doc_id, text in sample_rows]
+    verdicts = queries.rule_verdicts(spark, sample_dir)
+    expected = [(*row, row[1] < 10 or 100 * row[-1] > 20 * row[1]) for row in measured]
+    assert rows_of(verdicts, "doc_id", *MEASURES, "base_failed") == in_order(expected)
+    assert verdicts.where("kept AND base_failed").isEmpty()
+
+
 def test_a_paragraph_between_equal_header_and_footer_is_kept(corpus, rng):
     assert keep_passing(corpus([(1, f"Our shop\n{prose(rng, 100)}\nOur shop")])).count() == 1
 
@@ -78,6 +94,24 @@ def test_without_labels_every_text_scores_a_half(corpus, frame):
     assert rows_of(score_quality(corpus(ODD_ROWS), weights), "score") == [(0.5,)] * len(ODD_ROWS)
 
 
+def test_the_learner_makes_the_published_updates(frame, rng):
+    rows = [(float(rng.random() < 0.4), rng.sample(range(6), 3), 0.5) for _ in range(60)]
+    examples = frame("label DOUBLE, features ARRAY<INT>, scale DOUBLE", rows)
+    learner, z, n = Ftrl(alpha=0.5, beta=1.0, l1=0.1, l2=0.2, epochs=1, passes=1, batch=1), Counter(), Counter()
+
+    def weight(i: int) -> float:
+        return 0 if abs(z[i]) <= 0.1 else -(z[i] - np.sign(z[i]) * 0.1) / ((1 + n[i] ** 0.5) / 0.5 + 0.2)
+
+    for label, features, scale in examples.orderBy(F.xxhash64("features", "label")).collect():
+        values = dict.fromkeys(features, scale) | {BIAS: 1}
+        error = 1 / (1 + np.exp(-sum(weight(i) * value for i, value in values.items()))) - label
+        for i, value in values.items():
+            gradient = error * value
+            z[i] += gradient - ((n[i] + gradient**2) ** 0.5 - n[i] ** 0.5) / 0.5 * weight(i)
+            n[i] += gradient**2
+    assert learner.fit(examples, 60)[list(z)] == pytest.approx([weight(i) for i in z])
+
+
 def test_shards_together_recover_known_odds_and_leave_the_rest_zero(spark):
     examples = spark.range(6000).selectExpr(
         "double(pmod(hash(id), 10) < IF(id % 2 = 0, 8, 3)) AS label", "array(int(id % 2), int(2 + id % 97)) AS features"
