@@ -28,8 +28,11 @@ def digest(value: str) -> str:
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:
-    """Mark a stored result for broadcast if it measures small enough; a join shuffles it otherwise."""
-    return F.broadcast(df) if size_in_bytes(df) <= MAX_BROADCAST_BYTES else df
+    """Mark a stored result for broadcast if it measures small enough, and otherwise for a shuffle.
+
+    Left to itself, Spark would go by the size of the files, which can be a hundredth of that of the rows.
+    """
+    return F.broadcast(df) if size_in_bytes(df) <= MAX_BROADCAST_BYTES else df.hint("merge")
 
 
 def rows_with_keys(docs: DataFrame, keys: DataFrame) -> DataFrame:

@@ -75,7 +75,8 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, window: int = WI
     """Per document: ``doc_id``, ``n_words``, the words ``n_hit`` inside exact occurrences of a window, the ``item_ids``
     with such an occurrence, and the ``near_item_ids`` that have only proximity matches.
 
-    The lists are sorted, and leave out null ids. Items that share an id count as one.
+    The lists are sorted, and leave out null ids. Items that share an id count as one. Texts of any length are
+    indexed whole.
     """
     index, windows = build_index(docs), _windows(benchmark, window)
     phrases = _phrases(windows)
@@ -123,7 +124,7 @@ def _find_places(postings: DataFrame, phrases: DataFrame, window: int, slop: int
     """The ``doc``, ``start``, ``length`` and ``distance`` of each occurrence of a phrase."""
     terms = _terms_by_rarity(postings, phrases)
     rarest, second, others = (terms.where(f"rank {test}").drop("rank") for test in ("= 1", "= 2", "> 2"))
-    places = postings.join(broadcast_if_small(rarest), "term")
+    places = _postings_of(postings, rarest).join(broadcast_if_small(rarest), "term")
     places = places.selectExpr("phrase_id", "length", "doc", "position - offset AS start", "0 AS distance")
     places = materialize(_intersect(places, _postings_of(postings, second), second, range(2, 3), slop))
     remaining = broadcast_if_small(materialize(places.select("doc").distinct()))
@@ -141,7 +142,8 @@ def _terms_by_rarity(postings: DataFrame, phrases: DataFrame) -> DataFrame:
 
 
 def _postings_of(postings: DataFrame, terms: DataFrame) -> DataFrame:
-    return postings.join(broadcast_if_small(terms.select("term")), "term", "left_semi")
+    """A benchmark has far fewer distinct terms than words, so their list is small long after its phrases are not."""
+    return postings.join(broadcast_if_small(materialize(terms.select("term").distinct())), "term", "left_semi")
 
 
 def _intersect(places: DataFrame, postings: DataFrame, terms: DataFrame, ranks: range, slop: int) -> DataFrame:

@@ -1,10 +1,19 @@
 import pyarrow.parquet as pq
 import pytest
 
-from feedwright.llm.decontamination import build_index, contamination_report, drop_contaminated, find_matches
+from feedwright.llm import queries
+from feedwright.llm.corpus import broadcast_if_small
+from feedwright.llm.decontamination import (
+    _postings_of,
+    build_index,
+    contamination_report,
+    drop_contaminated,
+    find_matches,
+)
+from feedwright.workspace import materialize
 from tests.llm import brute_force
 from tests.llm.made_up import ODD_ROWS
-from tests.support import in_order, rows_of
+from tests.support import in_order, plan_of, rows_of
 
 ITEMS = "item_id BIGINT, text STRING"
 TEN = "alpha beta gamma delta epsilon zeta eta theta iota kappa"
@@ -31,6 +40,23 @@ def test_proximity_allows_words_to_shift_but_not_to_be_missing(corpus, frame, mo
     assert rows_of(matches, "doc_id", "distance") == [(0, 0), (1, 1)]
 
 
+def test_the_job_matches_brute_force(spark, sample_dir, sample_rows):
+    items = rows_of(spark.read.parquet(f"{sample_dir}/benchmark.parquet"))
+    expected = [
+        (*row, len(found), brute_force.sha256(",".join(sorted(map(str, found)))), row[2] > 0)
+        for *row, found in brute_force.contamination(sample_rows, items)
+    ]
+    assert rows_of(queries.benchmark_overlap(spark, sample_dir).drop("n_near_items")) == in_order(expected)
+
+
+def test_a_large_benchmark_broadcasts_its_distinct_terms_but_not_its_phrases(spark):
+    postings = materialize(spark.range(100).toDF("term"))
+    terms = materialize(spark.range(2_000_000).selectExpr("id % 50 AS term"))
+    wanted = _postings_of(postings, terms)
+    assert "BroadcastHashJoin" in plan_of(wanted) and wanted.count() == 50
+    assert "Broadcast" not in plan_of(postings.join(broadcast_if_small(terms), "term"))
+
+
 def test_a_template_that_many_items_share_names_them_all(corpus, frame):
     items = [(at, f"{TEN} question{at}") for at in range(300)]
     rows = [(1, f"{TEN} " * 40), (2, f"{TEN} question7"), (3, "question7 alone")]
