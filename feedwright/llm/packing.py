@@ -66,7 +66,7 @@ def choose_cuts(positions: list[int], penalties: list[int], max_tokens: int) ->
     """The cheapest cuts among ``positions``, which start at 0, end at the last cut and lie at most a sequence apart.
 
     Cutting at j after i costs ``max_tokens - (positions[j] - positions[i]) + penalties[j]``, so the best
-    i is the one within reach with the least ``cost[i] + positions[i]``.
+    i is the one within reach with the least ``cost[i] + positions[i]``. Of equal ones the later wins.
     """
     previous = [0] * len(positions)
     queue = deque([(0, 0, 0)])

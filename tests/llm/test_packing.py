@@ -1,3 +1,4 @@
+import zlib
 from collections import defaultdict
 from functools import cache
 from itertools import accumulate, pairwise
@@ -10,7 +11,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from feedwright.llm.packing import Packing, choose_cuts, pack_documents
-from feedwright.llm.queries import default_tokenizer
+from feedwright.llm.queries import default_tokenizer, packed_sequences
 from feedwright.llm.tokens import WordCachingTokenizer, read_tokenizer
 from tests.llm.made_up import ODD_ROWS
 
@@ -72,6 +73,20 @@ def test_pieces_give_back_the_documents_in_order(corpus, sample_rows, max_tokens
     assert max_tokens < 2048 or sum(filled.values()) > 0.98 * max_tokens * len(filled)
 
 
+def test_of_equally_cheap_cuts_the_later_is_taken():
+    assert choose_cuts([0, 4, 6, 10], [0, 0, 0, 0], 6) == [0, 6, 10]
+
+
+def test_the_job_checksums_every_id_once(spark, sample_dir, sample_rows):
+    ids, covered = {doc_id: np.array(expected_ids(text), "<u4") for doc_id, text in sample_rows}, defaultdict(int)
+    for piece in sorted(packed_sequences(spark, sample_dir).collect()):
+        own = ids[piece.doc_id]
+        assert (piece.start, piece.doc_tokens) == (covered[piece.doc_id], len(own))
+        assert piece.ids_crc32 == zlib.crc32(own[piece.start : piece.start + piece.length])
+        covered[piece.doc_id] += piece.length
+    assert covered == {doc_id: len(own) for doc_id, own in ids.items()}
+
+
 def test_documents_that_fit_are_not_cut(corpus):
     pieces = pack_documents(corpus((at, "a b c. d e f") for at in range(6)), default_tokenizer(), Packing(17)).collect()
     assert sorted((piece.length, piece.offset) for piece in pieces) == [(8, 0)] * 3 + [(8, 8)] * 3
