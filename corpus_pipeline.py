@@ -3,6 +3,9 @@
 Each stage takes the documents that the one before it kept. Its result is written to the shared folder
 and read back, so a lost executor costs only tasks of the running stage. What a stage needed on the way,
 such as an index, is removed as soon as its result is written.
+
+Every stage works on whole texts of any length, and gives no rows for no rows. All but the last pass other
+columns through unchanged, whatever their names.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,12 +27,18 @@ def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group linked by 80 percent of five-word shingles, and one of any repeated rows."""
+    """Keep the least id of each group linked by 80 percent of five-word shingles.
+
+    Of repeated rows one stays. Texts without words, null among them, link with nothing and all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold ten consecutive words of a benchmark item, or all of a shorter one."""
+    """Drop the documents that hold ten consecutive words of a benchmark item, or all of a shorter one.
+
+    A null text has no words and stays. Repeated rows stay or go together.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
