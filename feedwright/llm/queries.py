@@ -16,7 +16,7 @@ from feedwright.llm.packing import pack_documents
 from feedwright.llm.pii import find_pii, train_pii
 from feedwright.llm.quality_classifier import score_quality, train_classifier
 from feedwright.llm.quality_rules import BASE_THRESHOLDS, apply_rules
-from feedwright.llm.repeated_substrings import remove_repeats
+from feedwright.llm.repeated_substrings import FLAG_BYTES, remove_repeats
 from feedwright.llm.source_divergence import audit_sources
 from feedwright.llm.warc import read_archives, write_archives
 from feedwright.workspace import Workspace, materialize
@@ -130,13 +130,14 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses when every 400-byte string that occurs twice goes, with a digest of the rest."""
-    return remove_repeats(read_table(spark, data_dir, "documents")).selectExpr(
+    """What each document loses when every 400-byte string that occurs twice goes, and what 200 bytes would flag."""
+    return remove_repeats(read_table(spark, data_dir, "documents"), flag_bytes=FLAG_BYTES).selectExpr(
         "doc_id",
         "n_bytes",
         "n_bytes - length(kept) AS n_removed",
         "CAST(size(spans) AS BIGINT) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
+        "n_flagged",
     )
 
 

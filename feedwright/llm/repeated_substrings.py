@@ -8,6 +8,8 @@ bytes in both directions, which the common prefixes of neighbours in the two arr
 
 The suffixes of a very frequent fingerprint are split among tasks. Those tasks also report a 128-bit
 digest of each distinct window, so that windows whose only twin went elsewhere are found as well.
+
+A longer window takes the anchor of the shorter one that it starts with, so one sort serves two lengths.
 """
 
 from collections import defaultdict
@@ -16,6 +18,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 
@@ -26,33 +29,47 @@ from feedwright.llm.suffix_sort import rank_strings
 from feedwright.workspace import materialize
 
 MIN_BYTES = 400
+# Fifty words of prose are often under 400 bytes, but hardly ever under 200.
+FLAG_BYTES = 200
 GROUP_SUFFIXES = 1024
+# A suffix has a digest for each of its windows, which is many times its own bytes, so digests need more groups.
+_DIGEST_GROUPS_PER_PART = 64
 
-_PLACES = "places ARRAY<STRUCT<key: BINARY, at: INT>>"
-# The text around an anchor, with all places of one batch that have the same text.
-_SUFFIXES = f"fingerprint BIGINT, parts BIGINT, before BINARY, after BINARY, {_PLACES}"
-# A row either removes the bytes from ``first`` to ``last`` around its places, or carries digests to a ``group``.
-_FINDINGS = f"{_PLACES}, first INT, last INT, group BIGINT, digests ARRAY<BINARY>"
-_PLACE_LISTS = pa.list_(pa.struct({"key": pa.binary(), "at": pa.int32()}))
+# Places that follow closely, as in a run of one byte, are folded into the first and its ``reach`` to the last.
+_PLACES = "places ARRAY<STRUCT<key: BINARY, at: INT, reach: INT>>"
+# The text around an anchor, the ``nearest`` that its windows start before it, and the places of one batch with both.
+_SUFFIXES = f"fingerprint BIGINT, parts BIGINT, before BINARY, after BINARY, nearest BIGINT, {_PLACES}"
+# For windows of a ``length``, a row marks ``first`` to ``last`` around its places, or carries digests to a ``group``.
+_FINDINGS = f"{_PLACES}, length INT, first INT, last INT, group BIGINT, digests ARRAY<BINARY>"
+_PLACE_LISTS = pa.list_(pa.struct({"key": pa.binary(), "at": pa.int32(), "reach": pa.int32()}))
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, group_suffixes: int = GROUP_SUFFIXES) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, min_bytes: int = MIN_BYTES, group_suffixes: int = GROUP_SUFFIXES, flag_bytes: int | None = None
+) -> DataFrame:
     """Per document: ``doc_id``, ``n_bytes``, the removed ``spans`` (``start``, ``end``) and the bytes ``kept``.
 
-    A text is taken as UTF-8 bytes. A byte goes if a string of ``min_bytes`` that covers it also starts anywhere
+    A text is taken whole, as UTF-8 bytes. A byte goes if a string of ``min_bytes`` that covers it also starts anywhere
     else in the input, in the same document or another; no copy is spared, so repeated rows lose each other.
     Spans are maximal and may cut a character, which is why ``kept`` is binary. ``group_suffixes`` bounds the
     suffixes of one fingerprint in a task and never changes the result.
+
+    With a smaller ``flag_bytes``, ``n_flagged`` counts the bytes that would go at that length. This shows the
+    documents that share a passage too short to be removed, and what a lower threshold would cost.
     """
-    if min_bytes < 8:
-        raise ValueError("Repeats must be at least 8 bytes long")
+    lengths = sorted({min_bytes, flag_bytes or min_bytes})
+    if lengths[0] < 8 or lengths[-1] > min_bytes:
+        raise ValueError("Repeats must be at least 8 bytes long, and flagged ones no longer than removed ones")
     rows = docs.select(*named(doc_id="BIGINT(doc_id)", key=ROW_KEY, text="BINARY(coalesce(text, ''))"))
-    suffixes = _candidate_suffixes(rows.where(f"length(text) >= {min_bytes}").drop("doc_id"), min_bytes, group_suffixes)
-    spans = _merge_spans(_repeated_spans(suffixes, min_bytes))
-    runs = spans.groupBy("key").agg(*named(spans="sort_array(collect_list(struct(start, end)))"))
-    runs = materialize(runs.selectExpr("key", "spans.start AS starts", "spans.end AS ends"))
+    suffixes = _candidate_suffixes(rows.where(f"length(text) >= {lengths[0]}").drop("doc_id"), lengths, group_suffixes)
+    totals = named(
+        spans=f"sort_array(collect_list(IF(length = {min_bytes}, struct(start, end), NULL)))",
+        n_flagged=f"sum(IF(length = {lengths[0]}, end - start, 0))",
+    )
+    runs = _merge_spans(_repeated_spans(suffixes, lengths)).groupBy("key").agg(*totals)
+    runs = materialize(runs.selectExpr("key", "spans.start AS starts", "spans.end AS ends", "n_flagged"))
     cut = rows.join(broadcast_if_small(runs), "key", "left").selectExpr(
-        "doc_id", "text", "coalesce(starts, array()) AS starts", "coalesce(ends, array()) AS ends"
+        "doc_id", "text", "coalesce(starts, array()) AS starts", "coalesce(ends, array()) AS ends", "n_flagged"
     )
     gap = "(a, b) -> string(substr(body, a + 1, b - a))"
     gaps = f"zip_with(array_prepend(ends, 0), array_append(starts, length(body)), {gap})"
@@ -61,13 +78,14 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, group_suffixes:
         "CAST(length(text) AS BIGINT) AS n_bytes",
         "zip_with(starts, ends, (a, b) -> named_struct('start', a, 'end', b)) AS spans",
         f"transform(array(text), body -> binary(concat_ws('', {gaps})))[0] AS kept",
+        *(["coalesce(n_flagged, 0) AS n_flagged"] if flag_bytes else []),
     )
 
 
 def _anchors(text: bytes, min_bytes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The anchors, their fingerprints, and the start of each one's first window followed by the window count."""
     prints, width = mix(np.ndarray(len(text) - 7, "<u8", text, strides=1)), 8
-    while 2 * width <= min_bytes // 3:
+    while 2 * width <= min_bytes // 4:
         prints = prints[:-width] * np.uint64(0x2545F4914F6CDD1D + 2 * width) + prints[width:]
         width *= 2
     # With the position in the low bits, the least value is the leftmost of the least fingerprints.
@@ -80,12 +98,13 @@ def _anchors(text: bytes, min_bytes: int) -> tuple[np.ndarray, np.ndarray, np.nd
     return anchors, prints[anchors].view(np.int64), np.append(firsts, len(least))
 
 
-def _candidate_suffixes(rows: DataFrame, min_bytes: int, group_suffixes: int) -> DataFrame:
+def _candidate_suffixes(rows: DataFrame, lengths: list[int], group_suffixes: int) -> DataFrame:
     """The text ``before`` and ``after`` each anchor whose fingerprint recurs, as far as its windows reach."""
+    shortest, longest = lengths[0], lengths[-1]
 
     def fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            prints = [_anchors(text, min_bytes)[1] for text in batch["text"].to_pylist()]
+            prints = [_anchors(text, shortest)[1] for text in batch["text"].to_pylist()]
             owners = np.repeat(np.arange(len(batch)), [len(own) for own in prints])
             yield pa.record_batch({"key": batch["key"].take(owners), "fingerprint": np.concatenate(prints)})
 
@@ -94,13 +113,18 @@ def _candidate_suffixes(rows: DataFrame, min_bytes: int, group_suffixes: int) ->
             places = defaultdict(list)
             for row in batch.to_pylist():
                 text, parts = row["text"], dict(zip(row["fingerprints"], row["parts"]))
-                anchors, prints, firsts = (values.tolist() for values in _anchors(text, min_bytes))
+                anchors, prints, firsts = (values.tolist() for values in _anchors(text, shortest))
                 for at, value, first, following in zip(anchors, prints, firsts, firsts[1:]):
                     if value in parts:
-                        before, after = text[first:at], text[at : following - 1 + min_bytes]
-                        places[value, parts[value], before, after].append((row["key"], at))
+                        before, after = text[first:at], text[at : following - 1 + longest]
+                        own = places[value, parts[value], before, after, at - following + 1]
+                        key, start, reach = own[-1] if own else (None, 0, 0)
+                        if key == row["key"] and 0 < at - start - reach <= shortest:
+                            own[-1] = (key, start, at - start)
+                        else:
+                            own.append((row["key"], at, 0))
             if places:
-                columns = dict(zip(("fingerprint", "parts", "before", "after"), zip(*places)))
+                columns = dict(zip(("fingerprint", "parts", "before", "after", "nearest"), zip(*places)))
                 yield pa.record_batch(columns | {"places": pa.array(list(places.values()), _PLACE_LISTS)})
 
     prints = materialize(rows.mapInArrow(fingerprint, "key BINARY, fingerprint BIGINT"))
@@ -112,8 +136,8 @@ def _candidate_suffixes(rows: DataFrame, min_bytes: int, group_suffixes: int) ->
     return rows.join(wanted, "key").mapInArrow(cut, _SUFFIXES)
 
 
-def _repeated_spans(suffixes: DataFrame, min_bytes: int) -> DataFrame:
-    compare, match = (partial(step, min_bytes=min_bytes) for step in (_compare_suffixes, _match_digests))
+def _repeated_spans(suffixes: DataFrame, lengths: list[int]) -> DataFrame:
+    compare, match = (partial(step, lengths=lengths) for step in (_compare_suffixes, _match_digests))
     # The part does not depend on the order of a task's rows, so a retried task deals them out alike.
     part = "pmod(xxhash64(before, after, spark_partition_id()), parts)"
     grouped = suffixes.selectExpr("*", f"xxhash64(fingerprint, {part}) AS group")
@@ -122,70 +146,80 @@ def _repeated_spans(suffixes: DataFrame, min_bytes: int) -> DataFrame:
     reports = findings.where("group IS NOT NULL")
     reports = reports.where("size(places) = 0").distinct().union(reports.where("size(places) > 0"))
     across = map_whole_groups(reports, "group", match, _FINDINGS)
-    spans = findings.where("group IS NULL").union(across).selectExpr("inline(places)", "first", "last")
-    return spans.selectExpr("key", "at + first AS start", "at + last AS end")
+    spans = findings.where("group IS NULL").union(across).selectExpr("inline(places)", "length", "first", "last")
+    return spans.selectExpr("key", "length", "at + first AS start", "at + reach + last AS end")
 
 
-def _compare_suffixes(batch: pa.RecordBatch, min_bytes: int) -> pa.RecordBatch:
+def _compare_suffixes(batch: pa.RecordBatch, lengths: list[int]) -> pa.RecordBatch:
     before, after = batch["before"].to_pylist(), batch["after"].to_pylist()
     left, left_shared = rank_strings([text[::-1] for text in before])
     right, right_shared = rank_strings(after)
-    most, least = np.array([len(text) for text in before]), min_bytes - np.array([len(text) for text in after])
-    several = batch["places"].value_lengths().to_numpy() > 1
+    most, room = np.array([len(text) for text in before]), np.array([len(text) for text in after])
+    reaches = pc.list_element(batch["places"], 0).field("reach").to_numpy()
+    several = (batch["places"].value_lengths().to_numpy() > 1) | (reaches > 0)
     split = batch["parts"].to_numpy() > 1
 
-    # A window is named by its offset before the anchor and by its intervals in the two suffix arrays.
-    first, last, reported = np.zeros(len(batch), np.int32), np.zeros(len(batch), np.int32), []
-    for offset in range(least.min(), most.max() + 1):
-        rows = np.flatnonzero((least <= offset) & (offset <= most))
-        left_interval = np.cumsum(left_shared < offset)[left[rows]]
-        right_interval = np.cumsum(right_shared < min_bytes - offset)[right[rows]]
-        index = tally(left_interval << 32 | right_interval)[1]
-        repeated = (np.bincount(index)[index] > 1) | several[rows]
-        found = rows[repeated]
-        first[found], last[found] = -offset, np.maximum(last[found], min_bytes - offset)
-        if len(among := np.flatnonzero(split[rows])):
-            among = among[np.unique(index[among], return_index=True)[1]]
-            reported.append((offset, rows[among], repeated[among]))
-
-    found = np.flatnonzero(last)
-    spans = _findings(batch["places"].take(found), first=first[found], last=last[found])
-    return pa.concat_batches([spans, _window_digests(batch, reported, min_bytes)]) if reported else spans
-
-
-def _window_digests(batch: pa.RecordBatch, reported: list[tuple], min_bytes: int) -> pa.RecordBatch:
+    findings = []
+    for length in lengths:
+        least = np.maximum(batch["nearest"].to_numpy(), length - room)
+        # A window is named by its offset before the anchor and by its intervals in the two suffix arrays.
+        first, last, reported = np.zeros(len(batch), np.int32), np.zeros(len(batch), np.int32), []
+        for offset in range(least.min(), most.max() + 1):
+            rows = np.flatnonzero((least <= offset) & (offset <= most))
+            left_interval = np.cumsum(left_shared < offset)[left[rows]]
+            right_interval = np.cumsum(right_shared < length - offset)[right[rows]]
+            index = tally(left_interval << 32 | right_interval)[1]
+            repeated = (np.bincount(index)[index] > 1) | several[rows]
+            found = rows[repeated]
+            first[found], last[found] = -offset, np.maximum(last[found], length - offset)
+            if len(among := np.flatnonzero(split[rows])):
+                among = among[np.unique(index[among], return_index=True)[1]]
+                reported.append((offset, rows[among], repeated[among]))
+        found = np.flatnonzero(last)
+        findings.append(_findings(batch["places"].take(found), length, first=first[found], last=last[found]))
+        if reported:
+            findings.append(_window_digests(batch, reported, length))
+    return pa.concat_batches(findings)
+
+
+def _window_digests(batch: pa.RecordBatch, reported: list[tuple], length: int) -> pa.RecordBatch:
     """Deal out the distinct windows of split fingerprints by digest, with the places of those not yet removed."""
     suffixes, groups = batch.to_pylist(), defaultdict(lambda: ([], []))
     for offset, rows, removed in reported:
         for row, is_removed in zip(rows.tolist(), removed.tolist()):
             suffix = suffixes[row]
             before, place = suffix["before"], suffix["places"][0]
-            digest = xxhash.xxh3_128_digest(before[len(before) - offset :] + suffix["after"][: min_bytes - offset])
-            group = suffix["fingerprint"] ^ (int.from_bytes(digest[:7]) % suffix["parts"])
+            digest = xxhash.xxh3_128_digest(before[len(before) - offset :] + suffix["after"][: length - offset])
+            group = suffix["fingerprint"] ^ (int.from_bytes(digest[:7]) % (suffix["parts"] * _DIGEST_GROUPS_PER_PART))
             places, digests = groups[group, is_removed]
             digests.append(digest)
             if not is_removed:
-                places.append((place["key"], place["at"] - offset))
+                places.append((place["key"], place["at"] - offset, 0))
     places, digests = zip(*groups.values())
-    return _findings(pa.array(places, _PLACE_LISTS), group=[group for group, _ in groups], digests=digests)
+    return _findings(pa.array(places, _PLACE_LISTS), length, group=[group for group, _ in groups], digests=digests)
 
 
-def _match_digests(batch: pa.RecordBatch, min_bytes: int) -> pa.RecordBatch:
-    index = batch["digests"].flatten().dictionary_encode().indices.to_numpy()
-    placed = np.repeat(batch["places"].value_lengths().to_numpy() > 0, batch["digests"].value_lengths().to_numpy())
-    places = batch["places"].flatten().filter(np.bincount(index)[index[placed]] > 1)
-    return _findings(list_array(places, [len(places)]), first=[0], last=[min_bytes])
+def _match_digests(batch: pa.RecordBatch, lengths: list[int]) -> pa.RecordBatch:
+    findings = []
+    for length in lengths:
+        own = batch.filter(batch["length"].to_numpy() == length)
+        index = own["digests"].flatten().dictionary_encode().indices.to_numpy()
+        placed = np.repeat(own["places"].value_lengths().to_numpy() > 0, own["digests"].value_lengths().to_numpy())
+        places = own["places"].flatten().filter(np.bincount(index)[index[placed]] > 1)
+        findings.append(_findings(list_array(places, [len(places)]), length, first=[0], last=[length]))
+    return pa.concat_batches(findings)
 
 
 def _merge_spans(spans: DataFrame) -> DataFrame:
-    earlier = "PARTITION BY key ORDER BY start, end ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    earlier = "PARTITION BY key, length ORDER BY start, end ROWS BETWEEN UNBOUNDED PRECEDING AND"
     opened = spans.distinct().selectExpr("*", f"IF(start <= max(end) OVER ({earlier} 1 PRECEDING), 0, 1) AS opens")
     numbered = opened.selectExpr("*", f"sum(opens) OVER ({earlier} CURRENT ROW) AS run")
-    return numbered.groupBy("key", "run").agg(*named(start="min(start)", end="max(end)")).drop("run")
+    return numbered.groupBy("key", "length", "run").agg(*named(start="min(start)", end="max(end)")).drop("run")
 
 
-def _findings(places: pa.Array, **columns) -> pa.RecordBatch:
+def _findings(places: pa.Array, length: int, **columns) -> pa.RecordBatch:
     """Rows of ``_FINDINGS``, with nulls in the columns that are not given."""
     types = {"first": pa.int32(), "last": pa.int32(), "group": pa.int64(), "digests": pa.list_(pa.binary())}
     filled = {name: pa.array(columns.get(name, [None] * len(places)), kind) for name, kind in types.items()}
-    return pa.record_batch({"places": places.cast(_PLACE_LISTS), **filled})
+    lengths = np.full(len(places), length, np.int32)
+    return pa.record_batch({"places": places.cast(_PLACE_LISTS), "length": lengths, **filled})

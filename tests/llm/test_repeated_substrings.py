@@ -2,7 +2,8 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from feedwright.llm.repeated_substrings import remove_repeats
+from feedwright.llm import queries
+from feedwright.llm.repeated_substrings import _candidate_suffixes, remove_repeats
 from feedwright.llm.suffix_sort import deep_shallow_sort
 from tests.llm import brute_force
 from tests.llm.made_up import ODD_ROWS, prose
@@ -33,3 +34,26 @@ def test_split_fingerprints_lose_no_repeat(corpus, rng, min_bytes, group_suffixe
     rows += [rows[0]] * 2 + [(200, prose(rng, 30))] * 9
     found = remove_repeats(corpus(rows), min_bytes, group_suffixes)
     assert rows_of(found) == in_order(brute_force.without_repeats(rows, min_bytes))
+    found = remove_repeats(corpus(rows), min_bytes + 7, group_suffixes, flag_bytes=min_bytes)
+    assert rows_of(found) == in_order(with_flagged(rows, min_bytes + 7, min_bytes))
+
+
+def with_flagged(rows: list[tuple], min_bytes: int, flag_bytes: int) -> list[tuple]:
+    removed, flagged = (brute_force.without_repeats(rows, length) for length in (min_bytes, flag_bytes))
+    return [(*row, n_bytes - len(rest)) for row, (_, n_bytes, _, rest) in zip(removed, flagged)]
+
+
+def test_the_job_matches_brute_force(spark, sample_dir, sample_rows):
+    expected = [
+        (doc_id, n_bytes, n_bytes - len(kept), len(spans), brute_force.sha256(kept), n_flagged)
+        for doc_id, n_bytes, spans, kept, n_flagged in with_flagged(sample_rows, 400, 200)
+    ]
+    assert any(row[-1] and not row[2] for row in expected)
+    assert rows_of(queries.repeated_passages(spark, sample_dir)) == in_order(expected)
+
+
+def test_a_long_run_is_one_place(spark, corpus):
+    run = spark.sql("SELECT binary('k') AS key, binary(repeat('a', 200000)) AS text")
+    assert rows_of(_candidate_suffixes(run, [400], 1024).selectExpr("size(places)")) == [(1,)]
+    rows = [(1, f"<{'a' * 200_000}>"), (2, f"{'xyz' * 300} {'b' * 400} {'xyz' * 70}")]
+    assert rows_of(remove_repeats(corpus(rows), flag_bytes=200)) == with_flagged(rows, 400, 200)
