@@ -5,7 +5,9 @@
 2. The shingles are ordered globally, rarest first. Two similar sets share a token of their prefixes. All
    sets with a token in their prefix go to the block of the least of them, so near copies meet in one block.
 3. A block is joined through a prefix tree. A large one is first joined in random parts, which connects a
-   group of near copies at a linear cost. Only members outside its main group are then joined with all.
+   group of near copies at a linear cost. Only members outside its main group are then joined with all. Large
+   blocks that overlap so much that this would compare pairs again and again, as pages of one template do, are
+   fused into one first.
 4. Tasks emit spanning links, never all pairs, and the connected components of these are the groups.
    Only ``find_links``, for callers who need every link, joins each part of a block with each other.
 
@@ -216,7 +218,7 @@ def _connect(sets: DataFrame, similarity: Similarity) -> DataFrame:
     if large.isEmpty():
         return components
     large = large.join(components, "node", "left").selectExpr(*members.columns, "coalesce(component, node) AS label")
-    tiles = _outsider_tiles(materialize(large), similarity)
+    tiles = _outsider_tiles(materialize(_fuse_blocks(materialize(large))), similarity)
     missed = materialize(_join_tiles(tiles, sets, _spanning_links, similarity))
     return components if missed.isEmpty() else materialize(connected_components(links.union(missed)))
 
@@ -228,23 +230,52 @@ def _parts(similarity: Similarity) -> str:
 
 def _blocks(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The nodes of each ``block``, and the number of ``parts`` it needs. Every linked pair shares a block."""
-    prefixes = sets.selectExpr("node", "size", "explode(slice(tokens, 1, prefix)) AS token")
-    pivots = prefixes.groupBy("token").agg(*named(block="min(node)", n="count(*)")).where("n > 1").drop("n")
-    members = materialize(prefixes.join(materialize(pivots), "token").select("block", "node", "size").distinct())
+    prefixes = sets.selectExpr("node", "size", "size(tokens) AS n", "posexplode(slice(tokens, 1, prefix)) AS (at, token)")
+    # If a token is the first that two sets share, the tokens from there on must make up the whole overlap.
+    largest_partner = f"{100 + similarity.min_percent}L * (n - at) DIV {similarity.min_percent} - size"
+    prefixes = prefixes.selectExpr("node", "size", "token", f"INT({largest_partner}) AS allows")
+    bounds = named(block="min(node)", smallest="min(size)", allowed="max(allows)", n="count(*)")
+    pivots = materialize(prefixes.groupBy("token").agg(*bounds).where("n > 1").drop("n"))
+    hopeful = prefixes.join(pivots, "token").where("smallest <= allows AND size <= allowed")
+    members = materialize(hopeful.select("block", "node", "size").distinct())
     parts = materialize(members.groupBy("block").agg(*named(parts=_parts(similarity))))
     return materialize(members.join(parts, "block"))
 
 
+def _fuse_blocks(members: DataFrame) -> DataFrame:
+    """Make one block of each family of blocks that share nodes, if fewer pairs are then left to compare."""
+    firsts = members.groupBy("node").agg(*named(a="min(block)"))
+    families = connected_components(members.join(firsts, "node").selectExpr("a", "block AS b"))
+    related = members.join(materialize(families).toDF("block", "family"), "block", "left")
+    apart = materialize(related.selectExpr("block", "node", "size", "label", "coalesce(family, block) AS family"))
+    fused = apart.selectExpr("family AS block", "node", "size", "label", "family").distinct()
+
+    def open_pairs(blocks: DataFrame, name: str) -> DataFrame:
+        groups = blocks.groupBy("family", "block", "label").agg(*named(n="count(*)"))
+        each = groups.groupBy("family", "block").agg(*named(pairs="pow(sum(n), 2) - pow(max(n), 2)"))
+        return each.groupBy("family").agg(*named(**{name: "sum(pairs)"}))
+
+    costs = open_pairs(apart, "if_apart").join(open_pairs(fused, "if_fused"), "family")
+    chosen = materialize(costs.where("if_fused < if_apart").select("family"))
+    return apart.join(chosen, "family", "left_anti").unionByName(fused.join(chosen, "family", "left_semi")).drop("family")
+
+
 def _outsider_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Tiles that pair each part of the members outside a block's largest group with each part of the block."""
+    """Tiles in which each member outside a block's largest group meets each other member of the block.
+
+    The outsiders are the first parts of a block. Each of their parts is paired with itself and with the later ones.
+    """
     groups = members.groupBy("block", "label").agg(*named(n="count(*)"))
     main = materialize(groups.groupBy("block").agg(*named(main="max(struct(n, label)).label")))
-    outsiders = members.join(main, "block").where("label != main")
-    counts = materialize(outsiders.groupBy("block").agg(*named(outer_parts=_parts(similarity))))
-    outsiders, members = outsiders.join(counts, "block"), members.join(counts, "block")
-    probing = _tile_side(outsiders, "array(pmod(xxhash64(node), outer_parts))", "sequence(0, parts - 1)", stored=False)
-    probed = _tile_side(members, "sequence(0, outer_parts - 1)", "array(pmod(xxhash64(node), parts))", stored=True)
-    return probing.union(probed)
+    sided = members.join(main, "block").selectExpr("*", "label != main AS is_outsider")
+    sides = sided.groupBy("block", "is_outsider").agg(*named(n=_parts(similarity)))
+    counts = sides.groupBy("block").agg(*named(outer_parts="sum(IF(is_outsider, n, 0))", parts="sum(n)"))
+    inner = "outer_parts + pmod(xxhash64(node), parts - outer_parts)"
+    dealt = sided.join(materialize(counts.where("outer_parts > 0")), "block").selectExpr(
+        "*", f"IF(is_outsider, pmod(xxhash64(node), outer_parts), {inner}) AS part"
+    )
+    probing = _tile_side(dealt.where("is_outsider"), "array(part)", "sequence(part, parts - 1)", stored=False)
+    return probing.union(_tile_side(dealt, "sequence(0, least(part, outer_parts - 1))", "array(part)", stored=True))
 
 
 def _tile_side(members: DataFrame, rows: str, columns: str, stored: bool) -> DataFrame:

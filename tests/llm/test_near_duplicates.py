@@ -1,8 +1,12 @@
+from collections import Counter, defaultdict
+from itertools import product
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from feedwright.llm import near_duplicates, queries
 from feedwright.llm.near_duplicates import Similarity, drop_near_duplicates, find_groups, find_links
 from feedwright.llm.prefix_tree import join_sets
 from tests.llm import brute_force
@@ -61,6 +65,27 @@ def test_blocks_split_into_parts_lose_no_link(corpus, edited_copies):
     assert rows_of(find_groups(corpus(rows), Similarity(part_sets=6))) == in_order(expected)
 
 
+def test_pages_of_one_template_are_compared_in_one_tile_per_pair(corpus, rng, monkeypatch):
+    passages, slots = [" ".join(words(rng, 15)) for _ in range(12)], [words(rng, 5) for _ in range(12)]
+    rows = [(at, " ".join(f"{text} {rng.choice(pool)}" for text, pool in zip(passages, slots))) for at in range(400)]
+    planned, plan = [], near_duplicates._outsider_tiles
+    monkeypatch.setattr(near_duplicates, "_outsider_tiles", lambda *given: planned.append(plan(*given)) or planned[-1])
+    expected = brute_force.jaccard_groups(rows, 3, 90)
+    assert rows_of(find_groups(corpus(rows), Similarity(3, 90, part_sets=30))) == in_order(expected)
+    assert 200 < len({row[2] for row in expected}) < 400
+
+    tiles = defaultdict(lambda: ([], []))
+    for tile, stored, node in rows_of(planned[0], "tile", "stored", "node"):
+        tiles[tile][stored].append(node)
+    meetings = Counter(pair for sides in tiles.values() for pair in set(map(frozenset, product(*sides))))
+    assert set(meetings.values()) == {1}
+
+
+def test_the_job_matches_brute_force(spark, sample_dir, sample_rows):
+    expected = brute_force.jaccard_groups(sample_rows, 3, 90)
+    assert rows_of(queries.near_duplicate_groups(spark, sample_dir)) == in_order(expected)
+
+
 def test_a_tie_with_the_threshold_links(corpus):
     texts = ["a b c d e f g h i", "a b c d e f g h i j", "k l m n o p q r", "k l m n o p q r s"]
     assert rows_of(find_groups(corpus(enumerate(texts)), Similarity(1, 90)), "component_id") == [(0,), (0,), (2,), (3,)]
