@@ -5,8 +5,8 @@ A kind is ``bigint`` (no point or exponent, within 64 bits), ``double`` (any oth
 
 A text is *readable* if it starts with a well-formed JSON object. It is *strictly* readable if no object in
 it repeats a member name; the operators that discover a schema go by that, as such a member has no one kind.
-Spark's parser gives up at about 1,000 levels of nesting or digits of a number, so the operators built on it
-treat such a document as unreadable. It can skip a string of over 20 million characters, but cannot return one.
+Strings may have any length. Spark's parser gives up at about 1,000 levels of nesting, and its variants at 1,000
+digits of a number, so the operators built on them treat such a document as unreadable.
 """
 
 from pyspark.sql.types import (
@@ -24,6 +24,10 @@ from feedwright.functions.sql import case, literal
 # Spark's names for the types of scalar variant values, by their first three letters.
 _SCALAR_KINDS = {"BIG": "bigint", "DEC": "double", "DOU": "double", "STR": "string", "BOO": "boolean"}
 _OPENS_OBJECT = r"\A[ \t\r\n]*\{"
+_MAX_VARIANT_STRING = 20_000_000
+_CONTENT = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+'
+# What precedes the next string, and then either a member's name or the opening quote of a value.
+_NEXT_STRING = rf'\G([^"]*+)(?:("{_CONTENT}"\s*+:)|("){_CONTENT}")'
 
 
 def parse_object(text: str) -> str:
@@ -31,9 +35,15 @@ def parse_object(text: str) -> str:
     return f"IF({text} RLIKE {literal(_OPENS_OBJECT)}, try_parse_json({text}), NULL)"
 
 
+def parse_outline(text: str) -> str:
+    """Like ``parse_object``, for names and kinds only: if a string may be too long for a variant, all are empty."""
+    emptied = f"regexp_replace({text}, {literal(_NEXT_STRING)}, {literal('$1$2$3$3')})"
+    return parse_object(f"IF(octet_length({text}) > {_MAX_VARIANT_STRING}, {emptied}, {text})")
+
+
 def is_readable(text: str) -> str:
-    """Whether ``text`` is strictly readable, and Spark's parser can return all its values. Never null."""
-    return f"({parse_object(text)} IS NOT NULL)"
+    """Whether ``text`` is strictly readable. Never null."""
+    return f"({parse_outline(text)} IS NOT NULL)"
 
 
 def utf8_text(binary: str) -> str:

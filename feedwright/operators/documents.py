@@ -21,6 +21,8 @@ _PARSER_OPTIONS = {
     "columnNameOfCorruptRecord": _FAULT.name,
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
+    # The limit on depth stays. Beyond it the parser cannot spell a value as text, and would lose its place trying.
+    **dict.fromkeys(("maxStringLen", "maxNumLen"), str(2**31 - 1)),
 }
 
 
@@ -54,8 +56,7 @@ def parse_json(
 
     members = F.col("_json").dropFields(_FAULT.name) if len(struct) else F.struct()
     if _has_typed_elements(struct) and not inferred:
-        one_by_one = _piecewise(document, f"try_parse_json({document})", struct)
-        members = F.when(F.expr(conforms), members).otherwise(F.expr(one_by_one))
+        members = F.when(F.expr(conforms), members).otherwise(F.expr(_piecewise(document, struct)))
     added = {into: F.when(F.expr("_is_readable"), members)}
     if readable_column:
         added[readable_column] = F.expr("_is_readable")
@@ -125,43 +126,48 @@ def _has_typed_elements(data_type: DataType) -> bool:
     return False
 
 
-def _piecewise(text: str, variant: str, data_type: DataType, depth: int = 0) -> str:
-    """A value typed member by member and element by element, given both as text and as a variant.
+def _piecewise(text: str, struct: StructType, depth: int = 0) -> str:
+    """Parse an object so that each element of its arrays and maps gets a parse of its own.
 
     At an element of the wrong kind, Spark's parser gives up the whole array and loses its place in the document.
-    Read as text, no value can fail. The variant tells a string from the JSON that its content may look like.
+    Read as text, no element can fail. The array's own text then tells a string from the JSON that it may look like.
     """
-    if isinstance(data_type, (StringType, VariantType)):
-        return text if isinstance(data_type, StringType) else variant
-    value, parts, item, key = (f"_{name}{depth}" for name in ("value", "parts", "item", "key"))
-    source = f"IF({json.kind_of(f'{value}.variant')} = 'string', to_json({value}.variant), {value}.text)"
-
-    def read(as_type: DataType) -> str:
-        if depth == 0:
-            return _from_json(source, as_type)
-        return _from_json(f"""concat('{{"v":', {source}, '}}')""", StructType([StructField("v", as_type)])) + ".v"
-
-    def part(own_text: str, index: str, part_type: DataType) -> str:
-        return _piecewise(own_text, f"try_element_at({parts}, {index})", part_type, depth + 1)
-
-    variants = "ARRAY<VARIANT>" if isinstance(data_type, ArrayType) else "MAP<STRING, VARIANT>"
-    given = f"named_struct('text', {text}, 'variant', {variant})"
+    if not _has_typed_elements(struct):
+        return _from_json(text, struct)
+    parses, variants, item, key = (f"_{name}{depth}" for name in ("parses", "variants", "item", "key"))
+
+    def element(index: str, element_type: DataType) -> str:
+        variant = f"try_element_at({variants}, {index})"
+        source = f"IF({json.kind_of(variant)} = 'string', to_json({variant}), {item})"
+        holder = StructType([StructField("v", element_type)])
+        return _piecewise(f"""concat('{{"v":', {source}, '}}')""", holder, depth + 1) + ".v"
+
+    def assemble(path: str, data_type: DataType) -> str:
+        loose, whole = f"{parses}.loose{path}", f"try_parse_json({parses}.whole{path})"
+        if not _has_typed_elements(data_type):
+            return loose
+        if isinstance(data_type, ArrayType):
+            typed = f"transform({loose}, ({item}, {key}) -> {element(f'{key} + 1', data_type.elementType)})"
+            return bind(variants, f"try_cast({whole} AS ARRAY<VARIANT>)", typed)
+        if isinstance(data_type, MapType):
+            typed = f"transform_values({loose}, ({key}, {item}) -> {element(key, data_type.valueType)})"
+            return bind(variants, f"try_cast({whole} AS MAP<STRING, VARIANT>)", typed)
+        members = (f"{literal(f.name)}, {assemble(f'{path}.{identifier(f.name)}', f.dataType)}" for f in data_type)
+        return f"IF({loose} IS NULL, NULL, named_struct({', '.join(members)}))"
+
+    loose, whole = (_from_json(text, _loosened(struct, as_one_text)) for as_one_text in (False, True))
+    return bind(parses, f"named_struct('loose', {loose}, 'whole', {whole})", assemble("", struct))
+
+
+def _loosened(data_type: DataType, as_one_text: bool) -> DataType:
+    """The type with text for each typed element, or for each array and map of such."""
     if not _has_typed_elements(data_type):
-        return bind(value, given, read(data_type))
-    if isinstance(data_type, ArrayType):
-        element = part(item, f"{key} + 1", data_type.elementType)
-        typed = f"transform({read(ArrayType(StringType()))}, ({item}, {key}) -> {element})"
-    elif isinstance(data_type, MapType):
-        element = part(item, key, data_type.valueType)
-        typed = f"transform_values({read(MapType(StringType(), StringType()))}, ({key}, {item}) -> {element})"
-    else:
-        texts = read(StructType([StructField(name, StringType()) for name in data_type.names]))
-        members = ", ".join(
-            f"{literal(field.name)}, {part(f'{item}.{identifier(field.name)}', literal(field.name), field.dataType)}"
-            for field in data_type
-        )
-        typed = bind(item, texts, f"IF({item} IS NULL, NULL, named_struct({members}))")
-    return bind(value, given, bind(parts, f"try_cast({value}.variant AS {variants})", typed))
+        return data_type
+    if isinstance(data_type, StructType):
+        return StructType([StructField(field.name, _loosened(field.dataType, as_one_text)) for field in data_type])
+    if as_one_text:
+        return StringType()
+    return ArrayType(StringType()) if isinstance(data_type, ArrayType) else MapType(StringType(), StringType())
 
 
 def _shares_parse(path: str, steps: list[str], others: list[list[str]]) -> bool:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feedwright.functions.json import kind_of, merged_kind, parse_object
+from feedwright.functions.json import kind_of, merged_kind, parse_outline
 from feedwright.functions.sql import identifier, named, once
 from feedwright.operators.joins import same_keys
 from feedwright.schemas import as_struct
@@ -42,7 +42,7 @@ def top_level_fields(df: DataFrame, column: str, keep: Sequence[str] = ()) -> Da
     every readable document leaves a trace. Works on streams.
     """
     kept = list(map(identifier, keep))
-    objects = df.selectExpr(*kept, f"{once(parse_object(identifier(column)))} AS _object")
+    objects = df.selectExpr(*kept, f"{once(parse_outline(identifier(column)))} AS _object")
     members = df.sparkSession.tvf.variant_explode_outer(F.col("_object").outer()).toDF("_place", "field", "_value")
     return (
         objects.where("_object IS NOT NULL")

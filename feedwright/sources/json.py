@@ -33,7 +33,7 @@ class InferredJson:
 
 @dataclass(frozen=True)
 class JsonLayout:
-    """How a table holds documents: typed as ``members``, under their exact names, or if that is ``None`` as variants."""
+    """How documents are held: typed as ``members``, by their exact names, or as variants if that is ``None``."""
 
     members: T.StructType | None
 

@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+from feedwright.functions.sql import literal
 from feedwright.operators import drift, json_shape
 from feedwright.operators.documents import decode_messages, extract_paths, parse_json
 from feedwright.plans.events import parsing
@@ -40,16 +41,19 @@ def test_the_last_of_repeated_members_counts_unless_a_schema_is_being_discovered
     assert json_shape.leaf_values(docs, "doc").isEmpty()
 
 
-def test_a_very_long_member_that_nobody_asked_for_is_skipped(frame):
-    starts = frame("start STRING", ['{"id":1,', '{"id":2,"user":"guest",'])
-    docs = starts.selectExpr("""concat(start, '"blob":"', repeat('x', 21000000), '","event":"e"}') AS doc""")
+def test_a_very_long_member_leaves_its_document_readable(frame):
+    starts = frame("start STRING", ['{"id":1,', '{"id":2,"user":"guest","list":[3,"4"],'])
+    blob = literal('xxxxx\\"y')
+    docs = starts.selectExpr(f"""concat(start, '"blob":"', repeat({blob}, 3000000), '","event":"e"}}') AS doc""")
     assert rows_of(parsing.parse_events(docs), "id", "event") == [(1, "e"), (2, "e")]
     assert rows_of(parsing.envelope(docs), "id") == [("1",), ("2",)]
     assert rows_of(parsing.flatten_audited(docs), "id", "_error") == [(1, None), (None, "user is not an object")]
     messages = docs.selectExpr("binary('k') AS key", "binary(doc) AS value")
-    assert rows_of(decode_messages(messages, "id BIGINT, user INT"), "id") == [(1,), (2,)]
-    # Discovery has to read every value, which Spark's parser refuses at that length.
-    assert json_shape.top_level_fields(docs, "doc").isEmpty()
+    assert rows_of(decode_messages(messages, "id INT, list ARRAY<INT>"), "id", "list") == [(1, None), (2, [3, None])]
+    assert rows_of(json_shape.top_level_fields(docs, "doc").where("field = 'blob'")) == [("blob", "string")] * 2
+    assert rows_of(infer_json(docs, "doc").rows.selectExpr("length(blob)")) == [(21_000_000,)] * 2
+    cut = docs.selectExpr("left(doc, 23000000) AS doc")
+    assert json_shape.top_level_fields(cut, "doc").isEmpty()
 
 
 def test_damaged_documents_are_readable_exactly_if_a_plain_parser_reads_them(frame):
