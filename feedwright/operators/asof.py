@@ -1,7 +1,7 @@
 """As-of joins: each row meets the last mark of its key at or before it, such as the header or version in force.
 
 The usual way sorts rows and marks together per key, which makes a hot key one task's work. Here the rows are
-never sorted. A key's marks are packed into one array, looked up like any other value, and searched in the row.
+never sorted. A key's marks are packed into a sorted array, looked up like any other value, and searched in the row.
 If a key has too many marks for that, they are cut into pages, and a row first finds its page in the same way.
 """
 
@@ -9,12 +9,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from feedwright.functions.sql import identifier, named
+from feedwright.functions.sql import identifier, named, once
 from feedwright.operators.joins import lookup_join
 from feedwright.operators.ordering import running_total
 from feedwright.workspace import materialize
 
-PAGE_MARKS = 128
+PAGE_MARKS = 255
 
 
 def asof_join(
@@ -50,6 +50,10 @@ def _search(rows: DataFrame, entries: DataFrame, page_marks: int) -> DataFrame:
         directory = paged.where(f"running % {int(page_marks)} = 1").selectExpr("_key", "_since", "_page AS _value")
         rows = _search(rows, directory, page_marks).withColumnRenamed("_value", "_key")
         entries = paged.selectExpr("_page AS _key", "_since", "_value")
-    pages = materialize(entries.groupBy("_key").agg(*named(_marks="collect_list(struct(_since, _value))")))
-    in_force = "array_max(filter(_marks, mark -> mark._since <= _at))._value AS _value"
-    return lookup_join(rows, pages, "_key").selectExpr("* EXCEPT (_key, _marks)", in_force)
+    pages = materialize(entries.groupBy("_key").agg(*named(_marks="sort_array(collect_list(struct(_since, _value)))")))
+    # A binary search as one projection per step, which stays in generated code where a lambda would not.
+    searched = lookup_join(rows, pages, "_key").selectExpr("*", "-1 AS _found")
+    for bit in reversed(range(min(most, page_marks).bit_length())):
+        step = f"_found + IF(get(_marks, _found + {2**bit})._since <= _at, {2**bit}, 0)"
+        searched = searched.selectExpr("* EXCEPT (_found)", f"{step} AS _found")
+    return searched.selectExpr("* EXCEPT (_key, _marks, _found)", f"{once('get(_marks, _found)._value')} AS _value")

@@ -20,7 +20,7 @@ from tests.support import in_order, jobs_run, plan_of, rows_of
 POINTS = Layout(";", (Field("x", "int"), Field("label")))
 
 
-@pytest.mark.parametrize("page_marks, broadcast", [(128, True), (5, True), (9, False)])
+@pytest.mark.parametrize("page_marks, broadcast", [(255, True), (5, True), (9, False)])
 def test_asof_join_matches_a_plain_search(request, frame, page_marks, broadcast):
     if not broadcast:
         request.getfixturevalue("without_broadcasts")
@@ -58,7 +58,7 @@ def test_a_header_holds_until_the_next_one_of_its_own_file(frame):
     ]
 
 
-@pytest.mark.parametrize("header_every, broadcast", [(10**9, True), (10**9, False), (20, False)])
+@pytest.mark.parametrize("header_every, broadcast", [(10**9, True), (10**9, False), (10, False)])
 def test_one_huge_file_is_not_one_task(request, spark, header_every, broadcast):
     if not broadcast:
         request.getfixturevalue("without_broadcasts")
@@ -66,8 +66,8 @@ def test_one_huge_file_is_not_one_task(request, spark, header_every, broadcast):
     lines = spark.range(80_000, numPartitions=16).selectExpr("'huge' AS file_name", "id AS line_no", line)
     parsed = parse_audited(bind_by_header(lines, POINTS), POINTS, positions_column="positions")
     assert "Window" not in plan_of(parsed) and ("Exchange hashpartitioning" in plan_of(parsed)) != broadcast
-    per_task = parsed.selectExpr("spark_partition_id() AS task", "INT(x = line_no) AS right").groupBy("task").sum("right")
-    counts = [count for _, count in per_task.collect()]
+    per_task = parsed.selectExpr("spark_partition_id() AS task", "INT(x = line_no) AS right")
+    counts = [count for _, count in per_task.groupBy("task").sum("right").collect()]
     assert sum(counts) == lines.where("line != 'label;x'").count() and max(counts) <= 40_000
 
 
@@ -80,9 +80,9 @@ def test_files_are_loaded_by_headers_that_lie_in_other_splits(spark, table, tmp_
                 names, header_line_no = chance.sample(names, len(names)), line_no
                 lines.append("|".join(names))
             else:
-                values = {"claim_id": f"{folder}{line_no}", "patient_id": line_no, "amount": 2 * line_no}
+                values = {"claim_id": f"{folder}{line_no}", "patient_id": line_no, "amount": 2.0 * line_no}
                 lines.append("|".join(str(values.get(name, "")) for name in names))
-                expected.append(("same name.txt", line_no, header_line_no, f"{folder}{line_no}", line_no, 2.0 * line_no))
+                expected.append(("same name.txt", line_no, header_line_no, *values.values()))
         (tmp_path / folder).mkdir()
         (tmp_path / folder / "same name.txt").write_text("\r\n".join([*lines, "cut"]))
 
@@ -110,7 +110,7 @@ def test_leading_empty_files_cost_no_jobs(spark, tmp_path):
     assert jobs_run(spark, find_header) == alone
 
     for number in range(20):
-        (tmp_path / f"{number}.txt").write_text("﻿")
+        (tmp_path / f"{number}.txt").write_text("\ufeff")
         (tmp_path / f"{number}.txt.gz").write_bytes(gzip.compress(b""))
     assert jobs_run(spark, find_header) <= 2 * alone
 
