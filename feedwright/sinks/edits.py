@@ -6,6 +6,7 @@ it has such a row. An edit may stop anywhere: running it again finishes the rema
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,17 +17,24 @@ from feedwright.schemas import compare_schemas
 from feedwright.sinks import revisions
 from feedwright.workspace import materialize, temporary_workspaces
 
+MAX_PUSHED_KEYS = 1000
+
 
 def delete_matching(keys: DataFrame, table: str) -> int:
     """Delete the rows whose value in the only column of ``keys`` is listed there, and return their number.
 
-    Values match exactly, and null matches nothing.
+    Values match exactly, and null matches nothing. A few texts or whole numbers are looked for by a filter
+    that the files' statistics and dictionaries can answer, so that most of the table is not even decoded.
     """
     (key,) = keys.columns
     _require_columns(keys, table)
     with temporary_workspaces():
-        listed = materialize(keys.distinct()).withColumn("_is_affected", F.lit(True))
-        return _edit(keys.sparkSession, table, lambda rows: lookup_join(rows, listed, key), "_is_affected IS NULL")
+        listed = materialize(keys.dropna().distinct()).withColumn("_is_affected", F.lit(True))
+        few = [row[0] for row in listed.take(MAX_PUSHED_KEYS + 1)]
+        is_pushed = len(few) <= MAX_PUSHED_KEYS and all(isinstance(value, (str, int)) for value in few)
+        suspects = is_in(identifier(key), few) if is_pushed else "TRUE"
+        mark = partial(lookup_join, lookup=listed, key=key)
+        return _edit(keys.sparkSession, table, mark, stays="_is_affected IS NULL", suspects=suspects)
 
 
 def update_from(lookup: DataFrame, table: str, key: str) -> int:
@@ -46,11 +54,16 @@ def update_from(lookup: DataFrame, table: str, key: str) -> int:
         return _edit(lookup.sparkSession, table, lambda rows: lookup_join(rows, entries, key).withColumns(columns))
 
 
-def _edit(spark: SparkSession, table: str, mark: Callable[[DataFrame], DataFrame], stays: str = "TRUE") -> int:
-    """``mark`` gives rows their new values and ``_is_affected``. Those that meet the condition ``stays`` are stored."""
+def _edit(
+    spark: SparkSession, table: str, mark: Callable[[DataFrame], DataFrame], stays: str = "TRUE", suspects: str = "TRUE"
+) -> int:
+    """``mark`` gives rows their new values and ``_is_affected``. Those that meet the condition ``stays`` are stored.
+
+    Every affected row meets the condition ``suspects``.
+    """
     partition = revisions.partition_column(spark, table)
     stored, by = spark.table(table), [identifier(partition)] if partition else []
-    affected = mark(stored).where("_is_affected").groupBy(*by).count().collect()
+    affected = mark(stored.where(suspects)).where("_is_affected").groupBy(*by).count().collect()
     if count := sum(row[-1] for row in affected):
         scope = is_in(*by, [row[0] for row in affected]) if partition else "TRUE"
         edited = mark(stored.where(scope)).where(stays).select(*map(identifier, stored.columns))

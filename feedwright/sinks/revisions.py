@@ -24,7 +24,7 @@ from feedwright.operators.joins import MAX_BROADCAST_BYTES, lookup_join, same_ke
 from feedwright.operators.ordering import latest
 from feedwright.schemas import compare_schemas
 from feedwright.sinks.tables import NULL_PARTITION, create_empty, describe, values_of
-from feedwright.workspace import checkpoint
+from feedwright.workspace import checkpoint, matching_paths
 
 TARGET_FILE_BYTES = 128 * 2**20
 
@@ -200,8 +200,7 @@ class _Table:
             self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {literal(folder)}")
             return
 
-        files = self.spark.read.load(folder, self.file_format, self.schema).inputFiles()
-        written = {file.rsplit("/", 2)[1].partition("=")[2] for file in files}
+        written = {name.rpartition("=")[2] for name in matching_paths(self.spark, folder, "*=*")}
         existing = self._partitions(scope)
         emptied = {value for value, in_scope in existing.items() if in_scope} - written
         for value in emptied:

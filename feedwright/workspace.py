@@ -5,6 +5,7 @@ are read lazily from there, so only the caller knows when they are spent: it say
 ``temporary_workspaces``. Whatever is made outside such a block is left to the folder's retention policy.
 """
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -32,6 +33,14 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The files and folders under ``folder`` that match a pattern such as ``*/_SUCCESS``, by their relative paths."""
+    plain = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
+    wanted = spark._jvm.org.apache.hadoop.fs.Path(f"{plain}/{pattern}")
+    found = wanted.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(wanted) or []
+    return ["/".join(status.getPath().toString().split("/")[-1 - pattern.count("/") :]) for status in found]
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute a summary once and cut its lineage, for a plan that reads it several times."""
     context = df.sparkSession.sparkContext

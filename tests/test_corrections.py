@@ -11,7 +11,7 @@ from feedwright.schemas import SchemaChanges
 from feedwright.sinks import revisions
 from feedwright.sinks.edits import update_from
 from feedwright.sinks.migration import Migration
-from feedwright.sinks.tables import NULL_PARTITION, append, error_table, read_with_errors, sibling
+from feedwright.sinks.tables import NULL_PARTITION, append, read_with_errors, sibling
 from feedwright.sources import text
 from feedwright.sources.tables import LANDING_SCHEMAS
 from tests.awkward import FEBRUARY, JANUARY, NAN
@@ -50,6 +50,7 @@ def test_the_counts_of_a_load_survive_retried_tasks(spark, table, inbox, monkeyp
 def test_a_withdrawal_takes_only_the_rows_of_its_files_and_partitions(request, spark, table, inbox, broadcast):
     if not broadcast:
         request.getfixturevalue("without_broadcasts")
+        request.getfixturevalue("monkeypatch").setattr("feedwright.sinks.edits.MAX_PUSHED_KEYS", 1)
     load.load_claim_files(spark, inbox, table, replayable=True)
     expected = rows_of(read_with_errors(spark, table).where("file_name = 'kept.txt'"))
     before = files_by_partition(spark, table)
