@@ -36,6 +36,7 @@ STREAMS = {
     "claims.load": ("claim_lines", claims.start_load),
     "claims.quality_counts": ("claim_lines", claims.start_quality_counts),
     "events.parsing": ("event_docs", events.start_parsing),
+    "events.related_load": ("event_docs", events.start_related_load),
     "events.field_watch": ("event_docs", events.start_field_watch),
     "messages.decoding": ("topic_messages", messages.start_decoding),
     "messages.dead_letters": ("topic_messages", messages.start_with_dead_letters),

@@ -18,18 +18,22 @@ POSITIONS = "positions"
 
 
 def find_headers(lines: DataFrame, layout: Layout) -> DataFrame:
-    """The rows whose ``line`` is a header, with the ``positions``, from 1, that it gives the layout's fields."""
+    """The rows whose ``line`` is a header, with the ``positions``, from 1, that it gives the layout's fields.
+
+    ``ignored`` lists its other fields, trimmed and with ASCII letters in upper case.
+    """
     # Looking for one name spares nearly all lines the split.
     mentions = f"line RLIKE {literal('(?i)' + re.escape(max(layout.names, key=len)))}"
     fields = f"transform(split({ascii_upper('line')}, {layout.pattern}), field -> {trimmed('field')})"
     names = [ascii_upper(literal(name)) for name in layout.names]
     firsts = [f"INT(array_position(_fields, {name}))" for name in names]
     each_once = " AND ".join(f"size(array_remove(_fields, {name})) = size(_fields) - 1" for name in names)
+    ignored = f"filter(_fields, field -> field NOT IN ({', '.join(names)})) AS ignored"
     return (
         lines.where(mentions)
         .selectExpr("*", f"{once(fields)} AS _fields")
         .where(each_once)
-        .selectExpr("* EXCEPT (_fields)", f"array({', '.join(firsts)}) AS {POSITIONS}")
+        .selectExpr("* EXCEPT (_fields)", f"array({', '.join(firsts)}) AS {POSITIONS}", ignored)
     )
 
 

@@ -51,12 +51,12 @@ def _relations(items: DataFrame, path: tuple[str, ...], keys: tuple[str, ...]) -
     yield Relation(path, keys, items.selectExpr(*map(identifier, keys), *columns))
 
     inherited = (*keys[:-1], "_".join([*path, POSITION])) if path else keys
+    child_keys = (*inherited, POSITION)
     for steps, data_type in members.items():
         if steps not in plain:
             elements = f"map_entries({_member(steps)})" if isinstance(data_type, MapType) else _member(steps)
-            unnested = items.toDF(*inherited, "_item").selectExpr(*map(identifier, inherited), f"posexplode({elements})")
-            own = (*inherited, POSITION)
-            yield from _relations(unnested.toDF(*own, "_item"), path + (steps or (VALUE,)), own)
+            unnested = items.selectExpr(*map(identifier, keys), f"posexplode({elements})")
+            yield from _relations(unnested.toDF(*child_keys, "_item"), path + (steps or (VALUE,)), child_keys)
 
 
 def _members(data_type: DataType, steps: tuple[str, ...] = ()) -> Iterator[tuple[tuple[str, ...], DataType]]:

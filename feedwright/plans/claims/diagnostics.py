@@ -6,6 +6,7 @@ from feedwright.functions.sql import case, literal, named, once
 from feedwright.functions.text import matches, trimmed
 from feedwright.operators.delimited import FIELD_COUNT
 from feedwright.operators.delimited_shape import infer_layout
+from feedwright.operators.headers import POSITIONS, find_headers
 from feedwright.operators.joins import lookup_join
 from feedwright.operators.ordering import running_total, sample_per_group
 from feedwright.operators.quality import quality_counts
@@ -175,6 +176,25 @@ def observed_layout(lines: DataFrame) -> DataFrame:
     return infer_layout(lines, find_header(lines, feed.HEADER_PREFIX)).fields
 
 
+def header_layouts(lines: DataFrame) -> DataFrame:
+    """The layouts in which each sender's lines come, to see whether a load by header is needed and what it drops.
+
+    A layout is the ``positions`` of the six fields and the header's ``ignored_fields``, which are null where no
+    header is in force. Each has its numbers of files, of lines, and of lines that are not valid claims under it.
+    """
+    judged = feed.validate_by_header(lines, order=("line_no", "line_id"))
+    sections = judged.groupBy("sender_id", "file_name", "header_line_id", POSITIONS).agg(
+        *named(lines="count(*)", errors=f"count({feed.ERRORS})")
+    )
+    headers = find_headers(lines, feed.LAYOUT).selectExpr("file_name", "line_id AS header_line_id", "ignored")
+    layout = named(positions=f"array_join({POSITIONS}, ',')", ignored_fields="array_join(ignored, '|')")
+    return (
+        sections.join(headers, ["file_name", "header_line_id"], "left")
+        .groupBy("sender_id", *layout)
+        .agg(*named(file_count="count(DISTINCT file_name)", line_count="sum(lines)", error_count="sum(errors)"))
+    )
+
+
 def resent_files(lines: DataFrame) -> DataFrame:
     """Files whose lines, in order, equal those of a file that arrived before, with that original.
 

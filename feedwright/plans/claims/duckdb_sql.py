@@ -42,6 +42,27 @@ def judged(source: str, name: str = "judged", places: str = "[1, 2, 3, 4, 5, 6]"
 )"""
 
 
+def with_headers(source: str) -> str:
+    """A subquery that adds to each line of ``source`` its ``cells``, ``is_header`` and the six ``names``."""
+    return f"""(
+    SELECT *, [{ascii_upper(trim("cell"))} FOR cell IN string_split(line, '|')] AS cells,
+           list_sort([cell FOR cell IN cells IF list_contains(names, cell)]) = list_sort(names) AS is_header
+    FROM {source}, (SELECT string_split(upper('{FIELDS}'), ', ') AS names)
+)"""
+
+
+def judged_by_header(source: str) -> str:
+    """Like ``judged``, reading each line at the ``places`` that the last ``header`` of its file gives."""
+    return f"""
+bound AS (
+    SELECT *, last_value(IF(is_header, line_no, NULL) IGNORE NULLS) OVER file AS header_line_no,
+           last_value(IF(is_header, cells, NULL) IGNORE NULLS) OVER file AS header
+    FROM {with_headers(source)} WINDOW file AS (PARTITION BY file_name ORDER BY line_no, line_id) QUALIFY NOT is_header
+),
+placed AS (SELECT *, [list_position(coalesce(header, names), name) FOR name IN names] AS places FROM bound),
+{judged("placed", places="places")}"""
+
+
 _HEADER = "(SELECT IF(starts_with(line, 'claim_id'), line, NULL) FROM claim_lines ORDER BY file_name, line_no LIMIT 1)"
 _DATA_LINES = f"(SELECT * FROM claim_lines WHERE line IS DISTINCT FROM {_HEADER})"
 
@@ -204,6 +225,13 @@ SELECT field, count(*) FILTER (value = '') AS blank_count, count(nullif(value, '
        min(top_value) AS top_value, coalesce(min(top_count), 0) AS top_count
 FROM names LEFT JOIN cells USING (place) LEFT JOIN tops USING (place) GROUP BY field"""
 
+HEADER_LAYOUTS = f"""WITH {judged_by_header("claim_lines")}
+SELECT sender_id, array_to_string(places, ',') AS positions,
+       IF(header IS NULL, NULL, coalesce(array_to_string([c FOR c IN header IF NOT list_contains(names, c)], '|'), ''))
+           AS ignored_fields,
+       count(DISTINCT file_name) AS file_count, count(*) AS line_count, count(_parse_errors) AS error_count
+FROM judged GROUP BY ALL"""
+
 RESENT_FILES = """
 WITH files AS (
     SELECT file_name, list(line ORDER BY line_no) AS content, min(arrived_at) AS arrived_at

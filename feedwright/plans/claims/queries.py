@@ -103,6 +103,11 @@ def observed_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.observed_layout(_lines(spark, data_dir))
 
 
+def header_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The column orders and extra columns in each sender's headers, and how their lines fare under them."""
+    return diagnostics.header_layouts(_lines(spark, data_dir))
+
+
 def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files that repeat an earlier delivery under another name."""
     return diagnostics.resent_files(_lines(spark, data_dir))

@@ -146,7 +146,8 @@ goods AS (
     SELECT doc_id, g.key::INT AS position, g.value
     FROM docs, json_each(IF(json_type(j, '$.payload.goods') = 'ARRAY', j -> '$.payload.goods', NULL)) AS g
 )
-SELECT 'events' AS target, doc_id, NULL::INT AS position, id, event, user_name, user_tier FROM events WHERE j IS NOT NULL
+SELECT 'events' AS target, doc_id, NULL::INT AS position, id, event, user_name, user_tier
+FROM events WHERE j IS NOT NULL
 UNION ALL BY NAME
 SELECT 'tags' AS target, doc_id, (generate_subscripts(tags, 1) - 1)::INT AS position, unnest(tags) AS tag FROM events
 UNION ALL BY NAME

@@ -24,18 +24,20 @@ def load_related_tables(docs: DataFrame, table: str, schema: Schema = EVENT_WITH
     keys are already stored is skipped, so a load may stop or be repeated. Children are written before their
     parent, so a stored event always has all its elements.
     """
-    spark = docs.sparkSession
-    parsed = parse_json(docs.select("doc_id", "doc"), "doc", schema, readable_column="is_readable").selectExpr(
-        "doc_id", "parsed", "IF(is_readable, NULL, struct(doc)) AS unreadable"
-    )
-    paths = {relation.name: relation.path for relation in split_relations(parsed, "parsed", ["doc_id"])[1:]}
-    children = {paths[name]: sibling(table, suffix) for name, suffix in column_names(paths, ["errors"]).items()}
+    parsed, children = _parse(docs, schema), child_tables(docs, table, schema)
     with temporary_workspaces():
-        readable, unreadable = write_split(parsed, "unreadable", Workspace(spark).path("parsed"))
-        _append_once(unreadable.select("doc_id", "unreadable.doc"), error_table(table), ("doc_id",))
+        readable, unreadable = write_split(parsed, "unreadable", Workspace(docs.sparkSession).path("parsed"))
+        _append_once(unreadable.select("doc_id", "unreadable.doc"), error_table(table), ("doc_id",), sparse=True)
         for relation in reversed(split_relations(readable, "parsed", ["doc_id"])):
-            _append_once(relation.rows, children.get(relation.path, table), relation.keys)
-    return {".".join(path): name for path, name in children.items()}
+            _append_once(relation.rows, children[".".join(relation.path)] if relation.path else table, relation.keys)
+    return children
+
+
+def child_tables(docs: DataFrame, table: str, schema: Schema = EVENT_WITH_GOODS) -> dict[str, str]:
+    """The table for each array of ``schema``, by its dotted path. No document is read."""
+    relations = split_relations(_parse(docs, schema), "parsed", ["doc_id"])[1:]
+    suffixes = column_names([relation.name for relation in relations], taken=["errors"])
+    return {".".join(relation.path): sibling(table, suffixes[relation.name]) for relation in relations}
 
 
 def read_event_tables(spark: SparkSession, table: str, children: dict[str, str]) -> DataFrame:
@@ -51,9 +53,14 @@ def read_event_tables(spark: SparkSession, table: str, children: dict[str, str])
     return events
 
 
-def _append_once(rows: DataFrame, table: str, keys: tuple[str, ...]) -> None:
+def _parse(docs: DataFrame, schema: Schema) -> DataFrame:
+    parsed = parse_json(docs.select("doc_id", "doc"), "doc", schema, readable_column="is_readable")
+    return parsed.selectExpr("doc_id", "parsed", "IF(is_readable, NULL, struct(doc)) AS unreadable")
+
+
+def _append_once(rows: DataFrame, table: str, keys: tuple[str, ...], sparse: bool = False) -> None:
     if rows.sparkSession.catalog.tableExists(table):
         # Stored rows are narrowed by the range of the last key, for which ``doc_id`` serves best.
         append_missing(rows, table, keys[::-1])
     else:
-        append(rows, table)
+        append(rows, table, sparse=sparse)

@@ -1,12 +1,17 @@
-"""JSON events as they arrive: parsed into a table, and watched for schema drift."""
+"""JSON events as they arrive: parsed into tables, and watched for schema drift."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from feedwright.functions.sql import case, named
 from feedwright.operators.drift import baseline_kind
 from feedwright.operators.json_shape import top_level_fields
-from feedwright.plans.events import parsing
-from feedwright.streaming.runner import Progress, Running, append_stream, publish_totals
+from feedwright.operators.ordering import latest
+from feedwright.plans.events import parsing, related
+from feedwright.schemas import Schema
+from feedwright.sinks.tables import error_table
+from feedwright.streaming.runner import Progress, Running, append_stream, for_each_batch, publish_totals
 
 
 def start_parsing(docs: DataFrame, table: str, progress: Progress, table_format: str = "parquet") -> Running:
@@ -14,6 +19,20 @@ def start_parsing(docs: DataFrame, table: str, progress: Progress, table_format:
     return append_stream(parsing.parse_events(docs).drop("doc"), table, progress, table_format)
 
 
+def start_related_load(
+    docs: DataFrame, table: str, progress: Progress, schema: Schema = related.EVENT_WITH_GOODS
+) -> Running:
+    """Keep a parent table and a child table per array, with each ``doc_id`` once however often it is delivered.
+
+    One query feeds all the tables, so each document is read and parsed once. See ``related.load_related_tables``.
+    """
+    load = partial(related.load_related_tables, table=table, schema=schema)
+    if not docs.sparkSession.catalog.tableExists(table):
+        load(docs.sparkSession.createDataFrame([], docs.schema))
+    tables = [table, error_table(table), *related.child_tables(docs, table, schema).values()]
+    return for_each_batch(docs, lambda batch: load(latest(batch, ["doc_id"], ["doc"])), tables, progress)
+
+
 def start_field_watch(docs: DataFrame, table: str, progress: Progress) -> Running:
     """Keep a register of each top-level field and kind, with when and how often it was received.
 

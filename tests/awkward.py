@@ -162,7 +162,7 @@ _DOCS = {
         '{"rank":1.5,"metadata":{"timestamp":"2024-02-30","source":null},"payload":{"action":" tap "}}',
     ],
     26: [
-        '{"event":"Buy","payload":{"goods":[7,{"sku":20.0,"qty":2},null,[{"sku":"x"}],{"qty":"3"}]},"tags":["a"],"id":8}',
+        '{"event":"Buy","payload":{"goods":[7,{"sku":20.0,"qty":2},null,[{"sku":"x"}],{"qty":"3"}]},"tags":["a"]}',
         '{"event":"buy","payload":{"goods":["{\\"sku\\":\\"x\\"}",{"sku":{"b":1,"a":2},"qty":2.0},{}]},"id":9}',
         '{"event":"buy ","payload":{"goods":"[{\\"sku\\":\\"x\\"}]"},"doc_id":"","none":{}}',
         '{"event":"","payload":"{\\"goods\\":[{}]}","tags":["a","a"]}',

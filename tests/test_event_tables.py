@@ -103,7 +103,12 @@ def test_each_type_gets_a_table_with_the_schema_of_its_own_documents(spark, fram
     assert stored == expected | {"buy": [(0, "buy", 1), (6, "buy", 1)], None: [(7,)]}
     assert rows_of(spark.table(error_table(table))) == [(8, "[]"), (9, None)]
     assert rows_of(tables.profile().where("path LIKE 'v%' AND event_type IN ('buy', 'buy ', '')")) == in_order(
-        [("buy", "v", "bigint", 2, 2), ("buy ", "v", "array", 1, 1), ("buy ", "v[]", "double", 1, 1), ("", "v", "string", 1, 0)]
+        [
+            ("buy", "v", "bigint", 2, 2),
+            ("buy ", "v", "array", 1, 1),
+            ("buy ", "v[]", "double", 1, 1),
+            ("", "v", "string", 1, 0),
+        ]
     )
     with pytest.raises(ValueError, match="already holds"):
         tables.load(texts)
