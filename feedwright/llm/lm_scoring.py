@@ -6,12 +6,14 @@ to the target's size. A document's score is the mean difference of their losses
 
 The bigram table grows with the corpus and is never gathered. The corpus is stored as blocks of token
 ids. Each block sends the counts of its distinct bigrams to hash buckets, and each bucket answers with
-their totals. A bigram thus travels once per block, however frequent it is.
+their totals. A bigram thus travels once per block, however frequent it is. With more buckets than a block
+should address, the counts pass through levels of relays, which sum them and later hand the totals back.
 
 The vocabulary grows too, so only its head, the commonest words, is broadcast. Each block numbers its
 other words itself and looks them up by a join, once per block. Between blocks they go by their hashes.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -39,8 +41,12 @@ from feedwright.workspace import materialize
 
 HEAD_WORDS = 500_000
 BUCKET_TOKENS = 1_500_000
+FAN_OUT = 256
 SCORES = "doc_id BIGINT, in_target BOOLEAN, n_tokens BIGINT, target_loss DOUBLE, background_loss DOUBLE"
 
+_REQUESTS = "bucket BIGINT, block BIGINT, bigrams BINARY, target ARRAY<{0}>, corpus ARRAY<{0}>"
+_TOTALS = "bucket BIGINT, block BIGINT, target ARRAY<FLOAT>, corpus ARRAY<FLOAT>"
+_MODELS = ("target", "corpus")
 _BLOCK_BYTES = 2**22
 _BORDER, _UNKNOWN, _FIRST_WORD = range(3)
 
@@ -61,12 +67,35 @@ class _Unigrams:
     n_tokens: dict[str, int]
 
 
+@dataclass(frozen=True)
+class _Route:
+    """A butterfly network: each of its ``levels`` sets one more digit of a bigram's address to that of its hash.
+
+    So every block and relay sends to at most ``fan`` others and hears from about as many, whatever the corpus.
+    """
+
+    fan: int
+    levels: int
+
+    @classmethod
+    def reaching(cls, buckets: int, fan_out: int) -> "_Route":
+        levels = max(1, math.ceil(math.log(buckets, fan_out)))
+        return cls(min(fan_out, math.ceil(buckets ** (1 / levels))), levels)
+
+    def next_stops(self, sender: int, bigrams: np.ndarray, level: int) -> np.ndarray:
+        first, second = bigrams.view(np.uint64)
+        address, unit = sender % self.fan**self.levels, self.fan**level
+        digits = (mix(mix(first) + second) // np.uint64(unit) % np.uint64(self.fan)).view(np.int64)
+        return address + (digits - address // unit % self.fan) * unit
+
+
 def cross_entropy_difference(
     docs: DataFrame,
     in_target: str,
     head_words: int = HEAD_WORDS,
     prior_weight: float = 500.0,
     bucket_tokens: int = BUCKET_TOKENS,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """Per document: ``doc_id``, ``in_target``, ``n_tokens``, the bits per token ``target_loss`` and
     ``background_loss``, and their difference ``score``. The lower it is, the more the text is like the target.
@@ -80,14 +109,14 @@ def cross_entropy_difference(
     """
     rows = texts(docs, f"coalesce({in_target}, FALSE) AS in_target")
     unigrams, vocabulary = _count_unigrams(rows, head_words)
-    buckets, head_ids = unigrams.n_tokens["corpus"] // bucket_tokens + 1, len(unigrams.corpus)
+    route, head_ids = _Route.reaching(unigrams.n_tokens["corpus"] // bucket_tokens + 1, fan_out), len(unigrams.corpus)
     shared = docs.sparkSession.sparkContext.broadcast(vars(unigrams))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_encode_block(batch, _Unigrams(**shared.value)) for batch in text_slices(batches, _BLOCK_BYTES))
 
     def score(stored: pa.Table, totals: pa.Table) -> pa.Table:
-        block = _Block(stored.to_batches()[0], buckets, head_ids)
+        block = _Block(stored.to_batches()[0], route, head_ids)
         return _score_block(block, totals.sort_by("bucket"), _Unigrams(**shared.value), prior_weight)
 
     blocks = rows.mapInArrow(
@@ -95,13 +124,8 @@ def cross_entropy_difference(
     )
     blocks = materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
     blocks = _look_up_rare_words(blocks, vocabulary, head_ids)
-    requests = blocks.mapInArrow(
-        partial(_count_bigrams, buckets=buckets, head_ids=head_ids),
-        "bucket BIGINT, block BIGINT, bigrams BINARY, target ARRAY<INT>, corpus ARRAY<INT>",
-    )
-    totals = requests.groupBy("bucket").applyInArrow(
-        _total_bucket, "bucket BIGINT, block BIGINT, target ARRAY<FLOAT>, corpus ARRAY<FLOAT>"
-    )
+    requests = blocks.mapInArrow(partial(_count_bigrams, route=route, head_ids=head_ids), _REQUESTS.format("INT"))
+    totals = _total_requests(requests, route)
     scored = blocks.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(score, SCORES)
     return scored.selectExpr("*", "target_loss - background_loss AS score")
 
@@ -177,7 +201,7 @@ def _look_up_rare_words(blocks: DataFrame, vocabulary: DataFrame, head_ids: int)
 class _Block:
     """A stored block's tokens with their contexts and documents, and its distinct bigrams with their counts."""
 
-    def __init__(self, row: pa.RecordBatch, buckets: int, head_ids: int):
+    def __init__(self, row: pa.RecordBatch, route: _Route, head_ids: int):
         self.doc_ids = row["doc_id"].flatten()
         self.in_target = row["in_target"].flatten().to_numpy(zero_copy_only=False)
         self.tail = row["tail"].flatten()
@@ -188,7 +212,7 @@ class _Block:
         self.owners = np.cumsum(self.contexts == _BORDER) - 1
         bigrams, index = tally((self.contexts << 32) | self.tokens)
         first, second = self.by_id(head, "word")[np.stack(np.divmod(bigrams, 2**32))]
-        bucket = (mix(mix(first.view(np.uint64)) + second.view(np.uint64)) % np.uint64(buckets)).view(np.int64)
+        bucket = route.next_stops(int(mix(row["block"].to_numpy().view(np.uint64))[0]), np.stack([first, second]), 0)
         target, corpus = np.bincount(index[self.in_target[self.owners]], minlength=len(bigrams)), np.bincount(index)
         # Within a bucket, equal counts are put side by side, so that they cost the shuffle next to nothing.
         order = np.argsort(bucket << 16 | np.minimum(corpus, 255) << 8 | np.minimum(target, 255), kind="stable")
@@ -208,30 +232,74 @@ class _Block:
         return multiplicity((self.owners << 32) | values)
 
 
-def _count_bigrams(batches: Iterator[pa.RecordBatch], buckets: int, head_ids: int) -> Iterator[pa.RecordBatch]:
+def _count_bigrams(batches: Iterator[pa.RecordBatch], route: _Route, head_ids: int) -> Iterator[pa.RecordBatch]:
     for row in (batch.slice(at, 1) for batch in batches for at in range(len(batch))):
-        block = _Block(row, buckets, head_ids)
-        starts, ends = np.array(list(runs(block.bucket))).T
-        lengths = ends - starts
-        yield pa.record_batch({
-            "bucket": block.bucket[starts],
-            "block": np.full(len(starts), row["block"][0].as_py()),
-            "bigrams": [_compress(block.bigrams[:, start:end]) for start, end in zip(starts, ends)],
-            "target": list_array(block.target.astype(np.int32), lengths),
-            "corpus": list_array(block.corpus.astype(np.int32), lengths),
-        })
-
-
-def _total_bucket(requests: pa.Table) -> pa.Table:
-    first, second = np.hstack([_decompress(stored, "<i8").reshape(2, -1) for stored in requests["bigrams"].to_pylist()])
-    index = tally((tally(first)[1] << 32) | tally(second)[1])[1]
-
-    def totals(model: str) -> pa.ListArray:
-        counts, lengths = flat_values(requests[model].combine_chunks())
-        return list_array(np.bincount(index, counts).astype(np.float32)[index], lengths)
-
-    answers = {model: totals(model) for model in ("target", "corpus")}
-    return pa.table({"bucket": requests["bucket"], "block": requests["block"], **answers})
+        block = _Block(row, route, head_ids)
+        counts = (block.target.astype(np.int32), block.corpus.astype(np.int32))
+        yield _requests(row["block"][0].as_py(), block.bucket, block.bigrams, *counts)
+
+
+def _requests(sender: int, buckets: np.ndarray, bigrams: np.ndarray, *counts: np.ndarray) -> pa.RecordBatch:
+    """One row per bucket, of bigrams that are sorted by it. ``block`` names the sender, which may be a relay."""
+    starts, ends = np.array(list(runs(buckets))).T
+    return pa.record_batch({
+        "bucket": buckets[starts],
+        "block": np.full(len(starts), sender),
+        "bigrams": [_compress(bigrams[:, start:end]) for start, end in zip(starts, ends)],
+        **{model: list_array(own, ends - starts) for model, own in zip(_MODELS, counts)},
+    })
+
+
+def _total_requests(requests: DataFrame, route: _Route, level: int = 1) -> DataFrame:
+    """Answer each request that has reached ``level`` with the totals of its bigrams over the whole corpus."""
+
+    def total(received: pa.Table) -> pa.Table:
+        inbox = _Inbox(received)
+        return inbox.answers(inbox.sums())
+
+    def forward(received: pa.Table) -> pa.Table:
+        inbox = _Inbox(received)
+        stops, order = inbox.next_stops(route, level)
+        counts = (sums[order].astype(np.int64) for sums in inbox.sums())
+        return pa.table(_requests(inbox.address, stops[order], inbox.distinct()[:, order], *counts))
+
+    def hand_back(received: pa.Table, totals: pa.Table) -> pa.Table:
+        inbox, totals = _Inbox(received), totals.sort_by("bucket")
+        places = np.argsort(inbox.next_stops(route, level)[1])
+        return inbox.answers([flat_values(totals[model].combine_chunks())[0][places] for model in _MODELS])
+
+    if level == route.levels:
+        return requests.groupBy("bucket").applyInArrow(total, _TOTALS)
+    relays = materialize(requests).groupBy("bucket")
+    onward = _total_requests(relays.applyInArrow(forward, _REQUESTS.format("BIGINT")), route, level + 1)
+    return relays.cogroup(onward.groupBy("block")).applyInArrow(hand_back, _TOTALS)
+
+
+class _Inbox:
+    """The requests to one bucket or relay, with the ``index`` of each of their bigrams among the distinct ones."""
+
+    def __init__(self, requests: pa.Table):
+        self.requests, self.address = requests, requests["bucket"][0].as_py()
+        self.bigrams = np.hstack([_decompress(own, "<i8").reshape(2, -1) for own in requests["bigrams"].to_pylist()])
+        self.index = tally((tally(self.bigrams[0])[1] << 32) | tally(self.bigrams[1])[1])[1]
+
+    def distinct(self) -> np.ndarray:
+        bigrams = np.empty((2, self.index.max() + 1), np.int64)
+        bigrams[:, self.index] = self.bigrams
+        return bigrams
+
+    def next_stops(self, route: _Route, level: int) -> tuple[np.ndarray, np.ndarray]:
+        """Where each distinct bigram goes, and the order in which they are sent."""
+        stops = route.next_stops(self.address, self.distinct(), level)
+        return stops, np.argsort(stops, kind="stable")
+
+    def sums(self) -> list[np.ndarray]:
+        return [np.bincount(self.index, flat_values(self.requests[model].combine_chunks())[0]) for model in _MODELS]
+
+    def answers(self, totals: list[np.ndarray]) -> pa.Table:
+        lengths = self.requests["corpus"].combine_chunks().value_lengths().to_numpy()
+        lists = {model: list_array(own.astype(np.float32)[self.index], lengths) for model, own in zip(_MODELS, totals)}
+        return pa.table({"bucket": self.requests["bucket"], "block": self.requests["block"], **lists})
 
 
 def _score_block(block: _Block, totals: pa.Table, unigrams: _Unigrams, prior_weight: float) -> pa.Table:

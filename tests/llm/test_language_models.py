@@ -6,7 +6,7 @@ from string import ascii_lowercase
 import numpy as np
 import pytest
 
-from feedwright.llm import queries
+from feedwright.llm import lm_scoring, queries
 from feedwright.llm.language_id import _Bags, _select_languages, identify_languages, train_languages
 from feedwright.llm.lm_scoring import cross_entropy_difference
 from tests.llm.brute_force import spaced_words
@@ -52,6 +52,21 @@ def test_a_tiny_head_gives_the_same_losses(corpus, rng, head_words):
     assert actual == [pytest.approx(row) for row in in_order(expected)]
 
 
+def test_relays_bound_the_fan_out_and_give_the_same_losses(corpus, rng, monkeypatch):
+    rows = [(at, prose(rng, 200)) for at in range(40)]
+    fan_outs, total = [], lm_scoring._total_requests
+
+    def noting(requests, *route):
+        fan_outs.append(requests.groupBy("block").count().groupBy().max("count").first()[0])
+        return total(requests, *route)
+
+    monkeypatch.setattr(lm_scoring, "_total_requests", noting)
+    scored = cross_entropy_difference(corpus(rows, 12), "doc_id % 2 != 0", bucket_tokens=400, fan_out=3)
+    actual = rows_of(scored, "doc_id", "n_tokens", "target_loss", "background_loss")
+    assert actual == [pytest.approx(row) for row in in_order(losses_by_hand(rows, [at % 2 == 1 for at, _ in rows]))]
+    assert fan_outs == [3, 3, 3]
+
+
 def test_a_vocabulary_larger_than_the_default_head_is_kept_whole(corpus):
     words = [f"w{at}" for at in range(510_000)]
     rows = [(1, " ".join(words)), (2, " ".join(words)), (3, " ".join(["unseen", *words[:2000]]))]
@@ -128,5 +143,6 @@ def test_the_mixture_is_the_best_of_all_sets_of_languages():
 
     found = _select_languages(_Bags(np.hstack(texts), counts.ravel(), np.full(len(texts), 150)), 3)
     for text, own, shares in zip(texts, counts, found.T):
-        fits = [penalised_fit(np.repeat(text, own, axis=1), chosen) for chosen in filter(any, product((0, 1), repeat=4))]
+        words = np.repeat(text, own, axis=1)
+        fits = [penalised_fit(words, chosen) for chosen in filter(any, product((0, 1), repeat=4))]
         assert shares == pytest.approx(max(fits, key=lambda fit: fit[0])[1], abs=0.005)
