@@ -36,7 +36,7 @@ _UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}]{1,2}|[\p{Thai}\p{Lao}\p{Khmer}\p
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """For each language the n-grams ``seen`` in it, their ``log_probabilities``, and that of any other, its ``floor``."""
+    """Per language, the n-grams ``seen`` in it, their ``log_probabilities``, and that of any other, its ``floor``."""
 
     languages: tuple[str, ...]
     seen: list[np.ndarray]

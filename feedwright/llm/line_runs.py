@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwright.functions.sql import literal, named
-from feedwright.workspace import Workspace
+from feedwright.workspace import Workspace, matching_paths
 
 FANOUT = 3
 _ENTRY = "hash BINARY, documents BIGINT, keeper BIGINT"
@@ -88,10 +88,9 @@ class LineRuns:
 
     def live_runs(self) -> list[Run]:
         """The complete runs that no compaction has replaced, oldest first."""
-        markers = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/run_*/_SUCCESS")
-        found = markers.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(markers) or []
+        markers = matching_paths(self.spark, self.folder, "run_*/_SUCCESS")
         live: list[Run] = []
-        complete = (Run.from_name(marker.getPath().getParent().getName()) for marker in found)
+        complete = (Run.from_name(marker.partition("/")[0]) for marker in markers)
         for run in sorted(complete, key=lambda run: (run.first, -run.last, run.token)):
             if run.rule != self.rule:
                 raise ValueError(f"{self.folder} was filled under {run.rule}, not {self.rule}")
@@ -134,6 +133,8 @@ class LineRuns:
     def _write(self, entries: DataFrame, first: int, last: int, buckets: int) -> Run:
         run = Run(first, last, buckets, self.rule, uuid.uuid4().hex)
         entries.write.insertInto(self._table(run))
+        if not matching_paths(self.spark, self.folder, f"{run.name}/_SUCCESS"):
+            raise RuntimeError("A run is known by its _SUCCESS marker, which this cluster is set not to write")
         return run
 
     def _read(self, run: Run) -> DataFrame:

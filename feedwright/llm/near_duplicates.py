@@ -230,7 +230,8 @@ def _parts(similarity: Similarity) -> str:
 
 def _blocks(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The nodes of each ``block``, and the number of ``parts`` it needs. Every linked pair shares a block."""
-    prefixes = sets.selectExpr("node", "size", "size(tokens) AS n", "posexplode(slice(tokens, 1, prefix)) AS (at, token)")
+    counted = sets.selectExpr("*", "size(tokens) AS n")
+    prefixes = counted.selectExpr("node", "size", "n", "posexplode(slice(tokens, 1, prefix)) AS (at, token)")
     # If a token is the first that two sets share, the tokens from there on must make up the whole overlap.
     largest_partner = f"{100 + similarity.min_percent}L * (n - at) DIV {similarity.min_percent} - size"
     prefixes = prefixes.selectExpr("node", "size", "token", f"INT({largest_partner}) AS allows")
@@ -257,7 +258,8 @@ def _fuse_blocks(members: DataFrame) -> DataFrame:
 
     costs = open_pairs(apart, "if_apart").join(open_pairs(fused, "if_fused"), "family")
     chosen = materialize(costs.where("if_fused < if_apart").select("family"))
-    return apart.join(chosen, "family", "left_anti").unionByName(fused.join(chosen, "family", "left_semi")).drop("family")
+    blocks = apart.join(chosen, "family", "left_anti").unionByName(fused.join(chosen, "family", "left_semi"))
+    return blocks.drop("family")
 
 
 def _outsider_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:

@@ -58,7 +58,8 @@ def train_pii(docs: DataFrame, max_examples: int = MAX_EXAMPLES) -> PiiModel:
             kinds, cast = pa.array([each.kind for each in found], pa.string()), pa.array(votes, pa.list_(pa.int8()))
             yield pa.record_batch({"kind": kinds, "votes": cast, "features": list_array(features, lengths)})
 
-    voted = docs.selectExpr(f"{TEXT} AS text").mapInArrow(vote, "kind STRING, votes ARRAY<TINYINT>, features ARRAY<INT>")
+    texts = docs.selectExpr(f"{TEXT} AS text")
+    voted = texts.mapInArrow(vote, "kind STRING, votes ARRAY<TINYINT>, features ARRAY<INT>")
     candidates = materialize(voted.groupBy("kind", "votes", "features").count())
     # Per kind, there are at most three to the power of the number of labelers of these.
     strata = candidates.groupBy("kind", "votes").agg(*named(uses="sum(count)", examples="count(*)")).collect()
