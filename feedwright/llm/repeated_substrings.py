@@ -10,6 +10,7 @@ The suffixes of a very frequent fingerprint are split among tasks. Those tasks a
 digest of each distinct window, so that windows whose only twin went elsewhere are found as well.
 
 A longer window takes the anchor of the shorter one that it starts with, so one sort serves two lengths.
+Texts go by their digests, and of equal ones only one is cut into suffixes.
 """
 
 from collections import defaultdict
@@ -24,8 +25,9 @@ from pyspark.sql import DataFrame
 
 from feedwright.functions.sql import named
 from feedwright.llm.batches import list_array, map_whole_groups, mix, run_starts, tally, text_slices
-from feedwright.llm.corpus import ROW_KEY, broadcast_if_small
+from feedwright.llm.corpus import digest
 from feedwright.llm.suffix_sort import rank_strings
+from feedwright.operators.joins import lookup_join
 from feedwright.workspace import materialize
 
 MIN_BYTES = 400
@@ -60,15 +62,16 @@ def remove_repeats(
     lengths = sorted({min_bytes, flag_bytes or min_bytes})
     if lengths[0] < 8 or lengths[-1] > min_bytes:
         raise ValueError("Repeats must be at least 8 bytes long, and flagged ones no longer than removed ones")
-    rows = docs.select(*named(doc_id="BIGINT(doc_id)", key=ROW_KEY, text="BINARY(coalesce(text, ''))"))
+    text = "BINARY(coalesce(text, ''))"
+    rows = docs.select(*named(doc_id="BIGINT(doc_id)", key=digest(text), text=text))
     suffixes = _candidate_suffixes(rows.where(f"length(text) >= {lengths[0]}").drop("doc_id"), lengths, group_suffixes)
     totals = named(
         spans=f"sort_array(collect_list(IF(length = {min_bytes}, struct(start, end), NULL)))",
         n_flagged=f"sum(IF(length = {lengths[0]}, end - start, 0))",
     )
     runs = _merge_spans(_repeated_spans(suffixes, lengths)).groupBy("key").agg(*totals)
-    runs = materialize(runs.selectExpr("key", "spans.start AS starts", "spans.end AS ends", "n_flagged"))
-    cut = rows.join(broadcast_if_small(runs), "key", "left").selectExpr(
+    runs = materialize(runs.selectExpr("hex(key) AS name", "spans.start AS starts", "spans.end AS ends", "n_flagged"))
+    cut = lookup_join(rows.selectExpr("doc_id", "text", "hex(key) AS name"), runs, "name").selectExpr(
         "doc_id", "text", "coalesce(starts, array()) AS starts", "coalesce(ends, array()) AS ends", "n_flagged"
     )
     gap = "(a, b) -> string(substr(body, a + 1, b - a))"
@@ -122,7 +125,7 @@ def _candidate_suffixes(rows: DataFrame, lengths: list[int], group_suffixes: int
                         if key == row["key"] and 0 < at - start - reach <= shortest:
                             own[-1] = (key, start, at - start)
                         else:
-                            own.append((row["key"], at, 0))
+                            own += [(row["key"], at, 0)] * min(row["copies"], 2)
             if places:
                 columns = dict(zip(("fingerprint", "parts", "before", "after", "nearest"), zip(*places)))
                 yield pa.record_batch(columns | {"places": pa.array(list(places.values()), _PLACE_LISTS)})
@@ -133,7 +136,8 @@ def _candidate_suffixes(rows: DataFrame, lengths: list[int], group_suffixes: int
     wanted = prints.join(recurring, "fingerprint").groupBy("key")
     wanted = wanted.agg(*named(found="collect_set(struct(fingerprint, parts))"))
     wanted = materialize(wanted.selectExpr("key", "found.fingerprint AS fingerprints", "found.parts AS parts"))
-    return rows.join(wanted, "key").mapInArrow(cut, _SUFFIXES)
+    distinct = rows.groupBy("key").agg(*named(text="first(text)", copies="count(*)"))
+    return distinct.join(wanted, "key").mapInArrow(cut, _SUFFIXES)
 
 
 def _repeated_spans(suffixes: DataFrame, lengths: list[int]) -> DataFrame:
@@ -189,10 +193,10 @@ def _window_digests(batch: pa.RecordBatch, reported: list[tuple], length: int) -
         for row, is_removed in zip(rows.tolist(), removed.tolist()):
             suffix = suffixes[row]
             before, place = suffix["before"], suffix["places"][0]
-            digest = xxhash.xxh3_128_digest(before[len(before) - offset :] + suffix["after"][: length - offset])
-            group = suffix["fingerprint"] ^ (int.from_bytes(digest[:7]) % (suffix["parts"] * _DIGEST_GROUPS_PER_PART))
+            window = xxhash.xxh3_128_digest(before[len(before) - offset :] + suffix["after"][: length - offset])
+            group = suffix["fingerprint"] ^ (int.from_bytes(window[:7]) % (suffix["parts"] * _DIGEST_GROUPS_PER_PART))
             places, digests = groups[group, is_removed]
-            digests.append(digest)
+            digests.append(window)
             if not is_removed:
                 places.append((place["key"], place["at"] - offset, 0))
     places, digests = zip(*groups.values())
