@@ -44,9 +44,8 @@ def lookup_join(
     selected += [f"lookup.{identifier(column)}" for column in lookup.columns if column != key]
 
     searched = rows if typical_rows is None else typical_rows
-    if not rows.isStreaming and size_in_bytes(lookup) <= max_broadcast_bytes:
-        lookup = F.broadcast(lookup)
-    elif not searched.isStreaming and (hot := hot_keys(searched, key)):
+    is_small = not rows.isStreaming and size_in_bytes(lookup) <= max_broadcast_bytes
+    if not is_small and not searched.isStreaming and (hot := hot_keys(searched, key)):
         salts = shuffle_partitions(rows)
         # A partition's id is the same in a retried task, and it parts even identical rows.
         salt = f"IF({is_in(name, hot)}, pmod(spark_partition_id(), {salts}), 0)"
@@ -55,6 +54,9 @@ def lookup_join(
             "*", f"explode(sequence(0, IF({is_in(name, hot)}, {salts - 1}, 0))) AS _salt"
         )
         condition += " AND rows._salt = lookup._salt"
+    if not rows.isStreaming:
+        # Left to itself, Spark would go by the size of the files, which can be a hundredth of that of the rows.
+        lookup = lookup.hint("broadcast" if is_small else "merge")
     return rows.alias("rows").join(lookup.alias("lookup"), F.expr(condition), "left").selectExpr(*selected)
 
 

@@ -45,6 +45,17 @@ def test_a_wrong_idea_of_the_hot_keys_does_not_change_a_join(frame, no_automatic
     assert rows_of(joined) == in_order([("hot", 1)] * 50 + [("rare", 2), (None, None)])
 
 
+def test_a_lookup_that_measures_too_large_is_not_broadcast_for_its_small_files(spark):
+    lookup = spark.range(100).selectExpr("id", "1 AS v")
+    assert "Broadcast" not in plan_of(joins.lookup_join(spark.range(10), lookup, "id", max_broadcast_bytes=9))
+
+
+@pytest.mark.parametrize("value", ["1Y", "1.5", "TRUE", "DATE '2024-01-01'", "TIMESTAMP_NTZ '2024-03-10 02:30:00'"])
+def test_hot_keys_of_any_plain_type_are_found(spark, value):
+    rows = spark.range(10, numPartitions=3).selectExpr(f"{value} AS k")
+    assert joins.hot_keys(rows, "k") == [rows.first().k]
+
+
 def test_hot_keys_survive_a_merge_in_stages(spark):
     keys = "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 50 = 1 THEN NULL WHEN id < 3000 THEN -2 ELSE id END AS k"
     rows = spark.range(300_000, numPartitions=64).selectExpr(keys)
