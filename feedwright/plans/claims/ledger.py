@@ -7,11 +7,11 @@ from feedwright.functions.numbers import finite_sum
 from feedwright.functions.sql import case, is_in, named
 from feedwright.operators.joins import hot_keys, shuffle_partitions
 from feedwright.operators.ordering import latest
-from feedwright.operators.quality import Rule, check_rules, split_errors
+from feedwright.operators.quality import Rule, check_rules, write_split
 from feedwright.plans.claims import feed
 from feedwright.sinks.revisions import upsert
 from feedwright.sinks.tables import append, append_missing, error_table
-from feedwright.workspace import cached
+from feedwright.workspace import Workspace, cached, temporary_workspaces
 
 CLAIM_VALUES = ("patient_id", "provider_npi", "procedure_code", "amount", "service_date")
 CHANGE = "change"
@@ -55,10 +55,12 @@ def merge_claims(lines: DataFrame, table: str) -> None:
     """
     checked = check_rules(feed.validate(feed.data_lines(lines)), [NEEDS_ID], feed.ERRORS)
     outcome = CHANGE if CHANGE in lines.sparkSession.table(table).columns else None
-    with cached(feed.keep_text_of_errors(checked)) as judged:
-        append_missing(split_errors(judged, feed.ERRORS).errors, error_table(table), ["line_id"])
+    with temporary_workspaces():
+        folder = Workspace(lines.sparkSession).path("judged")
+        valid, errors = write_split(feed.keep_text_of_errors(checked), feed.ERRORS, folder)
+        append_missing(errors, error_table(table), ["line_id"])
         # Booked rows have no delivery, so any version in the feed wins over them.
-        versions = as_ledger_rows(feed.keep_valid(judged), f"struct({', '.join(feed.DELIVERY_ORDER)}) AS delivery")
+        versions = as_ledger_rows(feed.keep_valid(valid), f"struct({', '.join(feed.DELIVERY_ORDER)}) AS delivery")
         upsert(versions, table, ["claim_id"], ["delivery"], outcome)
 
 

@@ -46,7 +46,8 @@ class Migration:
 
         A value changes its type only if nothing is lost, as in ``conform``, and an added column is null. A row
         with an unfit value, or with null in a required column, is held back whole, in the old schema, with its
-        ``failed_fields`` and the ``faults`` found in them. The table stays partitioned by the columns that remain.
+        ``failed_fields`` and the ``faults`` found in them. The table stays partitioned by the columns that remain;
+        buckets and table properties are not carried over.
 
         A stopped run is completed by running it again; between two renames at its end, the name is briefly
         absent. Running a migration that was the table's last one changes nothing.
@@ -94,7 +95,8 @@ class Migration:
 
     def _forget_attempt(self, table: str) -> None:
         """Take a stopped run's external table out of the catalog. Any other table of that name fails the run."""
-        if self.spark.catalog.tableExists(table) and _COUNT in describe(self.spark, table).get("table_properties", {}):
+        details = describe(self.spark, table) if self.spark.catalog.tableExists(table) else {}
+        if details.get("type") == "EXTERNAL" and _COUNT in details.get("table_properties", {}):
             self.spark.sql(f"DROP TABLE {table}")
 
     def _renamed(self, rows: DataFrame) -> DataFrame:

@@ -73,7 +73,7 @@ def upsert(
 
     In a partitioned table a key must determine its partition, and only the partitions with changes
     are rewritten. If the changed keys are few enough to broadcast, only the rows with those keys are
-    shuffled by key; otherwise all are, once. ``changes`` is read several times, so cache it.
+    shuffled by key; otherwise all are, once. ``changes`` is read several times, so store it first.
     """
     spark = changes.sparkSession
     target = _Table.describe(spark, table)
