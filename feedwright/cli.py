@@ -231,9 +231,8 @@ def build_parser() -> argparse.ArgumentParser:
         sub.add_argument("--format", default="parquet", help="parquet, orc, or delta if installed")
         sub.add_argument("--provider-table", help="a lookup with npi, name and specialty")
 
-    mode = once.add_mutually_exclusive_group()
-    mode.add_argument("--replayable", action="store_true", help="keep the raw text of bad lines for replay-errors")
-    mode.add_argument("--by-header", action="store_true", help="take each file's column order from its own headers")
+    once.add_argument("--replayable", action="store_true", help="keep the raw text of bad lines for replay-errors")
+    once.add_argument("--by-header", action="store_true", help="take each file's column order from its own headers")
     replay = command(replay_errors, "--table")
     replay.add_argument("--provider-table", help="the lookup, if the table was loaded with one")
     for sub in (once, replay):

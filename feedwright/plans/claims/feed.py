@@ -61,8 +61,12 @@ def validate(lines: DataFrame, fault_column: str | None = None) -> DataFrame:
 
 def validate_by_header(lines: DataFrame, file: str = "file_name", order: Sequence[str] = ("line_no",)) -> DataFrame:
     """Like ``validate``, with the fields read from where the header in force puts them. Headers give no row."""
-    bound = bind_by_header(lines, LAYOUT, file, order)
-    parsed = parse_audited(bound, LAYOUT, "line", ERRORS, f"{PARSE_FAILURE}:", positions_column=POSITIONS)
+    return validate_at_positions(bind_by_header(lines, LAYOUT, file, order))
+
+
+def validate_at_positions(lines: DataFrame) -> DataFrame:
+    """Like ``validate``, for lines that each have the ``positions`` of their fields."""
+    parsed = parse_audited(lines, LAYOUT, "line", ERRORS, f"{PARSE_FAILURE}:", positions_column=POSITIONS)
     return check_rules(parsed, RULES, ERRORS)
 
 

@@ -50,17 +50,16 @@ def load_claim_files(
     ``repeats`` says what to do about providers that the lookup lists twice. A ``replayable`` load keeps
     each row's ``file_name``, and for ``replay_errors`` gives each bad one a ``line_id``, its raw ``line`` and
     its ``first_errors``. A load ``by_header`` takes each file's column order from its own headers, and keeps
-    each row's ``file_name``, ``line_no`` and ``header_line_no``.
+    each row's ``file_name``, ``line_no`` and ``header_line_no``; if replayable, also ``file_path`` and ``positions``.
     """
-    if replayable and by_header:
-        raise ValueError("A replay reads lines in the standard order, so a load by header cannot be replayable")
     lookup = providers.lookup_rows(spark, provider_table, repeats) if provider_table else None
     if by_header:
         judged = feed.validate_by_header(read_numbered_lines(spark, input_path), "file_path")
-        judged = judged.drop("file_path", "line", POSITIONS)
+        unwanted = ("file_path", POSITIONS)
     else:
         judged = feed.validate(drop_header(*read_lines_and_header(spark, input_path, feed.HEADER_PREFIX)))
-        judged = _with_replay_columns(judged) if replayable else judged.drop("file_name", "line")
+        unwanted = ("file_name",)
+    judged = _with_replay_columns(judged) if replayable else judged.drop("line", *unwanted)
     summary = store_claims(feed.derive(judged, input_path, ingested_at), output_table, table_format, lookup)
     log.info("Loaded %s: %s", input_path, summary)
     return summary

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from feedwright.functions.sql import case, literal, named
 from feedwright.functions.text import ascii_upper, trimmed, typed
+from feedwright.operators.asof import asof_join
+from feedwright.operators.headers import POSITIONS, find_headers
 from feedwright.operators.joins import lookup_join
 from feedwright.plans.claims import feed
 from feedwright.plans.claims.check_digit import NPI_DIGITS, with_check_digit
@@ -17,6 +19,8 @@ FIELD_REPAIRS = {
     "amount": lambda value: f"IF(startswith({value}, {literal('$')}), substring({value}, 2), {value})",
 }
 
+_WITH_PIPES = "IF(contains(line, '|'), line, replace(line, ';', '|'))"
+
 # Other spellings of a date: a pattern, and its groups for the year, the month and the day.
 _SLASHED = "([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})"
 DATE_SPELLINGS = {
@@ -31,7 +35,7 @@ def repair_lines(lines: DataFrame) -> DataFrame:
     """Undo the known faults in each ``line``: semicolons for pipes, and those in ``FIELD_REPAIRS``."""
     names = feed.LAYOUT.names
     fields = (
-        lines.withColumn("line", F.expr("IF(contains(line, '|'), line, replace(line, ';', '|'))"))
+        lines.withColumn("line", F.expr(_WITH_PIPES))
         .selectExpr("*", f"{feed.LAYOUT.split('line')} AS _parts")
         .selectExpr("*", *(f"{trimmed(f'get(_parts, {i})')} AS _{name}" for i, name in enumerate(names)))
     )
@@ -40,6 +44,27 @@ def repair_lines(lines: DataFrame) -> DataFrame:
     return fields.withColumn("line", F.expr(line)).select(*lines.columns)
 
 
+def repair_at_positions(lines: DataFrame, delivery: str) -> DataFrame:
+    """Like ``repair_lines``, for the bad lines of a load by header. The expression ``delivery`` tells files apart.
+
+    A header written with semicolons was not recognised, and is among the bad lines itself. Once repaired, it
+    gives the lines after it their ``positions`` and ``header_line_no``, unless a later header already did.
+    """
+    piped = lines.withColumns({"line": F.expr(_WITH_PIPES), "_delivery": F.expr(delivery)})
+    headers = find_headers(piped.select("_delivery", "line_no", "line"), feed.LAYOUT)
+    marks = headers.selectExpr("_delivery", "line_no AS _line_no", f"{POSITIONS} AS _positions")
+    positions = f"IF(_line_no > coalesce(header_line_no, 0), _positions, {POSITIONS})"
+    rebound = asof_join(piped, marks, "_delivery", ["line_no"], ["_line_no"]).withColumns(
+        {POSITIONS: F.expr(positions), "header_line_no": F.greatest("header_line_no", "_line_no")}
+    )
+    repairs = (
+        (f"at + 1 = {POSITIONS}[{feed.LAYOUT.names.index(name)}]", repair(trimmed("field")))
+        for name, repair in FIELD_REPAIRS.items()
+    )
+    fields = f"transform(split(line, {feed.LAYOUT.pattern}), (field, at) -> {case(repairs, 'field')})"
+    return rebound.withColumn("line", F.expr(f"array_join({fields}, '|')")).select(*lines.columns)
+
+
 def recover_service_days(claims: DataFrame) -> DataFrame:
     """Read the dates that are not spelled ``yyyy-MM-dd``, which leave claims in the null partition.
 

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from feedwright.functions.numbers import finite_sum
 from feedwright.functions.sql import case, named
+from feedwright.operators.headers import POSITIONS
 from feedwright.operators.joins import lookup_join, same_keys
 from feedwright.operators.quality import split_errors
 from feedwright.plans.claims import feed, providers
 from feedwright.plans.claims.load import append_claims, service_days
-from feedwright.plans.claims.repairs import repair_lines
+from feedwright.plans.claims.repairs import repair_at_positions, repair_lines
 from feedwright.sinks import revisions
 from feedwright.sinks.tables import append, append_missing, error_table, read_with_errors
 from feedwright.workspace import cached, checkpoint, materialize
@@ -96,8 +97,12 @@ def replay_errors(
         raise ValueError(f"{table} was not loaded as replayable, so its bad lines are gone")
     if "provider_name" in held.columns and lookup is None:
         raise ValueError(f"{table} was loaded with a provider lookup, which a replay needs as well")
-    lines = held.select("line_id", "file_name", "line", "first_errors", "_ingested_at", "_source_file").distinct()
-    repaired = feed.validate(repair_lines(lines.selectExpr("*", "line AS raw_line")))
+    outcome = (*feed.LAYOUT.names, feed.ERRORS, feed.SERVICE_DAY, "amount_tier", *providers.LOOKUP_COLUMNS.values())
+    lines = held.drop(*outcome).distinct().selectExpr("*", "line AS raw_line")
+    if POSITIONS in held.columns:
+        repaired = feed.validate_at_positions(repair_at_positions(lines, "unix_micros(_ingested_at) || file_path"))
+    else:
+        repaired = feed.validate(repair_lines(lines))
     judged = materialize(feed.classify(repaired).drop("line").withColumnRenamed("raw_line", "line"))
     enriched = judged if lookup is None else lookup_join(judged, lookup, "provider_npi")
     recovered, remaining = split_errors(enriched, feed.ERRORS)

@@ -10,6 +10,9 @@ from feedwright.operators.relations import split_relations
 from feedwright.plans.events.related import load_related_tables, read_event_tables
 from feedwright.plans.events.routing import TablesByType
 from feedwright.sinks.tables import error_table
+from feedwright.sources.streams import stream_parquet
+from feedwright.streaming.events import start_related_load
+from feedwright.streaming.runner import Progress
 from feedwright.workspace import materialize
 from tests.support import Stopped, in_order, plan_of, rows_of
 
@@ -89,6 +92,15 @@ def test_a_stopped_or_repeated_load_of_related_tables_stores_each_row_once(spark
     assert dict(counts) == {"events": 2, "tags": 4, "goods": 6, "errors": 1}
 
 
+def test_a_stream_stores_a_redelivered_document_once_across_restarts(spark, frame, table, tmp_path):
+    doc, inbox = '{"tags":["a","b"]}', str(tmp_path / "inbox")
+    for number, ids in enumerate([(1, 1, 2), (2, 3)]):
+        frame(DOCS, [(doc_id, doc) for doc_id in ids]).write.parquet(f"{inbox}/{number}")
+        arriving = stream_parquet(spark, inbox, DOCS)
+        start_related_load(arriving, table, Progress(str(tmp_path / "state")), "tags ARRAY<STRING>").wait()
+    assert rows_of(spark.table(table)) == [(1,), (2,), (3,)] and spark.table(f"{table}_tags").count() == 6
+
+
 def test_each_type_gets_a_table_with_the_schema_of_its_own_documents(spark, frame, table, stop_at):
     values = {"buy": 1, "Buy": "x", "buy ": [2.5], "errors": True, "": None, "é/`": {"a": 1}}
     docs = [json.dumps({"event": event, "v": value}) for event, value in values.items()]

@@ -10,7 +10,7 @@ from feedwright.operators.asof import asof_join
 from feedwright.operators.delimited import Field, Layout, parse_audited
 from feedwright.operators.headers import bind_by_header
 from feedwright.operators.history import versions
-from feedwright.plans.claims import feed, load, provider_history
+from feedwright.plans.claims import feed, load, provider_history, upkeep
 from feedwright.sinks.tables import error_table
 from feedwright.sources.tables import LANDING_SCHEMAS
 from feedwright.sources.text import read_lines_and_header, read_numbered_lines
@@ -91,8 +91,27 @@ def test_files_are_loaded_by_headers_that_lie_in_other_splits(spark, table, tmp_
     stored = rows_of(spark.table(table), "file_name", "line_no", "header_line_no", "claim_id", "patient_id", "amount")
     assert stored == in_order(expected)
     assert rows_of(spark.table(error_table(table)), "line_no", "header_line_no") == [(501, 340)] * 2
-    with pytest.raises(ValueError, match="cannot be replayable"):
-        load.load_claim_files(spark, str(tmp_path), table, by_header=True, replayable=True)
+
+
+def test_a_replay_reads_each_line_by_its_header_even_if_that_needed_repair(spark, table, tmp_path):
+    swapped = "claim_id|amount|procedure_code|provider_npi|patient_id|service_date"
+    files = {
+        "one/a.txt": [swapped, "K1| $150 |q1234|111-111 1111|7|2024-01-01"],
+        "two/a.txt": ["K2;7;;;150;", swapped.replace("|", ";"), "K3;150;;;7;", HEADER, "K4;7;;;150;"],
+    }
+    for name, lines in files.items():
+        (tmp_path / name).parent.mkdir()
+        (tmp_path / name).write_text("\n".join(lines))
+    assert load.load_claim_files(spark, str(tmp_path), table, by_header=True, replayable=True).valid_records == 0
+    for _ in range(2):
+        upkeep.replay_errors(spark, table)
+        assert rows_of(spark.table(table), "claim_id", "patient_id", "amount", "procedure_code", "header_line_no") == [
+            ("K1", 7, 150.0, "Q1234", 1),
+            ("K2", 7, 150.0, None, None),
+            ("K3", 7, 150.0, None, 2),
+            ("K4", 7, 150.0, None, 4),
+        ]
+        assert rows_of(spark.table(error_table(table)), "line") == [(files["two/a.txt"][1],)]
 
 
 def test_an_empty_folder_has_no_numbered_lines(spark, tmp_path):
