@@ -45,7 +45,7 @@ def load_claim_files(
     Valid claims are appended to ``output_table``, partitioned by service date. Bad lines are
     appended to ``<output_table>_errors``, which a clean feed does not create. The text is read and
     parsed once, and nothing is cached. Files named ``_*`` or ``.*`` are skipped. Every run appends;
-    for a folder that keeps filling, see ``ClaimStream``.
+    for a folder that keeps filling, see ``ClaimInbox`` and ``ClaimStream``.
 
     ``repeats`` says what to do about providers that the lookup lists twice. A ``replayable`` load keeps
     each row's ``file_name``, and for ``replay_errors`` gives each bad one a ``line_id``, its raw ``line`` and
@@ -71,6 +71,12 @@ def load_lines_by_header(lines: DataFrame, output_table: str) -> LoadSummary:
     return store_claims(feed.classify(feed.keep_text_of_errors(judged)), output_table)
 
 
+def load_numbered_lines(lines: DataFrame, source: str, table: str, lookup: DataFrame | None = None) -> LoadSummary:
+    """Like a ``replayable`` load ``by_header``, for lines that ``read_numbered_lines`` has read from ``source``."""
+    judged = _with_replay_columns(feed.validate_by_header(lines, "file_path"))
+    return store_claims(feed.derive(judged, source), table, lookup=lookup)
+
+
 def store_claims(
     judged: DataFrame, table: str, table_format: str = "parquet", lookup: DataFrame | None = None
 ) -> LoadSummary:

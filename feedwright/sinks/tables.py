@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, StringType
 
 from feedwright.functions.sql import identifier, is_in, literal
-from feedwright.workspace import cached
+from feedwright.workspace import cached, matching_paths
 
 # How the catalog and folder names spell a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -125,6 +125,13 @@ def read_with_errors(spark: SparkSession, table: str) -> DataFrame:
     return rows.unionByName(spark.table(error_table(table)).selectExpr("'errors' AS target", "*"))
 
 
+def register_written_partitions(spark: SparkSession, table: str, column: str) -> None:
+    """Add to the catalog the partitions that a stopped append wrote, so that their rows can be seen and removed."""
+    folders = matching_paths(spark, describe(spark, table)["location"], f"{column}=*")
+    values = [folder.partition("=")[2] for folder in folders]
+    _register_partitions(spark, table, column, [None if value == NULL_PARTITION else value for value in values])
+
+
 def _register_partitions(spark: SparkSession, table: str, column: str, values: list) -> None:
     """Add to the catalog the partitions that it lacks, ahead of a write to them.
 

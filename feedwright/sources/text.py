@@ -10,12 +10,12 @@ from feedwright.operators.joins import lookup_join
 from feedwright.workspace import materialize
 
 # Spark reports file names URL-encoded, but with "+" standing for itself.
-_FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
+FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
 
 
 def with_file_names(text: DataFrame) -> DataFrame:
     """The rows of a text scan, batch or streaming, as ``file_name`` and ``line``."""
-    return text.selectExpr(f"{_FILE_NAME} AS file_name", "value AS line")
+    return text.selectExpr(f"{FILE_NAME} AS file_name", "value AS line")
 
 
 def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
@@ -36,7 +36,7 @@ def read_numbered_lines(spark: SparkSession, paths: str | list[str]) -> DataFram
     split = "concat(_metadata.file_block_start, ':', _metadata.file_path) AS split"
     text = spark.read.text(paths, recursiveFileLookup=True)
     places = ("_metadata.file_path", "_metadata.file_block_start", split, "monotonically_increasing_id() AS place")
-    lines = materialize(text.selectExpr(f"{_FILE_NAME} AS file_name", "value AS line", *places))
+    lines = materialize(text.selectExpr(f"{FILE_NAME} AS file_name", "value AS line", *places))
     splits = lines.groupBy("split", "file_path", "file_block_start").agg(*named(size="count(*)", last="max(place)"))
     shift = "sum(size) OVER (PARTITION BY file_path ORDER BY file_block_start) - last AS shift"
     numbered = lookup_join(lines, materialize(splits.selectExpr("split", shift)), "split")
@@ -56,7 +56,7 @@ def read_lines_and_header(
     sized = spark.read.load(paths, "binaryFile", recursiveFileLookup=True).where("length > 0")
     # A file may have bytes but no line, if it is compressed or only a byte order mark. Then the lines must tell.
     for files in (sized, openings):
-        least = files.selectExpr(f"min(struct({_FILE_NAME}, _metadata.file_path)).file_path").first()[0]
+        least = files.selectExpr(f"min(struct({FILE_NAME}, _metadata.file_path)).file_path").first()[0]
         if least is None:
             break
         if first := openings.where(f"endswith(_metadata.file_path, {literal(urlsplit(least).path)})").take(1):

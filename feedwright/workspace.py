@@ -33,10 +33,14 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def plain_path(path: str) -> str:
+    """The pattern that matches just ``path``, whatever characters it holds."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The files and folders under ``folder`` that match a pattern such as ``*/_SUCCESS``, by their relative paths."""
-    plain = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
-    wanted = spark._jvm.org.apache.hadoop.fs.Path(f"{plain}/{pattern}")
+    wanted = spark._jvm.org.apache.hadoop.fs.Path(f"{plain_path(folder)}/{pattern}")
     found = wanted.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(wanted) or []
     return ["/".join(status.getPath().toString().split("/")[-1 - pattern.count("/") :]) for status in found]
 
