@@ -1,13 +1,14 @@
 """Nested rows as flat tables that are linked by key: a parent, and a child for every array or map at any depth."""
 
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
-from feedwright.functions.sql import identifier
+from feedwright.functions.sql import identifier, literal, named
+from feedwright.schemas import Schema, as_struct
 
 POSITION = "position"
 VALUE = "value"
@@ -42,6 +43,54 @@ def split_relations(df: DataFrame, column: str, keys: Sequence[str]) -> list[Rel
     return found
 
 
+def join_relations(tables: Mapping[str, DataFrame], schema: Schema, keys: Sequence[str], into: str) -> DataFrame:
+    """The reverse of ``split_relations``: each parent's non-null ``keys``, and its struct of ``schema`` as ``into``.
+
+    ``tables`` holds the rows of each relation by its dotted path, and the parent's under the empty text. Elements
+    are in the order of their positions, and those without a parent are left out. Flat tables do not tell null from
+    empty, so an array or map without rows is empty and a struct is never null.
+
+    Each child is gathered before it is joined, so arrays never multiply each other. Only the children that
+    ``schema`` names are read.
+    """
+    return _assembled(tables, as_struct(schema), (), tuple(keys)).withColumnRenamed("_item", into)
+
+
+def _assembled(
+    tables: Mapping[str, DataFrame], item_type: DataType, path: tuple[str, ...], keys: tuple[str, ...]
+) -> DataFrame:
+    rows = tables[".".join(path)].selectExpr(*map(identifier, keys), "struct(*) AS _row")
+    child_keys, values = _child_keys(path, keys), {}
+    in_order = f"array_sort(collect_list(struct({POSITION}, _item)), (a, b) -> a.{POSITION} - b.{POSITION})._item"
+    for number, (steps, data_type) in enumerate(_members(item_type)):
+        if isinstance(data_type, MapType):
+            element = StructType().add("key", data_type.keyType).add(VALUE, data_type.valueType)
+            values[steps] = f"map_from_entries(coalesce(_child{number}, array()))"
+        elif isinstance(data_type, ArrayType):
+            element = data_type.elementType
+            values[steps] = f"coalesce(_child{number}, array())"
+        else:
+            values[steps] = f"_row.{identifier('_'.join(steps) or VALUE)}"
+            continue
+        elements = _assembled(tables, element, path + (steps or (VALUE,)), child_keys)
+        gathered = elements.groupBy(*map(identifier, child_keys[:-1])).agg(*named(_elements=in_order))
+        rows = rows.join(gathered.toDF(*keys, f"_child{number}"), list(keys), "left")
+    return rows.selectExpr(*map(identifier, keys), f"{_built(item_type, values)} AS _item")
+
+
+def _built(data_type: DataType, values: Mapping[tuple[str, ...], str], steps: tuple[str, ...] = ()) -> str:
+    """The expression that puts the ``values`` of all ``_members`` back into their structs."""
+    if not isinstance(data_type, StructType):
+        return values[steps]
+    fields = (f"{literal(field.name)}, {_built(field.dataType, values, (*steps, field.name))}" for field in data_type)
+    return f"named_struct({', '.join(fields)})"
+
+
+def _child_keys(path: tuple[str, ...], keys: tuple[str, ...]) -> tuple[str, ...]:
+    inherited = (*keys[:-1], "_".join([*path, POSITION])) if path else keys
+    return (*inherited, POSITION)
+
+
 def _relations(items: DataFrame, path: tuple[str, ...], keys: tuple[str, ...]) -> Iterator[Relation]:
     members = dict(_members(items.schema["_item"].dataType))
     plain = [steps for steps, data_type in members.items() if not isinstance(data_type, (ArrayType, MapType))]
@@ -50,8 +99,7 @@ def _relations(items: DataFrame, path: tuple[str, ...], keys: tuple[str, ...]) -
     columns = (f"{_member(steps)} AS {identifier(name)}" for steps, name in zip(plain, names))
     yield Relation(path, keys, items.selectExpr(*map(identifier, keys), *columns))
 
-    inherited = (*keys[:-1], "_".join([*path, POSITION])) if path else keys
-    child_keys = (*inherited, POSITION)
+    child_keys = _child_keys(path, keys)
     for steps, data_type in members.items():
         if steps not in plain:
             elements = f"map_entries({_member(steps)})" if isinstance(data_type, MapType) else _member(steps)

@@ -155,6 +155,28 @@ SELECT 'goods' AS target, doc_id, position, value ->> '$.sku' AS sku, {bigint("(
 UNION ALL BY NAME
 SELECT 'errors' AS target, doc_id, doc FROM docs WHERE j IS NULL"""
 
+_WITH_REBUILT = f"""
+WITH flat AS ({RELATED_TABLES}),
+elements AS (
+    SELECT doc_id, list(tag ORDER BY position) FILTER (target = 'tags') AS tags,
+           list({{'sku': sku, 'qty': qty}} ORDER BY position) FILTER (target = 'goods') AS goods
+    FROM flat GROUP BY doc_id
+),
+rebuilt AS (
+    SELECT doc_id, id, to_json({{
+        'id': id, 'event': event, 'user': {{'name': user_name, 'tier': user_tier}},
+        'tags': coalesce(tags, []), 'payload': {{'goods': coalesce(goods, [])}}
+    }})::VARCHAR AS document
+    FROM flat JOIN elements USING (doc_id) WHERE target = 'events'
+)"""
+
+REBUILT_EVENTS = f"{_WITH_REBUILT} SELECT doc_id, document FROM rebuilt"
+
+TABLES_WITHOUT_RESENT = f"""{_WITH_REBUILT}
+SELECT * FROM flat WHERE doc_id NOT IN (
+    SELECT doc_id FROM rebuilt WHERE id IS NOT NULL QUALIFY doc_id > min(doc_id) OVER (PARTITION BY document)
+)"""
+
 TABLES_BY_TYPE = f"""{WITH_NODES},
 typed_nodes AS (
     SELECT event, path, ancestors, {kind("value")} AS kind FROM nodes JOIN events USING (doc_id)

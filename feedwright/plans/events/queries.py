@@ -58,6 +58,22 @@ def related_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return related.read_event_tables(spark, table, related.load_related_tables(_texts(spark, data_dir), table))
 
 
+def rebuilt_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the linked tables and put each event together again, as the JSON that an export hands on."""
+    table = Workspace(spark).table("events")
+    related.load_related_tables(_texts(spark, data_dir), table)
+    document = "to_json(event, map('ignoreNullFields', 'false')) AS document"
+    return related.rebuild_events(spark, table).selectExpr("doc_id", document)
+
+
+def tables_without_resent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the linked tables, erase the events that were sent again from all of them, and read back the rest."""
+    table = Workspace(spark).table("events")
+    children = related.load_related_tables(_texts(spark, data_dir), table)
+    related.erase_events(related.resent_events(spark, table), table)
+    return related.read_event_tables(spark, table, children)
+
+
 def tables_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each type of event into a table with its own schema, and report how full every path is."""
     tables = routing.TablesByType(spark, Workspace(spark).table("events"))

@@ -2,13 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedwright.functions.sql import identifier, named
 from feedwright.operators.documents import parse_json
 from feedwright.operators.quality import write_split
-from feedwright.operators.relations import split_relations
+from feedwright.operators.relations import join_relations, split_relations
 from feedwright.plans.events.parsing import EVENT_SCHEMA
 from feedwright.schemas import Schema, column_names
+from feedwright.sinks.edits import delete_matching
 from feedwright.sinks.tables import append, append_missing, error_table, sibling
-from feedwright.workspace import Workspace, temporary_workspaces
+from feedwright.workspace import Workspace, materialize, temporary_workspaces
 
 EVENT_WITH_GOODS = f"{EVENT_SCHEMA}, payload STRUCT<goods: ARRAY<STRUCT<sku: STRING, qty: BIGINT>>>"
 
@@ -22,8 +24,11 @@ def load_related_tables(docs: DataFrame, table: str, schema: Schema = EVENT_WITH
 
     The documents are parsed once, into a columnar copy from which each table reads its own members. A row whose
     keys are already stored is skipped, so a load may stop or be repeated. Children are written before their
-    parent, so a stored event always has all its elements.
+    parent, so a stored event always has all its elements. Documents that were erased are passed over.
     """
+    if docs.sparkSession.catalog.tableExists(erased := sibling(table, "erased")):
+        docs.sparkSession.catalog.refreshTable(erased)
+        docs = docs.join(docs.sparkSession.table(erased), "doc_id", "anti")
     parsed, children = _parse(docs, schema), child_tables(docs, table, schema)
     with temporary_workspaces():
         readable, unreadable = write_split(parsed, "unreadable", Workspace(docs.sparkSession).path("parsed"))
@@ -36,10 +41,43 @@ def load_related_tables(docs: DataFrame, table: str, schema: Schema = EVENT_WITH
 def child_tables(docs: DataFrame, table: str, schema: Schema = EVENT_WITH_GOODS) -> dict[str, str]:
     """The table for each array of ``schema``, by its dotted path. No document is read."""
     relations = split_relations(_parse(docs, schema), "parsed", ["doc_id"])[1:]
-    suffixes = column_names([relation.name for relation in relations], taken=["errors"])
+    suffixes = column_names([relation.name for relation in relations], taken=["errors", "erased"])
     return {".".join(relation.path): sibling(table, suffixes[relation.name]) for relation in relations}
 
 
+def rebuild_events(spark: SparkSession, table: str, schema: Schema = EVENT_WITH_GOODS) -> DataFrame:
+    """Each stored ``doc_id`` with its ``event`` nested again, as the tables now hold it. See ``join_relations``."""
+    names = {"": table, **_children(spark, table, schema)}
+    return join_relations({path: spark.table(name) for path, name in names.items()}, schema, ["doc_id"], "event")
+
+
+def resent_events(
+    spark: SparkSession, table: str, schema: Schema = EVENT_WITH_GOODS, identity: str = "id"
+) -> DataFrame:
+    """The ``doc_id`` of each event that equals one with a lesser ``doc_id``, in its own row and in all its elements.
+
+    An event whose member ``identity`` is null is never a copy. Events are compared by SHA-256, and only the first
+    of each is sought, so one that was sent very often is no hot key.
+    """
+    events = rebuild_events(spark, table, schema).where(f"event.{identifier(identity)} IS NOT NULL")
+    digests = materialize(events.selectExpr("doc_id", "unhex(sha2(to_json(event), 256)) AS digest"))
+    firsts = digests.groupBy("digest").agg(*named(doc_id="min(doc_id)"))
+    return digests.join(firsts, "doc_id", "anti").select("doc_id")
+
+
+def erase_events(ids: DataFrame, table: str, schema: Schema = EVENT_WITH_GOODS) -> dict[str, int]:
+    """Delete each ``doc_id`` of ``ids`` from the parent, all children and the errors; return the rows lost per table.
+
+    The ids are first added to ``<table>_erased``, so no later delivery brings them back, and any later erasure
+    finishes one that stopped. The parent goes before its children, so a stored event always has all its elements.
+    Every table with such a row is rewritten, so gather requests and erase them together, while no load runs.
+    """
+    spark, erased = ids.sparkSession, sibling(table, "erased")
+    _append_once(ids.selectExpr("BIGINT(doc_id) AS doc_id").dropna().distinct(), erased, ("doc_id",), sparse=True)
+    tables = [table, *_children(spark, table, schema).values(), error_table(table)]
+    return {name: delete_matching(spark.table(erased), name) for name in filter(spark.catalog.tableExists, tables)}
+
+
 def read_event_tables(spark: SparkSession, table: str, children: dict[str, str]) -> DataFrame:
     """The four tables of a load with the default schema, one below the other and told apart by ``target``."""
     events = spark.table(table).selectExpr("'events' AS target", "doc_id", "INT(NULL) AS position", "* EXCEPT (doc_id)")
@@ -53,6 +91,10 @@ def read_event_tables(spark: SparkSession, table: str, children: dict[str, str])
     return events
 
 
+def _children(spark: SparkSession, table: str, schema: Schema) -> dict[str, str]:
+    return child_tables(spark.createDataFrame([], "doc_id BIGINT, doc STRING"), table, schema)
+
+
 def _parse(docs: DataFrame, schema: Schema) -> DataFrame:
     parsed = parse_json(docs.select("doc_id", "doc"), "doc", schema, readable_column="is_readable")
     return parsed.selectExpr("doc_id", "parsed", "IF(is_readable, NULL, struct(doc)) AS unreadable")
