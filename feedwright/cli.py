@@ -15,8 +15,9 @@ from feedwright.operators.cutover import check_cutover
 from feedwright.operators.delimited_shape import infer_layout
 from feedwright.operators.derive import with_audit_columns
 from feedwright.plans.claims import corrections, feed, ledger, load, provider_history, providers, upkeep
+from feedwright.plans.claims.inbox import ClaimInbox
 from feedwright.plans.events.evolution import EvolvingTable, load_inferred
-from feedwright.plans.events.related import EVENT_WITH_GOODS, load_related_tables
+from feedwright.plans.events.related import EVENT_WITH_GOODS, erase_events, load_related_tables, rebuild_events
 from feedwright.plans.events.routing import TablesByType
 from feedwright.plans.staff import files, quoted
 from feedwright.session import build_session
@@ -97,6 +98,16 @@ def load_new_claims(spark: SparkSession, args: argparse.Namespace) -> None:
     ).start().wait()
 
 
+def sync_claims(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load the new and corrected claim files of a folder by their headers, holding back copies."""
+    inbox = ClaimInbox(spark, args.table, args.provider_table)
+    if args.withdraw:
+        inbox.withdraw(args.withdraw)
+    if args.restore:
+        inbox.restore(args.restore)
+    print(json.dumps(dataclasses.asdict(inbox.sync(args.input))))
+
+
 def merge_claims(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge the landed claim lines into a ledger table, so that corrections replace claims."""
     ledger.merge_claims(read_landing(spark, args.data_dir, "claim_lines"), args.table)
@@ -178,6 +189,16 @@ def load_related(spark: SparkSession, args: argparse.Namespace) -> None:
     print(json.dumps(load_related_tables(read_landing(spark, args.data_dir, "event_docs"), args.table, args.schema)))
 
 
+def export_related(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the events of a table and its child tables to a new folder, as lines of nested JSON."""
+    rebuild_events(spark, args.table, args.schema).select("doc_id", "event.*").write.json(args.output)
+
+
+def erase_related(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Delete the events that meet a condition from a table and its child tables, and keep them from coming back."""
+    print(json.dumps(erase_events(spark.table(args.table).where(args.where), args.table, args.schema)))
+
+
 def route_events(spark: SparkSession, args: argparse.Namespace) -> None:
     """Split the landed events into one typed table per type, and print which holds which."""
     tables = TablesByType(spark, args.table).load(read_landing(spark, args.data_dir, "event_docs"), args.member)
@@ -243,6 +264,11 @@ def build_parser() -> argparse.ArgumentParser:
     for option in ("--first", "--last"):
         sub.add_argument(option, required=True, type=datetime.date.fromisoformat)
 
+    sub = command(sync_claims, "--input", "--table")
+    sub.add_argument("--provider-table", help="a lookup with npi, name, specialty and updated_at")
+    sub.add_argument("--withdraw", nargs="+", metavar="FILE", help="first take these files out, and keep them out")
+    sub.add_argument("--restore", nargs="+", metavar="FILE", help="take up withdrawn or held files again")
+
     sub = command(migrate, "--table", "--schema")
     sub.add_argument("--rename", nargs=2, action="append", default=[], metavar=("OLD", "NEW"))
     sub.add_argument("--dry-run", action="store_true", help="only print the differences")
@@ -250,7 +276,8 @@ def build_parser() -> argparse.ArgumentParser:
     command(withdraw_files, "--table").add_argument("files", nargs="+", metavar="FILE", help="a name without folder")
     command(refresh_providers, "--table", "--provider-table")
     command(build_provider_history, "--provider-table", "--table")
-    command(load_related, "--data-dir", "--table").add_argument("--schema", default=EVENT_WITH_GOODS, help="DDL text")
+    for handler, option in ((load_related, "--data-dir"), (export_related, "--output"), (erase_related, "--where")):
+        command(handler, option, "--table").add_argument("--schema", default=EVENT_WITH_GOODS, help="DDL text")
     command(route_events, "--data-dir", "--table").add_argument("--member", default="event", help="names the type")
     command(compare_payroll_parsers, "--input", "--output")
     command(compact, "--table").add_argument("--where", default="TRUE", help="a partition filter")
