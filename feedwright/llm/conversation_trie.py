@@ -60,7 +60,7 @@ def build_trie(
 
     ``segment_turns`` and ``block_sequences`` bound the size of a row and of a task, and never change the result.
     """
-    segments = materialize(_segments(_numbered_turns(turns), conversations, segment_turns))
+    segments = materialize(_segments(_numbered_turns(turns, segment_turns), conversations, segment_turns))
     nodes_of = partial(trie_nodes, max_symbols=segment_turns + 1, block_sequences=block_sequences)
     sequences = segments.selectExpr("*", "1L AS members", "0L AS children", "0L AS forks", "0L AS saved")
     if not (later := sequences.where("start > 0")).isEmpty():
@@ -95,22 +95,28 @@ def with_end_digests(trie: ConversationTrie) -> DataFrame:
     return joined.selectExpr(*trie.nodes.columns, "coalesce(digest, sha2('', 256)) AS ends_sha256")
 
 
-def _numbered_turns(turns: DataFrame) -> DataFrame:
-    """Each turn as its ``symbol`` and ``chars``, with its ``running`` number of its conversation's ``total``."""
+def _numbered_turns(turns: DataFrame, size: int) -> DataFrame:
+    """Each turn as its ``symbol`` and ``chars``, with its ``running`` number of its conversation's ``total``.
+
+    A conversation without ties that is shorter than a segment is put in order within its row. Its turns are spared
+    the sort across the cluster: they all have the number 1, and no total.
+    """
     role = "coalesce(CAST(role AS STRING), '') AS role"
     given = turns.selectExpr("BIGINT(conv_id) AS conv_id", "turn", role, f"{TEXT} AS text").where("conv_id IS NOT NULL")
+    places = given.groupBy("conv_id", "turn", "role").count()
+    shapes = places.groupBy("conv_id").agg(*named(has_ties="max(count) > 1", turns="sum(count)"))
+    unusual = materialize(shapes.where(f"has_ties OR turns >= {int(size)}").drop("turns"))
+
+    symbol = digest("concat(length(role), ':', role, text)")
+    columns = ("conv_id", "turn", "role", f"{symbol} AS symbol", "length(text) AS chars")
+    unnumbered = ("1L AS running", "BIGINT(NULL) AS total")
+    if unusual.isEmpty():
+        return given.selectExpr(*columns, *unnumbered)
     # Only a conversation with tied turns needs its texts to be put in order.
-    ties = given.groupBy("conv_id", "turn", "role").count().where("count > 1")
-    tied = materialize(ties.selectExpr("conv_id", "TRUE AS has_ties").distinct())
-    symbols = lookup_join(given, tied, "conv_id").select(
-        *("conv_id", "turn", "role"),
-        *named(
-            tie_break="IF(has_ties, text, '')",
-            symbol=digest("concat(length(role), ':', role, text)"),
-            chars="length(text)",
-        ),
-    )
-    return running_total(materialize(symbols), "conv_id", ["turn", "role", "tie_break"])
+    tie_break = "CASE has_ties WHEN TRUE THEN text WHEN FALSE THEN '' END AS tie_break"
+    symbols = materialize(lookup_join(given, unusual, "conv_id").selectExpr(*columns, tie_break))
+    numbered = running_total(symbols.where("tie_break IS NOT NULL"), "conv_id", ["turn", "role", "tie_break"])
+    return numbered.unionByName(symbols.where("tie_break IS NULL").selectExpr("*", *unnumbered))
 
 
 def _segments(numbered: DataFrame, conversations: DataFrame | None, size: int) -> DataFrame:
@@ -118,7 +124,7 @@ def _segments(numbered: DataFrame, conversations: DataFrame | None, size: int) -
     placed = numbered.selectExpr(
         "conv_id AS least",
         f"(running - 1) DIV {int(size)} * {int(size)} AS start",
-        "struct(running, symbol, chars) AS step",
+        "struct(running, turn, role, symbol, chars) AS step",
         "total",
     )
     # A conversation that ends on a border gets an empty segment, which makes it a member of the stem there.

@@ -48,6 +48,12 @@ def test_nulls_ties_repeats_and_conversations_without_turns(check):
     check(rows, turnless=(100, 20, 20, -8, None, 3))
 
 
+def test_short_conversations_without_ties_are_not_sorted_across_the_cluster(check, monkeypatch):
+    monkeypatch.delattr("feedwright.llm.conversation_trie.running_total")
+    rows = [(1, 9, "user", "c"), (1, None, "user", "a"), (1, 9, "bot", "b"), (2, -1, "user", "a"), (2, 0, "bot", "b")]
+    check(rows + [(3, -turn, "user", str(turn)) for turn in range(63)], turnless=(2, 4))
+
+
 def test_no_conversation_gives_no_node_and_no_turn_only_the_root(check):
     check([])
     check([], turnless=(2, 1))
