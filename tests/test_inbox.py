@@ -3,6 +3,8 @@
 import pytest
 
 from feedwright.plans.claims.inbox import ClaimInbox, SyncSummary
+from feedwright.plans.claims.providers import Repeats
+from feedwright.plans.claims.upkeep import replay_errors
 from feedwright.sinks.tables import create_empty, describe, register_written_partitions
 from feedwright.sources.deliveries import DeliveryLog
 from tests.support import Stopped, files_by_partition, rows_of
@@ -50,6 +52,15 @@ def test_a_stop_between_the_writes_loses_and_doubles_nothing(spark, table, tmp_p
     assert rows_of(inbox.report(), "status", "valid_rows", "error_rows") == [("loaded", 2, 1)] * 2
 
 
+def test_claims_get_their_current_provider_and_bad_lines_can_be_replayed(spark, workspace, table, tmp_path):
+    versions = "('1111111111', 'old', 'x', TIMESTAMP_NTZ '2023'), ('1111111111', 'new', 'x', TIMESTAMP_NTZ '2024')"
+    lookup = workspace.register("providers", spark.sql(f"VALUES {versions} AS t(npi, name, specialty, updated_at)"))
+    (tmp_path / "a").write_text("A1|1|1111111111||5|2024-01-01\nA2;2;1111111111;;6;2024-01-01\n")
+    assert ClaimInbox(spark, table, lookup).sync(str(tmp_path)).error_records == 1
+    replay_errors(spark, table, lookup, Repeats.CURRENT)
+    assert rows_of(spark.table(table), "claim_id", "provider_name") == [("A1", "new"), ("A2", "new")]
+
+
 def test_a_rotated_file_is_no_copy_of_the_delivery_that_is_being_replaced(spark, table, tmp_path):
     files, folder = DeliveryLog(spark, table), str(tmp_path)
     (tmp_path / "today").write_text(FIRST)
