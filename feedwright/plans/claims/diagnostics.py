@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 
 from feedwright.functions.sql import case, literal, named, once
 from feedwright.functions.text import matches, trimmed
+from feedwright.operators.column_order import BINDING, Evidence, audit_order
 from feedwright.operators.delimited import FIELD_COUNT
 from feedwright.operators.delimited_shape import infer_layout
-from feedwright.operators.headers import POSITIONS, find_headers
+from feedwright.operators.headers import POSITIONS, bind_by_header, find_headers
 from feedwright.operators.joins import lookup_join
 from feedwright.operators.ordering import running_total, sample_per_group
 from feedwright.operators.quality import quality_counts
@@ -195,6 +196,18 @@ def header_layouts(lines: DataFrame) -> DataFrame:
     )
 
 
+def column_orders(lines: DataFrame) -> DataFrame:
+    """Whether the values under each header, and before a file's first, bear out the order that they are read in.
+
+    ``column_order.audit_order`` explains the columns. Lists are joined by commas.
+    """
+    section = ("file_name", "header_line_no", "header_line_id")
+    bound = bind_by_header(lines, feed.LAYOUT, order=("line_no", "line_id"))
+    listed = (f"array_join({name}, ',') AS {name}" for name in ("declared", "misfits", POSITIONS))
+    audit = audit_order(bound, feed.LAYOUT, section, Evidence(feed.FORMS))
+    return audit.selectExpr(*section[:2], "line_count", "witnesses", *listed, BINDING)
+
+
 def resent_files(lines: DataFrame) -> DataFrame:
     """Files whose lines, in order, equal those of a file that arrived before, with that original.
 

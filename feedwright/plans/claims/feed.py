@@ -6,7 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedwright.functions.text import matches
+from feedwright.functions.text import DATE, matches
+from feedwright.operators.column_order import Evidence, bind_by_values
 from feedwright.operators.delimited import Blank, Field, Layout, parse_audited
 from feedwright.operators.derive import Tiers, with_audit_columns, with_date, with_tier
 from feedwright.operators.headers import POSITIONS, bind_by_header
@@ -28,10 +29,11 @@ LAYOUT = Layout(
 HEADER_PREFIX = "claim_id"
 ERRORS = "_parse_errors"
 PARSE_FAILURE = "PARSE_FAIL"
+FORMS = {"provider_npi": "[0-9]{10}", "procedure_code": "[A-Z0-9]{5}", "service_date": DATE}
 RULES = (
     Rule("NEGATIVE_AMOUNT", "amount < 0"),
-    Rule("INVALID_NPI", f"NOT {matches('provider_npi', '[0-9]{10}')}"),
-    Rule("INVALID_PROCEDURE_CODE", f"NOT {matches('procedure_code', '[A-Z0-9]{5}')}"),
+    Rule("INVALID_NPI", f"NOT {matches('provider_npi', FORMS['provider_npi'])}"),
+    Rule("INVALID_PROCEDURE_CODE", f"NOT {matches('procedure_code', FORMS['procedure_code'])}"),
 )
 AMOUNT_TIERS = Tiers([(100, "low"), (1000, "medium"), (10000, "high")], top="very_high")
 
@@ -59,9 +61,17 @@ def validate(lines: DataFrame, fault_column: str | None = None) -> DataFrame:
     return check_rules(parse(lines, fault_column), RULES, ERRORS)
 
 
-def validate_by_header(lines: DataFrame, file: str = "file_name", order: Sequence[str] = ("line_no",)) -> DataFrame:
-    """Like ``validate``, with the fields read from where the header in force puts them. Headers give no row."""
-    return validate_at_positions(bind_by_header(lines, LAYOUT, file, order))
+def validate_by_header(
+    lines: DataFrame, file: str = "file_name", order: Sequence[str] = ("line_no",), by_values: bool = False
+) -> DataFrame:
+    """Like ``validate``, with the fields read from where the header in force puts them. Headers give no row.
+
+    ``by_values`` overrules a missing or wrong header where the values allow just one order, and adds ``binding``.
+    """
+    bound = bind_by_header(lines, LAYOUT, file, order)
+    if by_values:
+        bound = bind_by_values(bound, LAYOUT, [file, *(f"header_{name}" for name in order)], Evidence(FORMS))
+    return validate_at_positions(bound)
 
 
 def validate_at_positions(lines: DataFrame) -> DataFrame:

@@ -39,6 +39,7 @@ def load_claim_files(
     repeats: providers.Repeats = providers.Repeats.MULTIPLY,
     replayable: bool = False,
     by_header: bool = False,
+    by_values: bool = False,
 ) -> LoadSummary:
     """Parse, validate, derive and optionally enrich all claim files under ``input_path``.
 
@@ -51,10 +52,12 @@ def load_claim_files(
     each row's ``file_name``, and for ``replay_errors`` gives each bad one a ``line_id``, its raw ``line`` and
     its ``first_errors``. A load ``by_header`` takes each file's column order from its own headers, and keeps
     each row's ``file_name``, ``line_no`` and ``header_line_no``; if replayable, also ``file_path`` and ``positions``.
+    A load ``by_values`` is one by header that first checks each order against the values, at the price of one or two
+    more reads, and keeps the outcome as ``binding``; see ``column_order.audit_order``.
     """
     lookup = providers.lookup_rows(spark, provider_table, repeats) if provider_table else None
-    if by_header:
-        judged = feed.validate_by_header(read_numbered_lines(spark, input_path), "file_path")
+    if by_header or by_values:
+        judged = feed.validate_by_header(read_numbered_lines(spark, input_path), "file_path", by_values=by_values)
         unwanted = ("file_path", POSITIONS)
     else:
         judged = feed.validate(drop_header(*read_lines_and_header(spark, input_path, feed.HEADER_PREFIX)))
@@ -65,9 +68,9 @@ def load_claim_files(
     return summary
 
 
-def load_lines_by_header(lines: DataFrame, output_table: str) -> LoadSummary:
+def load_lines_by_header(lines: DataFrame, output_table: str, by_values: bool = False) -> LoadSummary:
     """Like a load ``by_header``, for a table of claim lines. Rows keep the ``positions`` that they were read from."""
-    judged = feed.validate_by_header(lines, order=("line_no", "line_id")).drop("header_line_id")
+    judged = feed.validate_by_header(lines, order=("line_no", "line_id"), by_values=by_values).drop("header_line_id")
     return store_claims(feed.classify(feed.keep_text_of_errors(judged)), output_table)
 
 
