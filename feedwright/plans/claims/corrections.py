@@ -1,4 +1,4 @@
-"""Correcting claims that are already stored, without the feed: withdrawing files and refreshing providers."""
+"""Correcting claims that are already stored: taking files back out, and refreshing providers."""
 
 import logging
 from collections.abc import Sequence
@@ -7,12 +7,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from feedwright.functions.numbers import finite_sum
-from feedwright.functions.sql import case, identifier, named
-from feedwright.operators.joins import same_keys
-from feedwright.plans.claims import feed, providers
-from feedwright.sinks.edits import delete_matching, update_from
-from feedwright.sinks.tables import error_table, read_with_errors
-from feedwright.workspace import checkpoint, materialize
+from feedwright.functions.sql import case, identifier, literal, named
+from feedwright.functions.text import trimmed
+from feedwright.operators.joins import lookup_join, same_keys
+from feedwright.operators.ordering import latest
+from feedwright.plans.claims import feed, ledger, providers
+from feedwright.sinks.edits import Replacement, delete_matching, replace_matching, update_from
+from feedwright.sinks.tables import append_missing, error_table, read_with_errors
+from feedwright.workspace import checkpoint, materialize, temporary_workspaces
 
 log = logging.getLogger(__name__)
 
@@ -32,10 +34,7 @@ def withdraw_files(spark: SparkSession, table: str, files: DataFrame | Sequence[
     does that is replayable or by header. Rows of other files stay, even if they equal a withdrawn one, and service
     days without a withdrawn row keep their files. A stopped withdrawal is completed by running it again.
     """
-    if not isinstance(files, DataFrame):
-        names = [files] if isinstance(files, str) else files
-        files = spark.createDataFrame([(name,) for name in names], "file_name STRING")
-    keys, errors = files.select("file_name"), error_table(table)
+    keys, errors = _file_names(spark, files), error_table(table)
     # Errors go first, so that a replay after a stop cannot bring lines of these files back as claims.
     error_records = delete_matching(keys, errors) if spark.catalog.tableExists(errors) else 0
     withdrawal = Withdrawal(delete_matching(keys, table), error_records)
@@ -54,6 +53,54 @@ def withdraw_and_compare(spark: SparkSession, table: str, files: DataFrame | Seq
     return compared.selectExpr("before.*", *(f"coalesce({name}, 0) AS {name}" for name in left))
 
 
+def retract_files(lines: DataFrame, booked: DataFrame, table: str, files: DataFrame | Sequence[str]) -> Replacement:
+    """Make the ledger ``table`` what it would be had the named files never been merged into it.
+
+    Deleting their rows would not do, as they took the place of others. Each claim that they deliver goes back to its
+    newest valid version in another file, else to its row in ``booked``, the ledger before any merge, or else leaves.
+    ``lines`` are all the raw lines merged so far; only those of these claims are parsed. The files' bad lines leave
+    the error table.
+
+    The names are first added to ``<table>_retracted``, so no claim goes back to a file that was retracted earlier,
+    later merges pass over them, and any later retraction finishes one that stopped.
+    """
+    spark, register = lines.sparkSession, ledger.retraction_table(table)
+    with temporary_workspaces():
+        append_missing(materialize(_file_names(spark, files).dropna().distinct()), register, ["file_name"])
+        if spark.catalog.tableExists(error_table(table)):
+            delete_matching(spark.table(register), error_table(table))
+        marked = ledger.mark_retracted(feed.data_lines(lines), table)
+        delivered = feed.keep_valid(feed.validate(marked.where("is_retracted")))
+        ids = materialize(delivered.where("claim_id != ''").select("claim_id").distinct())
+        restored = materialize(_versions_in_force(ids, marked.where("is_retracted IS NULL"), booked))
+        replacement = replace_matching(ids, restored.select(*spark.table(table).columns), table)
+    log.info("Retracted files from %s: %s", table, replacement)
+    return replacement
+
+
+def _versions_in_force(ids: DataFrame, lines: DataFrame, booked: DataFrame) -> DataFrame:
+    """The ledger rows that merging data ``lines`` into ``booked`` gives for the claims ``ids``."""
+    wanted = ids.selectExpr("claim_id", "TRUE AS is_wanted")
+    labelled = lines.selectExpr("*", f"substring_index(line, {literal(feed.LAYOUT.separator)}, 1) AS first_field")
+    own_lines, own_booked = (
+        lookup_join(rows, wanted, "claim_id").where("is_wanted").drop("is_wanted")
+        for rows in (labelled.selectExpr("*", f"{trimmed('first_field')} AS claim_id"), booked)
+    )
+    delivery = f"struct({', '.join(feed.DELIVERY_ORDER)}) AS delivery"
+    versions = ledger.as_ledger_rows(feed.keep_valid(feed.validate(own_lines)), delivery)
+    contenders = versions.unionByName(own_booked.drop(ledger.CHANGE), allowMissingColumns=True)
+    newest = latest(contenders, ["claim_id"], ["delivery"], was_booked="bool_or(delivery IS NULL)")
+    change = case([("delivery IS NULL", "'kept'"), ("was_booked", "'updated'")], "'inserted'")
+    return newest.selectExpr("* EXCEPT (delivery, was_booked)", f"{change} AS {ledger.CHANGE}")
+
+
+def _file_names(spark: SparkSession, files: DataFrame | Sequence[str]) -> DataFrame:
+    if isinstance(files, DataFrame):
+        return files.select("file_name")
+    names = [files] if isinstance(files, str) else files
+    return spark.createDataFrame([(name,) for name in names], "file_name STRING")
+
+
 def refresh_providers(spark: SparkSession, table: str, provider_table: str) -> int:
     """Set each stored claim's provider name and specialty from the provider's current row; return how many changed.
 

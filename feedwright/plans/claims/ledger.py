@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from feedwright.functions.numbers import finite_sum
 from feedwright.functions.sql import case, is_in, named
-from feedwright.operators.joins import hot_keys, shuffle_partitions
+from feedwright.operators.joins import hot_keys, lookup_join, shuffle_partitions
 from feedwright.operators.ordering import latest
 from feedwright.operators.quality import Rule, check_rules, write_split
 from feedwright.plans.claims import feed
 from feedwright.sinks.revisions import upsert
-from feedwright.sinks.tables import append, append_missing, error_table
+from feedwright.sinks.tables import append, append_missing, error_table, sibling
 from feedwright.workspace import Workspace, cached, temporary_workspaces
 
 CLAIM_VALUES = ("patient_id", "provider_npi", "procedure_code", "amount", "service_date")
@@ -51,9 +51,12 @@ def merge_claims(lines: DataFrame, table: str) -> None:
     """Merge raw lines into the ledger ``table``: a claim's newest valid version replaces its row.
 
     Bad lines and claims without an id overwrite nothing and go to ``<table>_errors``, once each.
-    The merge may be stopped or repeated without losing a row or altering a value.
+    The merge may be stopped or repeated without losing a row or altering a value. Retracted files are passed over.
     """
-    checked = check_rules(feed.validate(feed.data_lines(lines)), [NEEDS_ID], feed.ERRORS)
+    lines = feed.data_lines(lines)
+    if lines.sparkSession.catalog.tableExists(retraction_table(table)):
+        lines = mark_retracted(lines, table).where("is_retracted IS NULL").drop("is_retracted")
+    checked = check_rules(feed.validate(lines), [NEEDS_ID], feed.ERRORS)
     outcome = CHANGE if CHANGE in lines.sparkSession.table(table).columns else None
     with temporary_workspaces():
         folder = Workspace(lines.sparkSession).path("judged")
@@ -64,6 +67,17 @@ def merge_claims(lines: DataFrame, table: str) -> None:
         upsert(versions, table, ["claim_id"], ["delivery"], outcome)
 
 
+def retraction_table(table: str) -> str:
+    """The name of the table that lists each ``file_name`` retracted from a ledger."""
+    return sibling(table, "retracted")
+
+
+def mark_retracted(lines: DataFrame, table: str) -> DataFrame:
+    """Add ``is_retracted``, which is true for the lines of files retracted from a ledger and otherwise null."""
+    files = lines.sparkSession.table(retraction_table(table))
+    return lookup_join(lines, files.selectExpr("file_name", "TRUE AS is_retracted"), "file_name")
+
+
 def reconcile(claims: DataFrame, ledger: DataFrame) -> DataFrame:
     """Whether the newest version of each claim is new, the same or changed, and in which fields."""
     differing = ", ".join(f"IF(feed.{name} <=> ledger.{name}, NULL, '{name}')" for name in CLAIM_VALUES)

@@ -8,8 +8,8 @@ from feedwright.operators.quality import write_split
 from feedwright.operators.relations import join_relations, split_relations
 from feedwright.plans.events.parsing import EVENT_SCHEMA
 from feedwright.schemas import Schema, column_names
-from feedwright.sinks.edits import delete_matching
-from feedwright.sinks.tables import append, append_missing, error_table, sibling
+from feedwright.sinks.edits import Replacement, delete_matching, replace_matching
+from feedwright.sinks.tables import append, append_missing, error_table, sibling, widen
 from feedwright.workspace import Workspace, materialize, temporary_workspaces
 
 EVENT_WITH_GOODS = f"{EVENT_SCHEMA}, payload STRUCT<goods: ARRAY<STRUCT<sku: STRING, qty: BIGINT>>>"
@@ -26,10 +26,7 @@ def load_related_tables(docs: DataFrame, table: str, schema: Schema = EVENT_WITH
     keys are already stored is skipped, so a load may stop or be repeated. Children are written before their
     parent, so a stored event always has all its elements. Documents that were erased are passed over.
     """
-    if docs.sparkSession.catalog.tableExists(erased := sibling(table, "erased")):
-        docs.sparkSession.catalog.refreshTable(erased)
-        docs = docs.join(docs.sparkSession.table(erased), "doc_id", "anti")
-    parsed, children = _parse(docs, schema), child_tables(docs, table, schema)
+    parsed, children = _parse(_without_erased(docs, table), schema), child_tables(docs, table, schema)
     with temporary_workspaces():
         readable, unreadable = write_split(parsed, "unreadable", Workspace(docs.sparkSession).path("parsed"))
         _append_once(unreadable.select("doc_id", "unreadable.doc"), error_table(table), ("doc_id",), sparse=True)
@@ -38,6 +35,31 @@ def load_related_tables(docs: DataFrame, table: str, schema: Schema = EVENT_WITH
     return children
 
 
+def reload_events(docs: DataFrame, table: str, schema: Schema = EVENT_WITH_GOODS) -> dict[str, Replacement]:
+    """Store documents with a unique ``doc_id`` in place of what the tables hold for it; return each table's changes.
+
+    This serves for corrected documents, and for filling in what a wider ``schema`` adds: the tables gain its new
+    columns, and a new array gets its table. An array that has shrunk loses its surplus rows. A document that has
+    become readable leaves the error table, and one that no longer is goes there. Unknown ids are added, and null or
+    erased ones passed over.
+
+    Only tables whose rows differ are rewritten, children before their parent. A stop between two of them leaves
+    events that are half corrected, until the reload is run again.
+    """
+    docs, children = _without_erased(docs, table), child_tables(docs, table, schema)
+    with temporary_workspaces():
+        sides = write_split(_parse(docs, schema), "unreadable", Workspace(docs.sparkSession).path("parsed"))
+        ids = sides.valid.union(sides.errors).select("doc_id")
+        if repeated := ids.dropna().groupBy("doc_id").count().where("count > 1").first():
+            raise ValueError(f"There are {repeated[1]} documents for the id {repeated[0]}")
+        relations = reversed(split_relations(sides.valid, "parsed", ["doc_id"]))
+        targets = {children.get(".".join(relation.path), table): relation.rows for relation in relations}
+        targets[error_table(table)] = sides.errors.select("doc_id", "unreadable.doc")
+        for name, rows in targets.items():
+            widen(rows, name)
+        return {name: replace_matching(ids, rows, name) for name, rows in targets.items()}
+
+
 def child_tables(docs: DataFrame, table: str, schema: Schema = EVENT_WITH_GOODS) -> dict[str, str]:
     """The table for each array of ``schema``, by its dotted path. No document is read."""
     relations = split_relations(_parse(docs, schema), "parsed", ["doc_id"])[1:]
@@ -95,6 +117,14 @@ def _children(spark: SparkSession, table: str, schema: Schema) -> dict[str, str]
     return child_tables(spark.createDataFrame([], "doc_id BIGINT, doc STRING"), table, schema)
 
 
+def _without_erased(docs: DataFrame, table: str) -> DataFrame:
+    spark, erased = docs.sparkSession, sibling(table, "erased")
+    if not spark.catalog.tableExists(erased):
+        return docs
+    spark.catalog.refreshTable(erased)
+    return docs.join(spark.table(erased), "doc_id", "anti")
+
+
 def _parse(docs: DataFrame, schema: Schema) -> DataFrame:
     parsed = parse_json(docs.select("doc_id", "doc"), "doc", schema, readable_column="is_readable")
     return parsed.selectExpr("doc_id", "parsed", "IF(is_readable, NULL, struct(doc)) AS unreadable")

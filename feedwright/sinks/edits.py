@@ -1,4 +1,4 @@
-"""Deleting and updating rows of the tables that ``revisions`` can revise.
+"""Deleting, replacing and updating rows of the tables that ``revisions`` can revise.
 
 A first pass over the few columns that decide it finds the partitions with an affected row. Only those are
 rewritten, each as a revision; all others keep their files. An unpartitioned table is rewritten whole, and only if
@@ -7,11 +7,12 @@ it has such a row. An edit may stop anywhere: running it again finishes the rema
 
 from collections.abc import Callable
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from feedwright.functions.sql import identifier, is_in
+from feedwright.functions.sql import identifier, is_in, named
 from feedwright.operators.joins import lookup_join
 from feedwright.schemas import compare_schemas
 from feedwright.sinks import revisions
@@ -19,6 +20,17 @@ from feedwright.workspace import materialize, temporary_workspaces
 
 MAX_PUSHED_KEYS = 1000
 
+_WHOLE_TABLE = "TRUE"
+# By default, JSON would cut times to milliseconds.
+_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+
+
+class Replacement(NamedTuple):
+    """The rows that a table lost and gained. A changed row counts as both, and one that came back equal as neither."""
+
+    removed: int
+    added: int
+
 
 def delete_matching(keys: DataFrame, table: str) -> int:
     """Delete the rows whose value in the only column of ``keys`` is listed there, and return their number.
@@ -26,17 +38,37 @@ def delete_matching(keys: DataFrame, table: str) -> int:
     Values match exactly, and null matches nothing. A few texts or whole numbers are looked for by a filter
     that the files' statistics and dictionaries can answer, so that most of the table is not even decoded.
     """
-    (key,) = keys.columns
     _require_columns(keys, table)
     with temporary_workspaces():
-        listed = materialize(keys.dropna().distinct()).withColumn("_is_affected", F.lit(True))
-        few = [row[0] for row in listed.take(MAX_PUSHED_KEYS + 1)]
-        is_pushed = len(few) <= MAX_PUSHED_KEYS and all(isinstance(value, (str, int)) for value in few)
-        suspects = is_in(identifier(key), few) if is_pushed else "TRUE"
-        mark = partial(lookup_join, lookup=listed, key=key)
+        mark, suspects = _marker(keys)
         return _edit(keys.sparkSession, table, mark, stays="_is_affected IS NULL", suspects=suspects)
 
 
+def replace_matching(keys: DataFrame, rows: DataFrame, table: str) -> Replacement:
+    """Make ``rows`` all that the table holds under the values in the only column of ``keys``.
+
+    Unlike in a merge, a key may have any number of rows before and after, none included, and they may change
+    partition. Rows with a null or unlisted key are ignored. Old and new rows are first compared by digest, and only
+    partitions in which they differ are rewritten, each in one step. So repeating a replacement writes nothing.
+    """
+    spark, partition = keys.sparkSession, revisions.partition_column(keys.sparkSession, table)
+    stored, by = spark.table(table), [identifier(partition)] if partition else []
+    columns = list(map(identifier, stored.columns))
+    for given in (keys, rows):
+        _require_columns(given, table)
+    with temporary_workspaces():
+        mark, suspects = _marker(keys)
+        new = materialize(mark(rows).where("_is_affected").select(*columns))
+        digest = F.unhex(F.sha2(F.to_json(F.struct(*columns), _EXACT_TIMES), 256)).alias("_digest")
+        lost = mark(stored.where(suspects)).where("_is_affected").select(*by, digest, F.lit(-1).alias("_gain"))
+        net = lost.union(new.select(*by, digest, F.lit(1))).groupBy(*by, "_digest").agg(*named(_gain="sum(_gain)"))
+        totals = named(_removed="sum(greatest(-_gain, 0))", _added="sum(greatest(_gain, 0))")
+        if differing := net.groupBy(*by).agg(*totals).where("_removed + _added > 0").collect():
+            scope = _scope(partition, differing)
+            _store(mark(stored.where(scope)).where("_is_affected IS NULL").select(*columns).union(new), table, scope)
+        return Replacement(sum(row["_removed"] for row in differing), sum(row["_added"] for row in differing))
+
+
 def update_from(lookup: DataFrame, table: str, key: str) -> int:
     """Set the other columns of ``lookup`` in every row from its entry for the row's ``key``; return how many changed.
 
@@ -65,15 +97,31 @@ def _edit(
     stored, by = spark.table(table), [identifier(partition)] if partition else []
     affected = mark(stored.where(suspects)).where("_is_affected").groupBy(*by).count().collect()
     if count := sum(row[-1] for row in affected):
-        scope = is_in(*by, [row[0] for row in affected]) if partition else "TRUE"
-        edited = mark(stored.where(scope)).where(stays).select(*map(identifier, stored.columns))
-        if partition:
-            revisions.replace_partitions(edited, table, scope)
-        else:
-            revisions.replace_rows(edited, table)
+        scope = _scope(partition, affected)
+        _store(mark(stored.where(scope)).where(stays).select(*map(identifier, stored.columns)), table, scope)
     return count
 
 
+def _marker(keys: DataFrame) -> tuple[Callable[[DataFrame], DataFrame], str]:
+    """A function that sets ``_is_affected`` on rows with a listed key, and a cheap condition that they all meet."""
+    (key,) = keys.columns
+    listed = materialize(keys.dropna().distinct()).withColumn("_is_affected", F.lit(True))
+    few = [row[0] for row in listed.take(MAX_PUSHED_KEYS + 1)]
+    is_pushed = len(few) <= MAX_PUSHED_KEYS and all(isinstance(value, (str, int)) for value in few)
+    return partial(lookup_join, lookup=listed, key=key), is_in(identifier(key), few) if is_pushed else "TRUE"
+
+
+def _scope(partition: str | None, affected: list[Row]) -> str:
+    return is_in(identifier(partition), [row[0] for row in affected]) if partition else _WHOLE_TABLE
+
+
+def _store(rows: DataFrame, table: str, scope: str) -> None:
+    if scope == _WHOLE_TABLE:
+        revisions.replace_rows(rows, table)
+    else:
+        revisions.replace_partitions(rows, table, scope)
+
+
 def _require_columns(df: DataFrame, table: str) -> None:
     changes = compare_schemas(df.schema, df.sparkSession.table(table).schema)
     if not changes.compatible:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, StringType
 
 from feedwright.functions.sql import identifier, is_in, literal
+from feedwright.schemas import compare_schemas
 from feedwright.workspace import cached, matching_paths
 
 # How the catalog and folder names spell a null partition value.
@@ -112,6 +113,21 @@ def create_empty(like: DataFrame, table: str, partition_by: Sequence[str] = (),
     like.sparkSession.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING {table_format} {partitions}")
 
 
+def widen(like: DataFrame, table: str) -> list[str]:
+    """Give a table, created if need be, the columns of ``like`` that it lacks, and return their names.
+
+    Stored rows read null there. A table with a column that ``like`` lacks, or has in another type, is refused.
+    """
+    create_empty(like, table)
+    changes = compare_schemas(like.sparkSession.table(table).schema, like.schema)
+    if not changes.compatible:
+        raise ValueError(f"{table} can only gain columns, but {[*changes.missing, *changes.retyped]} would change")
+    if new := list(changes.new):
+        columns = like.select(*map(identifier, new)).schema.toNullable().toDDL()
+        like.sparkSession.sql(f"ALTER TABLE {table} ADD COLUMNS ({columns})")
+    return new
+
+
 def values_of(df: DataFrame, partition_column: str) -> list:
     """The distinct values of a partition column: one per partition, so few enough to list."""
     return [row[0] for row in df.select(identifier(partition_column)).distinct().collect()]
