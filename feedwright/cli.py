@@ -17,7 +17,13 @@ from feedwright.operators.derive import with_audit_columns
 from feedwright.plans.claims import corrections, feed, ledger, load, provider_history, providers, upkeep
 from feedwright.plans.claims.inbox import ClaimInbox
 from feedwright.plans.events.evolution import EvolvingTable, load_inferred
-from feedwright.plans.events.related import EVENT_WITH_GOODS, erase_events, load_related_tables, rebuild_events
+from feedwright.plans.events.related import (
+    EVENT_WITH_GOODS,
+    erase_events,
+    load_related_tables,
+    rebuild_events,
+    reload_events,
+)
 from feedwright.plans.events.routing import TablesByType
 from feedwright.plans.staff import files, quoted
 from feedwright.session import build_session
@@ -81,7 +87,8 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def load_claims(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load all claim files under a path into a claims table and its error table."""
-    options = {"repeats": args.repeated_providers, "replayable": args.replayable, "by_header": args.by_header}
+    binding = {"by_header": args.by_header, "by_values": args.by_values}
+    options = {"repeats": args.repeated_providers, "replayable": args.replayable, **binding}
     summary = load.load_claim_files(spark, args.input, args.table, args.format, args.provider_table, **options)
     print(json.dumps(dataclasses.asdict(summary)))
 
@@ -142,6 +149,12 @@ def withdraw_files(spark: SparkSession, args: argparse.Namespace) -> None:
     print(json.dumps(dataclasses.asdict(corrections.withdraw_files(spark, args.table, args.files))))
 
 
+def retract_files(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Undo the merge of some files into a ledger, from the landed claim lines and booked claims."""
+    lines, booked = (read_landing(spark, args.data_dir, name) for name in ("claim_lines", "claim_ledger"))
+    print(json.dumps(corrections.retract_files(lines, booked, args.table, args.files)._asdict()))
+
+
 def refresh_providers(spark: SparkSession, args: argparse.Namespace) -> None:
     """Bring the provider columns of stored claims up to date, and print how many rows changed."""
     print(corrections.refresh_providers(spark, args.table, args.provider_table))
@@ -189,6 +202,12 @@ def load_related(spark: SparkSession, args: argparse.Namespace) -> None:
     print(json.dumps(load_related_tables(read_landing(spark, args.data_dir, "event_docs"), args.table, args.schema)))
 
 
+def reload_related(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store the landed events in place of their earlier rows, adding the columns and tables of a wider schema."""
+    changes = reload_events(read_landing(spark, args.data_dir, "event_docs"), args.table, args.schema)
+    print(json.dumps({table: change._asdict() for table, change in changes.items()}))
+
+
 def export_related(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the events of a table and its child tables to a new folder, as lines of nested JSON."""
     rebuild_events(spark, args.table, args.schema).select("doc_id", "event.*").write.json(args.output)
@@ -254,6 +273,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     once.add_argument("--replayable", action="store_true", help="keep the raw text of bad lines for replay-errors")
     once.add_argument("--by-header", action="store_true", help="take each file's column order from its own headers")
+    once.add_argument("--by-values", action="store_true", help="also overrule headers that the values contradict")
     replay = command(replay_errors, "--table")
     replay.add_argument("--provider-table", help="the lookup, if the table was loaded with one")
     for sub in (once, replay):
@@ -273,10 +293,12 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--rename", nargs=2, action="append", default=[], metavar=("OLD", "NEW"))
     sub.add_argument("--dry-run", action="store_true", help="only print the differences")
 
-    command(withdraw_files, "--table").add_argument("files", nargs="+", metavar="FILE", help="a name without folder")
+    for sub in (command(withdraw_files, "--table"), command(retract_files, "--data-dir", "--table")):
+        sub.add_argument("files", nargs="+", metavar="FILE", help="a name without folder")
     command(refresh_providers, "--table", "--provider-table")
     command(build_provider_history, "--provider-table", "--table")
-    for handler, option in ((load_related, "--data-dir"), (export_related, "--output"), (erase_related, "--where")):
+    loads = [(load_related, "--data-dir"), (reload_related, "--data-dir")]
+    for handler, option in (*loads, (export_related, "--output"), (erase_related, "--where")):
         command(handler, option, "--table").add_argument("--schema", default=EVENT_WITH_GOODS, help="DDL text")
     command(route_events, "--data-dir", "--table").add_argument("--member", default="event", help="names the type")
     command(compare_payroll_parsers, "--input", "--output")

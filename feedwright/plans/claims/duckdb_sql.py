@@ -56,6 +56,7 @@ def judged_by_header(source: str) -> str:
     return f"""
 bound AS (
     SELECT *, last_value(IF(is_header, line_no, NULL) IGNORE NULLS) OVER file AS header_line_no,
+           last_value(IF(is_header, line_id, NULL) IGNORE NULLS) OVER file AS header_line_id,
            last_value(IF(is_header, cells, NULL) IGNORE NULLS) OVER file AS header
     FROM {with_headers(source)} WINDOW file AS (PARTITION BY file_name ORDER BY line_no, line_id) QUALIFY NOT is_header
 ),
@@ -63,6 +64,48 @@ placed AS (SELECT *, [list_position(coalesce(header, names), name) FOR name IN n
 {judged("placed", places="places")}"""
 
 
+def audited_orders() -> str:
+    """Table expressions after ``judged_by_header`` that give each section's ``orders``, by listing every matching."""
+    return f"""
+sections AS (
+    SELECT file_name, header_line_no, header_line_id, places AS declared, min(line_id) AS section,
+           count(*) AS line_count, count(*) FILTER (width >= 6) AS witnesses,
+           list(string_split(line, '|')) FILTER (width >= 6) AS statements, max(width) AS widest
+    FROM judged GROUP BY ALL
+),
+heard AS (
+    SELECT section, place, {trim("cells[place]")} AS v
+    FROM sections, unnest(statements) AS s(cells), range(1, greatest(widest, list_max(declared)) + 1) AS p(place)
+),
+votes AS (
+    SELECT section, place, field, CASE WHEN v IS NULL THEN false WHEN v <> '' OR field IN (2, 5) THEN [
+        true, regexp_full_match(v, '[+-]?[0-9]+'), regexp_full_match(v, '[0-9]{{10}}'),
+        regexp_full_match(v, '[A-Z0-9]{{5}}'), {number("v")} IS NOT NULL,
+        regexp_full_match(v, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND v >= '0001'
+    ][field] END AS vote
+    FROM heard, range(1, 7) AS f(field)
+),
+fits AS (SELECT section, place, field, 5 * count(*) FILTER (vote) >= 4 * count(vote) AS suits FROM votes GROUP BY ALL),
+matchings AS (
+    SELECT section, []::BIGINT[] AS chosen FROM sections WHERE witnesses >= 10
+    UNION ALL
+    SELECT section, list_append(chosen, place) FROM matchings JOIN fits USING (section)
+    WHERE suits AND field = len(chosen) + 1 AND NOT list_contains(chosen, place)
+),
+ways AS (SELECT section, count(*) AS ways, min(chosen) AS chosen FROM matchings WHERE len(chosen) = 6 GROUP BY section),
+faults AS (
+    SELECT section, string_agg(string_split('{FIELDS}', ', ')[field], ',' ORDER BY field) AS misfits
+    FROM fits JOIN sections USING (section) WHERE place = declared[field] AND NOT suits GROUP BY section
+),
+orders AS (
+    SELECT * EXCLUDE (statements),
+           CASE WHEN witnesses < 10 THEN 'unchecked' WHEN misfits IS NULL THEN 'confirmed'
+                WHEN ways = 1 THEN 'inferred' ELSE 'doubtful' END AS binding,
+           IF(binding = 'inferred', chosen, declared) AS positions
+    FROM sections LEFT JOIN ways USING (section) LEFT JOIN faults USING (section)
+)"""
+
+
 _HEADER = "(SELECT IF(starts_with(line, 'claim_id'), line, NULL) FROM claim_lines ORDER BY file_name, line_no LIMIT 1)"
 _DATA_LINES = f"(SELECT * FROM claim_lines WHERE line IS DISTINCT FROM {_HEADER})"
 
@@ -232,6 +275,11 @@ SELECT sender_id, array_to_string(places, ',') AS positions,
        count(DISTINCT file_name) AS file_count, count(*) AS line_count, count(_parse_errors) AS error_count
 FROM judged GROUP BY ALL"""
 
+COLUMN_ORDERS = f"""WITH RECURSIVE {judged_by_header("claim_lines")}, {audited_orders()}
+SELECT file_name, header_line_no, line_count, witnesses, array_to_string(declared, ',') AS declared,
+       coalesce(misfits, '') AS misfits, array_to_string(positions, ',') AS positions, binding
+FROM orders"""
+
 RESENT_FILES = """
 WITH files AS (
     SELECT file_name, list(line ORDER BY line_no) AS content, min(arrived_at) AS arrived_at
@@ -317,6 +365,18 @@ FROM newest
 UNION ALL
 SELECT {FIELDS}, loaded_at, 'kept' FROM claim_ledger ANTI JOIN newest USING (claim_id)"""
 
+LEDGER_WITHOUT_RESENT = f"""{WITH_CLAIMS},
+remaining AS (
+    SELECT * FROM valid WHERE claim_id <> '' AND file_name NOT IN (SELECT file_name FROM ({RESENT_FILES}))
+    QUALIFY row_number() OVER (PARTITION BY claim_id ORDER BY arrived_at DESC, line_id DESC) = 1
+)
+SELECT claim_id, patient_id, provider_npi, procedure_code, amount, service_date_parsed AS service_date,
+       arrived_at AS loaded_at,
+       IF(claim_id IN (SELECT claim_id FROM claim_ledger), 'updated', 'inserted') AS change
+FROM remaining
+UNION ALL
+SELECT {FIELDS}, loaded_at, 'kept' FROM claim_ledger ANTI JOIN remaining USING (claim_id)"""
+
 PATIENT_HISTORY = f"""{WITH_CLAIMS}
 SELECT patient_id, count(*) FILTER (is_feed) AS feed_claims, count(*) FILTER (NOT is_feed) AS ledger_claims,
        {finite_total("IF(is_feed, amount, NULL)")} AS feed_amount,

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feedwright.operators.quality import write_split
 from feedwright.plans.claims import (
     check_digit,
+    corrections,
     diagnostics,
     feed,
     ledger,
@@ -108,6 +109,11 @@ def header_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.header_layouts(_lines(spark, data_dir))
 
 
+def column_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each section of each file, with whether its values confirm its column order or show another."""
+    return diagnostics.column_orders(_lines(spark, data_dir))
+
+
 def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files that repeat an earlier delivery under another name."""
     return diagnostics.resent_files(_lines(spark, data_dir))
@@ -186,6 +192,15 @@ def merged_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(table)
 
 
+def ledger_without_resent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The merged ledger after the re-sent files, which put old versions over later ones, are retracted from it."""
+    table, lines, booked = Workspace(spark).table("ledger"), _lines(spark, data_dir), _ledger(spark, data_dir)
+    ledger.create_ledger(booked, table)
+    ledger.merge_claims(lines, table)
+    corrections.retract_files(lines, booked, table, diagnostics.resent_files(lines))
+    return spark.table(table)
+
+
 def migrated_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move a stored copy of the ledger to exact amounts and required dates, and show which claims were held back."""
     table = Workspace(spark).table("ledger")

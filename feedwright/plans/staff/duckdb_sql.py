@@ -98,3 +98,6 @@ SELECT line_id, file_name, IF(old_fails, 'newly_accepted', IF(new_fails, 'newly_
        IF(change = 'changed', differing, NULL) AS changed_fields,
        old_name, old_age, old_salary, new_name, new_age, new_salary
 FROM compared WHERE old_fails <> new_fails OR differing IS NOT NULL"""
+
+# Without the parser that read each line.
+HANDED_OVER_PAYROLL = QUOTED_PAYROLL

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedwright.operators.cutover import check_cutover
 from feedwright.operators.delimited_shape import infer_layout
+from feedwright.operators.handover import plan_handover
 from feedwright.operators.quality import write_split
 from feedwright.plans.staff import employees, files, quoted
 from feedwright.sources.tables import read_landing
@@ -34,6 +35,15 @@ def parser_cutover(spark: SparkSession, data_dir: str) -> DataFrame:
     return cutover.differences.drop("line", "_old_error", "_new_error")
 
 
+def handed_over_payroll(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the parser for quotes makes of every line, with the declared layout reading those that it safely can."""
+    lines = _payroll(spark, data_dir).drop("file_name")
+    handover = plan_handover(lines, quoted.parse_payroll_line, files.PAYROLL)
+    log.info("The parser for quotes keeps the payroll lines that hold any of %r", handover.marks)
+    parsed = handover.parse(lines, error_column=files.ERROR)
+    return parsed.selectExpr("line_id", *files.PAYROLL.names, f"{files.ERROR} IS NOT NULL AS is_error", "parser")
+
+
 def payroll_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The separator and types of the payroll files, inferred from their lines without a header."""
     return infer_layout(_payroll(spark, data_dir)).fields

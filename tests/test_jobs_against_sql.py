@@ -7,8 +7,12 @@ import pytest
 from feedwright.cli import landing_jobs
 from tests.support import assert_same_rows, run_sql, run_together, selected_cases
 
-# The wording of these messages is the job's own; other tests look at them.
-OPEN_COLUMNS = {"events.audited_events": ("_error",), "staff.quoted_payroll": ("_parse_error",)}
+# The wording of these messages and the choice of a parser are the job's own; other tests look at them.
+OPEN_COLUMNS = {
+    "events.audited_events": ("_error",),
+    "staff.quoted_payroll": ("_parse_error",),
+    "staff.handed_over_payroll": ("parser",),
+}
 # Samples, estimates, models and Python's case mapping are tested by their properties instead.
 WITHOUT_SQL = {
     "claims.amount_quantiles",
