@@ -14,10 +14,10 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from feedwright.llm.batches import offsets_of, release_memory, text_slices
 from feedwright.llm.corpus import texts
+from feedwright.llm.shards import ordered_shards
 from feedwright.llm.tokens import TokenStream, WordCachingTokenizer, read_tokenizer
 
 SHARD_BYTES = 48 * 2**20
@@ -43,10 +43,8 @@ def pack_documents(
     Every token lies in exactly one piece. An empty text is its end id alone, null ids come first, and
     rows that share an id are packed one after the other. Ranges of about ``shard_bytes`` of text are
     packed side by side, each ending with one sequence that may be short. Sequence ids rise with
-    ``doc_id`` but have gaps. Spark draws the ranges anew for each action, so write the result once.
+    ``doc_id`` but have gaps. The same rows give the same layout in every run, however they are partitioned.
     """
-    rows = texts(docs)
-    total = docs.selectExpr("coalesce(sum(octet_length(text)), 0) + 64 * count(*)").first()[0]
     definition = docs.sparkSession.sparkContext.broadcast(read_tokenizer(docs.sparkSession, tokenizer_path))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -57,9 +55,7 @@ def pack_documents(
         tokenizer.forget_words()
         release_memory()
 
-    order = ["doc_id", F.xxhash64("text")]
-    shards = rows.repartitionByRange(total // shard_bytes + 1, *order).sortWithinPartitions(*order)
-    return shards.withColumn("shard", F.spark_partition_id()).mapInArrow(pack, PIECES)
+    return ordered_shards(texts(docs), shard_bytes).mapInArrow(pack, PIECES)
 
 
 def choose_cuts(positions: list[int], penalties: list[int], max_tokens: int) -> list[int]:

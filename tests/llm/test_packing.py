@@ -10,10 +10,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from feedwright.llm.corpus import texts
 from feedwright.llm.packing import Packing, choose_cuts, pack_documents
 from feedwright.llm.queries import default_tokenizer, packed_sequences
+from feedwright.llm.shards import ROW_BYTES, ordered_shards
 from feedwright.llm.tokens import WordCachingTokenizer, read_tokenizer
 from tests.llm.made_up import ODD_ROWS
+from tests.support import rows_of
 
 FRAGMENTS = [" ", "  ", "\n", "\n\n", "\t", " ", " ", "\x85", ".", ",", "'s", "'", "a", "The", "é", "中", "7"]
 
@@ -73,6 +76,22 @@ def test_pieces_give_back_the_documents_in_order(corpus, sample_rows, max_tokens
     assert max_tokens < 2048 or sum(filled.values()) > 0.98 * max_tokens * len(filled)
 
 
+def test_the_layout_is_the_same_for_every_action_and_partitioning(corpus):
+    rows = [(at, "a b. " * (at % 7)) for at in range(-2000, 2000)]
+    one, other = (pack_documents(corpus(rows, n), default_tokenizer(), Packing(64), 2**17) for n in (3, 5))
+    assert rows_of(one) == rows_of(one) == rows_of(other)
+
+
+def test_shards_are_even_in_bytes_and_follow_the_ids(corpus):
+    ids = [-(2**63), *range(-300, 300), 2**63 - 1]
+    rows = [*((None, str(at)) for at in range(400)), *((at, "x" * (1000 if at > 250 else 0)) for at in ids)]
+    dealt, sizes = ordered_shards(texts(corpus(rows)), 10_000).collect(), defaultdict(int)
+    for row in dealt:
+        sizes[row.shard] += len(row.text) + ROW_BYTES
+    assert [row.doc_id for row in dealt] == [doc_id for doc_id, _ in rows]
+    assert list(sizes) == list(range(12)) and all(8_500 < size < 11_000 for size in sizes.values())
+
+
 def test_of_equally_cheap_cuts_the_later_is_taken():
     assert choose_cuts([0, 4, 6, 10], [0, 0, 0, 0], 6) == [0, 6, 10]
 
