@@ -14,9 +14,13 @@ from feedwright.functions.sql import literal, named, once
 from feedwright.llm.corpus import ROW_KEY, digest, texts
 from feedwright.llm.line_runs import LineRule, LineRuns
 from feedwright.operators.joins import lookup_join
-from feedwright.workspace import Workspace, materialize
+from feedwright.sinks.revisions import replace_partitions
+from feedwright.sinks.tables import create_empty
+from feedwright.streaming.runner import Progress, Running
+from feedwright.workspace import Workspace, materialize, temporary_workspaces
 
 BATCHES = 4
+_CLEANED = "doc_id BIGINT, n_lines BIGINT, dropped ARRAY<INT>, text STRING, batch BIGINT"
 _LINES = f"split(text, {literal('\n')})"
 
 
@@ -49,6 +53,22 @@ def clean_batch(docs: DataFrame, number: int, runs: LineRuns) -> DataFrame:
     return _without_common(docs, hashed, runs)
 
 
+def start_cleaning(docs: DataFrame, table: str, progress: Progress, rule: LineRule = LineRule()) -> Running:
+    """Keep in ``table`` what ``clean_batch`` makes of a stream of documents, in a partition per ``batch``.
+
+    The runs lie beside the stream's progress, so the two always count the same batches. A batch that is replayed
+    after a stop adds nothing to the runs and replaces its own partition, so each document is there exactly once.
+    """
+    create_empty(docs.sparkSession.createDataFrame([], _CLEANED), table, ["batch"])
+
+    def write(batch: DataFrame, number: int) -> None:
+        with temporary_workspaces():
+            cleaned = clean_batch(batch, number, LineRuns(batch.sparkSession, progress.of("runs").folder, rule))
+            replace_partitions(cleaned.selectExpr("*", f"{number}L AS batch"), table, f"batch = {number}")
+
+    return Running(docs.sparkSession, (progress.of("stream").writer(docs).foreachBatch(write).start(),), (table,))
+
+
 def _keyed(docs: DataFrame) -> DataFrame:
     return texts(docs, f"hex({ROW_KEY}) AS key")
 

@@ -3,8 +3,9 @@ import re
 import pytest
 
 from feedwright.llm import queries
-from feedwright.llm.line_dedup import clean_batch, remove_common_lines
+from feedwright.llm.line_dedup import clean_batch, remove_common_lines, start_cleaning
 from feedwright.llm.line_runs import LineRule, LineRuns
+from feedwright.streaming.runner import Progress
 from feedwright.workspace import temporary_workspaces
 from tests.llm import brute_force
 from tests.llm.made_up import ODD_ROWS, prose
@@ -56,6 +57,23 @@ def test_a_growing_corpus_is_cleaned_batch_by_batch_across_sessions(spark, corpu
         LineRuns(spark, str(tmp_path)).live_runs()
 
 
+def test_a_stream_that_stops_between_runs_and_table_counts_nothing_twice(spark, frame, table, tmp_path, stop_at):
+    schema, inbox, progress = "doc_id BIGINT, text STRING", str(tmp_path / "inbox"), Progress(str(tmp_path / "state"))
+
+    def clean(*rows: tuple) -> None:
+        if rows:
+            frame(schema, rows).write.mode("append").parquet(inbox)
+        start_cleaning(spark.readStream.schema(schema).parquet(inbox), table, progress, LineRule(3, 3)).wait()
+
+    resume = stop_at("ADD PARTITION")
+    with pytest.raises(Exception, match="Stopped"):
+        clean((1, "menu\none"), (2, "menu\ntwo"))
+    resume()
+    clean((3, "three\n MENU"), (4, None))
+    expected = [(1, "menu\none", 0), (2, "menu\ntwo", 0), (3, "three", 1), (4, "", 1)]
+    assert rows_of(spark.table(table), "doc_id", "text", "batch") == expected
+
+
 def test_levels_fill_and_merge_and_common_lines_take_no_more_room(spark, frame, tmp_path):
     runs, layouts = LineRuns(spark, str(tmp_path), LineRule(min_documents=2), fanout=2), []
     for number in range(7):
