@@ -31,6 +31,7 @@ SCALE = 10**9
 SMOOTHING = 2
 
 _GROUP = "to_json(array(lang, source)) AS group"
+_GAP = "(p - q) * (p - q) DIV (p + q) AS value"
 _TILE = ("lang", "band", "low", "high")
 
 
@@ -49,14 +50,17 @@ class Tiling:
 
 @dataclass(frozen=True)
 class SourceAudit:
-    """Both have ``lang``, ``source``, a ``value`` and its ``rank`` within the group, largest first.
+    """``pairs`` and ``terms`` have ``lang``, ``source``, a ``value`` and its ``rank`` within the group, largest first.
 
     ``pairs`` has a row for each other source of the language, the ``peer``. ``terms`` has each ``term`` that is
-    among those which the group overuses most, compared with its language.
+    among those which the group overuses most, compared with its language. ``baselines`` has each group's
+    ``baseline``, and ``shares`` its ``p`` for each ``term`` that it uses.
     """
 
     pairs: DataFrame
     terms: DataFrame
+    baselines: DataFrame
+    shares: DataFrame
 
 
 def audit_sources(
@@ -73,7 +77,36 @@ def audit_sources(
     groups = materialize(_describe_groups(docs, index, tiling))
     joined = lookup_join(index.selectExpr("*", _GROUP), groups.drop("lang", "source"), "group")
     postings = joined.selectExpr("*", f"{_share('count', 'total')} AS p")
-    return SourceAudit(_pair_sums(groups, postings), _overused_terms(postings, top_terms))
+    baselines, shares = groups.select("lang", "source", "baseline"), postings.select("lang", "source", "term", "p")
+    return SourceAudit(_pair_sums(groups, postings), _overused_terms(postings, top_terms), baselines, shares)
+
+
+def explain_pairs(audit: SourceAudit, pairs: DataFrame, top_terms: int = TOP_TERMS) -> DataFrame:
+    """For each ``lang``, ``source`` and ``peer`` of ``pairs``, the terms that add most to their divergence.
+
+    A ``term`` comes with the source's share ``p``, the peer's ``q``, the ``value`` that it adds and its ``rank``;
+    equal values go by the term's UTF-8 bytes. Terms that both lack are not listed, a repeated pair counts once, and
+    one with a null or unknown group gives no rows. No text is read again, but the work grows with the terms of each
+    pair, so ask for those worth a look, such as every source's farthest peer.
+    """
+    own = audit.baselines.toDF("lang", "source", "own_baseline")
+    theirs = audit.baselines.toDF("lang", "peer", "peer_baseline")
+    asked = pairs.select("lang", "source", "peer").distinct().join(own, ["lang", "source"])
+    members = "explode(array(to_json(array(lang, source)), to_json(array(lang, peer)))) AS group"
+    sides = materialize(asked.join(theirs, ["lang", "peer"]).selectExpr("*", members))
+    shares = named(
+        p="coalesce(max(share) FILTER (WHERE member = source), max(own_baseline))",
+        q="coalesce(max(share) FILTER (WHERE member = peer), max(peer_baseline))",
+    )
+    valued = (
+        lookup_join(audit.shares.selectExpr(_GROUP, "source AS member", "term", "p AS share"), sides, "group")
+        .where("peer IS NOT NULL")
+        .groupBy("lang", "source", "peer", "term")
+        .agg(*shares)
+        .selectExpr("*", _GAP)
+    )
+    ranked = top_per_group(valued, ["lang", "source", "peer"], "value DESC, term", top_terms)
+    return ranked.withColumnRenamed("position", "rank")
 
 
 def _share(count: str, total: str) -> str:
@@ -112,7 +145,7 @@ def _describe_groups(docs: DataFrame, index: DataFrame, tiling: Tiling) -> DataF
 
 def _overused_terms(postings: DataFrame, limit: int) -> DataFrame:
     compared = postings.selectExpr("*", f"{_share('lang_count', 'lang_total')} AS q").where("p > q")
-    valued = compared.selectExpr("lang", "source", "term", "(p - q) * (p - q) DIV (p + q) AS value")
+    valued = compared.selectExpr("lang", "source", "term", _GAP)
     return top_per_group(valued, ["lang", "source"], "value DESC, term", limit).withColumnRenamed("position", "rank")
 
 

@@ -1,8 +1,10 @@
+from collections import Counter
+
 import pytest
 
 from feedwright.llm import queries
 from feedwright.llm.corpus import read_table
-from feedwright.llm.source_divergence import Tiling, _share, audit_sources
+from feedwright.llm.source_divergence import Tiling, _share, audit_sources, explain_pairs
 from tests.llm import brute_force
 from tests.llm.made_up import ODD_ROWS, prose
 from tests.support import in_order, rows_of
@@ -46,6 +48,25 @@ def test_tiles_bands_and_salts_change_nothing(check, rng, tiling, without_broadc
     check([(rng.choice("xy"), rng.choice(sources), prose(rng, rng.randint(0, 80))) for _ in range(200)], 3, tiling)
 
 
+def test_the_terms_of_a_pair_add_up_to_its_divergence(frame):
+    words = {"a": "x x x y w v", "b": "y y z", "mute": ""}
+    audit = audit_sources(frame("lang STRING, source STRING, text STRING", [("en", *row) for row in words.items()]), 1)
+
+    def share(source: str, term: str) -> int:
+        counts = Counter(words[source].split())
+        return 1 + 10**9 * (counts[term] + 2) // (counts.total() + 2 * 5)
+
+    expected = []
+    for source, peer in (("a", "b"), ("mute", "b")):
+        shares = [(t, share(source, t), share(peer, t)) for t in sorted({*words[source].split(), *words[peer].split()})]
+        valued = sorted(((t, p, q, (p - q) ** 2 // (p + q)) for t, p, q in shares), key=lambda row: -row[3])
+        expected += [("en", source, peer, *row, rank) for rank, row in enumerate(valued, 1)]
+    asked = [("en", "a", "b"), ("en", "a", "b"), ("en", "mute", "b"), ("en", "a", None), ("fr", "a", "b")]
+    assert rows_of(explain_pairs(audit, frame("lang STRING, source STRING, peer STRING", asked))) == in_order(expected)
+    whole = audit.pairs.where("source = 'a' AND peer = 'b'")
+    assert sum(row.value for row in explain_pairs(audit, whole).collect()) == whole.first().value
+
+
 def test_shares_are_exact_beyond_64_bits(spark):
     count, total, vocabulary = 10**14 + 1, 3 * 10**14 + 7, 10**7
     row = spark.sql(f"SELECT {count}L AS count, {total}L AS total, {vocabulary}L AS vocabulary")
