@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 
 from feedwright.functions.sql import named
 from feedwright.llm.batches import list_array
-from feedwright.llm.corpus import TEXT, digest
+from feedwright.llm.corpus import DIGEST_BYTES, TEXT, digest
 from feedwright.llm.trie_forest import BLOCK_SEQUENCES, trie_nodes
 from feedwright.operators.joins import lookup_join
 from feedwright.operators.ordering import running_total
@@ -30,6 +30,7 @@ from feedwright.workspace import materialize
 
 SEGMENT_TURNS = 64
 _DIGESTS_PER_BATCH = 10_000
+_SYMBOL = digest("concat(length(role), ':', role, text)")
 
 
 @dataclass(frozen=True)
@@ -38,11 +39,13 @@ class ConversationTrie:
 
     A node has its name ``node``, its least member ``conv_id``, its ``depth`` in turns, its parent's least member
     ``parent_conv_id``, and its numbers of members and children, ``n_convs`` and ``n_children``. ``n_leaves`` and
-    ``saved_chars`` are totals over its subtree, itself included.
+    ``saved_chars`` are totals over its subtree, itself included. ``steps`` has the digest of every turn as
+    ``symbol``, by ``conv_id`` and ``depth``.
     """
 
     nodes: DataFrame
     ends: DataFrame
+    steps: DataFrame
 
 
 def build_trie(
@@ -78,7 +81,24 @@ def build_trie(
         saved_chars="saved",
     )
     ends = segments.where("is_last").selectExpr("least AS conv_id", f"{digest('path')} AS node")
-    return ConversationTrie(nodes.select(*columns), ends)
+    symbols = f"transform(lengths, (_, at) -> substring(path, at * {DIGEST_BYTES} + 1, {DIGEST_BYTES}))"
+    spelled = segments.selectExpr("least", "start", f"posexplode({symbols}) AS (at, symbol)").where("at > 0")
+    steps = spelled.selectExpr("least AS conv_id", "start + at AS depth", "symbol")
+    return ConversationTrie(nodes.select(*columns), ends, steps)
+
+
+def with_turns(trie: ConversationTrie, turns: DataFrame) -> DataFrame:
+    """The nodes with the ``role`` and ``text`` of their last turn among the ``turns`` that the trie was built from.
+
+    This is the table of conversations with each shared opening held once. To read a conversation backwards, start
+    at its node in ``ends``, and go on to the node one turn less deep whose ``conv_id`` is the ``parent_conv_id``.
+    The root has null for both; elsewhere null has become empty. Equal turns are made distinct before they are joined.
+    """
+    distinct = _given(turns).select("role", "text").distinct()
+    spelled = materialize(distinct.selectExpr(f"hex({_SYMBOL}) AS symbol", "role", "text"))
+    placed = trie.nodes.join(trie.steps, ["conv_id", "depth"], "left")
+    nodes = materialize(placed.selectExpr(*trie.nodes.columns, "hex(symbol) AS symbol"))
+    return lookup_join(nodes, spelled, "symbol").drop("symbol")
 
 
 def with_end_digests(trie: ConversationTrie) -> DataFrame:
@@ -95,20 +115,23 @@ def with_end_digests(trie: ConversationTrie) -> DataFrame:
     return joined.selectExpr(*trie.nodes.columns, "coalesce(digest, sha2('', 256)) AS ends_sha256")
 
 
+def _given(turns: DataFrame) -> DataFrame:
+    role = "coalesce(CAST(role AS STRING), '') AS role"
+    return turns.selectExpr("BIGINT(conv_id) AS conv_id", "turn", role, f"{TEXT} AS text").where("conv_id IS NOT NULL")
+
+
 def _numbered_turns(turns: DataFrame, size: int) -> DataFrame:
     """Each turn as its ``symbol`` and ``chars``, with its ``running`` number of its conversation's ``total``.
 
     A conversation without ties that is shorter than a segment is put in order within its row. Its turns are spared
     the sort across the cluster: they all have the number 1, and no total.
     """
-    role = "coalesce(CAST(role AS STRING), '') AS role"
-    given = turns.selectExpr("BIGINT(conv_id) AS conv_id", "turn", role, f"{TEXT} AS text").where("conv_id IS NOT NULL")
+    given = _given(turns)
     places = given.groupBy("conv_id", "turn", "role").count()
     shapes = places.groupBy("conv_id").agg(*named(has_ties="max(count) > 1", turns="sum(count)"))
     unusual = materialize(shapes.where(f"has_ties OR turns >= {int(size)}").drop("turns"))
 
-    symbol = digest("concat(length(role), ':', role, text)")
-    columns = ("conv_id", "turn", "role", f"{symbol} AS symbol", "length(text) AS chars")
+    columns = ("conv_id", "turn", "role", f"{_SYMBOL} AS symbol", "length(text) AS chars")
     unnumbered = ("1L AS running", "BIGINT(NULL) AS total")
     if unusual.isEmpty():
         return given.selectExpr(*columns, *unnumbered)

@@ -3,7 +3,7 @@
 import pytest
 
 from feedwright.llm import queries
-from feedwright.llm.conversation_trie import build_trie
+from feedwright.llm.conversation_trie import build_trie, with_turns
 from feedwright.llm.corpus import read_table
 from tests.llm import brute_force
 from tests.support import in_order, rows_of
@@ -40,6 +40,22 @@ def test_a_small_trie_by_hand(frame):
     assert rows_of(ends, "member", "conv_id", "depth") == [(1, 1, 2), (2, 2, 2), (3, 1, 1), (4, 1, 2)]
 
 
+def test_the_nodes_turns_give_back_every_conversation(frame, rng):
+    said = [("user", "hi"), ("bot", "hi"), (None, None), ("user", "é" * 1000)]
+    rows = [(conv_id, at // 2, *rng.choice(said)) for conv_id in range(80) for at in range(rng.randint(1, 9))]
+    turns = frame("conv_id BIGINT, turn BIGINT, role STRING, text STRING", rows).selectExpr("*", "0 AS symbol")
+    trie = build_trie(turns, segment_turns=4)
+    nodes = with_turns(trie, turns).collect()
+    by_name, by_place = {bytes(n.node): n for n in nodes}, {(n.conv_id, n.depth): n for n in nodes}
+
+    def path(node) -> list[tuple]:
+        return [*path(by_place[node.parent_conv_id, node.depth - 1]), (node.role, node.text)] if node.depth else []
+
+    restored = {end.conv_id: path(by_name[bytes(end.node)]) for end in trie.ends.collect()}
+    assert restored == brute_force.ordered_turns(rows) and len(by_name) == len(nodes) < len(rows)
+    assert (by_place[0, 0].role, by_place[0, 0].text) == (None, None)
+
+
 def test_nulls_ties_repeats_and_conversations_without_turns(check):
     long = "\U0001f600" * 300_000
     rows = [(1, None, None, None), (1, -4, "user", "b"), (2, 0, "", ""), (2, 1, "user", "b"), (None, 0, "user", "x")]
