@@ -13,9 +13,10 @@ from feedwright.operators.documents import parse_json
 from feedwright.plans.events.parsing import EVENT_SCHEMA
 from feedwright.schemas import Schema, as_struct, column_names
 from feedwright.sinks.tables import append, create_empty, sibling
-from feedwright.sources.json import read_json
+from feedwright.sources.json import TYPED_FIELDS, read_json
 from feedwright.workspace import cached
 
+OTHER_FIELDS = "_other_fields"
 _LINEAGE = "_doc_id BIGINT, _received_at TIMESTAMP_NTZ, _batch_day DATE"
 
 
@@ -48,11 +49,15 @@ class EvolvingTable:
     A day that loses or retypes a field of the baseline goes whole, as raw text, to
     ``<name>_quarantine`` and adds no column. Unreadable documents go to ``<name>_unreadable``.
     The comment of each added column is the exact name of its field.
+
+    A feed that uses data as member names would add columns without end. Once the table has ``max_fields``, all
+    further ones are kept as text in the map ``_other_fields``, and reported as added by every load that brings them.
     """
 
     spark: SparkSession
     name: str
     baseline: Schema = EVENT_SCHEMA
+    max_fields: int = TYPED_FIELDS
 
     def load(self, docs: DataFrame) -> DataFrame:
         """Append whole days of documents, and report for each what became of it.
@@ -67,7 +72,11 @@ class EvolvingTable:
             .groupBy("field")
             .agg(*named(batch_day="min(batch_day)"))
         )
-        self._add_columns([row.field for row in added.orderBy("batch_day", "field").collect()])
+        room = max(self.max_fields - len(known), 0)
+        earliest = [row.field for row in added.orderBy("batch_day", "field").take(room + 1)]
+        self._add_columns(earliest[:room])
+        if len(earliest) > room and not self._has_overflow():
+            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({OTHER_FIELDS} MAP<STRING, STRING>)")
 
         days = fields.selectExpr("batch_day", "compatible AS accepted").distinct()
         self._store(by_day(docs), [row.batch_day for row in days.where("accepted").collect()])
@@ -96,11 +105,14 @@ class EvolvingTable:
         return {
             column.name if column.name in declared.names else column.metadata.get("comment", ""): column
             for column in self.spark.table(self.name).schema
-            if column.name not in lineage.names
+            if column.name not in (*lineage.names, OTHER_FIELDS)
         }
 
+    def _has_overflow(self) -> bool:
+        return OTHER_FIELDS in self.spark.table(self.name).columns
+
     def _add_columns(self, members: list[str]) -> None:
-        taken = self.spark.table(self.name).columns
+        taken = [*self.spark.table(self.name).columns, OTHER_FIELDS]
         if members:
             columns = ", ".join(
                 f"{identifier(name)} STRING COMMENT {literal(member)}"
@@ -114,14 +126,16 @@ class EvolvingTable:
         by_member = StructType([StructField(member, column.dataType) for member, column in members.items()])
         by_column = StructType([StructField(column.name, column.dataType) for column in members.values()])
         route = case([("NOT readable", "'unreadable'"), (is_in("batch_day", accepted_days), "NULL")], "'quarantine'")
+        rest = f"map_filter(from_json(doc, 'MAP<STRING, STRING>'), (member, _) -> NOT {is_in('member', members)})"
+        overflow = {OTHER_FIELDS: F.expr(f"IF(readable, {rest}, NULL)")} if self._has_overflow() else {}
         routed = (
             parse_json(docs, "doc", by_member, readable_column="readable", strict=True)
-            .withColumn("set_aside", F.expr(route))
+            .withColumns({"set_aside": F.expr(route), **overflow})
             .withColumns({"parsed": F.col("parsed").cast(by_column), "doc": F.expr("nvl2(set_aside, doc, NULL)")})
         )
         with cached(routed):
             typed = routed.where("set_aside IS NULL").selectExpr(
-                "parsed.*", "doc_id AS _doc_id", "received_at AS _received_at", "batch_day AS _batch_day"
+                "parsed.*", "doc_id AS _doc_id", "received_at AS _received_at", "batch_day AS _batch_day", *overflow
             )
             append(typed, self.name, partition_by=["_batch_day"])
             for side in ("quarantine", "unreadable"):
