@@ -3,7 +3,8 @@
 Swapped columns often still parse: an amount in the place of a count gives no error, only a wrong row. A *section*
 is the lines under one header, or before a file's first. Its *witnesses* are those with enough fields for the layout.
 A field *suits* a position if enough of their values there have its form. A blank counts against a field that must
-not be blank, and otherwise not at all. An order is replaced only if exactly one other suits, so nothing is guessed.
+not be blank, and otherwise not at all. An order is replaced if exactly one other suits. Where columns that look
+alike allow several, it is replaced only if exactly one of them differs from it by a single swap.
 
 Only counts are shuffled by section, so a huge file stays spread over the tasks that read it.
 """
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedwright.functions import text
-from feedwright.functions.sql import case, identifier, literal, named, once
+from feedwright.functions.sql import bind, case, identifier, literal, named, once
 from feedwright.operators.delimited import Blank, Field, Layout
 from feedwright.operators.headers import POSITIONS
 from feedwright.operators.joins import lookup_join
@@ -57,10 +58,11 @@ def audit_order(bound: DataFrame, layout: Layout, section: Sequence[str], eviden
     - ``unchecked``: there are too few witnesses.
     - ``confirmed``: every field suits its declared position.
     - ``inferred``: some do not, and there is exactly one way to give each a position of its own that it suits.
-    - ``doubtful``: there is no such way, or more than one.
+    - ``swapped``: there are several ways, and just one of them is an exchange of two fields.
+    - ``doubtful``: there is no such way, or no telling which is meant.
 
-    Only an inferred section has other positions than the declared ones. The lines are read once, and a second time
-    if some section has misfits; every position is tried for every field only in those sections.
+    Only inferred and swapped sections have other positions than the declared ones. The lines are read once, and a
+    second time if some section has misfits; every position is tried for every field only in those sections.
     """
     return _audit(_keyed(bound, section), layout, section, evidence).drop("_section")
 
@@ -90,12 +92,20 @@ def _audit(keyed: DataFrame, layout: Layout, section: Sequence[str], evidence: E
     suspects = sections.where(f"{is_checked} AND size(misfits) > 0").select("_section", "witnesses")
     witnesses = split.limit(0) if suspects.isEmpty() else split.where(f"size(_parts) >= {width}")
     heard = lookup_join(witnesses, suspects, "_section").where("witnesses IS NOT NULL")
-    orders = _only_orders(_suitable_positions(heard, layout, evidence), width)
-
-    outcomes = {"unchecked": f"NOT {is_checked}", "confirmed": "size(misfits) = 0", "inferred": "_order IS NOT NULL"}
-    binding = case(((condition, literal(name)) for name, condition in outcomes.items()), "'doubtful'")
-    return sections.join(orders, "_section", "left").selectExpr(
-        "* EXCEPT (_order)", f"coalesce(_order, declared) AS {POSITIONS}", f"{binding} AS {BINDING}"
+    binding = case(
+        [
+            (f"NOT {is_checked}", "'unchecked'"),
+            ("size(misfits) = 0", "'confirmed'"),
+            ("_only IS NOT NULL", "'inferred'"),
+            ("_swap IS NOT NULL", "'swapped'"),
+        ],
+        otherwise="'doubtful'",
+    )
+    verdict = (f"coalesce(_only, _swap, declared) AS {POSITIONS}", f"{binding} AS {BINDING}")
+    return (
+        sections.join(_suitable_positions(heard, layout, evidence), "_section", "left")
+        .selectExpr("* EXCEPT (_choices)", f"{_only_order(layout)} AS _only", f"{_only_swap(layout)} AS _swap")
+        .selectExpr("* EXCEPT (_only, _swap)", *verdict)
     )
 
 
@@ -129,16 +139,23 @@ def _suitable_positions(witnesses: DataFrame, layout: Layout, evidence: Evidence
     )
 
 
-def _only_orders(sections: DataFrame, width: int) -> DataFrame:
-    """The ``_order`` of the sections whose choices allow exactly one.
+def _only_order(layout: Layout) -> str:
+    """The order that a section's choices allow, or null unless there is exactly one.
 
     Where a matching is unique, some field has a single choice, and that holds again once its position is struck from
     all others. So striking finds every unique order, and never settles on one of several.
     """
     taken = "flatten(filter(choices, other -> size(other) = 1))"
     struck = f"transform(choices, own -> IF(size(own) = 1, own, array_except(own, {taken})))"
-    return (
-        sections.selectExpr("_section", f"{once(f'aggregate(_choices, _choices, (choices, _) -> {struck})')} AS _left")
-        .where(f"forall(_left, own -> size(own) = 1) AND size(array_distinct(flatten(_left))) = {width}")
-        .selectExpr("_section", "flatten(_left) AS _order")
-    )
+    is_settled = f"forall(rest, own -> size(own) = 1) AND size(array_distinct(flatten(rest))) = {len(layout.fields)}"
+    rest = f"aggregate(_choices, _choices, (choices, _) -> {struck})"
+    return bind("rest", rest, case([(is_settled, "flatten(rest)")]))
+
+
+def _only_swap(layout: Layout) -> str:
+    """The declared order with its first misfit and another field exchanged, or null unless exactly one such suits."""
+    misfit = f"INT(array_position(array({', '.join(map(literal, layout.names))}), get(misfits, 0)) - 1)"
+    exchanged = f"CASE own WHEN declared[{misfit}] THEN other WHEN other THEN declared[{misfit}] ELSE own END"
+    orders = f"transform(declared, other -> transform(declared, own -> {exchanged}))"
+    suits = "forall(zip_with(_choices, tried, (choices, own) -> array_contains(choices, own)), found -> found)"
+    return bind("suitable", f"filter({orders}, tried -> {suits})", case([("size(suitable) = 1", "suitable[0]")]))

@@ -92,7 +92,15 @@ matchings AS (
     SELECT section, list_append(chosen, place) FROM matchings JOIN fits USING (section)
     WHERE suits AND field = len(chosen) + 1 AND NOT list_contains(chosen, place)
 ),
-ways AS (SELECT section, count(*) AS ways, min(chosen) AS chosen FROM matchings WHERE len(chosen) = 6 GROUP BY section),
+complete AS (
+    SELECT section, chosen, list_sort(chosen) = list_sort(declared)
+           AND len([i FOR i IN range(1, 7) IF chosen[i] <> declared[i]]) = 2 AS is_swap
+    FROM matchings JOIN sections USING (section) WHERE len(chosen) = 6
+),
+ways AS (
+    SELECT section, count(*) AS ways, count(*) FILTER (is_swap) AS swaps, last(chosen ORDER BY is_swap) AS chosen
+    FROM complete GROUP BY section
+),
 faults AS (
     SELECT section, string_agg(string_split('{FIELDS}', ', ')[field], ',' ORDER BY field) AS misfits
     FROM fits JOIN sections USING (section) WHERE place = declared[field] AND NOT suits GROUP BY section
@@ -100,8 +108,8 @@ faults AS (
 orders AS (
     SELECT * EXCLUDE (statements),
            CASE WHEN witnesses < 10 THEN 'unchecked' WHEN misfits IS NULL THEN 'confirmed'
-                WHEN ways = 1 THEN 'inferred' ELSE 'doubtful' END AS binding,
-           IF(binding = 'inferred', chosen, declared) AS positions
+                WHEN ways = 1 THEN 'inferred' WHEN swaps = 1 THEN 'swapped' ELSE 'doubtful' END AS binding,
+           IF(binding IN ('inferred', 'swapped'), chosen, declared) AS positions
     FROM sections LEFT JOIN ways USING (section) LEFT JOIN faults USING (section)
 )"""
 

@@ -66,7 +66,7 @@ def validate_by_header(
 ) -> DataFrame:
     """Like ``validate``, with the fields read from where the header in force puts them. Headers give no row.
 
-    ``by_values`` overrules a missing or wrong header where the values allow just one order, and adds ``binding``.
+    ``by_values`` overrules a missing or wrong header where the values show another order, and adds ``binding``.
     """
     bound = bind_by_header(lines, LAYOUT, file, order)
     if by_values:

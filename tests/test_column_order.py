@@ -34,7 +34,11 @@ def by_trying_every_order(lines: list[str | None]) -> tuple[list[int], str]:
     orders = [order for order in every if all(suits(*place) for place in enumerate(order))]
     if len(witnesses) < 4 or declared in orders:
         return [1, 2, 3, 4], "unchecked" if len(witnesses) < 4 else "confirmed"
-    return ([at + 1 for at in orders[0]], "inferred") if len(orders) == 1 else ([1, 2, 3, 4], "doubtful")
+    swaps = [order for order in orders if max(order) == 3 and sum(a != b for a, b in zip(order, declared)) == 2]
+    for found, binding in ((orders, "inferred"), (swaps, "swapped")):
+        if len(found) == 1:
+            return [at + 1 for at in found[0]], binding
+    return [1, 2, 3, 4], "doubtful"
 
 
 @pytest.mark.parametrize("broadcast", [True, False])
@@ -52,7 +56,7 @@ def test_the_audit_matches_a_search_of_all_orders(request, frame, broadcast):
     rows = [(name, at, line) for name, lines in files.items() for at, line in enumerate(lines)]
     audit = audit_order(bind_by_header(frame(LINES, rows).repartition(3), ORDERS), ORDERS, SECTION, EVIDENCE)
     expected = [(name, *by_trying_every_order(lines)) for name, lines in files.items()]
-    assert {binding for _, _, binding in expected} == {"unchecked", "confirmed", "inferred", "doubtful"}
+    assert {binding for _, _, binding in expected} == {"unchecked", "confirmed", "inferred", "swapped", "doubtful"}
     assert rows_of(audit, "file_name", "positions", "binding") == in_order(expected)
 
 
@@ -79,11 +83,11 @@ def test_one_huge_file_is_not_one_task(spark):
     assert parsed.where("units = line_no AND code = 'AB'").count() == 80_000
 
 
-def test_a_load_and_its_replay_overrule_a_wrong_header(spark, table, tmp_path):
-    lines = [f"K{at}|{at}.50|1111111111|Q1234|{at}|2024-01-01" for at in range(12)]
-    (tmp_path / "a.txt").write_text("\n".join([HEADER, *lines, "K12|$12.50|1111111111|q1234|12|2024-01-01"]))
+def test_a_load_and_its_replay_overrule_a_wrong_header_although_codes_look_like_patients(spark, table, tmp_path):
+    lines = [f"K{at}|{at}.50|1111111111|99213|{10_000 + at}|2024-01-01" for at in range(12)]
+    (tmp_path / "a.txt").write_text("\n".join([HEADER, *lines, "K12|$12.50|1111111111|q1234|10012|2024-01-01"]))
     summary = load.load_claim_files(spark, str(tmp_path), table, replayable=True, by_values=True)
     assert (summary.valid_records, summary.error_records) == (12, 1)
     upkeep.replay_errors(spark, table)
-    expected = [(at, at + 0.5, "inferred") for at in range(13)]
+    expected = [(10_000 + at, at + 0.5, "swapped") for at in range(13)]
     assert rows_of(spark.table(table), "patient_id", "amount", "binding") == in_order(expected)
