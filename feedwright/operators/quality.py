@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedwright.functions.sql import case, identifier, literal, named
+from feedwright.workspace import materialize, temporary_workspaces
 
 
 @dataclass(frozen=True)
@@ -46,15 +47,16 @@ def split_errors(df: DataFrame, error_column: str) -> Outcome:
 
 
 def write_split(df: DataFrame, error_column: str, folder: str) -> Outcome:
-    """Store good and bad rows under a new ``folder`` in a single pass, and read both back.
+    """Store good and bad rows under a new ``folder``, computing ``df`` once, and read both back.
 
-    They land in the subfolders ``outcome=valid`` and ``outcome=errors``.
+    They land in the subfolders ``outcome=valid`` and ``outcome=errors``, by way of a temporary columnar copy.
+    So rows pass straight through each task, which for a write partitioned by outcome would hold and sort them all.
     """
-    outcome = F.expr(f"IF({identifier(error_column)} IS NULL, 'valid', 'errors')")
-    labelled = df.withColumn("outcome", outcome)
-    labelled.write.partitionBy("outcome").parquet(folder)
-    stored = df.sparkSession.read.schema(labelled.schema).parquet(folder)
-    return Outcome(*(stored.where(f"outcome = '{side}'").drop("outcome") for side in Outcome._fields))
+    paths = [f"{folder}/outcome={side}" for side in Outcome._fields]
+    with temporary_workspaces():
+        for rows, path in zip(split_errors(materialize(df), error_column), paths):
+            rows.write.parquet(path)
+    return Outcome(*(df.sparkSession.read.schema(df.schema).parquet(path) for path in paths))
 
 
 def quality_counts(df: DataFrame, error_column: str, by: Sequence[str] = ()) -> DataFrame:

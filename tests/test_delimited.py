@@ -103,3 +103,23 @@ def test_rules_splits_and_counts(frame, workspace):
         assert rows_of(valid) == [(4, None), (4, None), (None, None)]
         assert rows_of(errors) == [(1, "SMALL,ODD"), (2, "SMALL")]
     assert rows_of(quality_counts(checked, "why")) == [(5, 3, 2)]
+
+
+def test_a_split_is_stored_while_its_rows_still_come(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("feedwright.workspace.shared_folder", lambda _: str(tmp_path))
+    computed = spark.sparkContext.accumulator(0)
+
+    def relay(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+        # A task that gathers its rows, as for a sort, opens no file before it has the last of them.
+        assert any(tmp_path.rglob("part-*"))
+
+    rows = spark.range(0, 500_000, 1, 1).selectExpr("id", "IF(id % 10 = 0, 'TENTH', NULL) AS why")
+    valid, errors = write_split(rows.mapInArrow(relay, rows.schema), "why", str(tmp_path / "out"))
+    assert (valid.count(), errors.count(), computed.value) == (450_000, 50_000, 500_000)
+    assert sorted(str(path.relative_to(tmp_path)) for path in tmp_path.glob("*/*")) == [
+        "out/outcome=errors",
+        "out/outcome=valid",
+    ]
