@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from feedwright.schemas import Schema
+from feedwright.sources.listing import limit_listing_tasks
 from feedwright.sources.text import with_file_names
 
 
@@ -45,6 +46,7 @@ def as_topic_messages(records: DataFrame) -> DataFrame:
 
 
 def _file_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    limit_listing_tasks(spark)
     # By default Spark silently skips a file that is a week older than the newest one it has seen.
     reader = spark.readStream.options(maxFileAge="36500d", recursiveFileLookup=True)
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedwright.functions.sql import is_in, literal, named
 from feedwright.operators.joins import lookup_join
+from feedwright.sources.listing import limit_listing_tasks
 from feedwright.workspace import materialize
 
 # Spark reports file names URL-encoded, but with "+" standing for itself.
@@ -24,7 +25,7 @@ def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     Like every Spark reader, this skips hidden files and folders, whose names begin with ``_`` or ``.``.
     Deliver files under other names; a hidden one suits a file that is still being written.
     """
-    return with_file_names(spark.read.text(paths, recursiveFileLookup=True))
+    return with_file_names(_scan(spark, paths))
 
 
 def read_numbered_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
@@ -34,7 +35,7 @@ def read_numbered_lines(spark: SparkSession, paths: str | list[str]) -> DataFram
     before it. So the text is scanned once, into shared storage, and a huge file is neither sorted nor one task.
     """
     split = "concat(_metadata.file_block_start, ':', _metadata.file_path) AS split"
-    text = spark.read.text(paths, recursiveFileLookup=True)
+    text = _scan(spark, paths)
     places = ("_metadata.file_path", "_metadata.file_block_start", split, "monotonically_increasing_id() AS place")
     lines = materialize(text.selectExpr(f"{FILE_NAME} AS file_name", "value AS line", *places))
     splits = lines.groupBy("split", "file_path", "file_block_start").agg(*named(size="count(*)", last="max(place)"))
@@ -51,7 +52,7 @@ def read_lines_and_header(
     The first line is that of the non-empty file with the least name. That file is found from the sizes in the
     listing, however many empty ones precede it, and only its first line is fetched.
     """
-    text = spark.read.text(paths, recursiveFileLookup=True)
+    text = _scan(spark, paths)
     openings = text.where("_metadata.file_block_start = 0")
     sized = spark.read.load(paths, "binaryFile", recursiveFileLookup=True).where("length > 0")
     # A file may have bytes but no line, if it is compressed or only a byte order mark. Then the lines must tell.
@@ -88,5 +89,10 @@ def drop_header(lines: DataFrame, header: str | None) -> DataFrame:
     return lines.where(f"NOT {is_header(header)}")
 
 
+def _scan(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    limit_listing_tasks(spark)
+    return spark.read.text(paths, recursiveFileLookup=True)
+
+
 def _header(first_line: str | None, prefix: str) -> str | None:
     return first_line if first_line is not None and first_line.startswith(prefix) else None
